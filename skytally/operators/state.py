@@ -65,10 +65,12 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     """
     changing = [name for name in changes.columns if name in (*CHANGING_COLUMNS, "last_arrival")]
     fixed = [name for name in changes.columns if name not in (*changing, "flight_id")]
+    # A message that is delivered again is given a new id; the lower one is the one already stored.
+    earliest = F.struct(*(name for name in ("first_arrival", "id") if name in fixed))
     return (
         changes.groupBy("flight_id")
         .agg(
-            F.min_by(F.struct(*fixed), F.struct("first_arrival")).alias("first"),
+            F.min_by(F.struct(*fixed), earliest).alias("first"),
             F.max_by(F.struct(*changing), F.struct("last_arrival")).alias("last"),
         )
         .select("flight_id", "first.*", "last.*")

@@ -62,8 +62,8 @@ def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every event with which a flight becomes cancelled or badly delayed."""
     events = stream_table(spark, data_dir, "flight_events")
     alerts = status.Alerts(spark, scratch_folder(spark, "alerts"))
-    statuses = _stored_statuses(spark, data_dir)
-    status.run_disruption_alerts(events, statuses, alerts, scratch_folder(spark, "progress"))
+    flights = read_table(spark, data_dir, "flights")
+    status.run_disruption_alerts(events, flights, alerts, scratch_folder(spark, "progress"))
     return alerts.read()
 
 
@@ -83,8 +83,8 @@ def stream_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live airline ranking, in which each update replaces its flight's earlier share."""
     events = stream_table(spark, data_dir, "flight_events")
     ranking = status.AirlineRanking(spark, scratch_folder(spark, "ranking"))
-    statuses = _stored_statuses(spark, data_dir)
-    status.run_airline_ranking(events, statuses, ranking, scratch_folder(spark, "progress"))
+    flights = read_table(spark, data_dir, "flights")
+    status.run_airline_ranking(events, flights, ranking, scratch_folder(spark, "progress"))
     return ranking.read().drop("delay_sum")
 
 
@@ -155,8 +155,3 @@ STREAM_SILENT_AIRPORTS_SQL = """
     QUALIFY coalesce(resumed_at, (SELECT max(received_at) FROM flight_events))
         > silent_from + INTERVAL 60 MINUTE
 """
-
-
-def _stored_statuses(spark: SparkSession, data_dir: str) -> status.FlightStatuses:
-    flights = read_table(spark, data_dir, "flights")
-    return status.FlightStatuses(spark, scratch_folder(spark, "statuses"), initial=flights)

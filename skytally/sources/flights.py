@@ -60,6 +60,10 @@ class FlightTable(StoredTable):
             return max([0, *(part.figures["last_id"] for part in version.parts)])
         return self.rows(version).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
+    def load(self, flights: DataFrame) -> None:
+        """Create the table from whole rows, ``id`` and ``created_at`` included."""
+        self.replace(flights, base=Version())
+
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> int:
         """Apply the output of ``fold_changes``, all or nothing. Returns the rows written."""
         self.ensure()

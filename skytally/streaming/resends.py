@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.constraints import is_valid
 from skytally.schema import EVENT_FIELDS, EVENT_SCHEMA
 from skytally.sources.stored import StoredTable
-from skytally.streaming.running import DRAIN, Pace, run_stream
+from skytally.streaming.running import DRAIN, Pace, run_aggregation
 
 # A resend may come after any time, so the state never expires and belongs on disk.
 _STATE_ON_DISK = {
@@ -43,5 +43,4 @@ def run_drop_resends(
     events: DataFrame, output: DistinctEvents, progress: str, pace: Pace = DRAIN
 ) -> None:
     """Append each event to ``output`` when it is first seen."""
-    output.ensure()
-    run_stream(first_sightings(events), output.add, progress, pace, "update", _STATE_ON_DISK)
+    run_aggregation(first_sightings(events), output, progress, pace, _STATE_ON_DISK)

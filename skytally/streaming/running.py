@@ -10,7 +10,7 @@ from time import monotonic
 from pyspark.sql import DataFrame
 
 from skytally.session import session_settings
-from skytally.sources.stored import Batch
+from skytally.sources.stored import Batch, StoredTable
 
 _POLL_SECONDS = 0.2
 
@@ -80,3 +80,23 @@ def run_stream(
                 break
     finally:
         query.stop()
+
+
+def run_aggregation(
+    aggregated: DataFrame,
+    table: StoredTable,
+    progress: str,
+    pace: Pace = DRAIN,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Add the rows that each batch updates in a streaming aggregation to ``table``."""
+
+    def write_batch(updates: DataFrame, batch: Batch) -> None:
+        if table.version().holds(batch):
+            # The table has this batch already, but Spark's state advances only as it is computed.
+            updates.write.format("noop").mode("append").save()
+        else:
+            table.add(updates, batch)
+
+    table.ensure()
+    run_stream(aggregated, write_batch, progress, pace, "update", settings)

@@ -23,8 +23,8 @@ _STATUS_COLUMNS = ("flight_id", "airline", "status", "delay_minutes", "delay_cat
 _BEFORE_ANY_EVENT = -(2**63)
 
 
-class FlightStatuses(StoredTable):
-    """What one stream remembers of each flight. Start it from the rows of the flights table."""
+class _Statuses(StoredTable):
+    """What one stream remembers of each flight."""
 
     schema = """
         flight_id string, airline string, status string, delay_minutes int, delay_category string,
@@ -87,32 +87,35 @@ def updated_ranking(ranking: DataFrame, events: DataFrame, known: DataFrame) ->
 
 
 def run_disruption_alerts(
-    events: DataFrame, statuses: FlightStatuses, alerts: Alerts, progress: str, pace: Pace = DRAIN
+    events: DataFrame, flights: DataFrame, alerts: Alerts, progress: str, pace: Pace = DRAIN
 ) -> None:
     """Append an alert whenever a flight becomes disrupted, and none while it stays so.
 
-    An alert cannot be taken back, so batches must follow each other in ``event_seq`` order.
+    ``flights`` says how flights stood at the first start. An alert cannot be taken back, so
+    batches must follow each other in ``event_seq`` order.
     """
 
     def write(accepted: DataFrame, known: DataFrame, batch: Batch) -> None:
         alerts.add(disruption_alerts(accepted, known), batch)
 
+    statuses = _Statuses(alerts.spark, alerts.folder / "statuses", initial=flights)
     alerts.ensure()
     _run_with_statuses(events, statuses, write, progress, pace)
 
 
 def run_airline_ranking(
     events: DataFrame,
-    statuses: FlightStatuses,
+    flights: DataFrame,
     ranking: AirlineRanking,
     progress: str,
     pace: Pace = DRAIN,
 ) -> None:
-    """Keep ``ranking`` current. A batch adjusts the sums for its own flights only."""
+    """Start ``ranking`` from ``flights``; each batch then adjusts it for its own flights only."""
 
     def write(accepted: DataFrame, known: DataFrame, batch: Batch) -> None:
         ranking.replace(updated_ranking(ranking.read(), accepted, known), batch)
 
+    statuses = _Statuses(ranking.spark, ranking.folder / "statuses", initial=flights)
     statuses.ensure()
     if not ranking.exists():
         ranking.replace(_ranked(_contributions(statuses.read(), 1)))
@@ -121,7 +124,7 @@ def run_airline_ranking(
 
 def _run_with_statuses(
     events: DataFrame,
-    statuses: FlightStatuses,
+    statuses: _Statuses,
     write: Callable[[DataFrame, DataFrame, Batch], None],
     progress: str,
     pace: Pace,

@@ -15,7 +15,7 @@ from skytally.functions.times import interval
 from skytally.operators.events import valid_events
 from skytally.schema import EVENT_LOG_SCHEMA
 from skytally.sources.stored import Batch, StoredTable
-from skytally.streaming.running import DRAIN, Pace, run_stream
+from skytally.streaming.running import DRAIN, Pace, run_aggregation, run_stream
 
 
 class MinuteTrend(StoredTable):
@@ -65,8 +65,7 @@ def run_minute_trend(
             F.avg(operated_delay()).alias("avg_delay"),
         )
     )
-    trend.ensure()
-    run_stream(minutes, trend.add, progress, pace, output_mode="update")
+    run_aggregation(minutes, trend, progress, pace)
 
 
 def run_sliding_delay(
