@@ -1,15 +1,15 @@
 """Statistics of the flights table: per column, and the daily report."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
 from skytally.analytics.sketches import distinct_sketch
 from skytally.functions.measures import HEADLINE_SUMS, headline_figures, headline_sums
 from skytally.functions.times import at
-from skytally.schema import TEXT, TIME
 
 
 def column_statistics(table: DataFrame) -> DataFrame:
@@ -20,19 +20,20 @@ def column_statistics(table: DataFrame) -> DataFrame:
 
 def _describe(field: StructField) -> Column:
     value = F.col(field.name)
-    number = (value if isinstance(field.dataType, IntegralType) else F.lit(None)).cast("long")
-    time = (value if field.dataType == TIME else F.lit(None)).cast(TIME)
-    text = (value if field.dataType == TEXT else F.lit(None)).cast(TEXT)
+
+    def extreme(aggregate: Callable[[Column], Column], kind: type, result: str) -> Column:
+        return (aggregate(value) if isinstance(field.dataType, kind) else F.lit(None)).cast(result)
+
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         (F.count("*") - F.count(value)).alias("null_count"),
         F.hll_sketch_estimate(distinct_sketch(value, precision=11)).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min(time).alias("min_time"),
-        F.max(time).alias("max_time"),
-        F.max(F.length(text)).alias("max_length"),
+        extreme(F.min, IntegralType, "bigint").alias("min_number"),
+        extreme(F.max, IntegralType, "bigint").alias("max_number"),
+        extreme(F.min, TimestampNTZType, "timestamp_ntz").alias("min_time"),
+        extreme(F.max, TimestampNTZType, "timestamp_ntz").alias("max_time"),
+        extreme(lambda text: F.max(F.length(text)), StringType, "int").alias("max_length"),
     )
 
 

@@ -29,7 +29,9 @@ _ZONED_TIME = rf"^({_LOCAL_TIME})(Z|[+-]\d\d(?::?\d\d)?)\z"
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+# Any string, with the text value that follows if it is a name. No match starts within a string.
+_NAME_AND_TEXT = rf'("{_CHARACTERS}"?)(?:(\s*+:\s*+"){_CHARACTERS}("))?'
 
 
 def encode_event() -> Column:
@@ -83,18 +85,20 @@ def _time(value: Column, name: str, text: Column) -> Column:
     )
 
 
-def field_types(text: Column) -> Column:
-    """The top-level fields of a JSON object, as an array of ``field_name`` and ``json_type``.
+def layout(text: Column) -> Column:
+    """A payload with its text values emptied. It keeps its names, its types and any flaw."""
+    return F.regexp_replace(text, _NAME_AND_TEXT, "$1$2$3")
+
+
+def field_types(emptied: Column) -> Column:
+    """The top-level fields of a ``layout``, as an array of ``field_name`` and ``json_type``.
 
     A name that comes twice is listed once, with the type of its last value.
     """
-    # Read into a map of text, "22" and 22 would look alike, so every string gets a mark first.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
+    entries = F.map_entries(F.from_json(emptied, "map<string, string>"))
 
     def describe(entry: Column) -> Column:
-        name = F.substr(entry.key, F.lit(2))
-        return F.struct(name.alias("field_name"), _json_type(entry.value).alias("json_type"))
+        return F.struct(entry.key.alias("field_name"), _json_type(entry.value).alias("json_type"))
 
     def keep_last(kept: Column, field: Column) -> Column:
         others = F.filter(kept, lambda other: other.field_name != field.field_name)
@@ -107,7 +111,7 @@ def field_types(text: Column) -> Column:
 def _json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
+        .when(value == "", "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

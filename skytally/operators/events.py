@@ -1,6 +1,6 @@
 """From raw messages to classified events. All but ``departures`` also work on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import payload
@@ -11,13 +11,19 @@ from skytally.functions.delays import DELAY_BOUNDS, clamped_delay, delay_categor
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the 14 event fields to each message, whatever its payload."""
     text = payload.payload_text(F.col("msg_value"))
-    # Filters cannot move below a generator. Without the two one-row generators, Catalyst would
-    # copy the JSON parse and the time conversions into every predicate that uses a field.
-    read = messages.select("*", F.explode(F.array(payload.raw_fields(text))).alias("raw"))
-    checked = read.withColumn("well_formed", payload.is_well_formed(F.col("raw")))
-    checked = checked.withColumn("raw", F.when(F.col("well_formed"), F.col("raw")))
-    event = F.struct("well_formed", *payload.event_fields(F.col("raw"), text))
-    return checked.select(*messages.columns, F.inline(F.array(event)))
+    raw = F.col("raw")
+    read = _computed_once(messages, "raw", payload.raw_fields(text))
+    whole = _computed_once(read, "whole", F.when(payload.is_well_formed(raw), raw))
+    return whole.select(
+        *messages.columns,
+        F.col("whole").isNotNull().alias("well_formed"),
+        *payload.event_fields(F.col("whole"), text),
+    )
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that Catalyst cannot copy into every later filter, as it would a projection."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

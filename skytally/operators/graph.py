@@ -1,45 +1,59 @@
 """Graph algorithms as repeated joins. Each runs until it has its answer, with no step limit."""
 
+import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import spread_join
 from skytally.session import cut_lineage
 
-_STEPS_PER_CHECKPOINT = 10
+LINKS_PER_BLOCK = 1_000_000
 
 
-def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float, tolerance: float, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
     """The ``rank`` of each ``node`` of the links ``origin``, ``destination`` and ``weight``.
 
     Jumps and dead ends both lead to every node alike, so the ranks are proportional to the fixed
-    point of ``visits = 1 + damping * inflow``. Once no node's visits move by more than
-    ``tolerance`` in a step, each is within that fraction of the fixed point.
+    point of ``visits = 1 + damping * inflow``. Nodes are hashed into blocks. In each pass a task
+    settles one block while the others stand still, which takes far fewer shuffles than single
+    steps would. The passes end once no visits move by more than the fraction ``tolerance``.
     """
     share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("origin"))
     moves = links.select(F.col("origin").alias("node"), "destination", share.alias("share"))
-    # A link without a share from each node to itself keeps the node and its last value in sight.
+    # A link without a share from each node to itself puts every node into its own block's sight.
     nodes = links.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
     stays = nodes.withColumn("destination", F.col("node"))
     steps = cut_lineage(moves.unionByName(stays, allowMissingColumns=True))
-    is_stay = F.col("share").isNull()
+    blocks = math.ceil(steps.count() / links_per_block)
 
-    visits = steps.where(is_stay).select("node", F.lit(1.0).alias("visits"))
+    def settle(block: pa.Table) -> pa.Table:
+        own = block.filter(block["share"].is_null())
+        source = pc.index_in(block["node"], own["node"]).fill_null(-1).to_numpy()
+        target = pc.index_in(block["destination"], own["node"]).to_numpy()
+        shares, outside = block["share"].fill_null(0).to_numpy(), block["visits"].to_numpy()
+        start = settled = own["visits"].to_numpy()
+        while True:
+            inflows = shares * np.where(source < 0, outside, settled[source])
+            before, settled = settled, 1 + np.bincount(target, inflows)
+            if np.allclose(settled, before, rtol=tolerance / 100, atol=0):
+                moved = np.abs(settled / start - 1)
+                return pa.table({"node": own["node"], "visits": settled, "moved": moved})
+
+    visits = nodes.withColumn("visits", F.lit(1.0))
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = (
-                visits.join(steps, "node")
-                .groupBy(F.col("destination").alias("node"))
-                .agg(
-                    (1 + F.zeroifnull(F.sum(F.col("share") * F.col("visits")))).alias("visits"),
-                    F.sum(F.when(is_stay, F.col("visits"))).alias("before"),
-                )
-            )
-        visits = cut_lineage(visits)
-        moved = F.max(F.abs(F.col("visits") - F.col("before")))
-        largest_move, total = visits.agg(F.zeroifnull(moved), F.sum("visits")).first()
+        visits = cut_lineage(
+            steps.join(visits.select("node", "visits"), "node")
+            .groupBy(F.pmod(F.xxhash64("destination"), F.lit(blocks)))
+            .applyInArrow(settle, "node string, visits double, moved double")
+        )
+        largest_move, total = visits.agg(F.zeroifnull(F.max("moved")), F.sum("visits")).first()
         if largest_move <= tolerance:
             return visits.select("node", (F.col("visits") / F.lit(total)).alias("rank"))
 

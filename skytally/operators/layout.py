@@ -38,14 +38,13 @@ def _range_cuts(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict
     ranges = 2**_BITS_PER_COLUMN
 
     def evenly_spaced(name: str) -> Column:
-        values = F.sort_array(F.collect_list(name))
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(ranges - 1)),
-            lambda cut: F.get(values, (cut * F.size(values) / ranges).cast("int")).cast("string"),
-        ).alias(name)
+        places = F.sequence(F.lit(1), F.lit(ranges - 1))
+        cuts = F.transform(places, lambda n: F.get(name, (n * F.size(name) / ranges).cast("int")))
+        return cuts.cast("array<string>").alias(name)
 
     sample = rows.sample(min(1.0, _SAMPLE_ROWS / max(row_count, 1)), seed=0)
-    texts = sample.agg(*map(evenly_spaced, columns)).first()
+    in_order = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+    texts = in_order.select(*map(evenly_spaced, columns)).first()
     return {
         name: [F.lit(text).cast(rows.schema[name].dataType) for text in texts[name]]
         for name in columns

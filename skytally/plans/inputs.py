@@ -1,7 +1,8 @@
 """The inputs of the named queries that are more than a plain table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators.skew import spread_out
 from skytally.session import scratch_folder
 from skytally.sources.datasets import read_table, table_path
 from skytally.sources.flights import FlightTable
@@ -13,6 +14,11 @@ def message_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "flight_messages"))
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's raw messages in one batch, with a share for every core."""
+    return spread_out(read_table(spark, data_dir, "flight_messages"), by="msg_offset")
+
+
 def flights_copy(spark: SparkSession, data_dir: str) -> FlightTable:
     """A table of the query's own that starts with the data folder's flights."""
     stored = read_table(spark, data_dir, "flights")

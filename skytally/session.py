@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column slows the building of each micro-batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

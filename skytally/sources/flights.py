@@ -18,6 +18,7 @@ from skytally.sources.stored import Batch, ConcurrentWriteError, StoredTable, Ve
 # The columns that the dashboard filters and groups by.
 FILTER_COLUMNS = ("airport", "airline", "delay_category", "event_timestamp")
 FILE_BYTES = 256 * 1024**2
+_LEAST_FILE_BYTES = 2 * 1024**2
 
 _ARRIVALS = ("first_arrival", "last_arrival")
 _ARRIVAL = StructType().add("turn", "long").add("offset", "long").add("partition", "integer")
@@ -85,7 +86,10 @@ class FlightTable(StoredTable):
         rows = self.rows(base)
         if not base.parts:
             return
-        files = math.ceil(sum(self.folder.size(part.folder) for part in base.parts) / file_bytes)
+        size = sum(self.folder.size(part.folder) for part in base.parts)
+        # A table of middling size gets a file per core, so that reads have files to skip.
+        cores = self.spark.sparkContext.defaultParallelism
+        files = max(math.ceil(size / file_bytes), min(size // _LEAST_FILE_BYTES, cores))
         row_count = sum(part.rows for part in base.parts)
         compacted = self._write(z_ordered(rows, columns, "flight_id", row_count, files))
         newest = self.version()

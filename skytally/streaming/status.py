@@ -4,8 +4,6 @@ Both write their output before they update the statuses. A batch that is replaye
 writes therefore finds the statuses as they were, or is skipped by the table that already has it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +74,9 @@ def disruption_alerts(events: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def updated_ranking(ranking: DataFrame, events: DataFrame, known: DataFrame) -> DataFrame:
-    """``ranking`` with the ``known`` status of the events' flights replaced by their new one."""
-    updated = fold_changes(known.unionByName(_as_statuses(events)))
+def updated_ranking(ranking: DataFrame, changes: DataFrame, known: DataFrame) -> DataFrame:
+    """``ranking`` with the ``known`` status of the changed flights replaced by their new one."""
+    updated = fold_changes(known.unionByName(changes))
     return _ranked(
         ranking.select("airline", "flights", "delay_sum")
         .unionByName(_contributions(known, -1))
@@ -94,13 +92,19 @@ def run_disruption_alerts(
     ``flights`` says how flights stood at the first start. An alert cannot be taken back, so
     batches must follow each other in ``event_seq`` order.
     """
+    statuses = _Statuses(alerts.spark, alerts.folder / "statuses", initial=flights)
 
-    def write(accepted: DataFrame, known: DataFrame, batch: Batch) -> None:
-        alerts.add(disruption_alerts(accepted, known), batch)
+    def write_batch(accepted: DataFrame, batch: Batch) -> None:
+        with cached(accepted):
+            # Once the batch's size is known, Spark can match a small one without a shuffle.
+            if accepted.count() and not statuses.version().holds(batch):
+                with cached(statuses.rows_for(accepted.select("flight_id"))) as known:
+                    alerts.add(disruption_alerts(accepted, known), batch)
+                statuses.add(_status_changes(accepted), batch)
 
-    statuses = _Statuses(alerts.spark, alerts.folder / "statuses", initial=flights)
+    statuses.ensure()
     alerts.ensure()
-    _run_with_statuses(events, statuses, write, progress, pace)
+    run_stream(_status_reports(events), write_batch, progress, pace)
 
 
 def run_airline_ranking(
@@ -111,39 +115,28 @@ def run_airline_ranking(
     pace: Pace = DRAIN,
 ) -> None:
     """Start ``ranking`` from ``flights``; each batch then adjusts it for its own flights only."""
+    statuses = _Statuses(ranking.spark, ranking.folder / "statuses", initial=flights)
 
-    def write(accepted: DataFrame, known: DataFrame, batch: Batch) -> None:
-        ranking.replace(updated_ranking(ranking.read(), accepted, known), batch)
+    def write_batch(accepted: DataFrame, batch: Batch) -> None:
+        with cached(_status_changes(accepted)) as changes:
+            if changes.count() and not statuses.version().holds(batch):
+                with cached(statuses.rows_for(changes.select("flight_id"))) as known:
+                    ranking.replace(updated_ranking(ranking.read(), changes, known), batch)
+                statuses.add(changes, batch)
 
-    statuses = _Statuses(ranking.spark, ranking.folder / "statuses", initial=flights)
     statuses.ensure()
     if not ranking.exists():
         ranking.replace(_ranked(_contributions(statuses.read(), 1)))
-    _run_with_statuses(events, statuses, write, progress, pace)
-
+    run_stream(_status_reports(events), write_batch, progress, pace)
 
-def _run_with_statuses(
-    events: DataFrame,
-    statuses: _Statuses,
-    write: Callable[[DataFrame, DataFrame, Batch], None],
-    progress: str,
-    pace: Pace,
-) -> None:
-    def write_batch(accepted: DataFrame, batch: Batch) -> None:
-        with cached(accepted):
-            # Once the batch's size is known, Spark can match a small one without a shuffle.
-            if accepted.count() and not statuses.version().holds(batch):
-                write(accepted, statuses.rows_for(accepted.select("flight_id")), batch)
-                statuses.add(fold_changes(_as_statuses(accepted)), batch)
 
-    statuses.ensure()
-    needed = ("event_seq", "event_timestamp", *_STATUS_COLUMNS)
-    run_stream(accepted_events(events).select(*needed), write_batch, progress, pace)
+def _status_reports(events: DataFrame) -> DataFrame:
+    return accepted_events(events).select("event_seq", "event_timestamp", *_STATUS_COLUMNS)
 
 
-def _as_statuses(events: DataFrame) -> DataFrame:
-    seq = F.col("event_seq")
-    return events.select(*_STATUS_COLUMNS, seq.alias("first_arrival"), seq.alias("last_arrival"))
+def _status_changes(reports: DataFrame) -> DataFrame:
+    arrivals = (F.col("event_seq").alias(name) for name in ("first_arrival", "last_arrival"))
+    return fold_changes(reports.select(*_STATUS_COLUMNS, *arrivals))
 
 
 def _contributions(statuses: DataFrame, sign: int) -> DataFrame:

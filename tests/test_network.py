@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from skytally.analytics import knock_on, network
+from skytally.operators.graph import page_rank
 from skytally.plans import network as plans
 from tests.support import NOON, by_key, flight, frame, minutes, records, run_sql
 
@@ -65,6 +66,13 @@ def test_hub_ranks_solve_the_walks_equations(spark, data_dir):
         assert ranks[code]["airport_name"] == names.get(code, {}).get("airport_name")
 
 
+def test_ranks_do_not_depend_on_the_number_of_blocks(spark):
+    routes = [("A", "B", 3), ("B", "A", 1), ("B", "C", 2), ("C", "A", 1), ("D", "C", 5), ("C", "E", 1)]
+    links = spark.createDataFrame(routes, "origin string, destination string, weight long")
+    whole = dict(page_rank(links, 0.5, 1e-6).collect())
+    assert dict(page_rank(links, 0.5, 1e-6, links_per_block=4).collect()) == pytest.approx(whole)
+
+
 def test_fewest_legs_equal_a_breadth_first_search(spark, data_dir):
     onward = defaultdict(set)
     for leg in operated(data_dir):
