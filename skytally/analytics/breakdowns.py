@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_operated
 from skytally.functions.measures import one_decimal, operated_delay
-from skytally.operators.ranking import top_per_group
+from skytally.operators.ranking import top_per_group, with_place
 
 PERCENTILES = (50, 90, 99)
 
+# Blind to case, trailing spaces and Unicode form, but not to accents.
+_ANY_SPELLING = "UNICODE_CI_RTRIM"
+
 
 def punctuality_cube(flights: DataFrame) -> DataFrame:
     """Counts and mean delay by airline, airport and category, with null standing for all.
@@ -28,6 +31,33 @@ def punctuality_cube(flights: DataFrame) -> DataFrame:
     )
 
 
+def ranking_by_known_name(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The airline ranking with all ``spellings`` of a known name taken together.
+
+    The dashboard compares text exactly, so a rare misspelling can top it on a handful of flights.
+    Names that match no carrier stay as they are, with ``known`` false.
+    """
+    loose_name = F.collate("airline", _ANY_SPELLING).alias("loose_name")
+    known_names = carriers.groupBy(loose_name).agg(F.min("airline").alias("known_name"))
+    spellings = (
+        flights.where(is_operated())
+        .groupBy("airline")
+        .agg(F.count("*").alias("flights"), F.sum("delay_minutes").alias("delay_sum"))
+        .select("*", loose_name)
+    )
+    airlines = (
+        spellings.join(known_names, "loose_name", "left")
+        .groupBy(F.coalesce("known_name", "airline").alias("airline"))
+        .agg(
+            (F.count("known_name") > 0).alias("known"),
+            F.count("*").alias("spellings"),
+            F.sum("flights").alias("flights"),
+            one_decimal(F.sum("delay_sum") / F.sum("flights")).alias("avg_delay"),
+        )
+    )
+    return with_place(airlines, F.desc("avg_delay"), "airline")
+
+
 def worst_flights_per_airport(flights: DataFrame, count: int = 10) -> DataFrame:
     """Each airport's most delayed flights, with their share of all its minutes of delay."""
     late = flights.where(is_operated() & (F.col("delay_minutes") > 0))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_cancelled, is_disrupted, is_on_time, is_operated
 from skytally.functions.measures import one_decimal, operated_delay, percentage, percentage_where
-from skytally.functions.times import HOUR, at, floor_time, interval
-from skytally.operators.events import departures
+from skytally.functions.times import HOUR, at, floor_time, interval, seconds_between
+from skytally.operators.events import departures, valid_events
 from skytally.operators.spans import merge_spans
 
 
@@ -100,3 +100,30 @@ def disruption_episodes(events: DataFrame) -> DataFrame:
     )
     totals = (F.sum(name).alias(name) for name in ("departures", "disrupted"))
     return merge_spans(bad_hours, "origin", "episode_start", "episode_end", timedelta(0), *totals)
+
+
+def disruption_notice(events: DataFrame) -> DataFrame:
+    """How much warning each airline gave of departures that ended cancelled or badly delayed.
+
+    A departure was ``announced`` if a report of a disruption was received before its scheduled
+    time; ``avg_notice_minutes`` is how long before, among those.
+    """
+    scheduled, first_warning = F.col("scheduled_departure"), F.col("first_warning")
+    notice = F.when(first_warning < scheduled, seconds_between(first_warning, scheduled) / 60)
+    return (
+        valid_events(events)
+        .where(scheduled.isNotNull())
+        .groupBy("flight_id", scheduled)
+        .agg(
+            F.max_by(F.struct("airline", "delay_category"), "event_seq").alias("last"),
+            F.min(F.when(is_disrupted(), F.col("received_at"))).alias("first_warning"),
+        )
+        .select("last.*", notice.alias("notice"))
+        .where(is_disrupted())
+        .groupBy("airline", "delay_category")
+        .agg(
+            F.count("*").alias("departures"),
+            F.count("notice").alias("announced"),
+            F.avg("notice").alias("avg_notice_minutes"),
+        )
+    )

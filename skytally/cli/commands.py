@@ -10,6 +10,7 @@ from skytally import schema
 from skytally.jobs import edits, maintenance, transfers
 from skytally.jobs.dashboard import Dashboard
 from skytally.jobs.health import report_health
+from skytally.operators.recovery import recovered_events
 from skytally.plans.catalog import named_queries
 from skytally.sources.database import DatabaseFlights
 from skytally.sources.datasets import read_files, stream_files
@@ -113,6 +114,11 @@ def _delete(spark: SparkSession, removals: str, table: str) -> None:
     edits.delete(_file_table(spark, table), read_files(spark, removals, schema.REQUEST_SCHEMA))
 
 
+def _expire(spark: SparkSession, table: str, output: str, before: datetime) -> None:
+    """Move flights that have not been heard of since a time into an archive."""
+    edits.expire(_file_table(spark, table), output, before)
+
+
 def _repair(spark: SparkSession, table: str, output: str | None = None) -> None:
     """Repair statuses and categories that break the rules, and report the repairs."""
     _show(edits.repair(_file_table(spark, table)), output)
@@ -138,6 +144,14 @@ def _quarantine(spark: SparkSession, topic: str, output: str) -> None:
     transfers.quarantine(open_topic(topic).read(spark), output)
 
 
+def _recover(
+    spark: SparkSession, quarantine: str, carriers: str, output: str | None = None
+) -> None:
+    """Mend the quarantined messages whose gaps can be filled without guessing."""
+    refused = read_files(spark, quarantine, schema.MESSAGE_SCHEMA)
+    _show(recovered_events(refused, read_files(spark, carriers, schema.CARRIER_SCHEMA)), output)
+
+
 def _trend(spark: SparkSession, events: str, output: str, progress: str, pace: Pace) -> None:
     """Keep a per-minute delay trend live."""
     trend = trends.MinuteTrend(spark, output)
@@ -219,11 +233,13 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "insert": _insert,
     "correct": _correct,
     "delete": _delete,
+    "expire": _expire,
     "repair": _repair,
     "compact": _compact,
     "export": _export,
     "archive": _archive,
     "quarantine": _quarantine,
+    "recover": _recover,
     "trend": _trend,
     "sliding": _sliding,
     "resends": _resends,

@@ -21,7 +21,9 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "as_of": _TIME | {"help": "UTC time to report for; now by default"},
     "batch_size": {"type": int, "help": "most messages (Kafka) or files (folder) in a batch"},
+    "before": _TIME | {"help": "flights whose last event is older than this expire"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
+    "carriers": {"help": "Parquet files of the known carriers"},
     "catalog_name": {"help": "also offer the compacted table under this name in the catalog"},
     "dashboard": {"help": "folder of the dashboard's panels"},
     "data": {"help": "folder that holds the tables as NAME.parquet"},

@@ -20,6 +20,25 @@ ROUTE_PUNCTUALITY_SQL = f"""
 """
 
 
+def airline_ranking_by_known_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline ranking with all spellings of a known name counted as that airline."""
+    carriers = read_table(spark, data_dir, "carriers")
+    return breakdowns.ranking_by_known_name(read_table(spark, data_dir, "flights"), carriers)
+
+
+AIRLINE_RANKING_BY_KNOWN_NAME_SQL = f"""
+    SELECT *, (row_number() OVER (ORDER BY avg_delay DESC, airline))::INTEGER AS place
+    FROM (
+        SELECT coalesce(c.airline, f.airline) AS airline, c.airline IS NOT NULL AS known,
+            count(DISTINCT f.airline) AS spellings, count(*) AS flights,
+            {sql.MEAN_DELAY} AS avg_delay
+        FROM flights f LEFT JOIN carriers c
+            ON lower(nfc_normalize(rtrim(f.airline, ' '))) = lower(nfc_normalize(c.airline))
+        WHERE {sql.OPERATED} GROUP BY 1, 2
+    )
+"""
+
+
 def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and mean delay by airline, airport and category, with all subtotals."""
     return breakdowns.punctuality_cube(read_table(spark, data_dir, "flights"))
@@ -138,3 +157,24 @@ AIRPORT_DISRUPTION_EPISODES_SQL = f"""
     )
     GROUP BY origin, run
 """
+
+
+def airline_disruption_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how far ahead, each airline announced cancellations and major delays."""
+    return departures.disruption_notice(read_table(spark, data_dir, "flight_events"))
+
+
+AIRLINE_DISRUPTION_NOTICE_SQL = f"""
+    SELECT airline, delay_category, count(*) AS departures, count(notice) AS announced,
+        avg(notice) AS avg_notice_minutes
+    FROM (
+        SELECT airline, delay_category, (
+            SELECT max(epoch(d.scheduled_departure - e.received_at)) / 60 FROM {sql.VALID_EVENTS} e
+            WHERE e.flight_id = d.flight_id AND e.scheduled_departure = d.scheduled_departure
+                AND e.delay_category IN ('CANCELLED', 'MAJOR_DELAY')
+                AND e.received_at < d.scheduled_departure
+        ) AS notice
+        FROM {sql.DEPARTURES} d WHERE delay_category IN ('CANCELLED', 'MAJOR_DELAY')
+    )
+    GROUP BY airline, delay_category
+"""

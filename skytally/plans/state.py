@@ -3,12 +3,16 @@
 Where a new flight may get any unused ``id``, the SQL leaves that column out.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.times import DAY
 from skytally.jobs import edits
 from skytally.operators import state
 from skytally.plans import shared_sql as sql
 from skytally.plans.inputs import flights_copy
+from skytally.plans.period import WEEK_START
 from skytally.session import scratch_folder
 from skytally.sources.datasets import read_table
 from skytally.sources.flights import FlightTable
@@ -98,6 +102,19 @@ def delete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 DELETE_FLIGHTS_SQL = "SELECT * FROM flights ANTI JOIN flight_removals USING (flight_id)"
 
 
+def expire_flights(
+    spark: SparkSession, data_dir: str, before: datetime = WEEK_START - 7 * DAY
+) -> DataFrame:
+    """Move flights unheard of for a week out of a copy of the table, and return their archive."""
+    return edits.expire(flights_copy(spark, data_dir), scratch_folder(spark, "expired"), before)
+
+
+EXPIRE_FLIGHTS_SQL = f"""
+    SELECT *, event_timestamp::DATE AS event_date
+    FROM flights WHERE event_timestamp < {sql.START} - INTERVAL 7 DAY
+"""
+
+
 def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair statuses, delays and categories in a copy of the flights table, and list the repairs."""
     return edits.repair(flights_copy(spark, data_dir))

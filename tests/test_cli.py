@@ -73,6 +73,8 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
         "archive --events @flight_events.parquet --output @out",
         "quarantine --topic @flight_messages.parquet --output @out",
         "backfill --events @flight_events.parquet --log @out --first 2025-03-04 --last 2025-03-05",
+        "expire --table @t --output @out --before 2025-04-01",
+        "recover --quarantine @flight_messages.parquet --carriers @carriers.parquet --output @out",
         "trend STREAM",
         "sliding STREAM --late-events @late",
         "resends STREAM",

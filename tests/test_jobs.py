@@ -67,6 +67,16 @@ def test_a_repair_writes_what_it_reports_and_a_second_finds_nothing(table):
     assert edits.repair(table).isEmpty()
 
 
+def test_expired_flights_move_to_the_archive_once_even_after_a_cut_off_run(
+    spark, odd_dir, table, tmp_path
+):
+    before, archive = content(table), str(tmp_path / "expired")
+    edits.expire(flights_copy(spark, odd_dir), archive, WEEK_START)
+    archived = by_key(edits.expire(table, archive, WEEK_START).drop("event_date"), "flight_id")
+    assert archived == {n: row for n, row in before.items() if row["event_timestamp"] < WEEK_START}
+    assert archived and content(table) == {n: before[n] for n in before.keys() - archived.keys()}
+
+
 def test_a_rebuild_replaces_the_earlier_table(spark, table):
     table.ensure()
     edits.rebuild(table, frame(spark, "flight_events", [event(1), event(2)]))
