@@ -3,11 +3,16 @@
 One flight can hold much of the log, so all of these scan it through a ``Timeline``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.times import at
 from skytally.operators.events import accepted_events, valid_events
 from skytally.operators.skew import Timeline, following, highest_before, previous, total_before
+from skytally.schema import STATUS_COLUMNS
+from skytally.session import cut_lineage
 
 
 def _by_arrival(events: DataFrame) -> Timeline:
@@ -70,3 +75,32 @@ def category_transitions(events: DataFrame) -> DataFrame:
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_category"))
     return counts.withColumn("share", F.col("transitions") / leaving)
+
+
+def status_when_asked(requests: DataFrame, flights: DataFrame, events: DataFrame) -> DataFrame:
+    """The answer that each request would have got at its time, from what was received by then.
+
+    This is an as-of join without pairs: requests and news are merged per flight and instant onto
+    one timeline, along which the news with the highest ``event_seq`` is carried forward. The
+    stored row stands at the start and has no ``event_seq``, so every event outranks it.
+    """
+    time = "requested_at"
+    news = F.struct("event_seq", *STATUS_COLUMNS).alias("news")
+    asked = requests.dropna().withColumn("is_request", F.lit(True))
+    stored = flights.withColumn("event_seq", F.lit(None).cast("long"))
+    known = stored.select("flight_id", at(datetime.min).alias(time), news).unionByName(
+        accepted_events(events).select("flight_id", F.col("received_at").alias(time), news)
+    )
+    instants = cut_lineage(
+        known.unionByName(asked, allowMissingColumns=True)
+        .groupBy("flight_id", time)
+        .agg(F.count("is_request").alias("requests"), F.max("news").alias("news"))
+        .join(asked.select("flight_id").distinct(), "flight_id", "left_semi")
+    )
+    return (
+        Timeline(instants, ["flight_id"], [time])
+        .scan(instants, earlier=highest_before(F.col("news")))
+        .where(F.col("requests") > 0)
+        .withColumn("answer", F.greatest("news", "earlier"))
+        .select("flight_id", time, "requests", "answer.*")
+    )

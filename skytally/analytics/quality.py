@@ -1,14 +1,14 @@
-"""Checks on typed events: consistency, lateness, unknown codes and drift from the table."""
+"""Checks on typed events and stored flights: consistency, constraints, lateness and codes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.constraints import is_valid
+from skytally.functions.constraints import is_valid, too_long
 from skytally.functions.delays import DELAYED, ON_TIME, is_cancelled
 from skytally.functions.times import HOUR, MINUTE, interval, seconds_between
 from skytally.operators.events import accepted_events
 from skytally.operators.skew import spread_join
-from skytally.schema import ROUTE_COLUMNS
+from skytally.schema import LENGTH_LIMITS, NOT_NULL_COLUMNS, ROUTE_COLUMNS, UNIQUE_COLUMNS
 
 
 def _violations() -> dict[str, Column]:
@@ -42,6 +42,27 @@ def audit(events: DataFrame) -> DataFrame:
     return by_rule.select("rule", "violations", "checked")
 
 
+def constraint_violations(flights: DataFrame) -> DataFrame:
+    """How many rows break each NOT NULL, length and uniqueness constraint of the flights table.
+
+    A database checks these on every write; Parquet files from elsewhere can hold anything. Of the
+    rows that share a value which should be unique, all but one count.
+    """
+
+    def finding(rule: str, name: str, violations: Column) -> Column:
+        labels = (F.lit(rule).alias("rule"), F.lit(name).alias("column_name"))
+        return F.struct(*labels, violations.alias("violations"))
+
+    def counted(findings: list[Column]) -> DataFrame:
+        return flights.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    nulls = [finding("not_null", c, F.count_if(F.isnull(c))) for c in NOT_NULL_COLUMNS]
+    lengths = [finding("length", c, F.count_if(too_long(c))) for c in LENGTH_LIMITS]
+    repeats = [finding("unique", c, F.count(c) - F.count_distinct(c)) for c in UNIQUE_COLUMNS]
+    # Counted apart, so that the shuffle behind the distinct counts carries only the two keys.
+    return counted(nulls + lengths).unionByName(counted(repeats))
+
+
 def lateness(events: DataFrame) -> DataFrame:
     """Per airline, how many events miss their minute or the dashboard's range, or come early."""
     sent, received = F.col("event_timestamp"), F.col("received_at")

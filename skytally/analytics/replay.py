@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from skytally.functions.measures import HEADLINE_SUMS, headline_figures, headline_sums
 from skytally.functions.times import at, interval, steps_between
 from skytally.operators.events import accepted_events
-
-_STATE = ("status", "delay_minutes", "delay_category")
+from skytally.schema import STATUS_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -67,10 +66,10 @@ def _bookings(events: DataFrame, moments: Moments, flights: DataFrame | None = N
         moments.first_after(F.col("received_at")).alias("moment"),
         "event_seq",
         "airline",
-        *_STATE,
+        *STATUS_COLUMNS,
     )
     if flights is not None:
-        stored = flights.select("flight_id", F.lit(0).alias("moment"), "airline", *_STATE)
+        stored = flights.select("flight_id", F.lit(0).alias("moment"), "airline", *STATUS_COLUMNS)
         news = news.unionByName(stored, allowMissingColumns=True)
     # After this a flight has at most one row per moment, however many events it had.
     per_moment = (
@@ -78,13 +77,16 @@ def _bookings(events: DataFrame, moments: Moments, flights: DataFrame | None = N
         .groupBy("flight_id", "moment")
         .agg(
             F.min(F.struct("event_seq", "airline")).alias("first"),
-            F.max(F.struct("event_seq", *_STATE)).alias("last"),
+            F.max(F.struct("event_seq", *STATUS_COLUMNS)).alias("last"),
         )
     )
     so_far = Window.partitionBy("flight_id").orderBy("moment")
     first, last = F.min("first").over(so_far), F.max("last").over(so_far)
     states = per_moment.select(
-        "flight_id", "moment", first.airline.alias("airline"), *(last[c].alias(c) for c in _STATE)
+        "flight_id",
+        "moment",
+        first.airline.alias("airline"),
+        *(last[name].alias(name) for name in STATUS_COLUMNS),
     )
     stay = F.array(
         F.struct(F.col("moment"), F.lit(1).alias("sign")),
@@ -92,7 +94,7 @@ def _bookings(events: DataFrame, moments: Moments, flights: DataFrame | None = N
     )
     return (
         states.withColumn("until", F.lead("moment").over(so_far))
-        .select(F.inline(stay), "airline", *_STATE)
+        .select(F.inline(stay), "airline", *STATUS_COLUMNS)
         .where(F.col("moment").isNotNull())
     )
 

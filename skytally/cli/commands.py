@@ -7,17 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schema
+from skytally.analytics.changes import merge_impact
 from skytally.jobs import edits, maintenance, transfers
 from skytally.jobs.dashboard import Dashboard
 from skytally.jobs.health import report_health
+from skytally.operators.edits import lookup
+from skytally.operators.events import parse_messages
 from skytally.operators.recovery import recovered_events
 from skytally.plans.catalog import named_queries
 from skytally.sources.database import DatabaseFlights
 from skytally.sources.datasets import read_files, stream_files
-from skytally.sources.flights import FILTER_COLUMNS, FlightTable
+from skytally.sources.flights import FlightTable
 from skytally.sources.jdbc import Database
 from skytally.sources.topics import open_topic
-from skytally.streaming import activity, ingest, resends, status, trends, watched
+from skytally.streaming import activity, ingest, relay, resends, status, trends, watched
+from skytally.streaming.inspectors import IngestLedger, quarantine_in, stop_at_unfit_event
 from skytally.streaming.running import Pace
 
 # Database credentials come from the environment, to keep them out of process lists.
@@ -33,16 +37,24 @@ def _ingest(
     pace: Pace,
     batch_size: int | None = None,
     quarantine: str | None = None,
+    ledger: str | None = None,
+    strict: bool = False,
     dashboard: str | None = None,
+    catalog_name: str | None = None,
     test_mode: bool = False,
 ) -> None:
     """Keep the flights table, and optionally the dashboard, current from the topic."""
     source, flights = open_topic(topic, batch_size), _any_table(spark, table)
+    inspectors = [stop_at_unfit_event] if strict else []
+    if quarantine is not None:
+        inspectors.append(quarantine_in(quarantine))
+    if ledger is not None:
+        inspectors.append(IngestLedger(spark, ledger).record)
     if dashboard is None or test_mode:
-        ingest.run_ingest(source, flights, progress, pace, quarantine, test_mode=test_mode)
+        ingest.run_ingest(source, flights, progress, pace, inspectors, test_mode=test_mode)
     else:
-        panels = Dashboard(spark, dashboard)
-        ingest.run_live_dashboard(source, flights, panels, progress, pace, quarantine=quarantine)
+        panels = Dashboard(spark, dashboard, catalog_name)
+        ingest.run_live_dashboard(source, flights, panels, progress, pace, inspectors=inspectors)
 
 
 def _publish(spark: SparkSession, events: str, topic: str) -> None:
@@ -50,11 +62,27 @@ def _publish(spark: SparkSession, events: str, topic: str) -> None:
     transfers.publish(_events(spark, events), open_topic(topic))
 
 
+def _relay(spark: SparkSession, events: str, topic: str, progress: str, pace: Pace) -> None:
+    """Keep publishing typed events as their files arrive."""
+    relay.run_publisher(_event_stream(spark, events), open_topic(topic), progress, pace)
+
+
 def _dashboard(
-    spark: SparkSession, table: str, dashboard: str, as_of: datetime | None = None
+    spark: SparkSession,
+    table: str,
+    dashboard: str,
+    as_of: datetime | None = None,
+    catalog_name: str | None = None,
 ) -> None:
     """Refresh the twelve panels once."""
-    Dashboard(spark, dashboard).refresh(_any_table(spark, table).read(), as_of)
+    Dashboard(spark, dashboard, catalog_name).refresh(_any_table(spark, table).read(), as_of)
+
+
+def _panels(spark: SparkSession, dashboard: str) -> None:
+    """Print the twelve panels as they were last refreshed."""
+    for name, panel in Dashboard(spark, dashboard).panels().items():
+        print(name)
+        _show(panel)
 
 
 def _maintenance(
@@ -65,7 +93,7 @@ def _maintenance(
     catalog_name: str | None = None,
 ) -> None:
     """The daily job: compact the table, refresh its statistics and log a report."""
-    _show(maintenance.run_daily_maintenance(_file_table(spark, table), log, as_of, catalog_name))
+    _show(maintenance.run_daily_maintenance(_any_table(spark, table), log, as_of, catalog_name))
 
 
 def _backfill(spark: SparkSession, events: str, log: str, first: datetime, last: datetime) -> None:
@@ -81,11 +109,11 @@ def _health(
 
 
 def _load(spark: SparkSession, flights: str, table: str) -> None:
-    """Create the flights table from existing rows."""
+    """Create the flights table from existing rows, if they keep its constraints."""
     target = _any_table(spark, table)
     if target.exists():
         raise SystemExit("the flights table exists already")
-    target.load(read_files(spark, flights, schema.FLIGHT_SCHEMA))
+    edits.load(target, read_files(spark, flights, schema.FLIGHT_SCHEMA))
 
 
 def _rebuild(spark: SparkSession, events: str, table: str) -> None:
@@ -93,9 +121,19 @@ def _rebuild(spark: SparkSession, events: str, table: str) -> None:
     edits.rebuild(_file_table(spark, table), _events(spark, events))
 
 
-def _merge(spark: SparkSession, events: str, table: str) -> None:
+def _merge(spark: SparkSession, events: str, table: str, dry_run: bool = False) -> None:
     """Upsert typed events into the flights table."""
-    edits.merge(_any_table(spark, table), _events(spark, events))
+    flights, news = _any_table(spark, table), _events(spark, events)
+    if dry_run:
+        _show(merge_impact(flights.read(), news))
+    else:
+        edits.merge(flights, news)
+
+
+def _lookup(spark: SparkSession, lookups: str, table: str, output: str | None = None) -> None:
+    """Fetch the current status of a list of flights."""
+    requests = read_files(spark, lookups, schema.REQUEST_SCHEMA)
+    _show(lookup(_any_table(spark, table).read(), requests), output)
 
 
 def _insert(spark: SparkSession, entries: str, table: str, output: str | None = None) -> None:
@@ -124,9 +162,9 @@ def _repair(spark: SparkSession, table: str, output: str | None = None) -> None:
     _show(edits.repair(_file_table(spark, table)), output)
 
 
-def _compact(spark: SparkSession, table: str, by: Sequence[str] = FILTER_COLUMNS) -> None:
-    """Rewrite the flights table into few files, arranged for filtered reads."""
-    _file_table(spark, table).compact(by)
+def _compact(spark: SparkSession, table: str, by: Sequence[str] = schema.FILTER_COLUMNS) -> None:
+    """Reclaim the flights table's wasted space and arrange it for filtered reads."""
+    _any_table(spark, table).compact(by)
 
 
 def _export(spark: SparkSession, table: str, output: str) -> None:
@@ -141,7 +179,7 @@ def _archive(spark: SparkSession, events: str, output: str) -> None:
 
 def _quarantine(spark: SparkSession, topic: str, output: str) -> None:
     """Set aside all messages that the flights table cannot take."""
-    transfers.quarantine(open_topic(topic).read(spark), output)
+    transfers.quarantine(parse_messages(open_topic(topic).read(spark)), output)
 
 
 def _recover(
@@ -223,13 +261,16 @@ def _sql(spark: SparkSession, table: str, statement: str, output: str | None = N
 COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "publish": _publish,
+    "relay": _relay,
     "dashboard": _dashboard,
+    "panels": _panels,
     "maintenance": _maintenance,
     "backfill": _backfill,
     "health": _health,
     "load": _load,
     "rebuild": _rebuild,
     "merge": _merge,
+    "lookup": _lookup,
     "insert": _insert,
     "correct": _correct,
     "delete": _delete,

@@ -24,15 +24,17 @@ _OPTIONS = {
     "before": _TIME | {"help": "flights whose last event is older than this expire"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
     "carriers": {"help": "Parquet files of the known carriers"},
-    "catalog_name": {"help": "also offer the compacted table under this name in the catalog"},
+    "catalog_name": {"help": "also offer the result under this name in Spark's catalog"},
     "dashboard": {"help": "folder of the dashboard's panels"},
     "data": {"help": "folder that holds the tables as NAME.parquet"},
+    "dry_run": {"action": "store_true", "help": "only report what would be overwritten"},
     "entries": {"help": "Parquet files of hand-made entries"},
     "events": {"help": "Parquet files of typed events"},
     "first": _TIME | {"help": "stamp of the first report"},
     "flights": {"help": "Parquet files with the columns of the flights table"},
     "last": _TIME | {"help": "stamp of the last report"},
     "late_events": {"help": "folder for the events that come too late"},
+    "ledger": {"help": "folder for the counts and offsets of each batch"},
     "log": {"help": "folder of the log to append to"},
     "lookups": {"help": "Parquet files of lookups"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -41,6 +43,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for refused messages"},
     "removals": {"help": "Parquet files of flights to delete"},
     "statement": {"help": "Spark SQL over the view 'flights'"},
+    "strict": {"action": "store_true", "help": "fail at a valid event that the table refuses"},
     "table": {"help": "the flights table: a folder or a jdbc: URL"},
     "test_mode": {"action": "store_true", "help": "print classified events and store nothing"},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},

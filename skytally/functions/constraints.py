@@ -35,7 +35,12 @@ def fits_table() -> Column:
 
 def category_fits() -> Column:
     """Whether the flights table can take a category that was typed in and not derived."""
-    return F.col("delay_category").isNotNull() & ~_too_long("delay_category")
+    return F.col("delay_category").isNotNull() & ~too_long("delay_category")
+
+
+def too_long(name: str) -> Column:
+    """Whether a column's text has more code points than the flights table takes. Never null."""
+    return F.col(name).isNotNull() & (F.length(name) > LENGTH_LIMITS[name])
 
 
 def refusal(well_formed: Column) -> Column:
@@ -56,9 +61,5 @@ def _breaches() -> list[tuple[str, str, Column]]:
     return [
         *((MISSING_FIELD, name, F.col(name).isNull()) for name in REQUIRED_FIELDS),
         *((NULL_NOT_ALLOWED, name, F.col(name).isNull()) for name in NOT_NULL_FIELDS),
-        *((TOO_LONG, name, _too_long(name)) for name in EVENT_FIELDS if name in LENGTH_LIMITS),
+        *((TOO_LONG, name, too_long(name)) for name in EVENT_FIELDS if name in LENGTH_LIMITS),
     ]
-
-
-def _too_long(name: str) -> Column:
-    return F.col(name).isNotNull() & (F.length(name) > LENGTH_LIMITS[name])

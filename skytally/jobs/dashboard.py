@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.analytics.panels import RECENT_COLUMNS, TOP_AIRPORTS, is_current, recent_flights
 from skytally.functions.measures import HEADLINE_FIGURES, headline_figures, headline_sums
 from skytally.functions.times import MINUTE, floor_time, minute_label, utc_now
+from skytally.sources.catalog import offer_in_catalog
 from skytally.sources.stored import StoredTable
 
 # Each panel's own columns, as expressions over the stored rows.
@@ -30,7 +31,11 @@ _GROUPS = ("airline", "airport", "delay_category", "minute_start")
 
 
 class Dashboard(StoredTable):
-    """The rows of all panels in one table, so that a refresh replaces them in one step."""
+    """The rows of all panels in one table, so that a refresh replaces them in one step.
+
+    Given a ``catalog_name``, each panel is also a view in Spark's catalog, like
+    ``NAME_delay_trend``, which any SQL client or charting tool can poll.
+    """
 
     schema = """
         panel string, place int, label string, amount double,
@@ -39,9 +44,17 @@ class Dashboard(StoredTable):
         delay_minutes int, delay_category string, event_timestamp timestamp_ntz
     """
 
+    def __init__(self, spark: SparkSession, location: str, catalog_name: str | None = None):
+        super().__init__(spark, location)
+        self._catalog_name = catalog_name
+        self._has_views = False
+
     def refresh(self, flights: DataFrame, as_of: datetime | None = None) -> None:
         """Compute all panels anew. The trend covers the six hours up to ``as_of``, or now."""
         self.replace(panel_rows(flights, as_of or utc_now()))
+        if self._catalog_name is not None:
+            offer_in_catalog(self, self._catalog_name, self.schema)
+            self._create_views_once()
 
     def overview(self) -> DataFrame:
         """Every row of every panel as ``panel``, ``place``, ``label`` and ``amount``."""
@@ -65,6 +78,17 @@ class Dashboard(StoredTable):
             )
         )
 
+    def _create_views_once(self) -> None:
+        if self._has_views:
+            return
+        for panel, columns in PANELS.items():
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self._catalog_name}_{panel} AS "
+                f"SELECT {', '.join(columns)} FROM {self._catalog_name} "
+                f"WHERE panel = '{panel}' ORDER BY place"
+            )
+        self._has_views = True
+
 
 def panel_rows(flights: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of a ``Dashboard``: one scan for the recent flights and one for all the rest."""

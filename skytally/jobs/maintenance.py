@@ -9,6 +9,8 @@ from skytally.analytics.replay import Moments, tally_history
 from skytally.analytics.statistics import column_statistics, daily_report, tally
 from skytally.functions.times import DAY, utc_now
 from skytally.schema import FLIGHT_SCHEMA
+from skytally.sources.catalog import offer_in_catalog
+from skytally.sources.database import DatabaseFlights
 from skytally.sources.flights import FlightTable
 from skytally.sources.logs import append_run
 from skytally.sources.stored import StoredTable
@@ -36,32 +38,28 @@ def refresh_statistics(table: FlightTable) -> DataFrame:
     return statistics.read()
 
 
-def offer_in_catalog(table: FlightTable, name: str) -> None:
-    """Point the catalog table ``name`` at the last compacted state, with optimizer statistics."""
-    spark, parts = table.spark, table.version().parts
-    if not parts:
-        return
-    location = table.folder / parts[0].folder
-    if spark.catalog.tableExists(name):
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION '{quoted}'", [name])
-    else:
-        spark.catalog.createTable(name, location, "parquet", FLIGHT_SCHEMA)
-    spark.sql("ANALYZE TABLE IDENTIFIER(?) COMPUTE STATISTICS FOR ALL COLUMNS", [name])
-
-
 def run_daily_maintenance(
-    table: FlightTable,
+    table: FlightTable | DatabaseFlights,
     statistics_log: str,
     as_of: datetime | None = None,
     catalog_name: str | None = None,
 ) -> DataFrame:
-    """Compact the table, refresh its statistics, and only then log and return the day's report."""
+    """Compact the table, refresh its statistics, and only then log and return the day's report.
+
+    The report covers the whole table: flights per category and the mean delay per airline.
+
+    Args:
+        table: No row of it is changed. A database keeps its statistics itself.
+        statistics_log: The folder that the report is appended to.
+        as_of: The report's stamp; now by default.
+        catalog_name: Also offer a compacted ``FlightTable`` under this name in Spark's catalog.
+    """
     table.compact()
-    refresh_statistics(table)
-    if catalog_name is not None:
-        offer_in_catalog(table, catalog_name)
-    log.info("compacted; %d folders are no longer in use", len(table.unused_folders()))
+    if isinstance(table, FlightTable):
+        refresh_statistics(table)
+        if catalog_name is not None and offer_in_catalog(table, catalog_name, FLIGHT_SCHEMA):
+            table.spark.sql(f"ANALYZE TABLE {catalog_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        log.info("compacted; %d folders are no longer in use", len(table.unused_folders()))
     return append_run(daily_report(tally(table.read(), as_of or utc_now())), statistics_log)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.analytics.departures import departure_hour
 from skytally.functions.delays import is_cancelled, is_operated
-from skytally.functions.times import HOUR, at, floor_time, interval
+from skytally.functions.times import HOUR, floor_time
 from skytally.models.outcomes import (
     CANCELLATION_SHRINKAGE,
     DELAY_CAP,
@@ -81,13 +81,13 @@ def _hourly_outcomes(flights: DataFrame) -> DataFrame:
 
 
 def _fill_hours(hourly: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per airport and hour in which the feed was running; other hours are half seen."""
-    ends = (floor_time(end("received_at"), HOUR) for end in (F.min, F.max))
-    first, last = events.agg(*ends).first()
-    if first is None:
-        return hourly
-    every_hour = F.explode(F.sequence(at(first), at(last), interval(HOUR)))
-    grid = hourly.select("origin").distinct().withColumn("hour_start", every_hour)
+    """One row per airport and hour in which the feed was running; other hours are half seen.
+
+    The feed was running if anything was received, so one stray date adds one hour and not years.
+    """
+    running = events.agg(F.collect_set(floor_time(F.col("received_at"), HOUR))).scalar()
+    airports = hourly.select("origin").distinct().withColumn("hours", running)
+    grid = airports.select("origin", F.explode("hours").alias("hour_start"))
     return grid.join(hourly, ["origin", "hour_start"], "left").fillna(0)
 
 

@@ -13,10 +13,8 @@ from skytally.functions.constraints import category_fits, fits_table
 from skytally.functions.delays import DELAY_CATEGORIES, DELAYED
 from skytally.operators.events import classify
 from skytally.operators.skew import parallelism
-from skytally.operators.state import collapse
-from skytally.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, VALUE_COLUMNS
-
-STATUS_COLUMNS = ("status", "delay_minutes", "delay_category")
+from skytally.operators.state import collapse, not_stored, stored_among
+from skytally.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, STATUS_COLUMNS, VALUE_COLUMNS
 
 INSERTED = "INSERTED"
 UPDATED = "UPDATED"
@@ -49,20 +47,6 @@ def with_defaults(entries: DataFrame) -> DataFrame:
     )
 
 
-def upsert(flights: DataFrame, changes: DataFrame, overwrite: Sequence[str]) -> DataFrame:
-    """Insert the changes for unknown flights; for known ones set only ``overwrite``, nulls too."""
-    stored, change = F.col("stored.flight_id"), F.col("change.flight_id")
-
-    def merged(name: str) -> Column:
-        if name not in changes.columns:
-            return F.col(f"stored.{name}")
-        takes_change = change.isNotNull() if name in overwrite else stored.isNull()
-        return F.when(takes_change, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}"))
-
-    both = flights.alias("stored").join(changes.alias("change"), stored == change, "full")
-    return both.select(*(merged(name).alias(name) for name in flights.columns))
-
-
 def new_flights(flights: DataFrame, entries: DataFrame, last_id: int) -> DataFrame:
     """The rows that inserting ``entries`` adds: the first fit entry of each unknown flight."""
     firsts = (
@@ -71,8 +55,7 @@ def new_flights(flights: DataFrame, entries: DataFrame, last_id: int) -> DataFra
         .agg(F.min_by(F.struct("entry_id", *VALUE_COLUMNS, "created_at"), "entry_id").alias("row"))
         .select("flight_id", "row.*")
     )
-    unknown = firsts.join(flights, "flight_id", "left_anti")
-    return with_new_ids(unknown, last_id).select("entry_id", *FLIGHT_COLUMNS)
+    return with_new_ids(not_stored(firsts, flights), last_id).select("entry_id", *FLIGHT_COLUMNS)
 
 
 def insert_outcomes(entries: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -85,11 +68,26 @@ def insert_outcomes(entries: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def correct_statuses(flights: DataFrame, entries: DataFrame, last_id: int) -> DataFrame:
-    """Overwrite status, delay and category as last entered, inserting unknown flights."""
+def corrections(entries: DataFrame, last_id: int) -> DataFrame:
+    """One row per flight: status, delay and category as last entered, the rest as first entered."""
     others = [name for name in (*VALUE_COLUMNS, "created_at") if name not in STATUS_COLUMNS]
     changes = collapse(_fit_entries(entries), ["flight_id"], "entry_id", others, STATUS_COLUMNS)
-    return upsert(flights, with_new_ids(changes, last_id), STATUS_COLUMNS)
+    return with_new_ids(changes, last_id).select(*FLIGHT_COLUMNS)
+
+
+def corrected_flights(flights: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that ``corrections`` lead to. A stored flight takes only their status columns."""
+    is_new, entered = F.col("stored.id").isNull(), set(changes.columns)
+
+    def chosen(name: str) -> Column:
+        stored, change = F.col(f"stored.{name}"), F.col(f"change.{name}")
+        if name in STATUS_COLUMNS:
+            return change
+        return F.when(is_new, change).otherwise(stored).alias(name) if name in entered else stored
+
+    values = (chosen(name) for name in flights.columns if name != "flight_id")
+    both = changes.alias("change").join(flights.alias("stored"), "flight_id", "left")
+    return both.select("flight_id", *values)
 
 
 def delete_keys(flights: DataFrame, removals: DataFrame) -> DataFrame:
@@ -97,22 +95,24 @@ def delete_keys(flights: DataFrame, removals: DataFrame) -> DataFrame:
     return flights.join(removals.select("flight_id").distinct(), "flight_id", "left_anti")
 
 
-def repair_statuses(flights: DataFrame) -> DataFrame:
-    """Turn a category that was stored as a status into ``DELAYED``, and classify anew."""
+def repaired_flights(flights: DataFrame) -> DataFrame:
+    """The flights whose status, delay or category break the rules, mended.
+
+    A category that was stored as a status becomes ``DELAYED``, and the flight is classified anew.
+    The former values are kept beside the new ones, as ``old_status`` and so on.
+    """
     status = F.col("status")
-    mended = F.when(status.isin(*DELAY_CATEGORIES), DELAYED).otherwise(status)
-    return classify(flights.withColumn("status", mended))
-
-
-def repairs(flights: DataFrame) -> DataFrame:
-    """The flights that ``repair_statuses`` changes, with their old and new values."""
-    old_names = [f"old_{name}" for name in STATUS_COLUMNS]
-    remembered = flights.withColumns(dict(zip(old_names, map(F.col, STATUS_COLUMNS))))
-    return (
-        repair_statuses(remembered)
-        .where(F.struct(*old_names) != F.struct(*STATUS_COLUMNS))
-        .select("flight_id", *(name for pair in zip(old_names, STATUS_COLUMNS) for name in pair))
+    old_values = {f"old_{name}": F.col(name) for name in STATUS_COLUMNS}
+    mended = flights.withColumns(old_values).withColumn(
+        "status", F.when(status.isin(*DELAY_CATEGORIES), DELAYED).otherwise(status)
     )
+    return classify(mended).where(F.struct(*old_values) != F.struct(*STATUS_COLUMNS))
+
+
+def repair_report(repaired: DataFrame) -> DataFrame:
+    """The output of ``repaired_flights``, cut down to each old value beside its new one."""
+    pairs = (column for name in STATUS_COLUMNS for column in (f"old_{name}", name))
+    return repaired.select("flight_id", *pairs)
 
 
 def lookup(flights: DataFrame, requests: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def lookup(flights: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("flight_id")
         .agg(F.count("*").alias("requests"))
     )
-    return asked.join(flights, "flight_id", "left").select(
+    return asked.join(stored_among(flights, asked), "flight_id", "left").select(
         "flight_id", "requests", F.col("status").isNotNull().alias("found"), *shown
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions import payload
 from skytally.functions.constraints import fits_table, is_valid, refusal
 from skytally.functions.delays import DELAY_BOUNDS, clamped_delay, delay_category
+from skytally.schema import MESSAGE_SCHEMA
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def accepted_events(events: DataFrame) -> DataFrame:
     return classify(events.where(fits_table()))
 
 
-def refused_messages(messages: DataFrame) -> DataFrame:
-    """The messages that yield no accepted event, untouched, with ``reason`` and ``bad_field``."""
-    judged = parse_messages(messages).withColumn("refusal", refusal(F.col("well_formed")))
-    return judged.where(~fits_table()).select(*messages.columns, "refusal.*")
+def refused_messages(parsed: DataFrame) -> DataFrame:
+    """The parsed messages that are not accepted, as sent, with ``reason`` and ``bad_field``."""
+    judged = parsed.where(~fits_table()).withColumn("refusal", refusal(F.col("well_formed")))
+    return judged.select(*MESSAGE_SCHEMA.names, "refusal.*")
 
 
 def departures(events: DataFrame, *columns: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.constraints import fits_table
+from skytally.functions.constraints import fits_table, too_long
 from skytally.operators.events import classify, parse_messages
 from skytally.operators.skew import spread_join
-from skytally.schema import EVENT_FIELDS, LENGTH_LIMITS, MESSAGE_KEY
+from skytally.schema import EVENT_FIELDS, MESSAGE_KEY
 from skytally.session import cut_lineage
 
 # The field that normally holds the same value as each of these.
@@ -30,8 +30,8 @@ def recovered_events(refused: DataFrame, carriers: DataFrame) -> DataFrame:
     sent = parse_messages(refused).where("well_formed").withColumn("sent", F.struct(*EVENT_FIELDS))
     filled = cut_lineage(
         sent.withColumns({name: F.coalesce(name, other) for name, other in _STAND_INS.items()})
-        .withColumn("weather_condition", F.when(_fits("weather_condition"), weather))
-        .where(_fits("flight_id"))
+        .withColumn("weather_condition", F.when(~too_long("weather_condition"), weather))
+        .where(F.col("flight_id").isNotNull() & ~too_long("flight_id"))
         .select(*MESSAGE_KEY, *EVENT_FIELDS, "sent")
     )
     unnamed = filled.where(F.col("airline").isNull())
@@ -56,7 +56,3 @@ def _airlines(events: DataFrame, carriers: DataFrame) -> DataFrame:
         .groupBy(flight_id)
         .agg(F.max_by("airline", F.length("carrier_code")).alias("airline_by_code"))
     )
-
-
-def _fits(name: str) -> Column:
-    return F.length(name) <= LENGTH_LIMITS[name]

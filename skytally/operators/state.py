@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import HOUR, floor_time
-from skytally.operators.events import accepted_events, parse_messages
+from skytally.operators.events import accepted_events
 from skytally.schema import CHANGING_COLUMNS, FIXED_COLUMNS, FLIGHT_COLUMNS, VALUE_COLUMNS
 
+_FROM_LAST_ARRIVAL = (*CHANGING_COLUMNS, "last_arrival")
+
 
 def collapse(
     rows: DataFrame,
@@ -35,9 +37,9 @@ def collapse(
     )
 
 
-def message_changes(messages: DataFrame) -> DataFrame:
-    """One change per accepted message. Messages arrive by offset, then partition."""
-    events = accepted_events(parse_messages(messages))
+def message_changes(parsed: DataFrame) -> DataFrame:
+    """One change per accepted row of ``parse_messages``, which arrives by offset and partition."""
+    events = accepted_events(parsed)
     return _as_changes(events, F.col("msg_offset"), F.col("msg_partition"), F.col("ingest_time"))
 
 
@@ -63,7 +65,7 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     ``first_arrival`` and ``last_arrival`` say where a row's fixed and changing values came from.
     A null one belongs to a row that was stored before any change, and sorts first.
     """
-    changing = [name for name in changes.columns if name in (*CHANGING_COLUMNS, "last_arrival")]
+    changing = [name for name in changes.columns if name in _FROM_LAST_ARRIVAL]
     fixed = [name for name in changes.columns if name not in (*changing, "flight_id")]
     # A message that is delivered again is given a new id; the lower one is the one already stored.
     earliest = F.struct(*(name for name in ("first_arrival", "id") if name in fixed))
@@ -78,6 +80,35 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
+    """What ``fold_changes`` makes of both together, given that each has one row per flight.
+
+    As a join this reads only the columns that a query goes on to use, and a few changes meet a
+    large table without moving it.
+    """
+    stored_first, stored_last = F.col("stored.first_arrival"), F.col("stored.last_arrival")
+    came_first = F.col("change.first_arrival") < stored_first
+    came_last = F.struct(F.col("change.last_arrival")) > F.struct(stored_last)
+
+    def chosen(name: str) -> Column:
+        wins = came_last if name in _FROM_LAST_ARRIVAL else came_first
+        return F.when(wins, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+
+    values = (chosen(name) for name in flights.columns if name != "flight_id")
+    updated = flights.alias("stored").join(changes.alias("change"), "flight_id", "left")
+    return updated.select("flight_id", *values).unionByName(not_stored(changes, flights))
+
+
+def stored_among(flights: DataFrame, named: DataFrame) -> DataFrame:
+    """The flights that are ``named``. A short list is broadcast, where an outer join would not."""
+    return flights.join(named.select("flight_id"), "flight_id", "left_semi")
+
+
+def not_stored(rows: DataFrame, flights: DataFrame) -> DataFrame:
+    """Those of ``rows``, one per flight, whose flight is not in ``flights``."""
+    return rows.join(stored_among(flights.select("flight_id"), rows), "flight_id", "left_anti")
+
+
 def current_state(events: DataFrame) -> DataFrame:
     """The flights table that upserting a whole event log into an empty one would leave.
 

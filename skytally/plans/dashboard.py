@@ -41,6 +41,15 @@ AVG_DELAY_BY_AIRPORT_SQL = f"""
 """
 
 
+def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten airports with the worst mean delay, worst first, as a plain two-column report."""
+    worst = panels.top_delayed_airports(read_table(spark, data_dir, "flights"))
+    return worst.select("airport", "avg_delay")
+
+
+TOP_AIRPORTS_SQL = f"SELECT airport, avg_delay FROM ({AVG_DELAY_BY_AIRPORT_SQL}) WHERE place <= 10"
+
+
 def top_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten airports with the worst mean delay, with their operated flights."""
     return panels.top_delayed_airports(read_table(spark, data_dir, "flights"))

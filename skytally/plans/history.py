@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import history
+from skytally.analytics import changes, history
 from skytally.analytics.replay import Moments, headline_history
 from skytally.functions.times import HOUR
 from skytally.plans import shared_sql as sql
@@ -67,6 +67,58 @@ CATEGORY_TRANSITIONS_SQL = f"""
 """
 
 
+def status_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lookup would have been told when it was made, to settle later complaints.
+
+    One row per flight and time of request. ``event_seq`` names the event behind the answer and is
+    null for the stored row; the status columns are null for a flight that was not known yet.
+    """
+    return history.status_when_asked(
+        read_table(spark, data_dir, "flight_lookups"),
+        read_table(spark, data_dir, "flights"),
+        read_table(spark, data_dir, "flight_events"),
+    )
+
+
+STATUS_AT_REQUEST_TIME_SQL = f"""
+    WITH asked AS (
+        SELECT flight_id, requested_at, count(*) AS requests FROM flight_lookups
+        WHERE flight_id IS NOT NULL AND requested_at IS NOT NULL GROUP BY ALL
+    ), news AS (
+        FROM flights UNION ALL BY NAME FROM {sql.ACCEPTED_EVENTS}
+    )
+    SELECT asked.flight_id, requested_at, requests, event_seq, status, delay_minutes, delay_category
+    FROM asked LEFT JOIN news ON news.flight_id = asked.flight_id
+        AND coalesce(received_at, requested_at) <= requested_at
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY asked.flight_id, requested_at ORDER BY event_seq DESC NULLS LAST
+    )
+"""
+
+
+def delay_report_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each airline's early reports foretell a departure's outcome, by hours ahead."""
+    return changes.report_accuracy(read_table(spark, data_dir, "flight_events"))
+
+
+DELAY_REPORT_ACCURACY_SQL = f"""
+    SELECT airline, lead_hours, count(*) AS reports,
+        100 * count(*) FILTER (is_right) / count(*) AS right_pct,
+        avg(miss) AS mean_error, avg(abs(miss)) AS mean_absolute_error
+    FROM (
+        SELECT d.airline, e.delay_category = d.delay_category AS is_right,
+            if('CANCELLED' IN (e.status, d.status), NULL, e.delay_minutes - d.delay_minutes)
+                AS miss,
+            floor(epoch(scheduled_departure - e.received_at) / 3600) AS ahead,
+            (CASE WHEN ahead >= 6 THEN 6 ELSE greatest(least(ahead, 3), -1) END)::INTEGER
+                AS lead_hours
+        FROM {sql.VALID_EVENTS} e JOIN {sql.DEPARTURES} d USING (flight_id, scheduled_departure)
+        WHERE e.event_seq < d.event_seq
+    )
+    GROUP BY airline, lead_hours
+"""
+
+
 def kpi_history_hourly(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators.events import parse_messages
 from skytally.operators.skew import spread_out
 from skytally.session import scratch_folder
 from skytally.sources.datasets import read_table, table_path
@@ -19,6 +20,11 @@ def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(read_table(spark, data_dir, "flight_messages"), by="msg_offset")
 
 
+def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's raw messages in one batch, each with its event fields."""
+    return parse_messages(messages_to_parse(spark, data_dir))
+
+
 def flights_copy(spark: SparkSession, data_dir: str) -> FlightTable:
     """A table of the query's own that starts with the data folder's flights."""
     stored = read_table(spark, data_dir, "flights")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import breakdowns, departures, panels
+from skytally.analytics import breakdowns, changes, departures, panels
 from skytally.plans import shared_sql as sql
 from skytally.plans.period import WEEK_END, WEEK_START
 from skytally.sources.datasets import read_table
@@ -39,6 +39,28 @@ AIRLINE_RANKING_BY_KNOWN_NAME_SQL = f"""
 """
 
 
+def airline_daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's airlines by on-time percentage, with the places gained since the day before."""
+    return changes.daily_standings(read_table(spark, data_dir, "flight_events"))
+
+
+AIRLINE_DAILY_STANDINGS_SQL = f"""
+    WITH figures AS (
+        SELECT scheduled_departure::DATE AS service_date, airline, count(*) AS departures,
+            {sql.ON_TIME_PCT} AS on_time_pct, {sql.MEAN_DELAY} AS avg_delay
+        FROM {sql.DEPARTURES} WHERE airline IS NOT NULL GROUP BY service_date, airline
+    ), standings AS (
+        SELECT *, (
+            row_number() OVER (PARTITION BY service_date ORDER BY on_time_pct DESC, airline)
+        )::INTEGER AS place
+        FROM figures
+    )
+    SELECT today.*, earlier.place - today.place AS places_gained
+    FROM standings today LEFT JOIN standings earlier
+        ON earlier.airline = today.airline AND earlier.service_date = today.service_date - 1
+"""
+
+
 def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and mean delay by airline, airport and category, with all subtotals."""
     return breakdowns.punctuality_cube(read_table(spark, data_dir, "flights"))

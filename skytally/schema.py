@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -44,6 +45,9 @@ MESSAGE_SCHEMA = StructType(
         ingest_time=TIME,
     )
 )
+QUARANTINE_SCHEMA = StructType(
+    MESSAGE_SCHEMA.fields + _fields(reason=TEXT, bad_field=TEXT, ingest_date=DateType())
+)
 FLIGHT_SCHEMA = StructType(
     _fields(flight_id=TEXT, id=LongType())
     + _ROUTE
@@ -84,6 +88,17 @@ REQUIRED_FIELDS = (
 # Optional in an event, but the flights table takes no null in them.
 NOT_NULL_FIELDS = ("airline", "airport")
 
+# The constraints of the flights table as a whole.
+NOT_NULL_COLUMNS = (
+    *REQUIRED_FIELDS,
+    *NOT_NULL_FIELDS,
+    "id",
+    "delay_minutes",
+    "delay_category",
+    "created_at",
+)
+UNIQUE_COLUMNS = ("flight_id", "id")
+
 # The longest text each column of the flights table takes, in code points.
 LENGTH_LIMITS = {
     "flight_id": 20,
@@ -111,5 +126,11 @@ CHANGING_COLUMNS = (
     "event_timestamp",
 )
 
-# Both groups in the order of the flights table.
+# What a hand-made correction overwrites, and all that the headline figures depend on.
+STATUS_COLUMNS = ("status", "delay_minutes", "delay_category")
+
+# The fixed and the changing columns in the order of the flights table.
 VALUE_COLUMNS = tuple(name for name in FLIGHT_COLUMNS if name in FIXED_COLUMNS + CHANGING_COLUMNS)
+
+# The columns that the dashboard filters and groups by.
+FILTER_COLUMNS = ("airport", "airline", "delay_category", "event_timestamp")

@@ -26,6 +26,11 @@ class Folder:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of ``names``, without fetching the others from the JVM one by one."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def size(self, name: str) -> int:
         """The bytes under ``name``."""
         return self._system.getContentSummary(self._path(name)).getLength()

@@ -10,13 +10,11 @@ from pyspark.sql.types import StructField, StructType
 
 from skytally.operators.edits import INSERTED, KEPT, UPDATED, with_new_ids
 from skytally.operators.layout import z_ordered
-from skytally.operators.state import fold_changes
+from skytally.operators.state import apply_changes, fold_changes
 from skytally.retry import Retry
-from skytally.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from skytally.schema import FILTER_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from skytally.sources.stored import Batch, ConcurrentWriteError, StoredTable, Version
 
-# The columns that the dashboard filters and groups by.
-FILTER_COLUMNS = ("airport", "airline", "delay_category", "event_timestamp")
 FILE_BYTES = 256 * 1024**2
 _LEAST_FILE_BYTES = 2 * 1024**2
 
@@ -38,6 +36,9 @@ class FlightTable(StoredTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         return fold_changes(rows)
 
+    def overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
+        return apply_changes(bulk, recent)
+
     def figures(self) -> list[Column]:
         return [*super().figures(), F.max("id").alias("last_id")]
 
@@ -56,10 +57,8 @@ class FlightTable(StoredTable):
         return self.rows(version).select(*FLIGHT_COLUMNS, action.alias("action"))
 
     def last_id(self, version: Version) -> int:
-        """A number that no ``id`` in the table exceeds."""
-        if version.number:
-            return max([0, *(part.figures["last_id"] for part in version.parts)])
-        return self.rows(version).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+        """A number that no ``id`` in a written version exceeds."""
+        return max([0, *(part.figures["last_id"] for part in version.parts)])
 
     def load(self, flights: DataFrame) -> None:
         """Create the table from whole rows, ``id`` and ``created_at`` included."""
@@ -73,17 +72,23 @@ class FlightTable(StoredTable):
             is_passing=lambda error: isinstance(error, ConcurrentWriteError),
         )
 
+    def amend(self, flights: DataFrame, base: Version) -> int:
+        """Store edited or new whole rows, derived from ``base``, as the latest word on each.
+
+        Only these rows are written, all or nothing. Returns their number.
+        """
+        base, turn = _in_turn(base, feed=None)
+        latest = F.struct(turn, F.lit(0), F.lit(0)).cast(_ARRIVAL)
+        return self.add(flights.withColumn("last_arrival", latest), base=base)
+
     def compact(
         self, columns: Sequence[str] = FILTER_COLUMNS, file_bytes: int = FILE_BYTES
     ) -> None:
         """Rewrite the table without its superseded rows, in few files arranged by ``columns``.
 
-        The ingest can go on meanwhile: what it adds is kept, and folding a change twice is harmless.
+        The ingest can go on meanwhile: what it adds is kept, and a change may be folded twice.
         """
-        if self._initial is not None:
-            self.ensure()
-        base = self.version()
-        rows = self.rows(base)
+        base = self.existing_version()
         if not base.parts:
             return
         size = sum(self.folder.size(part.folder) for part in base.parts)
@@ -91,20 +96,23 @@ class FlightTable(StoredTable):
         cores = self.spark.sparkContext.defaultParallelism
         files = max(math.ceil(size / file_bytes), min(size // _LEAST_FILE_BYTES, cores))
         row_count = sum(part.rows for part in base.parts)
-        compacted = self._write(z_ordered(rows, columns, "flight_id", row_count, files))
+        compacted = self._write(z_ordered(self.rows(base), columns, "flight_id", row_count, files))
         newest = self.version()
         if base.parts[0] not in newest.parts:
             raise ConcurrentWriteError(f"{self.folder.location} was rewritten during compaction")
         self._publish(newest, compacted + tuple(p for p in newest.parts if p not in base.parts))
 
     def _upsert(self, changes: DataFrame, batch: Batch | None) -> int:
-        base = self.version()
-        feed = batch.stream if batch else None
-        turn = base.notes.get("turn", 0)
-        if feed is None or feed != base.notes.get("feed"):
-            turn += 1
-        in_turn = F.lit(turn).cast("long").alias("turn")
-        arrivals = {name: F.struct(in_turn, f"{name}.*") for name in _ARRIVALS}
-        # Every change gets an id; the fold keeps it only for a flight that has none yet.
+        base, turn = _in_turn(self.version(), feed=batch.stream if batch else None)
+        arrivals = {name: F.struct(turn, f"{name}.*") for name in _ARRIVALS}
+        # Every change gets an id; it is kept only for a flight that has none yet.
         rows = with_new_ids(changes.withColumns(arrivals), self.last_id(base))
-        return self.add(rows, batch, replace(base, notes={"feed": feed, "turn": turn}))
+        return self.add(rows, batch, base)
+
+
+def _in_turn(base: Version, feed: str | None) -> tuple[Version, Column]:
+    """``base`` with ``feed`` noted as the last writer, and the number of that feed's turn."""
+    turn = base.notes.get("turn", 0)
+    if feed is None or feed != base.notes.get("feed"):
+        turn += 1
+    return replace(base, notes={"feed": feed, "turn": turn}), F.lit(turn).cast("long").alias("turn")

@@ -18,19 +18,24 @@ def append_run(entries: DataFrame, log: str) -> DataFrame:
     return read_files(entries.sparkSession, path, entries.schema)
 
 
-def append_missing(
-    rows: DataFrame, location: str, key: Sequence[str], folder_per: str
-) -> DataFrame:
-    """Append the rows whose ``key`` is not at ``location`` yet, and return everything there.
+def append_missing(rows: DataFrame, location: str, key: Sequence[str], day: str) -> None:
+    """Append the rows whose ``key`` is not at ``location`` yet, in a folder per date ``day``.
 
-    A repeated run adds nothing, and a run after an interrupted one adds what that left out. The
-    first key column should rise over time: only files within its range in ``rows`` are compared.
+    A repeated run adds nothing, and a run after an interrupted one adds what that left out. Only
+    the folders of the days in ``rows`` are opened, and in them only the files that overlap in the
+    first key column, so the cost does not grow with the history that is kept.
     """
-    spark, missing = rows.sparkSession, rows
-    if Folder(spark, location).exists():
-        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        present = read_files(spark, location, rows.schema).where(F.col(key[0]).between(low, high))
-        missing = rows.join(present, list(key), "left_anti")
-    # Unlike a repartition, a rebalance lets several tasks share a very large folder.
-    missing.hint("rebalance", folder_per).write.partitionBy(folder_per).parquet(location, "append")
-    return read_files(spark, location, rows.schema).select(*rows.columns)
+    folder = Folder(rows.sparkSession, location)
+    missing = _not_in(folder, rows, key, day) if folder.exists() else rows
+    # Unlike a repartition, a rebalance lets several tasks share a very large day.
+    missing.hint("rebalance", day).write.partitionBy(day).parquet(location, "append")
+
+
+def _not_in(folder: Folder, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    folder_name = F.concat(F.lit(f"{day}="), F.col(day).cast("string"))
+    low, high, names = rows.agg(F.min(key[0]), F.max(key[0]), F.collect_set(folder_name)).first()
+    paths = [folder / name for name in names if folder.exists(name)]
+    if not paths:
+        return rows
+    present = rows.sparkSession.read.schema(rows.select(*key).schema).parquet(*paths)
+    return rows.join(present.where(F.col(key[0]).between(low, high)), list(key), "left_anti")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -86,8 +86,14 @@ class StoredTable:
         """Merge rows that share a key. Order and grouping of the mergers must not matter."""
         return rows
 
+    def overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
+        """Merge ``recent`` rows into the ``bulk``, whose other keys pass by without being grouped."""
+        key = list(self.key)
+        touched = bulk.join(recent, key, "left_semi").unionByName(recent)
+        return bulk.join(recent, key, "left_anti").unionByName(self.combine(touched))
+
     def figures(self) -> list[Column]:
-        """Aggregates to keep with every part."""
+        """Aggregates to take while a part is written, and to keep with it."""
         return [F.count(F.lit(1)).alias("rows")]
 
     def version(self) -> Version:
@@ -98,6 +104,13 @@ class StoredTable:
         saved = json.loads(self.folder.read_text(_version_file(number)))
         return Version(**saved | {"parts": tuple(Part(**part) for part in saved["parts"])})
 
+    def existing_version(self) -> Version:
+        """The newest version, for jobs that must fail and not create a table that is missing."""
+        if self._initial is None and not self.exists():
+            raise FileNotFoundError(f"no table at {self.folder.location}")
+        self.ensure()
+        return self.version()
+
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self._newest_number() > 0
@@ -113,30 +126,30 @@ class StoredTable:
         return self.rows(self.version())
 
     def rows(self, version: Version) -> DataFrame:
-        """All columns of one version. Only keys that were added to are combined."""
+        """All columns of one version."""
         if not version.number:
             if self._initial is None:
                 raise FileNotFoundError(f"no table at {self.folder.location}")
             return self._conform(self._initial)
         if len(version.parts) < 2 or not self.key:
             return self._scan(version.parts)
-        bulk, recent = self._scan(version.parts[:1]), self._scan(version.parts[1:])
-        key = list(self.key)
-        touched = bulk.join(recent, key, "left_semi").unionByName(recent)
-        untouched = bulk.join(recent, key, "left_anti")
-        return untouched.unionByName(self.combine(touched)).select(*self.schema.names)
+        bulk, recent = self._scan(version.parts[:1]), self._combined(version.parts[1:])
+        return self.overlay(bulk, recent).select(*self.schema.names)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which holds some of the key columns."""
-        stored = self._scan(self.version().parts)
-        return self.combine(stored.join(keys.distinct(), keys.columns, "left_semi"))
+    def rows_for(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The written rows that match ``keys``, which holds some of the key columns."""
+        return self._combined((version or self.version()).parts, keys)
 
     def add(self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None) -> int:
-        """Add rows and return their number. An empty or replayed batch changes nothing."""
+        """Add rows that are already combined among themselves, and return their number.
+
+        An empty or replayed batch changes nothing. Rows that were derived from the table name
+        their ``base``, so that they are refused if another job has changed it since.
+        """
         base = base or self.version()
         added = () if base.holds(batch) else self._write(rows)
         if added:
-            self._publish(base, self._with_small_parts_joined(base.parts + added), batch)
+            self._publish(base, self._with_small_parts_joined(base.parts) + added, batch)
         return sum(part.rows for part in added)
 
     def replace(
@@ -154,8 +167,8 @@ class StoredTable:
         return [self.folder / name for name in present if name not in in_use]
 
     def _newest_number(self) -> int:
-        names = self.folder.names("versions/*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self.folder.last_name("versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, with nulls for any that ``rows`` lacks."""
@@ -172,12 +185,17 @@ class StoredTable:
             return self._conform(self.spark.range(0).select()).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(self.folder / p.folder for p in parts))
 
+    def _combined(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return self.combine(rows) if len(parts) > 1 else rows
+
     def _write(self, rows: DataFrame) -> tuple[Part, ...]:
         """Write a new part, or none if there are no rows."""
-        name = f"parts/{uuid.uuid4().hex}"
-        self._conform(rows).write.parquet(self.folder / name)
-        written = self.spark.read.schema(self.schema).parquet(self.folder / name)
-        part = Part(name, written.agg(*self.figures()).first().asDict())
+        name, measured = f"parts/{uuid.uuid4().hex}", Observation()
+        self._conform(rows).observe(measured, *self.figures()).write.parquet(self.folder / name)
+        part = Part(name, measured.get)
         if not part.rows:
             self.folder.remove(name)
             return ()
@@ -191,7 +209,7 @@ class StoredTable:
         rewritten only after a like amount of change, never for a small batch.
         """
         keep = len(parts) - 1
-        while keep and 2 * sum(part.rows for part in parts[keep:]) >= parts[keep - 1].rows:
+        while keep > 0 and 2 * sum(part.rows for part in parts[keep:]) >= parts[keep - 1].rows:
             keep -= 1
         if keep == len(parts) - 1:
             return parts

@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skytally.operators.events import parse_messages
+from skytally.operators.state import fold_changes, message_changes
 from skytally.schema import CHANGING_COLUMNS, EVENT_FIELDS, PAYLOAD_NAMES
 from skytally.sources.datasets import SCHEMAS
 
@@ -80,6 +82,11 @@ def frame(spark, name, records):
     return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
 
 
+def changes_of(spark, *messages):
+    """What the ingest would upsert for one batch of messages."""
+    return fold_changes(message_changes(parse_messages(frame(spark, "flight_messages", messages))))
+
+
 def add_file(folder, name, records):
     """Add one Parquet file to a folder, younger than all that were added before."""
     number = next(_file_numbers)

@@ -41,6 +41,8 @@ def test_a_day_in_the_life_of_the_table(spark, tmp_path, run, capsys):
     run("publish --events @flight_events.parquet --topic @flight_messages.parquet")
     run("ingest --topic @flight_messages.parquet --table @t --progress @p --dashboard @d --once")
     assert Dashboard(spark, f"{tmp_path}/d").headline().first().total_flights == 4
+    run("panels --dashboard @d")
+    run("merge --events @flight_events.parquet --table @t --dry-run")
     run("insert --entries @flight_entries.parquet --table @t")
     run("correct --entries @flight_entries.parquet --table @t")
     run("delete --removals @flight_removals.parquet --table @t")
@@ -49,6 +51,7 @@ def test_a_day_in_the_life_of_the_table(spark, tmp_path, run, capsys):
     run("health --topic @flight_messages.parquet --table @t --log @health")
     run("sql --table @t --statement", "SELECT array_sort(collect_list(flight_id)) FROM flights")
     printed = capsys.readouterr().out
+    assert "top_delayed_airports" in printed and "erased" in printed
     for text in ("INSERTED", "Quill Air: 22.0 min", "Health check OK", "[QA1, QA3, QA4, QA5]"):
         assert text in printed
     with pytest.raises(SystemExit, match="exists already"):
@@ -75,6 +78,9 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
         "backfill --events @flight_events.parquet --log @out --first 2025-03-04 --last 2025-03-05",
         "expire --table @t --output @out --before 2025-04-01",
         "recover --quarantine @flight_messages.parquet --carriers @carriers.parquet --output @out",
+        "lookup --lookups @flight_lookups.parquet --table @t --output @out",
+        "ingest --topic @flight_messages.parquet --table @new --progress @p --ledger @out --once",
+        "relay --events @flight_events.parquet --topic @out --progress @p --once",
         "trend STREAM",
         "sliding STREAM --late-events @late",
         "resends STREAM",

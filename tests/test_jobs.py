@@ -14,11 +14,12 @@ from skytally.jobs.health import report_health
 from skytally.plans.inputs import flights_copy, message_topic
 from skytally.plans.period import WEEK_START
 from skytally.plans.upkeep import hourly_health_report
+from skytally.schema import FILTER_COLUMNS
 from skytally.sources import flights as flight_sources
 from skytally.sources.datasets import read_table
-from skytally.sources.flights import FILTER_COLUMNS, FlightTable
+from skytally.sources.flights import FlightTable
 from skytally.sources.topics import FolderTopic
-from tests.support import assert_same_rows, by_key, event, frame, records
+from tests.support import assert_same_rows, by_key, event, flight, frame, records
 
 
 @pytest.fixture
@@ -67,6 +68,35 @@ def test_a_repair_writes_what_it_reports_and_a_second_finds_nothing(table):
     assert edits.repair(table).isEmpty()
 
 
+def test_corrections_and_repairs_write_only_their_own_rows(spark, odd_dir, table):
+    [bulk] = table.existing_version().parts
+    corrected = edits.correct(table, read_table(spark, odd_dir, "flight_entries"))
+    repaired = edits.repair(table).count()
+    parts = table.version().parts
+    assert parts[0] == bulk and [part.rows for part in parts[1:]] == [corrected, repaired]
+
+
+def test_merges_and_corrections_overwrite_each_other_in_turn(spark, table):
+    entry = flight(1, delay_minutes=7) | {"entry_id": 1, "entered_at": WEEK_START}
+    steps = [
+        (edits.merge, frame(spark, "flight_events", [event(900, delay_minutes=3)]), 3),
+        (edits.correct, frame(spark, "flight_entries", [entry]), 7),
+        (edits.merge, frame(spark, "flight_events", [event(-5, delay_minutes=9)]), 9),
+    ]
+    for job, rows, delay in steps:
+        job(table, rows)
+        assert content(table)["QA1"]["delay_minutes"] == delay
+
+
+def test_rows_that_break_a_constraint_are_not_loaded(spark, tmp_path):
+    rows = [flight(1), flight(2, id=1), flight(3, airline=None), flight(4, origin="x" * 11)]
+    target = FlightTable(spark, str(tmp_path))
+    with pytest.raises(ValueError) as refusal:
+        edits.load(target, frame(spark, "flights", rows))
+    assert str(refusal.value).endswith("not_null airline (1), length origin (1), unique id (1)")
+    assert not target.exists()
+
+
 def test_expired_flights_move_to_the_archive_once_even_after_a_cut_off_run(
     spark, odd_dir, table, tmp_path
 ):
@@ -181,3 +211,13 @@ def test_each_stored_panel_equals_its_own_query(spark, odd_dir, tmp_path):
     assert {name: records(panel) for name, panel in dashboard.panels().items()} == {
         name: records(query.drop("place")) for name, query in expected.items()
     }
+
+
+def test_the_catalog_views_follow_each_refresh(spark, odd_dir, tmp_path):
+    flights = read_table(spark, odd_dir, "flights")
+    dashboard = Dashboard(spark, str(tmp_path), catalog_name="board")
+    dashboard.refresh(flights.limit(5), WEEK_START)
+    assert spark.table("board_total_flights").first().total_flights == 5
+    dashboard.refresh(flights, WEEK_START)
+    for name, panel in dashboard.panels().items():
+        assert records(spark.table(f"board_{name}")) == records(panel)

@@ -91,12 +91,12 @@ def test_every_message_is_accepted_or_refused_for_its_first_reason(spark):
         (message(5, origin="", delay_minutes="bad"), None),
         (message(6, airport="\U0001f6eb" * 10, weather_condition=None), None),
     ]
-    messages = frame(spark, "flight_messages", [sent for sent, _ in cases])
+    messages = parse_messages(frame(spark, "flight_messages", [sent for sent, _ in cases]))
     refused = by_key(refused_messages(messages), "msg_offset")
     assert {n: (row["reason"], row["bad_field"]) for n, row in refused.items()} == {
         sent["msg_offset"]: verdict for sent, verdict in cases if verdict
     }
-    assert set(by_key(accepted_events(parse_messages(messages)), "msg_offset")) == {5, 6}
+    assert set(by_key(accepted_events(messages), "msg_offset")) == {5, 6}
 
 
 def test_published_payloads_have_all_fields_in_order(spark, odd_dir, odd):

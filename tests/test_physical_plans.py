@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from skytally.analytics import panels
+from skytally.jobs import edits
 from skytally.plans import dashboard, history, ingest, punctuality, quality, state
 from skytally.plans.catalog import named_queries
-from tests.support import physical_plan
+from skytally.plans.inputs import flights_copy
+from tests.support import event, frame, physical_plan
 
 READ_ONLY_AREAS = {area.__name__ for area in (history, punctuality, quality)}
 READ_ONLY = {name: q for name, q in named_queries().items() if q.__module__ in READ_ONLY_AREAS}
@@ -56,3 +59,11 @@ def test_folds_shuffle_once_after_a_partial_aggregate(plan_of, query):
 def test_a_payload_is_parsed_once_however_many_fields_are_checked(plan_of):
     plan = plan_of(ingest.airline_ranking_from_messages)
     assert plan.count("from_json(StructField(flight_id") == 1
+
+
+def test_a_table_with_pending_changes_is_read_by_column_and_unshuffled(spark, sample_dir, capsys):
+    table = flights_copy(spark, sample_dir)
+    edits.merge(table, frame(spark, "flight_events", [event()]))
+    assert "Exchange" not in operators(physical_plan(table.read(), capsys))
+    scans = re.findall(r"ReadSchema: .*", physical_plan(panels.headline(table.read()), capsys))
+    assert scans and not any(re.search("airline|weather|scheduled", scan) for scan in scans)

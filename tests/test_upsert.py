@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytally.operators.edits import with_new_ids
-from skytally.operators.state import event_changes, fold_changes, message_changes
+from skytally.operators.state import apply_changes, event_changes, fold_changes
 from skytally.schema import VALUE_COLUMNS
 from skytally.sources.database import DatabaseFlights
 from skytally.sources.flights import FlightTable
@@ -15,6 +15,7 @@ from tests.support import (
     NOON,
     assert_same_rows,
     by_key,
+    changes_of,
     event,
     flight,
     frame,
@@ -46,8 +47,7 @@ def table(request, spark, tmp_path):
 def apply(table, *batches):
     table.ensure()
     for number, messages in enumerate(batches):
-        changes = message_changes(frame(table.spark, "flight_messages", messages))
-        table.upsert(fold_changes(changes), Batch("stream", number))
+        table.upsert(changes_of(table.spark, *messages), Batch("stream", number))
     return by_key(table.read(), "flight_id")
 
 
@@ -88,12 +88,11 @@ def test_a_repeated_delivery_changes_neither_id_nor_creation_time(table):
     assert apply(table, batch) == apply(table, batch, batch)
 
 
-def test_a_later_feed_wins_even_with_lower_offsets(spark, tmp_path):
-    files = FlightTable(spark, str(tmp_path))
-    apply(files, [message(900, origin="FIRST")])
-    again = frame(spark, "flight_messages", [message(1, origin="LATER", delay_minutes=3)])
-    files.upsert(fold_changes(message_changes(again)), Batch("recreated topic", 0))
-    [row] = records(files.read())
+def test_a_later_feed_wins_even_with_lower_offsets(spark, table):
+    apply(table, [message(900, origin="FIRST")])
+    again = changes_of(spark, message(1, origin="LATER", delay_minutes=3))
+    table.upsert(again, Batch("recreated topic", 0))
+    [row] = records(table.read())
     assert (row["origin"], row["delay_minutes"]) == ("FIRST", 3)
 
 
@@ -123,6 +122,7 @@ def test_folding_any_split_equals_upserting_one_by_one(spark, log):
 
     columns = ("flight_id", *VALUE_COLUMNS, "created_at")
     in_order = records(changes(True, False).orderBy("last_arrival").select(*columns))
-    halves = fold_changes(changes(True)).union(fold_changes(changes(False)))
+    one, other = fold_changes(changes(True)), fold_changes(changes(False))
     expected = list(upsert_one_by_one([], in_order).values())
-    assert_same_rows(records(fold_changes(halves).select(*columns)), expected)
+    assert_same_rows(records(fold_changes(one.union(other)).select(*columns)), expected)
+    assert_same_rows(records(apply_changes(one, other).select(*columns)), expected)
