@@ -65,7 +65,7 @@ def inbound_pressure(flights: DataFrame, lookback: timedelta = timedelta(minutes
 
 
 def feeders(flights: DataFrame, turnaround: timedelta = timedelta(minutes=120)) -> DataFrame:
-    """Each delayed flight's ``feeder_id``: its airline's last late arrival within ``turnaround``."""
+    """Each delayed flight's ``feeder_id``: its airline's last late arrival in ``turnaround``."""
     late = flights.where(has_flown() & (F.col("delay_minutes") > 0))
     instant = ["airline", "airport", "time"]
     leaving = late.select("airline", "origin", "actual_departure", "flight_id")

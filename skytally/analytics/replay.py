@@ -45,7 +45,7 @@ class Moments:
 
 def headline_history(flights: DataFrame, events: DataFrame, moments: Moments) -> DataFrame:
     """The headline figures at every moment, had ``events`` been upserted into ``flights``."""
-    booked = _bookings(events, moments, flights).groupBy("moment").agg(*headline_sums(F.col("sign")))
+    booked = _bookings(events, moments, flights).groupBy("moment").agg(*headline_sums("sign"))
     every_moment = flights.sparkSession.range(1).select(F.col("id").alias("moment"))
     sums = _carried_forward(booked.unionByName(every_moment, True).fillna(0), [], moments)
     return sums.select("as_of", *headline_figures())
@@ -55,7 +55,7 @@ def tally_history(events: DataFrame, moments: Moments) -> DataFrame:
     """``HEADLINE_SUMS`` per moment (``as_of``), airline and category, from an empty table on."""
     groups = ["airline", "delay_category"]
     booked = _bookings(events, moments).groupBy("moment", *groups)
-    return _carried_forward(booked.agg(*headline_sums(F.col("sign"))), groups, moments)
+    return _carried_forward(booked.agg(*headline_sums("sign")), groups, moments)
 
 
 def _bookings(events: DataFrame, moments: Moments, flights: DataFrame | None = None) -> DataFrame:

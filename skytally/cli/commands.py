@@ -16,7 +16,7 @@ from skytally.operators.events import parse_messages
 from skytally.operators.recovery import recovered_events
 from skytally.plans.catalog import named_queries
 from skytally.sources.database import DatabaseFlights
-from skytally.sources.datasets import read_files, stream_files
+from skytally.sources.datasets import ALL_FILES, read_files, stream_files
 from skytally.sources.flights import FlightTable
 from skytally.sources.jdbc import Database
 from skytally.sources.topics import open_topic
@@ -28,6 +28,20 @@ from skytally.streaming.running import Pace
 _CREDENTIALS = {"user": "SKYTALLY_DB_USER", "password": "SKYTALLY_DB_PASSWORD"}
 _ROWS_SHOWN = 50
 
+# What the streams keep, under the names of the commands and options that write it.
+RESULTS = {
+    "ledger": IngestLedger,
+    "trend": trends.MinuteTrend,
+    "sliding": trends.AirportWindows,
+    "late-events": trends.LateEvents,
+    "resends": resends.DistinctEvents,
+    "alerts": status.Alerts,
+    "ranking": status.AirlineRanking,
+    "sessions": activity.UpdateSessions,
+    "silences": activity.Silences,
+    "watched": watched.WatchedEvents,
+}
+
 
 def _ingest(
     spark: SparkSession,
@@ -67,6 +81,11 @@ def _relay(spark: SparkSession, events: str, topic: str, progress: str, pace: Pa
     relay.run_publisher(_event_stream(spark, events), open_topic(topic), progress, pace)
 
 
+def _consume(spark: SparkSession, topic: str, output: str, progress: str, pace: Pace) -> None:
+    """Decode the topic's messages into typed Parquet files, without checking them."""
+    relay.run_consumer(spark, open_topic(topic), output, progress, pace)
+
+
 def _dashboard(
     spark: SparkSession,
     table: str,
@@ -215,7 +234,8 @@ def _alerts(
 ) -> None:
     """Raise an alert when a flight becomes cancelled or badly delayed."""
     flights, alerts = _any_table(spark, table).read(), status.Alerts(spark, output)
-    status.run_disruption_alerts(_event_stream(spark, events), flights, alerts, progress, pace)
+    reports = stream_files(spark, events, schema.EVENT_LOG_SCHEMA, ALL_FILES)
+    status.run_disruption_alerts(reports, flights, alerts, progress, pace)
 
 
 def _ranking(
@@ -247,6 +267,11 @@ def _watched(
     watched.run_watched_flights(_event_stream(spark, events), asked, covered, progress, pace)
 
 
+def _result(spark: SparkSession, kind: str, folder: str, output: str | None = None) -> None:
+    """Print what a stream has written so far, or copy it into plain Parquet files."""
+    _show(RESULTS[kind](spark, folder).read(), output)
+
+
 def _query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a data folder."""
     _show(named_queries()[name](spark, data), output)
@@ -262,6 +287,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "publish": _publish,
     "relay": _relay,
+    "consume": _consume,
     "dashboard": _dashboard,
     "panels": _panels,
     "maintenance": _maintenance,
@@ -289,6 +315,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "sessions": _sessions,
     "silences": _silences,
     "watched": _watched,
+    "result": _result,
     "query": _query,
     "sql": _sql,
 }

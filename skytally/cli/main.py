@@ -11,7 +11,7 @@ from threading import Event
 
 from pyspark.sql import SparkSession
 
-from skytally.cli.commands import COMMANDS
+from skytally.cli.commands import COMMANDS, RESULTS
 from skytally.plans.catalog import named_queries
 from skytally.session import build_session
 from skytally.streaming.running import Pace
@@ -32,6 +32,8 @@ _OPTIONS = {
     "events": {"help": "Parquet files of typed events"},
     "first": _TIME | {"help": "stamp of the first report"},
     "flights": {"help": "Parquet files with the columns of the flights table"},
+    "folder": {"help": "folder that a stream writes to"},
+    "kind": {"choices": list(RESULTS), "help": "what the folder holds"},
     "last": _TIME | {"help": "stamp of the last report"},
     "late_events": {"help": "folder for the events that come too late"},
     "ledger": {"help": "folder for the counts and offsets of each batch"},

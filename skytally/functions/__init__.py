@@ -1 +1,5 @@
-"""Column expressions that hold the rules of the domain."""
+"""Column expressions that hold the rules of the domain.
+
+Every step in building a column is a call into the JVM. The large expressions that a stream needs
+for each of its batches are therefore built once and cached; columns are immutable.
+"""

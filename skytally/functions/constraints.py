@@ -4,7 +4,7 @@ Parquet enforces neither NOT NULL nor lengths, so every writer checks them with
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +23,13 @@ NULL_NOT_ALLOWED = "NULL_NOT_ALLOWED"
 TOO_LONG = "TOO_LONG"
 
 
+@cache
 def is_valid() -> Column:
     """Whether an event has all required fields. Empty text counts as present."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in REQUIRED_FIELDS))
 
 
+@cache
 def fits_table() -> Column:
     """Whether the flights table can take an event. Never null."""
     return ~reduce(operator.or_, (breach for _, _, breach in _breaches()))
@@ -43,14 +45,15 @@ def too_long(name: str) -> Column:
     return F.col(name).isNotNull() & (F.length(name) > LENGTH_LIMITS[name])
 
 
-def refusal(well_formed: Column) -> Column:
-    """The first ``reason`` to refuse a message and its ``bad_field``; null for a good one."""
+@cache
+def refusal() -> Column:
+    """The first ``reason`` to refuse a parsed message and its ``bad_field``, or null."""
 
     def verdict(reason: str, field: str | None) -> Column:
         bad_field = F.lit(field).cast("string")
         return F.struct(F.lit(reason).alias("reason"), bad_field.alias("bad_field"))
 
-    first = F.when(~well_formed, verdict(MALFORMED, None))
+    first = F.when(~F.col("well_formed"), verdict(MALFORMED, None))
     for reason, name, breach in _breaches():
         first = first.when(breach, verdict(reason, PAYLOAD_NAMES[name]))
     return first

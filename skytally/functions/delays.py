@@ -1,5 +1,7 @@
 """What counts as cancelled, operated or delayed. Text is always compared exactly."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,7 @@ def clamped_delay() -> Column:
     return F.greatest(F.col("delay_minutes"), F.lit(0))
 
 
+@cache
 def delay_category(bounds: tuple[int, int] = DELAY_BOUNDS) -> Column:
     """The category that status and delay imply; ``UNKNOWN`` for a missing or negative delay."""
     minor, moderate = bounds

@@ -1,5 +1,7 @@
 """The headline figures, split into sums that add up and ratios that are taken last."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,30 +32,31 @@ def operated_delay() -> Column:
     return F.when(is_operated(), F.col("delay_minutes"))
 
 
-def headline_sums(weight: Column | int = 1) -> list[Column]:
-    """Aggregates named ``HEADLINE_SUMS``. A row of ``weight`` -1 takes a flight back out."""
-    weight = F.lit(weight).cast("long")
+@cache
+def headline_sums(weight: str | None = None) -> tuple[Column, ...]:
+    """Aggregates named ``HEADLINE_SUMS``. A -1 in the column ``weight`` takes a flight back out."""
+    flights = (F.lit(1) if weight is None else F.col(weight)).cast("long")
     terms = (
-        weight,
-        F.when(is_delayed(), weight),
-        F.when(is_cancelled(), weight),
-        F.when(is_on_time(), weight),
-        weight * operated_delay(),
+        flights,
+        F.when(is_delayed(), flights),
+        F.when(is_cancelled(), flights),
+        F.when(is_on_time(), flights),
+        flights * operated_delay(),
     )
-    return [
-        F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in zip(HEADLINE_SUMS, terms)
-    ]
+    sums = (F.coalesce(F.sum(term), F.lit(0)) for term in terms)
+    return tuple(total.alias(name) for name, total in zip(HEADLINE_SUMS, sums))
 
 
-def headline_figures() -> list[Column]:
+@cache
+def headline_figures() -> tuple[Column, ...]:
     """The columns ``HEADLINE_FIGURES``, from the columns ``HEADLINE_SUMS``.
 
     Cancelled flights lower the on-time percentage but are left out of the mean delay.
     """
     total = F.col("total_flights")
     operated = total - F.col("cancelled_flights")
-    return [
+    return (
         *map(F.col, HEADLINE_COUNTS),
         one_decimal(percentage(F.col("on_time_flights"), total)).alias("on_time_pct"),
         one_decimal(F.try_divide(F.col("delay_sum"), operated)).alias("avg_delay"),
-    ]
+    )

@@ -1,6 +1,7 @@
 """Refreshing the twelve dashboard panels together, from one state of the flights table."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,17 +111,29 @@ def _group_figures(flights: DataFrame, as_of: datetime) -> DataFrame:
     # A row that counts for nothing gives an empty table its overall figures too.
     blank = flights.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
     is_overall = F.grouping_id() == 2 ** len(_GROUPS) - 1
-    operated = F.col("total_flights") - F.col("cancelled_flights")
+    operated = (F.col("total_flights") - F.col("cancelled_flights")).alias("operated")
     return (
         counted.unionByName(blank, allowMissingColumns=True)
         .groupingSets([[], *([name] for name in _GROUPS)], *_GROUPS)
-        .agg(is_overall.alias("is_overall"), *headline_sums(F.col("weight")))
-        .select(*_GROUPS, "is_overall", "delay_sum", operated.alias("operated"), *headline_figures())
+        .agg(is_overall.alias("is_overall"), *headline_sums("weight"))
+        .select(*_GROUPS, "is_overall", "delay_sum", operated, *headline_figures())
     )
 
 
 def _grouped_panels(figures: DataFrame) -> DataFrame:
     """Hand each group's figures to the panels that show them, and number each panel's rows."""
+    in_panel = Window.partitionBy("panel").orderBy("minute_start", F.desc("amount"), "label")
+    return (
+        figures.select(F.inline(_rows_of_a_group()), "operated", "minute_start")
+        .where(F.col("panel").isNotNull())
+        .withColumn("place", F.row_number().over(in_panel))
+        .where((F.col("panel") != "top_delayed_airports") | (F.col("place") <= TOP_AIRPORTS))
+    )
+
+
+@cache
+def _rows_of_a_group() -> Column:
+    """An array with a group's row in each panel, or null where the panel does not show it."""
 
     def row(panel: str, label: Column, amount: Column) -> Column:
         return F.struct(
@@ -133,7 +146,7 @@ def _grouped_panels(figures: DataFrame) -> DataFrame:
         return F.when(label.isNotNull() & amount.isNotNull(), row(panel, label, amount))
 
     minute, mean = F.col("minute_start"), F.col("avg_delay")
-    candidates = F.array(
+    return F.array(
         *(F.when(F.col("is_overall"), row(n, F.lit(None), F.col(n))) for n in HEADLINE_FIGURES),
         group_row("avg_delay_by_airline", F.col("airline"), mean),
         group_row("avg_delay_by_airport", F.col("airport"), mean),
@@ -141,10 +154,3 @@ def _grouped_panels(figures: DataFrame) -> DataFrame:
         group_row("category_distribution", F.col("delay_category"), F.col("total_flights")),
         group_row("delay_trend", minute_label(minute), F.try_divide("delay_sum", "operated")),
     )
-    in_panel = Window.partitionBy("panel").orderBy(minute, F.desc("amount"), "label")
-    return (
-        figures.select(F.inline(candidates), "operated", minute)
-        .where(F.col("panel").isNotNull())
-        .withColumn("place", F.row_number().over(in_panel))
-        .where((F.col("panel") != "top_delayed_airports") | (F.col("place") <= TOP_AIRPORTS))
-    )

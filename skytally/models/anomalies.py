@@ -52,7 +52,8 @@ def unusual_airport_hours(events: DataFrame, threshold: float = 3.5) -> DataFram
     )
     furthest = F.greatest(*map(_finding, _MEASURES))
     is_unusual = furthest.distance >= threshold
-    return scored.withColumns({"unusual": is_unusual, "reason": F.when(is_unusual, furthest.reason)})
+    reason = F.when(is_unusual, furthest.reason)
+    return scored.withColumns({"unusual": is_unusual, "reason": reason})
 
 
 def _hourly_outcomes(flights: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _hourly_outcomes(flights: DataFrame) -> DataFrame:
         F.sum(F.when(is_operated(), capped_delay())).alias("minutes"),
     )
     return (
-        risks.predict(delays.predict(cells, "delay_rate"), "risk")
+        cells.withColumns({"delay_rate": delays.rate(), "risk": risks.rate()})
         .groupBy("origin", "hour_start")
         .agg(
             F.max(F.struct("departures", "weather_condition"))["weather_condition"].alias(
@@ -109,7 +110,8 @@ def _score(measure: str, least_scatter: float) -> Column:
     surprise = F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
     deviance = F.greatest(2 * (surprise - observed + expected), F.lit(0.0))
     usual = F.median(deviance).over(Window.partitionBy("origin")) / _MEDIAN_SQUARE
-    return F.signum(observed - expected) * F.sqrt(deviance / F.greatest(usual, F.lit(least_scatter)))
+    scatter = F.greatest(usual, F.lit(least_scatter))
+    return F.signum(observed - expected) * F.sqrt(deviance / scatter)
 
 
 def _finding(measure: str) -> Column:

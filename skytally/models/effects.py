@@ -1,16 +1,13 @@
 """Separating an airline's own delay from that of the airports it flies from."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_operated
+from skytally.models.additive import ALL_TERMS, fit_additive, terms
 from skytally.session import cut_lineage
 
-_ALL_TERMS = 2**31 - 1
-
 
 def adjusted_airline_delay(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each airline's mean delay, and what it would be at an average airport.
@@ -33,22 +30,14 @@ def adjusted_airline_delay(flights: DataFrame, penalty: float = 10.0) -> DataFra
         return airlines.withColumn("adjusted_delay", F.col("avg_delay"))
 
     observed = cells.select(
-        F.array(_term("airline"), _term("airport")).alias("terms"),
+        terms(["airline", "airport"]),
         (mean - overall).alias("label"),
         F.col("flights").alias("weight"),
     )
     # The penalty is the same as observing each effect alone at 0, with that weight. Unlike
     # regParam, this does not depend on how the solver scales features and labels.
-    terms = observed.select(F.explode("terms").alias("term")).distinct()
-    anchors = terms.select(F.array("term"), F.lit(0.0), F.lit(penalty))
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS),
-        LinearRegression(weightCol="weight", fitIntercept=False, maxIter=10_000, tol=1e-15),
-    ]
-    model = Pipeline(stages=stages).fit(cut_lineage(observed.union(anchors)))
-    effects = model.transform(airlines.withColumn("terms", F.array(_term("airline"))))
-    return effects.select(*airlines.columns, (overall + F.col("prediction")).alias("adjusted_delay"))
-
-
-def _term(column: str) -> Column:
-    return F.concat(F.lit(f"{column}="), F.col(column))
+    each_term = observed.select(F.explode("terms").alias("term")).distinct()
+    anchors = each_term.select(F.array("term"), F.lit(0.0), F.lit(penalty))
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=10_000, tol=1e-15)
+    model = fit_additive(cut_lineage(observed.union(anchors)), regression, ALL_TERMS)
+    return airlines.withColumn("adjusted_delay", overall + model.score(["airline"]))

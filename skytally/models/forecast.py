@@ -23,7 +23,9 @@ class Blend:
     recent_hours: int = 3
 
 
-def forecast_airport_delay(events: DataFrame, cutoff: datetime, blend: Blend = Blend()) -> DataFrame:
+def forecast_airport_delay(
+    events: DataFrame, cutoff: datetime, blend: Blend = Blend()
+) -> DataFrame:
     """Forecast every airport hour from ``cutoff`` on, beside what really happened.
 
     The estimate starts at the network's mean before ``cutoff`` and is drawn in turn towards the

@@ -36,11 +36,11 @@ def predict_delays(events: DataFrame, cutoff: datetime) -> DataFrame:
     operated = featured_departures(events).where(is_operated())
     past, future = _split(operated, cutoff)
     model = fit_rate(past, FEATURES, capped_delay() / DELAY_CAP, DELAY_SHRINKAGE)
-    return model.predict(future, "rate").select(
+    return future.select(
         "flight_id",
         "scheduled_departure",
         capped_delay().alias("actual_delay"),
-        (F.col("rate") * DELAY_CAP).alias("predicted_delay"),
+        (model.rate() * DELAY_CAP).alias("predicted_delay"),
     )
 
 
@@ -48,8 +48,11 @@ def predict_cancellations(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on departures scheduled before ``cutoff`` and give the later ones a ``risk``."""
     past, future = _split(featured_departures(events), cutoff)
     model = fit_rate(past, FEATURES, is_cancelled().cast("double"), CANCELLATION_SHRINKAGE)
-    return model.predict(future, "risk").select(
-        "flight_id", "scheduled_departure", is_cancelled().alias("cancelled"), "risk"
+    return future.select(
+        "flight_id",
+        "scheduled_departure",
+        is_cancelled().alias("cancelled"),
+        model.rate().alias("risk"),
     )
 
 

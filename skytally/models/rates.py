@@ -3,34 +3,33 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.models.additive import AdditiveModel, fit_additive, terms
 from skytally.session import cut_lineage
 
-_HASHED_FEATURES = 2**15
+# Bounds the model's size. Any values beyond it are the rarest, and are treated as unseen.
+_MOST_TERMS = 2**15
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """Logistic regression on hashed features, so null and unseen values simply add nothing.
+    """Logistic regression on ``features``.
 
-    Where the training outcomes left nothing to learn there is no ``pipeline``, only their mean.
+    Where the training outcomes left nothing to learn there are no ``log_odds``, only their mean.
     """
 
+    features: Sequence[str]
     mean: float
-    pipeline: PipelineModel | None = None
+    log_odds: AdditiveModel | None = None
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted rate as column ``name``."""
-        if self.pipeline is None:
-            return rows.withColumn(name, F.lit(self.mean))
-        rate = vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(rows).select(*rows.columns, rate.alias(name))
+    def rate(self) -> Column:
+        """The rate predicted for a row, whatever values its features have."""
+        if self.log_odds is None:
+            return F.lit(self.mean)
+        return 1 / (1 + F.exp(-self.log_odds.score(self.features)))
 
 
 def fit_rate(
@@ -42,21 +41,14 @@ def fit_rate(
     passes do not grow with the rows. ``shrinkage`` is the weight of the penalty on squared
     coefficients against the whole loss: it restrains rare values and fades for common ones.
     """
-    cells = cut_lineage(
-        rows.groupBy(*features).agg(F.sum(1 - outcome).alias("no"), F.sum(outcome).alias("yes"))
-    )
+    totals = (F.sum(1 - outcome).alias("no"), F.sum(outcome).alias("yes"))
+    cells = cut_lineage(rows.groupBy(*features).agg(*totals).select(terms(features), "no", "yes"))
     no, yes = cells.agg(F.zeroifnull(F.sum("no")), F.zeroifnull(F.sum("yes"))).first()
     if not (no and yes):
-        return RateModel(1.0 if yes else 0.0)
-    examples = cells.select(*features, F.posexplode(F.array("no", "yes")).alias("label", "weight"))
-    hasher = FeatureHasher(
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
-        numFeatures=_HASHED_FEATURES,
-    )
+        return RateModel(features, 1.0 if yes else 0.0)
+    examples = cells.select("terms", F.posexplode(F.array("no", "yes")).alias("label", "weight"))
     regression = LogisticRegression(
         weightCol="weight", regParam=shrinkage / (no + yes), standardization=False
     )
-    pipeline = Pipeline(stages=[hasher, regression]).fit(examples.where(F.col("weight") > 0))
-    return RateModel(yes / (no + yes), pipeline)
+    log_odds = fit_additive(examples.where(F.col("weight") > 0), regression, _MOST_TERMS)
+    return RateModel(features, yes / (no + yes), log_odds)

@@ -4,8 +4,6 @@ Each one reduces its requests to one row per flight before it meets the table, s
 is named over and over costs no more than any other. Extra columns of the table pass through.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

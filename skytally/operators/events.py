@@ -1,5 +1,7 @@
 """From raw messages to classified events. All but ``departures`` also work on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,20 @@ from skytally.schema import MESSAGE_SCHEMA
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the 14 event fields to each message, whatever its payload."""
-    text = payload.payload_text(F.col("msg_value"))
     raw = F.col("raw")
-    read = _computed_once(messages, "raw", payload.raw_fields(text))
+    read = _computed_once(messages, "raw", payload.raw_fields(_payload_text()))
     whole = _computed_once(read, "whole", F.when(payload.is_well_formed(raw), raw))
-    return whole.select(
-        *messages.columns,
-        F.col("whole").isNotNull().alias("well_formed"),
-        *payload.event_fields(F.col("whole"), text),
-    )
+    return whole.select(*messages.columns, *_parsed_columns())
+
+
+def _payload_text() -> Column:
+    return payload.payload_text(F.col("msg_value"))
+
+
+@cache
+def _parsed_columns() -> tuple[Column, ...]:
+    whole = F.col("whole")
+    return whole.isNotNull().alias("well_formed"), *payload.event_fields(whole, _payload_text())
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -52,7 +59,7 @@ def accepted_events(events: DataFrame) -> DataFrame:
 
 def refused_messages(parsed: DataFrame) -> DataFrame:
     """The parsed messages that are not accepted, as sent, with ``reason`` and ``bad_field``."""
-    judged = parsed.where(~fits_table()).withColumn("refusal", refusal(F.col("well_formed")))
+    judged = parsed.where(~fits_table()).withColumn("refusal", refusal())
     return judged.select(*MESSAGE_SCHEMA.names, "refusal.*")
 
 

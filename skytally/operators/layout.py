@@ -1,9 +1,10 @@
 """Arranging rows so that Parquet's min and max statistics do the work of indexes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 _BITS_PER_COLUMN = 5
 _SAMPLE_ROWS = 20_000
@@ -20,45 +21,43 @@ def z_ordered(
     """
     if not 0 < len(columns) * _BITS_PER_COLUMN < 64:
         raise ValueError(f"cannot arrange rows by {len(columns)} columns")
-    cuts = _range_cuts(rows, columns, row_count)
-    curve = sum(
-        _spread_bits(F.col(name), cuts[name], len(columns), len(columns) - 1 - index)
-        for index, name in enumerate(columns)
-    )
     return (
-        rows.withColumn("_curve", curve)
+        _with_curve(rows, _range_cuts(rows, columns, row_count))
         .repartitionByRange(files, "_curve", unique)
         .sortWithinPartitions("_curve")
         .drop("_curve")
     )
 
 
-def _range_cuts(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, list[Column]]:
-    """Literals that cut each column into even ranges, judged from a sample of bounded size."""
+def _range_cuts(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, Column]:
+    """For each column an array that cuts it into even ranges, judged from a bounded sample."""
     ranges = 2**_BITS_PER_COLUMN
 
     def evenly_spaced(name: str) -> Column:
         places = F.sequence(F.lit(1), F.lit(ranges - 1))
         cuts = F.transform(places, lambda n: F.get(name, (n * F.size(name) / ranges).cast("int")))
-        return cuts.cast("array<string>").alias(name)
+        return F.to_json(cuts.cast("array<string>")).alias(name)
+
+    def literal(name: str) -> Column:
+        cuts = F.from_json(F.lit(texts[name]), "array<string>")
+        return cuts.cast(ArrayType(rows.schema[name].dataType))
 
     sample = rows.sample(min(1.0, _SAMPLE_ROWS / max(row_count, 1)), seed=0)
     in_order = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
     texts = in_order.select(*map(evenly_spaced, columns)).first()
-    return {
-        name: [F.lit(text).cast(rows.schema[name].dataType) for text in texts[name]]
-        for name in columns
-    }
-
-
-def _spread_bits(value: Column, cuts: list[Column], stride: int, shift: int) -> Column:
-    """The number of the range that holds ``value``, with its bits ``stride`` places apart."""
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            bits = range(_BITS_PER_COLUMN)
-            return F.lit(sum((low >> bit & 1) << (bit * stride + shift) for bit in bits))
-        middle = (low + high) // 2
-        return F.when(value >= cuts[middle], search(middle + 1, high)).otherwise(search(low, middle))
-
-    return search(0, len(cuts)).cast("long")
+    return {name: literal(name) for name in columns}
+
+
+def _with_curve(rows: DataFrame, cuts: Mapping[str, Column]) -> DataFrame:
+    """Add ``_curve`` by a binary search in every column's cuts; each halving gives it a bit."""
+    start = {f"_range_{name}": F.lit(0) for name in cuts} | {"_curve": F.lit(0).cast("long")}
+    searched = rows.withColumns(start)
+    for step in (2**bit for bit in reversed(range(_BITS_PER_COLUMN))):
+        curve, ranges = F.col("_curve"), {}
+        for name, bounds in cuts.items():
+            low = F.col(f"_range_{name}")
+            in_upper_half = F.when(F.col(name) >= F.element_at(bounds, low + step), 1).otherwise(0)
+            ranges[f"_range_{name}"] = low + in_upper_half * step
+            curve = curve * 2 + in_upper_half
+        searched = searched.withColumns(ranges | {"_curve": curve})
+    return searched.select(*rows.columns, "_curve")

@@ -31,13 +31,13 @@ def parallelism(spark: SparkSession) -> int:
     return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), least), most)
 
 
-def spread_out(rows: DataFrame, by: str) -> DataFrame:
+def spread_out(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that comes in few pieces, ahead of costly row work.
 
     An input that already occupies most cores is left as it is, so large ones are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -14,7 +14,11 @@ from skytally.sources.datasets import read_table
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, delayed, cancelled and on-time flights, the on-time percentage and the mean delay."""
+    """Total, delayed, cancelled and on-time flights, the on-time percentage and the mean delay.
+
+    Delayed and on time go by the stored category, cancelled by the status. Cancelled flights count
+    against the percentage but have no part in the mean.
+    """
     return panels.headline(read_table(spark, data_dir, "flights"))
 
 
@@ -22,7 +26,11 @@ KPI_SUMMARY_SQL = f"SELECT {sql.HEADLINE} FROM flights"
 
 
 def avg_delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All airlines, ranked by the mean delay of their operated flights."""
+    """All airlines, ranked by the mean delay of their operated flights.
+
+    Flights on time count with 0 minutes. Places go by the mean as shown, to one decimal, then by
+    name.
+    """
     return panels.delay_ranking(read_table(spark, data_dir, "flights"), "airline").drop("flights")
 
 
@@ -32,7 +40,10 @@ AVG_DELAY_BY_AIRLINE_SQL = f"""
 
 
 def avg_delay_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All airports, ranked by the mean delay of their operated flights."""
+    """All airports, ranked by the mean delay of their operated flights.
+
+    A flight belongs to the airport that reported it, which need not be its origin.
+    """
     return panels.delay_ranking(read_table(spark, data_dir, "flights"), "airport").drop("flights")
 
 
@@ -51,7 +62,10 @@ TOP_AIRPORTS_SQL = f"SELECT airport, avg_delay FROM ({AVG_DELAY_BY_AIRPORT_SQL})
 
 
 def top_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten airports with the worst mean delay, with their operated flights."""
+    """The ten airports with the worst mean delay, with their operated flights.
+
+    There is no least number of flights; the count shows how much a mean rests on.
+    """
     return panels.top_delayed_airports(read_table(spark, data_dir, "flights"))
 
 
@@ -63,7 +77,10 @@ TOP_DELAYED_AIRPORTS_SQL = f"""
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of flights in each stored delay category."""
+    """The number of flights in each stored delay category.
+
+    Nothing is classified anew, so a category that should not exist shows up as such.
+    """
     return panels.category_distribution(read_table(spark, data_dir, "flights"))
 
 
@@ -75,7 +92,11 @@ CATEGORY_DISTRIBUTION_SQL = """
 
 
 def delay_trend(spark: SparkSession, data_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
-    """The mean delay per minute over the last six hours of current state."""
+    """The mean delay per minute over the last six hours of current state.
+
+    A flight counts in the minute of its last event, and minutes without operated flights have no
+    row.
+    """
     return panels.delay_trend(read_table(spark, data_dir, "flights"), as_of)
 
 
@@ -88,7 +109,10 @@ DELAY_TREND_SQL = f"""
 def delayed_flights_in_range(
     spark: SparkSession, data_dir: str, as_of: datetime = WEEK_START
 ) -> DataFrame:
-    """The delayed flights within the dashboard's six hours."""
+    """The delayed flights within the dashboard's six hours.
+
+    These are the flights behind the trend, chosen by their stored category.
+    """
     return panels.delayed_in_range(read_table(spark, data_dir, "flights"), as_of)
 
 
@@ -99,7 +123,10 @@ DELAYED_FLIGHTS_IN_RANGE_SQL = f"""
 
 
 def recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 flights with the latest events."""
+    """The 15 flights with the latest events.
+
+    Cancelled flights and clocks that run ahead are included; the dashboard's range does not apply.
+    """
     return panels.recent_flights(read_table(spark, data_dir, "flights"))
 
 
@@ -112,7 +139,10 @@ RECENT_FLIGHTS_SQL = """
 
 
 def newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five flights inserted last."""
+    """The five flights inserted last.
+
+    A quick way to see that the ingest is adding rows.
+    """
     return panels.newest_flights(read_table(spark, data_dir, "flights"))
 
 
@@ -124,7 +154,10 @@ NEWEST_FLIGHTS_SQL = """
 
 
 def lookup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status of every flight that was asked about, unknown ones included."""
+    """The current status of every flight that was asked about, unknown ones included.
+
+    One row per flight, however often it was requested. ``found`` tells whether it is stored.
+    """
     requests = read_table(spark, data_dir, "flight_lookups")
     return lookup(read_table(spark, data_dir, "flights"), requests)
 
@@ -140,7 +173,11 @@ LOOKUP_FLIGHTS_SQL = """
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = WEEK_START
 ) -> DataFrame:
-    """Write all twelve panels from one state of the table, and list their rows."""
+    """Write all twelve panels from one state of the table, and list their rows.
+
+    Panels that were queried one by one could disagree while the ingest is writing. Each row is
+    given as its ``panel``, its ``place`` there, a ``label`` and an ``amount``.
+    """
     dashboard = Dashboard(spark, scratch_folder(spark, "dashboard"))
     dashboard.refresh(read_table(spark, data_dir, "flights"), as_of)
     return dashboard.overview()

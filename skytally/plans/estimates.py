@@ -1,4 +1,8 @@
-"""Sketches and fitted models. Their results are tested by their accuracy, not against SQL."""
+"""Sketches and fitted models.
+
+SQL can state only the exact parts of their results, or the truth that they estimate. The rest is
+tested by its accuracy.
+"""
 
 from datetime import datetime
 
@@ -7,59 +11,140 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.analytics import sketches
 from skytally.jobs.summaries import FlightSketches
 from skytally.models import anomalies, effects, forecast, outcomes, peers
+from skytally.plans import shared_sql as sql
 from skytally.plans.period import TRAINING_END
 from skytally.session import scratch_folder
 from skytally.sources.datasets import read_table
 
+_LATER = f"scheduled_departure >= TIMESTAMP '{TRAINING_END}'"
+_CAPPED = "least(delay_minutes, 120)"
+
 
 def approx_airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's estimated median and tail delays over the whole event log."""
+    """Each airport's estimated median and tail delays over the whole event log.
+
+    A summary of fixed size per airport stands in for sorting its events. Every estimate is a delay
+    that occurs there, within a twentieth of a percent of the true rank.
+    """
     return sketches.delay_quantiles(read_table(spark, data_dir, "flight_events"))
 
 
+SORTED_AIRPORT_DELAYS_SQL = f"""
+    SELECT airport, list(delay_minutes ORDER BY delay_minutes) AS delays
+    FROM {sql.VALID_EVENTS} WHERE airport IS NOT NULL AND {sql.OPERATED} GROUP BY airport
+"""
+
+
 def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per airport and day, and estimate the distinct flights of every total."""
+    """Store a sketch per airport and day, and estimate the distinct flights of every total.
+
+    Distinct counts cannot be added up, but sketches can be merged. A null airport or date marks
+    the total over all of them.
+    """
     stored = FlightSketches(spark, scratch_folder(spark, "sketches"))
     stored.add_events(read_table(spark, data_dir, "flight_events"))
     return stored.estimates()
 
 
+EXACT_DISTINCT_FLIGHTS_SQL = f"""
+    SELECT airport, received_date, count(*) AS events, count(DISTINCT flight_id) AS flights
+    FROM (SELECT *, received_at::DATE AS received_date FROM {sql.VALID_EVENTS})
+    WHERE airport IS NOT NULL GROUP BY CUBE (airport, received_date) HAVING events > 0
+"""
+
+
 def approx_busiest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights, airlines and airports that make up at least 1% of the feed."""
+    """The flights, airlines and airports that make up at least 1% of the feed.
+
+    These are the keys that overload a topic partition or a task. A fixed number of counters finds
+    them, however many flights there are.
+    """
     return sketches.busiest_keys(read_table(spark, data_dir, "flight_events"))
 
 
 def adjusted_airline_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's delay with the effect of its airports taken out."""
+    """Each airline's delay with the effect of its airports taken out.
+
+    The plain ranking punishes an airline for flying from slow airports.
+    """
     return effects.adjusted_airline_delay(read_table(spark, data_dir, "flights"))
 
 
+UNADJUSTED_AIRLINE_DELAY_SQL = f"""
+    SELECT airline, count(*) AS flights, avg(delay_minutes) AS avg_delay
+    FROM flights WHERE {sql.OPERATED} GROUP BY airline
+"""
+
+
 def cluster_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four peer groups of airports with a similar mix of delay categories."""
+    """Four peer groups of airports with a similar mix of delay categories.
+
+    An airport is better judged against its peers than against the whole network.
+    """
     return peers.airport_peer_groups(read_table(spark, data_dir, "flights"))
 
 
 def predict_delay_minutes(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
-    """Later departures' delays as predicted from earlier ones, beside the actual delays."""
+    """Later departures' delays as predicted from earlier ones, beside the actual delays.
+
+    The model knows a departure's airline, origin, hour and weather, and no outcome from ``cutoff``
+    on. Delays count as two hours at most.
+    """
     return outcomes.predict_delays(read_table(spark, data_dir, "flight_events"), cutoff)
 
 
+LATER_DELAYS_SQL = f"""
+    SELECT flight_id, scheduled_departure, {_CAPPED} AS actual_delay
+    FROM {sql.DEPARTURES} WHERE {_LATER} AND {sql.OPERATED}
+"""
+
+# What a model has to beat.
+TRAINING_MEANS_SQL = f"""
+    SELECT avg({_CAPPED}) FILTER ({sql.OPERATED}) AS delay,
+        avg((status = 'CANCELLED')::INTEGER) AS cancelled
+    FROM {sql.DEPARTURES} WHERE NOT {_LATER}
+"""
+
+
 def predict_cancellation(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
-    """Later departures' risk of cancellation as learnt from earlier ones, beside the outcome."""
+    """Later departures' risk of cancellation as learnt from earlier ones, beside the outcome.
+
+    ``risk`` is a probability, so it can be summed into the cancellations to plan for.
+    """
     return outcomes.predict_cancellations(read_table(spark, data_dir, "flight_events"), cutoff)
 
 
+LATER_CANCELLATIONS_SQL = f"""
+    SELECT flight_id, scheduled_departure, status = 'CANCELLED' AS cancelled
+    FROM {sql.DEPARTURES} WHERE {_LATER}
+"""
+
+
 def forecast_airport_delay(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
-    """Each airport's mean delay as forecast at the start of the hour, beside the actual one."""
+    """Each airport's mean delay as forecast at the start of the hour, beside the actual one.
+
+    A forecast sees only what had been received by then, so the rows from ``cutoff`` on are a fair
+    trial of how it would do live.
+    """
     return forecast.forecast_airport_delay(read_table(spark, data_dir, "flight_events"), cutoff)
 
 
+LATER_AIRPORT_HOURS_SQL = f"""
+    SELECT origin, hour_start, count(*) AS departures, avg({_CAPPED}) AS actual_avg_delay
+    FROM {sql.DEPARTURES} WHERE {_LATER} AND {sql.OPERATED} GROUP BY ALL
+"""
+
+
 def detect_unusual_airport_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every airport hour scored against its normal traffic, delays and cancellations."""
+    """Every airport hour scored against its normal traffic, delays and cancellations.
+
+    Normal depends on the hour of the day and on the weather, so an ordinary storm raises no flag.
+    Rows with ``unusual`` set give the ``reason``.
+    """
     return anomalies.unusual_airport_hours(read_table(spark, data_dir, "flight_events"))

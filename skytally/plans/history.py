@@ -15,7 +15,11 @@ _BY_ARRIVAL = "WINDOW arrival AS (PARTITION BY flight_id ORDER BY event_seq)"
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late events that overwrite newer data, and whether the damage lasts."""
+    """Late events that overwrite newer data, and whether the damage lasts.
+
+    The upsert goes by arrival and not by event time. ``is_final`` marks the flights whose stored
+    row is stale because nothing arrived after the late event.
+    """
     return history.stale_overwrites(read_table(spark, data_dir, "flight_events"))
 
 
@@ -29,7 +33,10 @@ STALE_OVERWRITES_SQL = f"""
 
 
 def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's versions, with the span for which each status and delay held."""
+    """Each flight's versions, with the span for which each status and delay held.
+
+    A version lasts as long as successive reports agree. The last one has no ``valid_to``.
+    """
     return history.status_versions(read_table(spark, data_dir, "flight_events"))
 
 
@@ -52,7 +59,10 @@ FLIGHT_STATUS_HISTORY_SQL = f"""
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a flight's next report moves it from one delay category to another."""
+    """How often a flight's next report moves it from one delay category to another.
+
+    ``share`` is the chance of each next category given the present one, staying put included.
+    """
     return history.category_transitions(read_table(spark, data_dir, "flight_events"))
 
 
@@ -122,7 +132,10 @@ DELAY_REPORT_ACCURACY_SQL = f"""
 def kpi_history_hourly(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:
-    """The six headline figures as the dashboard would have shown them at every full hour."""
+    """The six headline figures as the dashboard would have shown them at every full hour.
+
+    Each hour sees the stored flights and the events that were received before it.
+    """
     return headline_history(
         read_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "flight_events"),

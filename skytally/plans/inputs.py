@@ -17,7 +17,7 @@ def message_topic(data_dir: str) -> FolderTopic:
 
 def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's raw messages in one batch, with a share for every core."""
-    return spread_out(read_table(spark, data_dir, "flight_messages"), by="msg_offset")
+    return spread_out(read_table(spark, data_dir, "flight_messages"))
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

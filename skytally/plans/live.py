@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.plans import shared_sql as sql
 from skytally.plans.state import MERGE_EVENTS_SQL
 from skytally.session import scratch_folder
-from skytally.sources.datasets import read_table, stream_table
+from skytally.sources.datasets import ALL_FILES, read_table, stream_table
 from skytally.streaming import activity, resends, status, trends, watched
 
 
 def stream_delay_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live delay trend per minute of event time, in which no event is ever dropped."""
+    """A live delay trend per minute of event time, in which no event is ever dropped.
+
+    The dashboard's trend loses a flight from its minute with every update. This one counts events,
+    so a past minute only ever gains.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     trend = trends.MinuteTrend(spark, scratch_folder(spark, "trend"))
     trends.run_minute_trend(events, trend, scratch_folder(spark, "progress"))
@@ -26,7 +30,11 @@ STREAM_DELAY_BY_MINUTE_SQL = f"""
 
 
 def stream_airport_sliding_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's live mean delay over a sliding hour, with very late events set aside."""
+    """Each airport's live mean delay over a sliding hour, with very late events set aside.
+
+    A window starts every quarter of an hour. Events received more than six hours after their own
+    time go to a side output.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     windows = trends.AirportWindows(spark, scratch_folder(spark, "windows"))
     late_events = trends.LateEvents(spark, scratch_folder(spark, "late-events"))
@@ -48,7 +56,10 @@ STREAM_AIRPORT_SLIDING_DELAY_SQL = f"""
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct valid event once, however far apart its copies arrive."""
+    """Each distinct valid event once, however far apart its copies arrive.
+
+    Put ahead of the upsert, it keeps an old report that is sent again from undoing a newer one.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     output = resends.DistinctEvents(spark, scratch_folder(spark, "distinct-events"))
     resends.run_drop_resends(events, output, scratch_folder(spark, "progress"))
@@ -59,8 +70,11 @@ STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT {sql.EVENT_FIELDS} FROM flight_event
 
 
 def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every event with which a flight becomes cancelled or badly delayed."""
-    events = stream_table(spark, data_dir, "flight_events")
+    """An alert for every event with which a flight becomes cancelled or badly delayed.
+
+    There is no further alert while the flight stays in that category. Flights start out as stored.
+    """
+    events = stream_table(spark, data_dir, "flight_events", ALL_FILES)
     alerts = status.Alerts(spark, scratch_folder(spark, "alerts"))
     flights = read_table(spark, data_dir, "flights")
     status.run_disruption_alerts(events, flights, alerts, scratch_folder(spark, "progress"))
@@ -80,7 +94,10 @@ STREAM_DISRUPTION_ALERTS_SQL = f"""
 
 
 def stream_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live airline ranking, in which each update replaces its flight's earlier share."""
+    """The live airline ranking, in which each update replaces its flight's earlier share.
+
+    A batch adjusts the airlines' sums for its own flights, so the ranking is never counted anew.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     ranking = status.AirlineRanking(spark, scratch_folder(spark, "ranking"))
     flights = read_table(spark, data_dir, "flights")
@@ -94,7 +111,10 @@ STREAM_AIRLINE_RANKING_SQL = f"""
 
 
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's bursts of reports, which separate the trips that share its number."""
+    """Each flight's bursts of reports, which separate the trips that share its number.
+
+    A pause of more than three hours ends a session, and a late event may join two.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     sessions = activity.UpdateSessions(spark, scratch_folder(spark, "sessions"))
     activity.run_update_sessions(events, sessions, scratch_folder(spark, "progress"))
@@ -121,7 +141,11 @@ STREAM_UPDATE_SESSIONS_SQL = f"""
 
 
 def stream_watched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live events of flights that someone asked about within the past day."""
+    """The live events of flights that someone asked about within the past day.
+
+    Both are streams, and either may deliver first. An event is forwarded once however many lookups
+    cover it.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     lookups = stream_table(spark, data_dir, "flight_lookups")
     output = watched.WatchedEvents(spark, scratch_folder(spark, "watched"))
@@ -141,7 +165,10 @@ STREAM_WATCHED_FLIGHTS_SQL = f"""
 
 
 def stream_silent_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time an airport stopped reporting for over an hour, ongoing silences included."""
+    """Every time an airport stopped reporting for over an hour, ongoing silences included.
+
+    Time is told by the feed's latest receipt and not by the clock, so a replay gives the same rows.
+    """
     events = stream_table(spark, data_dir, "flight_events")
     silences = activity.Silences(spark, scratch_folder(spark, "silences"))
     activity.run_silence_watch(events, silences, scratch_folder(spark, "progress"))

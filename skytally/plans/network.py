@@ -12,25 +12,38 @@ from skytally.sources.datasets import read_table
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each airport is in the flown network."""
+    """How central each airport is in the flown network.
+
+    ``hub_rank`` is the share of time that a traveller who boards flights at random spends there.
+    Delays spread furthest from the airports where it is highest.
+    """
     airports = read_table(spark, data_dir, "airports")
     return network.hub_ranks(read_table(spark, data_dir, "flights"), airports)
 
 
 def fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest legs between every two airports that operated flights connect."""
+    """The fewest legs between every two airports that operated flights connect.
+
+    Direction matters and times do not. Pairs that no journey connects have no row.
+    """
     return network.fewest_legs(read_table(spark, data_dir, "flights"))
 
 
 def earliest_arrivals(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START - DAY
 ) -> DataFrame:
-    """How early a traveller could really get from each airport to each other one."""
+    """How early a traveller could really get from each airport to each other one.
+
+    Journeys begin at ``start`` or later, go by actual times and leave 30 minutes for each change.
+    """
     return network.earliest_arrivals(read_table(spark, data_dir, "flights"), start)
 
 
 def inbound_delay_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the arrivals at each flight's origin were in the hour before it left."""
+    """How late the arrivals at each flight's origin were in the hour before it left.
+
+    Late arrivals hold up aircraft, crews and gates, so this is the delay that a flight inherits.
+    """
     return knock_on.inbound_pressure(read_table(spark, data_dir, "flights"))
 
 
@@ -45,7 +58,11 @@ INBOUND_DELAY_PRESSURE_SQL = f"""
 
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delayed flight traced back through its airline's late arrivals to where it began."""
+    """Each delayed flight traced back through its airline's late arrivals to where it began.
+
+    A flight's feeder is its airline's last late arrival at its origin in the two hours before it
+    left. ``root_id`` ends that trail, ``depth`` steps back.
+    """
     return knock_on.delay_chains(read_table(spark, data_dir, "flights"))
 
 

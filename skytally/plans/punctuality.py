@@ -11,7 +11,10 @@ from skytally.sources.datasets import read_table
 
 
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six headline figures for every route."""
+    """The six headline figures for every route.
+
+    The two directions between a pair of airports are different routes.
+    """
     return panels.headline(read_table(spark, data_dir, "flights"), "origin", "destination")
 
 
@@ -21,7 +24,10 @@ ROUTE_PUNCTUALITY_SQL = f"""
 
 
 def airline_ranking_by_known_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airline ranking with all spellings of a known name counted as that airline."""
+    """The airline ranking with all spellings of a known name counted as that airline.
+
+    Case, trailing spaces and Unicode form are ignored.
+    """
     carriers = read_table(spark, data_dir, "carriers")
     return breakdowns.ranking_by_known_name(read_table(spark, data_dir, "flights"), carriers)
 
@@ -62,7 +68,10 @@ AIRLINE_DAILY_STANDINGS_SQL = f"""
 
 
 def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights and mean delay by airline, airport and category, with all subtotals."""
+    """Flights and mean delay by airline, airport and category, with all subtotals.
+
+    A null stands for all values of its column, so any drill-down is a filter on this one result.
+    """
     return breakdowns.punctuality_cube(read_table(spark, data_dir, "flights"))
 
 
@@ -74,7 +83,10 @@ PUNCTUALITY_CUBE_SQL = f"""
 
 
 def worst_flights_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's ten most delayed flights, with their share of its minutes of delay."""
+    """Each airport's ten most delayed flights, with their share of its minutes of delay.
+
+    It shows whether a bad mean comes from a few flights or from many.
+    """
     return breakdowns.worst_flights_per_airport(read_table(spark, data_dir, "flights"))
 
 
@@ -89,7 +101,10 @@ WORST_FLIGHTS_PER_AIRPORT_SQL = f"""
 
 
 def delay_percentiles_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's exact median and tail delays."""
+    """Each airline's exact median and tail delays.
+
+    Unlike the mean, these are not moved by a few absurd reports. Each is a delay that occurs.
+    """
     return breakdowns.delay_percentiles(read_table(spark, data_dir, "flights"))
 
 
@@ -105,7 +120,11 @@ DELAY_PERCENTILES_BY_AIRLINE_SQL = f"""
 
 
 def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays and cancellations per weather, against what is usual at the same airports."""
+    """Delays and cancellations per weather, against what is usual at the same airports.
+
+    A departure counts once, as last reported. Where ``avg_delay`` exceeds ``usual_delay``, the
+    weather and not the airport is to blame.
+    """
     return departures.weather_impact(read_table(spark, data_dir, "flight_events"))
 
 
@@ -123,7 +142,10 @@ WEATHER_DELAY_IMPACT_SQL = f"""
 
 
 def departure_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which hours of the day each airport's departures run late."""
+    """At which hours of the day each airport's departures run late.
+
+    A departure counts once, as last reported, in the hour for which it was scheduled.
+    """
     return departures.hour_of_day_profile(read_table(spark, data_dir, "flight_events"))
 
 
@@ -138,7 +160,10 @@ DEPARTURE_HOUR_PROFILE_SQL = f"""
 def airport_rolling_delay(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:
-    """An hourly delay series without gaps for every known airport, with a six-hour mean."""
+    """An hourly delay series without gaps for every known airport, with a six-hour mean.
+
+    The trailing mean weighs every departure alike, so a quiet hour does not swing it.
+    """
     events = read_table(spark, data_dir, "flight_events")
     return departures.rolling_delay(events, read_table(spark, data_dir, "airports"), start, end)
 
@@ -159,7 +184,11 @@ AIRPORT_ROLLING_DELAY_SQL = f"""
 
 
 def airport_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of hours in which an airport's departures were mostly cancelled or very late."""
+    """Stretches of hours in which an airport's departures were mostly cancelled or very late.
+
+    An hour is bad if more than half of its departures were. A better or an empty hour ends the
+    episode.
+    """
     return departures.disruption_episodes(read_table(spark, data_dir, "flight_events"))
 
 
@@ -174,7 +203,8 @@ AIRPORT_DISRUPTION_EPISODES_SQL = f"""
         sum(departures)::BIGINT AS departures, sum(disrupted)::BIGINT AS disrupted
     FROM (
         SELECT *,
-            hour_start - to_hours(row_number() OVER (PARTITION BY origin ORDER BY hour_start)) AS run
+            hour_start - to_hours(row_number() OVER (PARTITION BY origin ORDER BY hour_start))
+                AS run
         FROM bad_hours
     )
     GROUP BY origin, run
@@ -182,7 +212,10 @@ AIRPORT_DISRUPTION_EPISODES_SQL = f"""
 
 
 def airline_disruption_notice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and how far ahead, each airline announced cancellations and major delays."""
+    """How often, and how far ahead, each airline announced cancellations and major delays.
+
+    A disruption counts as announced if it was reported before the scheduled departure.
+    """
     return departures.disruption_notice(read_table(spark, data_dir, "flight_events"))
 
 

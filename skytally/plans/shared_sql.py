@@ -76,7 +76,7 @@ def classified(source: str, condition: str) -> str:
 
 
 def folded(order: str, overwritten: tuple[str, ...] = ()) -> str:
-    """Aggregates that upsert a flight's rows in ``order``, or only their ``overwritten`` columns."""
+    """Aggregates that upsert a flight's rows in ``order``, or only the ``overwritten`` columns."""
     picks = _TAKEN_FROM
     if overwritten:
         picks = {name: "last" if name in overwritten else "first" for name in picks}

@@ -19,7 +19,11 @@ from skytally.sources.flights import FlightTable
 
 
 def rebuild_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flights table anew from the whole event log, and return it."""
+    """Write the flights table anew from the whole event log, and return it.
+
+    The result is what upserting every event in turn would leave, so it serves as a backfill or a
+    recovery. An earlier table stays readable until the new one is complete.
+    """
     table = FlightTable(spark, scratch_folder(spark, "flights"))
     edits.rebuild(table, read_table(spark, data_dir, "flight_events"))
     return table.read()
@@ -32,7 +36,11 @@ REBUILD_FLIGHTS_SQL = f"""
 
 
 def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the event log into a copy of the flights table, and say what became of each row."""
+    """Merge the event log into a copy of the flights table, and say what became of each row.
+
+    ``action`` is ``INSERTED``, ``UPDATED`` or ``KEPT``. An update touches only the seven changing
+    columns, and merging the same events again changes nothing.
+    """
     table = flights_copy(spark, data_dir)
     edits.merge(table, read_table(spark, data_dir, "flight_events"))
     return table.read_with_actions()
@@ -58,7 +66,11 @@ _ENTRIES = f"""(
 
 
 def insert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the hand-made entries into a copy of the flights table, and report each outcome."""
+    """Insert the hand-made entries into a copy of the flights table, and report each outcome.
+
+    An entry is ``REFUSED`` if it breaks a constraint, a ``CONFLICT`` if its flight is stored or was
+    entered earlier, and otherwise ``INSERTED``. No stored row is changed.
+    """
     entries = read_table(spark, data_dir, "flight_entries")
     return edits.insert(flights_copy(spark, data_dir), entries)
 
@@ -78,7 +90,11 @@ INSERT_FLIGHTS_SQL = f"""
 
 
 def upsert_status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the hand-made entries as corrections to a copy of the flights table, and return it."""
+    """Apply the hand-made entries as corrections to a copy of the flights table, and return it.
+
+    A flight's last fit entry sets its status, delay and category just as they were typed. An
+    unknown flight is inserted from its first entry.
+    """
     table = flights_copy(spark, data_dir)
     edits.correct(table, read_table(spark, data_dir, "flight_entries"))
     return table.read()
@@ -93,7 +109,10 @@ UPSERT_STATUS_CORRECTIONS_SQL = f"""
 
 
 def delete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the listed flights from a copy of the flights table, and return what remains."""
+    """Delete the listed flights from a copy of the flights table, and return what remains.
+
+    Unknown, missing and repeated keys do no harm, so a list can safely be applied twice.
+    """
     table = flights_copy(spark, data_dir)
     edits.delete(table, read_table(spark, data_dir, "flight_removals"))
     return table.read()
@@ -105,7 +124,10 @@ DELETE_FLIGHTS_SQL = "SELECT * FROM flights ANTI JOIN flight_removals USING (fli
 def expire_flights(
     spark: SparkSession, data_dir: str, before: datetime = WEEK_START - 7 * DAY
 ) -> DataFrame:
-    """Move flights unheard of for a week out of a copy of the table, and return their archive."""
+    """Move flights unheard of for a week out of a copy of the table, and return their archive.
+
+    The upsert never lets a row go, so without this job old flights stay in every figure.
+    """
     return edits.expire(flights_copy(spark, data_dir), scratch_folder(spark, "expired"), before)
 
 
@@ -116,7 +138,11 @@ EXPIRE_FLIGHTS_SQL = f"""
 
 
 def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair statuses, delays and categories in a copy of the flights table, and list the repairs."""
+    """Repair statuses, delays and categories in a copy of the table, and list the repairs.
+
+    Earlier writers stored categories as statuses, negative delays and categories that contradict
+    the delay. Each changed flight is listed with its old and new values.
+    """
     return edits.repair(flights_copy(spark, data_dir))
 
 
@@ -137,7 +163,11 @@ REPAIR_CATEGORIES_SQL = f"""
 
 
 def collapse_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One change row per flight and hour of receipt, ready for an upsert."""
+    """One change row per flight and hour of receipt, ready for an upsert.
+
+    The row joins the fixed columns of the hour's first event to the changing ones of its last, so
+    applying it equals applying all of the hour's events.
+    """
     return state.hourly_changes(read_table(spark, data_dir, "flight_events"))
 
 
@@ -149,7 +179,10 @@ COLLAPSE_BATCHES_SQL = f"""
 
 
 def state_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state by the senders' clocks, in which a late event cannot overwrite newer news."""
+    """Current state by the senders' clocks, in which a late event cannot overwrite newer news.
+
+    ``first_seq`` and ``last_seq`` name the two events that a row is made of.
+    """
     return state.state_by_event_time(read_table(spark, data_dir, "flight_events"))
 
 
@@ -164,7 +197,11 @@ STATE_BY_EVENT_TIME_SQL = f"""
 
 
 def flight_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state with one row per flight and day."""
+    """Current state with one row per flight and day.
+
+    A flight number is used again every day, so in the flights table today's trip overwrites
+    yesterday's. The day is that of the scheduled departure, or else of the event.
+    """
     return state.state_by_service_date(read_table(spark, data_dir, "flight_events"))
 
 

@@ -18,7 +18,11 @@ from skytally.sources.datasets import read_table
 def daily_maintenance(
     spark: SparkSession, data_dir: str, as_of: datetime = WEEK_START
 ) -> DataFrame:
-    """Tidy a copy of the flights table, then log and return its category and airline figures."""
+    """Tidy a copy of the flights table, then log and return its category and airline figures.
+
+    The table is compacted and its statistics are refreshed first; if that fails, nothing is logged.
+    The figures cover the whole table and are stamped ``as_of``.
+    """
     statistics_log = scratch_folder(spark, "statistics-log")
     return maintenance.run_daily_maintenance(flights_copy(spark, data_dir), statistics_log, as_of)
 
@@ -37,7 +41,10 @@ DAILY_MAINTENANCE_SQL = f"""
 def daily_statistics_backfill(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:
-    """Log and return what each midnight's statistics were, going by the event log."""
+    """Log and return what each midnight's statistics were, going by the event log.
+
+    It makes up for days on which the daily job did not run, all in one pass over the log.
+    """
     events = read_table(spark, data_dir, "flight_events")
     statistics_log = scratch_folder(spark, "statistics-log")
     reports = maintenance.backfill_daily_reports(events, statistics_log, start + DAY, end)
@@ -60,7 +67,10 @@ DAILY_STATISTICS_BACKFILL_SQL = f"""
 
 
 def flights_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the nulls, distinct values and ranges of a copy of the flights table."""
+    """Store and return the nulls, distinct values and ranges of a copy of the flights table.
+
+    One row per column. Distinct values are estimated, and everything else is exact.
+    """
     table = flights_copy(spark, data_dir)
     table.ensure()
     return maintenance.refresh_statistics(table)
@@ -69,13 +79,20 @@ def flights_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_health_report(
     spark: SparkSession, data_dir: str, as_of: datetime = WEEK_START
 ) -> DataFrame:
-    """Check that the messages and the flights can be read, and log and return a status line."""
+    """Check that the messages and the flights can be read, and log and return a status line.
+
+    If either cannot be read, the job fails and logs nothing, so a missing line is the alarm.
+    """
     flights = read_table(spark, data_dir, "flights")
     return report_health(message_topic(data_dir), flights, scratch_folder(spark, "health"), as_of)
 
 
 def archive_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the classified events in a folder per day, and summarise the archive."""
+    """Archive the classified events in a folder per day, and summarise the archive.
+
+    The archive keeps the history that the upsert overwrites. An event is filed under its own date
+    however late it came, and only once however often the job runs.
+    """
     events = read_table(spark, data_dir, "flight_events")
     return transfers.archive_summary(transfers.archive(events, scratch_folder(spark, "archive")))
 

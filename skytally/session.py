@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the building of each micro-batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch with a dashboard refresh needs more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -16,6 +16,11 @@ SCHEMAS = {
     "airports": schema.AIRPORT_SCHEMA,
 }
 
+# As ``files_per_batch``: take all waiting files at once, for when they are not in order.
+ALL_FILES = 2**31 - 1
+
+_BATCH_BYTES_PER_CORE = 512 * 1024**2
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table. It may be one file or a folder of files."""
@@ -30,9 +35,16 @@ def read_files(spark: SparkSession, path: str, columns: StructType) -> DataFrame
 def stream_files(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files as a stream, oldest first. Files that vanish before their turn are skipped."""
+    """Parquet files as a stream, oldest first. Files that vanish before their turn are skipped.
+
+    Without ``files_per_batch``, a backlog is worked off in batches that grow with the cluster, so
+    that a failure costs one batch and not the whole backlog.
+    """
     reader = spark.readStream.schema(columns).option("ignoreMissingFiles", "true")
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; written as a pattern it may also be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
@@ -44,6 +56,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """One of the tables in ``SCHEMAS``, as a stream."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)

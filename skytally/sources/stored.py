@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -87,13 +87,13 @@ class StoredTable:
         return rows
 
     def overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
-        """Merge ``recent`` rows into the ``bulk``, whose other keys pass by without being grouped."""
+        """Merge ``recent`` rows into the ``bulk``, whose other keys pass by ungrouped."""
         key = list(self.key)
         touched = bulk.join(recent, key, "left_semi").unionByName(recent)
         return bulk.join(recent, key, "left_anti").unionByName(self.combine(touched))
 
     def figures(self) -> list[Column]:
-        """Aggregates to take while a part is written, and to keep with it."""
+        """Aggregates to keep with every part."""
         return [F.count(F.lit(1)).alias("rows")]
 
     def version(self) -> Version:
@@ -193,9 +193,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> tuple[Part, ...]:
         """Write a new part, or none if there are no rows."""
-        name, measured = f"parts/{uuid.uuid4().hex}", Observation()
-        self._conform(rows).observe(measured, *self.figures()).write.parquet(self.folder / name)
-        part = Part(name, measured.get)
+        name = f"parts/{uuid.uuid4().hex}"
+        self._conform(rows).write.parquet(self.folder / name)
+        # An Observation would save this read, but in Spark 4.1 it breaks the session's ML models.
+        written = self.spark.read.schema(self.schema).parquet(self.folder / name)
+        part = Part(name, written.agg(*self.figures()).first().asDict())
         if not part.rows:
             self.folder.remove(name)
             return ()

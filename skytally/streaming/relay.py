@@ -1,21 +1,17 @@
 """The two ends of a topic as streams: typed events onto it, and typed events off it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.jobs.transfers import publish
 from skytally.operators.events import parse_messages
-from skytally.operators.skew import spread_out
 from skytally.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
-from skytally.sources.stored import Batch, StoredTable
 from skytally.sources.topics import Topic
-from skytally.streaming.running import DRAIN, Pace, run_stream
+from skytally.streaming.running import DRAIN, Pace, run_stream, run_to_files
 
-
-class ConsumedEvents(StoredTable):
-    """Every message of a topic as typed fields, neither validated nor clamped."""
-
-    schema = StructType([f for f in MESSAGE_SCHEMA if f.name != "msg_value"] + EVENT_SCHEMA.fields)
+CONSUMED_SCHEMA = StructType(
+    [field for field in MESSAGE_SCHEMA if field.name != "msg_value"] + EVENT_SCHEMA.fields
+)
 
 
 def run_publisher(events: DataFrame, topic: Topic, progress: str, pace: Pace = DRAIN) -> None:
@@ -27,11 +23,9 @@ def run_publisher(events: DataFrame, topic: Topic, progress: str, pace: Pace = D
     run_stream(events, lambda rows, _: publish(rows, topic), progress, pace)
 
 
-def run_consumer(topic: Topic, output: ConsumedEvents, progress: str, pace: Pace = DRAIN) -> None:
-    """Decode the topic into ``output`` exactly as the ingest would read it."""
-
-    def write_batch(messages: DataFrame, batch: Batch) -> None:
-        output.add(parse_messages(spread_out(messages, by="msg_offset")), batch)
-
-    output.ensure()
-    run_stream(topic.read_stream(output.spark), write_batch, progress, pace)
+def run_consumer(
+    spark: SparkSession, topic: Topic, output: str, progress: str, pace: Pace = DRAIN
+) -> None:
+    """Decode every message into Parquet files as the ingest reads it, unchecked and unclamped."""
+    events = parse_messages(topic.read_stream(spark)).select(*CONSUMED_SCHEMA.names)
+    run_to_files(events, output, progress, pace)

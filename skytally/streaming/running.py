@@ -8,6 +8,7 @@ from threading import Event
 from time import monotonic
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from skytally.session import session_settings
 from skytally.sources.stored import Batch, StoredTable
@@ -62,24 +63,19 @@ def run_stream(
     stream alone.
     """
     stream_id: Future[str] = Future()
-    writer = (
-        stream.writeStream.foreachBatch(
-            lambda rows, number: write_batch(rows, Batch(stream_id.result(), number))
-        )
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress)
-        .trigger(**pace.trigger())
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(
+        lambda rows, number: write_batch(rows, Batch(stream_id.result(), number))
     )
     with session_settings(stream.sparkSession, settings or {}):
-        query = writer.start()
+        query = writer.trigger(**pace.trigger()).start(checkpointLocation=progress)
     stream_id.set_result(str(query.id))
-    started = monotonic()
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if pace.is_over(timedelta(seconds=monotonic() - started)):
-                break
-    finally:
-        query.stop()
+    _await_end(query, pace)
+
+
+def run_to_files(stream: DataFrame, output: str, progress: str, pace: Pace = DRAIN) -> None:
+    """Append a stream's rows to a Parquet folder, exactly once, with Spark's own file sink."""
+    writer = stream.writeStream.format("parquet").trigger(**pace.trigger())
+    _await_end(writer.start(output, checkpointLocation=progress), pace)
 
 
 def run_aggregation(
@@ -100,3 +96,13 @@ def run_aggregation(
 
     table.ensure()
     run_stream(aggregated, write_batch, progress, pace, "update", settings)
+
+
+def _await_end(query: StreamingQuery, pace: Pace) -> None:
+    started = monotonic()
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if pace.is_over(timedelta(seconds=monotonic() - started)):
+                break
+    finally:
+        query.stop()

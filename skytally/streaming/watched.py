@@ -8,7 +8,7 @@ event is covered if that day's first lookup came before it, or the day before's
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.times import DAY, interval
+from skytally.functions.times import DAY, in_range, interval
 from skytally.operators.events import valid_events
 from skytally.operators.skew import spread_join
 from skytally.schema import TIME
@@ -95,9 +95,11 @@ def _judge(fresh: DataFrame, waiting: DataFrame, known: DataFrame, asked: DataFr
         .groupBy(*_FLIGHT_DAY)
         .agg(_cover().alias("now"), _cover(F.col("is_known")).alias("before"))
     )
-    first_day, last_day = asked.agg(F.min("day"), F.max("day")).first()
+    # Lookups that are delivered promptly reach back to few events, so most files are skipped.
+    earliest, latest = asked.agg(F.min("since"), F.max("until")).first()
+    in_reach = in_range(F.col("received_at"), earliest, latest) if earliest else F.lit(False)
     candidates = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-        waiting.where(F.col("day").between(first_day, last_day)), allowMissingColumns=True
+        waiting.where(in_reach), allowMissingColumns=True
     )
     return (
         spread_join(candidates, covers, _FLIGHT_DAY, by="event_seq")

@@ -4,10 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from skytally.operators.skew import BUSY_ROWS_SETTING
-from skytally.session import session_settings
+from skytally.session import build_session, session_settings
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -18,18 +17,16 @@ AWKWARD_ZONE = "America/New_York"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", AWKWARD_ZONE)
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": AWKWARD_ZONE,
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -6,7 +6,7 @@ from threading import Timer
 
 import pytest
 
-from skytally.cli.commands import COMMANDS
+from skytally.cli.commands import COMMANDS, RESULTS
 from skytally.cli.main import main
 from skytally.jobs.dashboard import Dashboard
 from skytally.sources.flights import FlightTable
@@ -81,6 +81,7 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
         "lookup --lookups @flight_lookups.parquet --table @t --output @out",
         "ingest --topic @flight_messages.parquet --table @new --progress @p --ledger @out --once",
         "relay --events @flight_events.parquet --topic @out --progress @p --once",
+        "consume --topic @flight_messages.parquet --output @out --progress @p --once",
         "trend STREAM",
         "sliding STREAM --late-events @late",
         "resends STREAM",
@@ -95,8 +96,12 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
 def test_a_command_writes_where_it_is_told(tmp_path, run, line):
     if "@t" in line:
         run("load --flights @flights.parquet --table @t")
-    run(line.replace("STREAM", "--events @flight_events.parquet --output @out --progress @p --once"))
+    stream = "--events @flight_events.parquet --output @out --progress @p --once"
+    run(line.replace("STREAM", stream))
     assert list((tmp_path / "out").rglob("*.parquet"))
+    if (command := line.split()[0]) in RESULTS:
+        run(f"result --kind {command} --folder @out --output @copy")
+        assert (tmp_path / "copy" / "_SUCCESS").exists()
 
 
 def test_a_termination_signal_stops_a_live_stream(spark, run):

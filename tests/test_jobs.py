@@ -5,7 +5,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from skytally.analytics import panels
 from skytally.jobs import edits, maintenance, transfers

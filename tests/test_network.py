@@ -67,7 +67,8 @@ def test_hub_ranks_solve_the_walks_equations(spark, data_dir):
 
 
 def test_ranks_do_not_depend_on_the_number_of_blocks(spark):
-    routes = [("A", "B", 3), ("B", "A", 1), ("B", "C", 2), ("C", "A", 1), ("D", "C", 5), ("C", "E", 1)]
+    routes = [("A", "B", 3), ("B", "A", 1), ("B", "C", 2), ("C", "A", 1)]
+    routes += [("D", "C", 5), ("C", "E", 1)]
     links = spark.createDataFrame(routes, "origin string, destination string, weight long")
     whole = dict(page_rank(links, 0.5, 1e-6).collect())
     assert dict(page_rank(links, 0.5, 1e-6, links_per_block=4).collect()) == pytest.approx(whole)
