@@ -11,6 +11,7 @@ from skytally.analytics.changes import merge_impact
 from skytally.jobs import edits, maintenance, transfers
 from skytally.jobs.dashboard import Dashboard
 from skytally.jobs.health import report_health
+from skytally.models.outcomes import fit_cancellations
 from skytally.operators.edits import lookup
 from skytally.operators.events import parse_messages
 from skytally.operators.recovery import recovered_events
@@ -20,7 +21,7 @@ from skytally.sources.datasets import ALL_FILES, read_files, stream_files
 from skytally.sources.flights import FlightTable
 from skytally.sources.jdbc import Database
 from skytally.sources.topics import open_topic
-from skytally.streaming import activity, ingest, relay, resends, status, trends, watched
+from skytally.streaming import activity, ingest, relay, resends, risks, status, trends, watched
 from skytally.streaming.inspectors import IngestLedger, quarantine_in, stop_at_unfit_event
 from skytally.streaming.running import Pace
 
@@ -267,14 +268,32 @@ def _watched(
     watched.run_watched_flights(_event_stream(spark, events), asked, covered, progress, pace)
 
 
+def _train(spark: SparkSession, events: str, cutoff: datetime, model: str) -> None:
+    """Learn the risk of cancellation from past departures and save the model."""
+    fit_cancellations(_events(spark, events), cutoff).save(spark, model)
+
+
+def _risks(
+    spark: SparkSession, events: str, model: str, output: str, progress: str, pace: Pace
+) -> None:
+    """Give every live report its risk of cancellation, from a saved model."""
+    risks.run_cancellation_risks(_event_stream(spark, events), model, output, progress, pace)
+
+
 def _result(spark: SparkSession, kind: str, folder: str, output: str | None = None) -> None:
     """Print what a stream has written so far, or copy it into plain Parquet files."""
     _show(RESULTS[kind](spark, folder).read(), output)
 
 
-def _query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def _query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    times: Sequence[tuple[str, datetime]] = (),
+    output: str | None = None,
+) -> None:
     """Run a named query over a data folder."""
-    _show(named_queries()[name](spark, data), output)
+    _show(named_queries()[name](spark, data, **dict(times)), output)
 
 
 def _sql(spark: SparkSession, table: str, statement: str, output: str | None = None) -> None:
@@ -315,6 +334,8 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "sessions": _sessions,
     "silences": _silences,
     "watched": _watched,
+    "train": _train,
+    "risks": _risks,
     "result": _result,
     "query": _query,
     "sql": _sql,

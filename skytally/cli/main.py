@@ -16,6 +16,12 @@ from skytally.plans.catalog import named_queries
 from skytally.session import build_session
 from skytally.streaming.running import Pace
 
+
+def _named_time(text: str) -> tuple[str, datetime]:
+    name, _, time = text.partition("=")
+    return name, datetime.fromisoformat(time)
+
+
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
 _OPTIONS = {
@@ -25,6 +31,7 @@ _OPTIONS = {
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
     "carriers": {"help": "Parquet files of the known carriers"},
     "catalog_name": {"help": "also offer the result under this name in Spark's catalog"},
+    "cutoff": _TIME | {"help": "learn from the departures scheduled before this"},
     "dashboard": {"help": "folder of the dashboard's panels"},
     "data": {"help": "folder that holds the tables as NAME.parquet"},
     "dry_run": {"action": "store_true", "help": "only report what would be overwritten"},
@@ -39,6 +46,7 @@ _OPTIONS = {
     "ledger": {"help": "folder for the counts and offsets of each batch"},
     "log": {"help": "folder of the log to append to"},
     "lookups": {"help": "Parquet files of lookups"},
+    "model": {"help": "folder of a saved model"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream records its progress"},
@@ -48,6 +56,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail at a valid event that the table refuses"},
     "table": {"help": "the flights table: a folder or a jdbc: URL"},
     "test_mode": {"action": "store_true", "help": "print classified events and store nothing"},
+    "times": {"type": _named_time, "nargs": "+", "metavar": "NAME=TIME", "help": "e.g. as_of=..."},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
 }
 

@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.session import cut_lineage
+
 ALL_TERMS = 2**31 - 1
 
 
@@ -35,6 +37,17 @@ def terms(features: Sequence[str]) -> Column:
     return F.array(*map(_term, features)).alias("terms")
 
 
+def with_anchors(examples: DataFrame, label: float, weight: float) -> DataFrame:
+    """Add to ``terms``, ``label`` and ``weight`` one example of each term on its own.
+
+    It restrains the effects as a penalty on their squares would. Unlike ``regParam`` it does not
+    depend on how the solver scales features and labels, and the solver needs far fewer passes.
+    """
+    each_term = examples.select(F.explode("terms").alias("term")).distinct()
+    anchors = each_term.select(F.array("term"), F.lit(label), F.lit(weight))
+    return cut_lineage(examples.select("terms", "label", "weight").union(anchors))
+
+
 def fit_additive(
     examples: DataFrame, regression: LinearRegression | LogisticRegression, most_terms: int
 ) -> AdditiveModel:

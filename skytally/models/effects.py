@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_operated
-from skytally.models.additive import ALL_TERMS, fit_additive, terms
+from skytally.models.additive import ALL_TERMS, fit_additive, terms, with_anchors
 from skytally.session import cut_lineage
 
 
@@ -34,10 +34,6 @@ def adjusted_airline_delay(flights: DataFrame, penalty: float = 10.0) -> DataFra
         (mean - overall).alias("label"),
         F.col("flights").alias("weight"),
     )
-    # The penalty is the same as observing each effect alone at 0, with that weight. Unlike
-    # regParam, this does not depend on how the solver scales features and labels.
-    each_term = observed.select(F.explode("terms").alias("term")).distinct()
-    anchors = each_term.select(F.array("term"), F.lit(0.0), F.lit(penalty))
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=10_000, tol=1e-15)
-    model = fit_additive(cut_lineage(observed.union(anchors)), regression, ALL_TERMS)
+    model = fit_additive(with_anchors(observed, label=0.0, weight=penalty), regression, ALL_TERMS)
     return airlines.withColumn("adjusted_delay", overall + model.score(["airline"]))

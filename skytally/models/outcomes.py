@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_cancelled, is_operated
 from skytally.functions.times import at
-from skytally.models.rates import fit_rate
-from skytally.operators.events import departures
+from skytally.models.rates import RateModel, fit_rate
+from skytally.operators.events import departures, valid_events
 
 FEATURES = ("airline", "origin", "hour_of_day", "weather_condition")
 
@@ -28,7 +28,7 @@ def capped_delay() -> Column:
 def featured_departures(events: DataFrame) -> DataFrame:
     """Departures with their ``FEATURES``, status and delay."""
     known = departures(events, "airline", "origin", "weather_condition", "status", "delay_minutes")
-    return known.withColumn("hour_of_day", F.hour("scheduled_departure"))
+    return _with_hour_of_day(known)
 
 
 def predict_delays(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -44,18 +44,35 @@ def predict_delays(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def fit_cancellations(events: DataFrame, cutoff: datetime) -> RateModel:
+    """Learn the risk of cancellation from the departures scheduled before ``cutoff``."""
+    past, _ = _split(featured_departures(events), cutoff)
+    return fit_rate(past, FEATURES, is_cancelled().cast("double"), CANCELLATION_SHRINKAGE)
+
+
 def predict_cancellations(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on departures scheduled before ``cutoff`` and give the later ones a ``risk``."""
-    past, future = _split(featured_departures(events), cutoff)
-    model = fit_rate(past, FEATURES, is_cancelled().cast("double"), CANCELLATION_SHRINKAGE)
+    _, future = _split(featured_departures(events), cutoff)
     return future.select(
         "flight_id",
         "scheduled_departure",
         is_cancelled().alias("cancelled"),
-        model.rate().alias("risk"),
+        fit_cancellations(events, cutoff).rate().alias("risk"),
     )
 
 
+def cancellation_risks(events: DataFrame, model: RateModel) -> DataFrame:
+    """The ``risk`` of each report of a departure that is still on. It works on streams too."""
+    reports = valid_events(events).where(is_operated() & F.col("scheduled_departure").isNotNull())
+    return _with_hour_of_day(reports).select(
+        "event_seq", "flight_id", "scheduled_departure", model.rate().alias("risk")
+    )
+
+
+def _with_hour_of_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour_of_day", F.hour("scheduled_departure"))
+
+
 def _split(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     is_past = F.col("scheduled_departure") < at(cutoff)
     return rows.where(is_past), rows.where(~is_past)

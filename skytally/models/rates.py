@@ -1,17 +1,21 @@
 """A rate between 0 and 1, learnt from categorical features."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.models.additive import AdditiveModel, fit_additive, terms
+from skytally.models.additive import AdditiveModel, fit_additive, terms, with_anchors
 from skytally.session import cut_lineage
+from skytally.sources.files import Folder
 
 # Bounds the model's size. Any values beyond it are the rarest, and are treated as unseen.
 _MOST_TERMS = 2**15
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,18 @@ class RateModel:
             return F.lit(self.mean)
         return 1 / (1 + F.exp(-self.log_odds.score(self.features)))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        if not Folder(spark, location).create_text(_MODEL_FILE, json.dumps(asdict(self))):
+            raise FileExistsError(f"there is a model at {location} already")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """Read a model that ``save`` wrote."""
+        saved = json.loads(Folder(spark, location).read_text(_MODEL_FILE))
+        log_odds = saved["log_odds"] and AdditiveModel(**saved["log_odds"])
+        return cls(tuple(saved["features"]), saved["mean"], log_odds)
+
 
 def fit_rate(
     rows: DataFrame, features: Sequence[str], outcome: Column, shrinkage: float
@@ -38,17 +54,21 @@ def fit_rate(
     """Learn the mean of ``outcome``, which may be any fraction from 0 to 1.
 
     Rows with equal features are summed into one weighted example per class, so the optimiser's
-    passes do not grow with the rows. ``shrinkage`` is the weight of the penalty on squared
-    coefficients against the whole loss: it restrains rare values and fades for common ones.
+    passes do not grow with the rows. ``shrinkage`` draws every value towards the overall rate as
+    firmly as a penalty of that weight on its squared effect would: it restrains rare values and
+    fades for common ones.
     """
-    totals = (F.sum(1 - outcome).alias("no"), F.sum(outcome).alias("yes"))
-    cells = cut_lineage(rows.groupBy(*features).agg(*totals).select(terms(features), "no", "yes"))
-    no, yes = cells.agg(F.zeroifnull(F.sum("no")), F.zeroifnull(F.sum("yes"))).first()
-    if not (no and yes):
-        return RateModel(features, 1.0 if yes else 0.0)
-    examples = cells.select("terms", F.posexplode(F.array("no", "yes")).alias("label", "weight"))
-    regression = LogisticRegression(
-        weightCol="weight", regParam=shrinkage / (no + yes), standardization=False
+    cells = cut_lineage(
+        rows.groupBy(*features)
+        .agg(F.avg(outcome).alias("label"), F.count("*").alias("weight"))
+        .select(terms(features), "label", "weight")
     )
-    log_odds = fit_additive(examples.where(F.col("weight") > 0), regression, _MOST_TERMS)
-    return RateModel(features, yes / (no + yes), log_odds)
+    rate, weight = F.col("label"), F.col("weight")
+    mean = cells.agg(F.try_divide(F.sum(rate * weight), F.sum(weight))).first()[0] or 0.0
+    if not 0 < mean < 1:
+        return RateModel(features, mean)
+    examples = with_anchors(cells, label=mean, weight=shrinkage / (mean * (1 - mean)))
+    classes = F.posexplode(F.array((1 - rate) * weight, rate * weight)).alias("label", "weight")
+    by_class = examples.select("terms", classes).where(weight > 0)
+    regression = LogisticRegression(weightCol="weight")
+    return RateModel(features, mean, fit_additive(by_class, regression, _MOST_TERMS))

@@ -7,14 +7,17 @@ tested by its accuracy.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.analytics import sketches
+from skytally.functions.times import at
 from skytally.jobs.summaries import FlightSketches
 from skytally.models import anomalies, effects, forecast, outcomes, peers
 from skytally.plans import shared_sql as sql
 from skytally.plans.period import TRAINING_END
 from skytally.session import scratch_folder
-from skytally.sources.datasets import read_table
+from skytally.sources.datasets import read_table, stream_table
+from skytally.streaming.risks import RISK_SCHEMA, run_cancellation_risks
 
 _LATER = f"scheduled_departure >= TIMESTAMP '{TRAINING_END}'"
 _CAPPED = "least(delay_minutes, 120)"
@@ -124,6 +127,29 @@ LATER_CANCELLATIONS_SQL = f"""
 """
 
 
+def stream_cancellation_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
+) -> DataFrame:
+    """Save a model of the earlier departures, and score the reports of later ones as they come.
+
+    Every report of a departure that is not cancelled yet gets a ``risk``, which follows the weather
+    from one report to the next.
+    """
+    model, output = scratch_folder(spark, "model"), scratch_folder(spark, "risks")
+    log = read_table(spark, data_dir, "flight_events")
+    outcomes.fit_cancellations(log, cutoff).save(spark, model)
+    reports = stream_table(spark, data_dir, "flight_events")
+    later = reports.where(F.col("scheduled_departure") >= at(cutoff))
+    run_cancellation_risks(later, model, output, scratch_folder(spark, "progress"))
+    return spark.read.schema(RISK_SCHEMA).parquet(output)
+
+
+LATER_REPORTS_SQL = f"""
+    SELECT event_seq, flight_id, scheduled_departure
+    FROM {sql.VALID_EVENTS} WHERE {_LATER} AND {sql.OPERATED}
+"""
+
+
 def forecast_airport_delay(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
 ) -> DataFrame:

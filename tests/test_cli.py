@@ -104,6 +104,17 @@ def test_a_command_writes_where_it_is_told(tmp_path, run, line):
         assert (tmp_path / "copy" / "_SUCCESS").exists()
 
 
+def test_a_trained_model_scores_the_stream(spark, tmp_path, run):
+    run("train --events @flight_events.parquet --cutoff 2025-03-04 --model @model")
+    run("risks --events @flight_events.parquet --model @model --output @out --progress @p --once")
+    assert spark.read.parquet(f"{tmp_path}/out").first().risk == 0
+
+
+def test_a_named_query_takes_times_of_ones_own(run, capsys):
+    run("query --name delay_trend --data @ --times as_of=2025-03-03T13:00")
+    assert "2025-03-03 12:30:00" in capsys.readouterr().out
+
+
 def test_a_termination_signal_stops_a_live_stream(spark, run):
     Timer(2, os.kill, (os.getpid(), signal.SIGTERM)).start()
     run("ingest --topic @flight_messages.parquet --table @t --progress @p --every 0.2")
