@@ -188,8 +188,8 @@ def _compact(spark: SparkSession, table: str, by: Sequence[str] = schema.FILTER_
 
 
 def _export(spark: SparkSession, table: str, output: str) -> None:
-    """Copy the flights table out of the database."""
-    transfers.export(_any_table(spark, table), _file_table(spark, output))
+    """Copy the flights table into a new folder of plain Parquet files."""
+    transfers.export(_any_table(spark, table), output)
 
 
 def _archive(spark: SparkSession, events: str, output: str) -> None:

@@ -20,7 +20,6 @@ class FlightSketches(StoredTable):
 
     def add_events(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Take in events that have not been added before, for new days or stored ones."""
-        self.ensure()
         self.add(flight_sketches(events), batch)
 
     def estimates(self) -> DataFrame:

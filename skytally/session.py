@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch with a dashboard refresh needs more than the default 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a small cached batch shrink to few tasks and files, however many partitions are set.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -146,7 +146,9 @@ class StoredTable:
         An empty or replayed batch changes nothing. Rows that were derived from the table name
         their ``base``, so that they are refused if another job has changed it since.
         """
-        base = base or self.version()
+        if base is None:
+            self.ensure()
+            base = self.version()
         added = () if base.holds(batch) else self._write(rows)
         if added:
             self._publish(base, self._with_small_parts_joined(base.parts) + added, batch)

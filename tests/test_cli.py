@@ -9,7 +9,6 @@ import pytest
 from skytally.cli.commands import COMMANDS, RESULTS
 from skytally.cli.main import main
 from skytally.jobs.dashboard import Dashboard
-from skytally.sources.flights import FlightTable
 from skytally.sources.jdbc import embedded_database
 from tests.support import NOON, by_key, event, flight, message, write_tables
 
@@ -63,7 +62,7 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
         run(f"load --flights @flights.parquet --table {database.url}")
         run(f"merge --events @flight_events.parquet --table {database.url}")
         run(f"export --table {database.url} --output @t")
-    exported = FlightTable(spark, f"{tmp_path}/t").read()
+    exported = spark.read.parquet(f"{tmp_path}/t")
     assert set(by_key(exported, "flight_id")) == {"QA1", "QA2", "QA3"}
 
 

@@ -49,6 +49,12 @@ def test_an_existing_table_is_kept(spark, table):
     assert content(reopened) == {0: 1, 1: 1, 2: 1}
 
 
+def test_a_first_addition_keeps_the_initial_rows(spark, tmp_path):
+    counts = Counts(spark, str(tmp_path), initial=ones(spark, 2))
+    counts.add(ones(spark, 1))
+    assert content(counts) == {0: 2, 1: 1}
+
+
 def test_a_replayed_batch_counts_once_but_another_streams_counts_too(spark, table):
     for batch in (Batch("a", 0), Batch("b", 0), Batch("a", 0)):
         table.add(ones(spark, 1), batch)
