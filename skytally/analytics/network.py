@@ -1,4 +1,4 @@
-"""The flown network. Flights are reduced to routes first, so no iteration grows with them."""
+"""The flown network. Flights are reduced to routes or timetables before any iteration."""
 
 from datetime import datetime, timedelta
 

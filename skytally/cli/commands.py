@@ -1,371 +1,45 @@
-"""The commands. Each turns locations into sources and sinks and hands them to a job."""
+"""All commands by name. Each opens its locations and hands them to a job."""
 
-import os
-from collections.abc import Callable, Sequence
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from skytally import schema
-from skytally.analytics.changes import merge_impact
-from skytally.jobs import edits, maintenance, transfers
-from skytally.jobs.dashboard import Dashboard
-from skytally.jobs.health import report_health
-from skytally.models.outcomes import fit_cancellations
-from skytally.operators.edits import lookup
-from skytally.operators.events import parse_messages
-from skytally.operators.recovery import recovered_events
-from skytally.plans.catalog import named_queries
-from skytally.sources.database import DatabaseFlights
-from skytally.sources.datasets import ALL_FILES, read_files, stream_files
-from skytally.sources.flights import FlightTable
-from skytally.sources.jdbc import Database
-from skytally.sources.topics import open_topic
-from skytally.streaming import activity, ingest, relay, resends, risks, status, trends, watched
-from skytally.streaming.inspectors import IngestLedger, quarantine_in, stop_at_unfit_event
-from skytally.streaming.running import Pace
-
-# Database credentials come from the environment, to keep them out of process lists.
-_CREDENTIALS = {"user": "SKYTALLY_DB_USER", "password": "SKYTALLY_DB_PASSWORD"}
-_ROWS_SHOWN = 50
-
-# What the streams keep, under the names of the commands and options that write it.
-RESULTS = {
-    "ledger": IngestLedger,
-    "trend": trends.MinuteTrend,
-    "sliding": trends.AirportWindows,
-    "late-events": trends.LateEvents,
-    "resends": resends.DistinctEvents,
-    "alerts": status.Alerts,
-    "ranking": status.AirlineRanking,
-    "sessions": activity.UpdateSessions,
-    "silences": activity.Silences,
-    "watched": watched.WatchedEvents,
-}
-
-
-def _ingest(
-    spark: SparkSession,
-    topic: str,
-    table: str,
-    progress: str,
-    pace: Pace,
-    batch_size: int | None = None,
-    quarantine: str | None = None,
-    ledger: str | None = None,
-    strict: bool = False,
-    dashboard: str | None = None,
-    catalog_name: str | None = None,
-    test_mode: bool = False,
-) -> None:
-    """Keep the flights table, and optionally the dashboard, current from the topic."""
-    source, flights = open_topic(topic, batch_size), _any_table(spark, table)
-    inspectors = [stop_at_unfit_event] if strict else []
-    if quarantine is not None:
-        inspectors.append(quarantine_in(quarantine))
-    if ledger is not None:
-        inspectors.append(IngestLedger(spark, ledger).record)
-    if dashboard is None or test_mode:
-        ingest.run_ingest(source, flights, progress, pace, inspectors, test_mode=test_mode)
-    else:
-        panels = Dashboard(spark, dashboard, catalog_name)
-        ingest.run_live_dashboard(source, flights, panels, progress, pace, inspectors=inspectors)
-
-
-def _publish(spark: SparkSession, events: str, topic: str) -> None:
-    """Publish typed events as JSON messages keyed by flight."""
-    transfers.publish(_events(spark, events), open_topic(topic))
-
-
-def _relay(spark: SparkSession, events: str, topic: str, progress: str, pace: Pace) -> None:
-    """Keep publishing typed events as their files arrive."""
-    relay.run_publisher(_event_stream(spark, events), open_topic(topic), progress, pace)
-
-
-def _consume(spark: SparkSession, topic: str, output: str, progress: str, pace: Pace) -> None:
-    """Decode the topic's messages into typed Parquet files, without checking them."""
-    relay.run_consumer(spark, open_topic(topic), output, progress, pace)
-
-
-def _dashboard(
-    spark: SparkSession,
-    table: str,
-    dashboard: str,
-    as_of: datetime | None = None,
-    catalog_name: str | None = None,
-) -> None:
-    """Refresh the twelve panels once."""
-    Dashboard(spark, dashboard, catalog_name).refresh(_any_table(spark, table).read(), as_of)
-
-
-def _panels(spark: SparkSession, dashboard: str) -> None:
-    """Print the twelve panels as they were last refreshed."""
-    for name, panel in Dashboard(spark, dashboard).panels().items():
-        print(name)
-        _show(panel)
-
-
-def _maintenance(
-    spark: SparkSession,
-    table: str,
-    log: str,
-    as_of: datetime | None = None,
-    catalog_name: str | None = None,
-) -> None:
-    """The daily job: compact the table, refresh its statistics and log a report."""
-    _show(maintenance.run_daily_maintenance(_any_table(spark, table), log, as_of, catalog_name))
-
-
-def _backfill(spark: SparkSession, events: str, log: str, first: datetime, last: datetime) -> None:
-    """Make up for missed daily reports from the event log."""
-    _show(maintenance.backfill_daily_reports(_events(spark, events), log, first, last))
-
-
-def _health(
-    spark: SparkSession, topic: str, table: str, log: str, as_of: datetime | None = None
-) -> None:
-    """The hourly job: check the topic and the table, and log a status line."""
-    _show(report_health(open_topic(topic), _any_table(spark, table).read(), log, as_of))
-
-
-def _load(spark: SparkSession, flights: str, table: str) -> None:
-    """Create the flights table from existing rows, if they keep its constraints."""
-    target = _any_table(spark, table)
-    if target.exists():
-        raise SystemExit("the flights table exists already")
-    edits.load(target, read_files(spark, flights, schema.FLIGHT_SCHEMA))
-
-
-def _rebuild(spark: SparkSession, events: str, table: str) -> None:
-    """Replace the flights table by the state that an event log leads to."""
-    edits.rebuild(_file_table(spark, table), _events(spark, events))
-
-
-def _merge(spark: SparkSession, events: str, table: str, dry_run: bool = False) -> None:
-    """Upsert typed events into the flights table."""
-    flights, news = _any_table(spark, table), _events(spark, events)
-    if dry_run:
-        _show(merge_impact(flights.read(), news))
-    else:
-        edits.merge(flights, news)
-
-
-def _lookup(spark: SparkSession, lookups: str, table: str, output: str | None = None) -> None:
-    """Fetch the current status of a list of flights."""
-    requests = read_files(spark, lookups, schema.REQUEST_SCHEMA)
-    _show(lookup(_any_table(spark, table).read(), requests), output)
-
-
-def _insert(spark: SparkSession, entries: str, table: str, output: str | None = None) -> None:
-    """Insert hand-made entries and report what became of each."""
-    rows = read_files(spark, entries, schema.ENTRY_SCHEMA)
-    _show(edits.insert(_file_table(spark, table), rows), output)
-
-
-def _correct(spark: SparkSession, entries: str, table: str) -> None:
-    """Apply hand-made corrections of status, delay and category."""
-    edits.correct(_file_table(spark, table), read_files(spark, entries, schema.ENTRY_SCHEMA))
-
-
-def _delete(spark: SparkSession, removals: str, table: str) -> None:
-    """Delete a list of flights."""
-    edits.delete(_file_table(spark, table), read_files(spark, removals, schema.REQUEST_SCHEMA))
-
-
-def _expire(spark: SparkSession, table: str, output: str, before: datetime) -> None:
-    """Move flights that have not been heard of since a time into an archive."""
-    edits.expire(_file_table(spark, table), output, before)
-
-
-def _repair(spark: SparkSession, table: str, output: str | None = None) -> None:
-    """Repair statuses and categories that break the rules, and report the repairs."""
-    _show(edits.repair(_file_table(spark, table)), output)
-
-
-def _compact(spark: SparkSession, table: str, by: Sequence[str] = schema.FILTER_COLUMNS) -> None:
-    """Reclaim the flights table's wasted space and arrange it for filtered reads."""
-    _any_table(spark, table).compact(by)
-
-
-def _export(spark: SparkSession, table: str, output: str) -> None:
-    """Copy the flights table into a new folder of plain Parquet files."""
-    transfers.export(_any_table(spark, table), output)
-
-
-def _archive(spark: SparkSession, events: str, output: str) -> None:
-    """Keep classified events in a folder per day."""
-    transfers.archive(_events(spark, events), output)
-
-
-def _quarantine(spark: SparkSession, topic: str, output: str) -> None:
-    """Set aside all messages that the flights table cannot take."""
-    transfers.quarantine(parse_messages(open_topic(topic).read(spark)), output)
-
-
-def _recover(
-    spark: SparkSession, quarantine: str, carriers: str, output: str | None = None
-) -> None:
-    """Mend the quarantined messages whose gaps can be filled without guessing."""
-    refused = read_files(spark, quarantine, schema.MESSAGE_SCHEMA)
-    _show(recovered_events(refused, read_files(spark, carriers, schema.CARRIER_SCHEMA)), output)
-
-
-def _trend(spark: SparkSession, events: str, output: str, progress: str, pace: Pace) -> None:
-    """Keep a per-minute delay trend live."""
-    trend = trends.MinuteTrend(spark, output)
-    trends.run_minute_trend(_event_stream(spark, events), trend, progress, pace)
-
-
-def _sliding(
-    spark: SparkSession, events: str, output: str, late_events: str, progress: str, pace: Pace
-) -> None:
-    """Keep each airport's mean delay over a sliding hour live."""
-    windows, late = trends.AirportWindows(spark, output), trends.LateEvents(spark, late_events)
-    trends.run_sliding_delay(_event_stream(spark, events), windows, late, progress, pace)
-
-
-def _resends(spark: SparkSession, events: str, output: str, progress: str, pace: Pace) -> None:
-    """Strip resent events from the stream."""
-    distinct = resends.DistinctEvents(spark, output)
-    resends.run_drop_resends(_event_stream(spark, events), distinct, progress, pace)
-
-
-def _alerts(
-    spark: SparkSession, events: str, table: str, output: str, progress: str, pace: Pace
-) -> None:
-    """Raise an alert when a flight becomes cancelled or badly delayed."""
-    flights, alerts = _any_table(spark, table).read(), status.Alerts(spark, output)
-    reports = stream_files(spark, events, schema.EVENT_LOG_SCHEMA, ALL_FILES)
-    status.run_disruption_alerts(reports, flights, alerts, progress, pace)
-
-
-def _ranking(
-    spark: SparkSession, events: str, table: str, output: str, progress: str, pace: Pace
-) -> None:
-    """Keep the airline delay ranking live."""
-    flights, ranking = _any_table(spark, table).read(), status.AirlineRanking(spark, output)
-    status.run_airline_ranking(_event_stream(spark, events), flights, ranking, progress, pace)
-
-
-def _sessions(spark: SparkSession, events: str, output: str, progress: str, pace: Pace) -> None:
-    """Group each flight's reports into bursts."""
-    sessions = activity.UpdateSessions(spark, output)
-    activity.run_update_sessions(_event_stream(spark, events), sessions, progress, pace)
-
-
-def _silences(spark: SparkSession, events: str, output: str, progress: str, pace: Pace) -> None:
-    """Report airports that stop reporting for over an hour."""
-    silences = activity.Silences(spark, output)
-    activity.run_silence_watch(_event_stream(spark, events), silences, progress, pace)
-
-
-def _watched(
-    spark: SparkSession, events: str, lookups: str, output: str, progress: str, pace: Pace
-) -> None:
-    """Forward the events of flights that were asked about within the past day."""
-    asked = stream_files(spark, lookups, schema.REQUEST_SCHEMA)
-    covered = watched.WatchedEvents(spark, output)
-    watched.run_watched_flights(_event_stream(spark, events), asked, covered, progress, pace)
-
-
-def _train(spark: SparkSession, events: str, cutoff: datetime, model: str) -> None:
-    """Learn the risk of cancellation from past departures and save the model."""
-    fit_cancellations(_events(spark, events), cutoff).save(spark, model)
-
-
-def _risks(
-    spark: SparkSession, events: str, model: str, output: str, progress: str, pace: Pace
-) -> None:
-    """Give every live report its risk of cancellation, from a saved model."""
-    risks.run_cancellation_risks(_event_stream(spark, events), model, output, progress, pace)
-
-
-def _result(spark: SparkSession, kind: str, folder: str, output: str | None = None) -> None:
-    """Print what a stream has written so far, or copy it into plain Parquet files."""
-    _show(RESULTS[kind](spark, folder).read(), output)
-
-
-def _query(
-    spark: SparkSession,
-    name: str,
-    data: str,
-    times: Sequence[tuple[str, datetime]] = (),
-    output: str | None = None,
-) -> None:
-    """Run a named query over a data folder."""
-    _show(named_queries()[name](spark, data, **dict(times)), output)
-
-
-def _sql(spark: SparkSession, table: str, statement: str, output: str | None = None) -> None:
-    """Run a statement of your own over the flights table."""
-    _any_table(spark, table).read().createOrReplaceTempView("flights")
-    _show(spark.sql(statement), output)
+from collections.abc import Callable
 
+from skytally.cli import feed, live, reports, table
 
 COMMANDS: dict[str, Callable[..., None]] = {
-    "ingest": _ingest,
-    "publish": _publish,
-    "relay": _relay,
-    "consume": _consume,
-    "dashboard": _dashboard,
-    "panels": _panels,
-    "maintenance": _maintenance,
-    "backfill": _backfill,
-    "health": _health,
-    "load": _load,
-    "rebuild": _rebuild,
-    "merge": _merge,
-    "lookup": _lookup,
-    "insert": _insert,
-    "correct": _correct,
-    "delete": _delete,
-    "expire": _expire,
-    "repair": _repair,
-    "compact": _compact,
-    "export": _export,
-    "archive": _archive,
-    "quarantine": _quarantine,
-    "recover": _recover,
-    "trend": _trend,
-    "sliding": _sliding,
-    "resends": _resends,
-    "alerts": _alerts,
-    "ranking": _ranking,
-    "sessions": _sessions,
-    "silences": _silences,
-    "watched": _watched,
-    "train": _train,
-    "risks": _risks,
-    "result": _result,
-    "query": _query,
-    "sql": _sql,
+    "ingest": feed.ingest_command,
+    "publish": feed.publish_command,
+    "relay": feed.relay_command,
+    "consume": feed.consume_command,
+    "archive": feed.archive_command,
+    "quarantine": feed.quarantine_command,
+    "recover": feed.recover_command,
+    "load": table.load_command,
+    "rebuild": table.rebuild_command,
+    "merge": table.merge_command,
+    "insert": table.insert_command,
+    "correct": table.correct_command,
+    "delete": table.delete_command,
+    "repair": table.repair_command,
+    "expire": table.expire_command,
+    "compact": table.compact_command,
+    "export": table.export_command,
+    "maintenance": table.maintenance_command,
+    "backfill": table.backfill_command,
+    "health": table.health_command,
+    "dashboard": reports.dashboard_command,
+    "panels": reports.panels_command,
+    "lookup": reports.lookup_command,
+    "query": reports.query_command,
+    "sql": reports.sql_command,
+    "trend": live.trend_command,
+    "sliding": live.sliding_command,
+    "resends": live.resends_command,
+    "alerts": live.alerts_command,
+    "ranking": live.ranking_command,
+    "trips": live.trips_command,
+    "sessions": live.sessions_command,
+    "silences": live.silences_command,
+    "watched": live.watched_command,
+    "train": live.train_command,
+    "risks": live.risks_command,
+    "result": live.result_command,
 }
-
-
-def _events(spark: SparkSession, path: str) -> DataFrame:
-    return read_files(spark, path, schema.EVENT_LOG_SCHEMA)
-
-
-def _event_stream(spark: SparkSession, path: str) -> DataFrame:
-    return stream_files(spark, path, schema.EVENT_LOG_SCHEMA)
-
-
-def _any_table(spark: SparkSession, location: str) -> FlightTable | DatabaseFlights:
-    if not location.startswith("jdbc:"):
-        return FlightTable(spark, location)
-    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return DatabaseFlights(spark, Database(location, given))
-
-
-def _file_table(spark: SparkSession, location: str) -> FlightTable:
-    if location.startswith("jdbc:"):
-        raise SystemExit("this command needs a flights table in a folder")
-    return FlightTable(spark, location)
-
-
-def _show(result: DataFrame, output: str | None = None) -> None:
-    """Write a whole result to ``output``, or else print its beginning."""
-    if output is None:
-        result.show(_ROWS_SHOWN, truncate=False)
-    else:
-        result.write.parquet(output)

@@ -11,7 +11,8 @@ from threading import Event
 
 from pyspark.sql import SparkSession
 
-from skytally.cli.commands import COMMANDS, RESULTS
+from skytally.cli.commands import COMMANDS
+from skytally.cli.live import RESULTS
 from skytally.plans.catalog import named_queries
 from skytally.session import build_session
 from skytally.streaming.running import Pace
@@ -29,13 +30,13 @@ _OPTIONS = {
     "batch_size": {"type": int, "help": "most messages (Kafka) or files (folder) in a batch"},
     "before": _TIME | {"help": "flights whose last event is older than this expire"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
-    "carriers": {"help": "Parquet files of the known carriers"},
+    "carriers": {"help": "the known carriers, as Parquet, .csv or .jsonl"},
     "catalog_name": {"help": "also offer the result under this name in Spark's catalog"},
     "cutoff": _TIME | {"help": "learn from the departures scheduled before this"},
     "dashboard": {"help": "folder of the dashboard's panels"},
     "data": {"help": "folder that holds the tables as NAME.parquet"},
     "dry_run": {"action": "store_true", "help": "only report what would be overwritten"},
-    "entries": {"help": "Parquet files of hand-made entries"},
+    "entries": {"help": "hand-made entries, as Parquet, .csv or .jsonl"},
     "events": {"help": "Parquet files of typed events"},
     "first": _TIME | {"help": "stamp of the first report"},
     "flights": {"help": "Parquet files with the columns of the flights table"},
@@ -45,13 +46,13 @@ _OPTIONS = {
     "late_events": {"help": "folder for the events that come too late"},
     "ledger": {"help": "folder for the counts and offsets of each batch"},
     "log": {"help": "folder of the log to append to"},
-    "lookups": {"help": "Parquet files of lookups"},
+    "lookups": {"help": "flights asked about, as Parquet; outside streams also .csv or .jsonl"},
     "model": {"help": "folder of a saved model"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream records its progress"},
     "quarantine": {"help": "folder for refused messages"},
-    "removals": {"help": "Parquet files of flights to delete"},
+    "removals": {"help": "flights to delete, as Parquet, .csv or .jsonl"},
     "statement": {"help": "Spark SQL over the view 'flights'"},
     "strict": {"action": "store_true", "help": "fail at a valid event that the table refuses"},
     "table": {"help": "the flights table: a folder or a jdbc: URL"},

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans import shared_sql as sql
-from skytally.plans.state import MERGE_EVENTS_SQL
+from skytally.plans.state import FLIGHT_DAY_STATE_SQL, MERGE_EVENTS_SQL
 from skytally.session import scratch_folder
 from skytally.sources.datasets import ALL_FILES, read_table, stream_table
-from skytally.streaming import activity, resends, status, trends, watched
+from skytally.streaming import activity, resends, status, trends, trips, watched
 
 
 def stream_delay_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,20 @@ STREAM_AIRLINE_RANKING_SQL = f"""
 """
 
 
+def stream_flight_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per flight and day, kept current from the stream.
+
+    It is the live form of ``flight_day_state``, and ends with the same rows.
+    """
+    events = stream_table(spark, data_dir, "flight_events")
+    output = trips.Trips(spark, scratch_folder(spark, "trips"))
+    trips.run_trips(events, output, scratch_folder(spark, "progress"))
+    return output.read()
+
+
+STREAM_FLIGHT_DAY_STATE_SQL = FLIGHT_DAY_STATE_SQL
+
+
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's bursts of reports, which separate the trips that share its number.
 

@@ -1,4 +1,4 @@
-"""Reading the input tables from Parquet, in a batch or as a stream, with declared schemas."""
+"""Reading the input tables from files, in a batch or as a stream, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +32,24 @@ def read_files(spark: SparkSession, path: str, columns: StructType) -> DataFrame
     return spark.read.schema(columns).parquet(path)
 
 
+def read_list(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A hand-made list: a ``.csv`` file with a header, a ``.jsonl`` file, or Parquet files.
+
+    Columns are found by name, and those that are left out are null. A value that does not fit its
+    type fails the read, since a typing slip must not turn into a default.
+    """
+    reader = spark.read.option("mode", "FAILFAST")
+    if path.endswith(".jsonl"):
+        return reader.json(path, columns)
+    if not path.endswith(".csv"):
+        return read_files(spark, path, columns)
+    reader = reader.options(header=True, escape='"')
+    header = reader.csv(path).columns
+    if unknown := set(header) - set(columns.names):
+        raise ValueError(f"unknown columns in {path}: {sorted(unknown)}")
+    return reader.csv(path, StructType([columns[name] for name in header])).to(columns)
+
+
 def stream_files(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -6,16 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.constraints import is_valid
 from skytally.schema import EVENT_FIELDS, EVENT_SCHEMA
 from skytally.sources.stored import StoredTable
-from skytally.streaming.running import DRAIN, Pace, run_aggregation
-
-# A resend may come after any time, so the state never expires and belongs on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from skytally.streaming.running import DRAIN, STATE_ON_DISK, Pace, run_aggregation
 
 
 class DistinctEvents(StoredTable):
@@ -43,5 +34,8 @@ def first_sightings(events: DataFrame) -> DataFrame:
 def run_drop_resends(
     events: DataFrame, output: DistinctEvents, progress: str, pace: Pace = DRAIN
 ) -> None:
-    """Append each event to ``output`` when it is first seen."""
-    run_aggregation(first_sightings(events), output, progress, pace, _STATE_ON_DISK)
+    """Append each event to ``output`` when it is first seen.
+
+    A resend may come after any time, so no event is ever forgotten.
+    """
+    run_aggregation(first_sightings(events), output, progress, pace, STATE_ON_DISK)

@@ -13,6 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.session import session_settings
 from skytally.sources.stored import Batch, StoredTable
 
+# Settings for a stream whose state never expires, and so cannot be kept in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 0.2
 
 
@@ -22,11 +31,13 @@ class Pace:
 
     With ``every`` it looks for new input that often, without end; otherwise it takes what is
     there and finishes. Either way it ends early after ``time_limit`` or once ``stop`` is set.
+    A live stream also calls ``meanwhile`` that often, alongside its batches and even without any.
     """
 
     every: timedelta | None = None
     time_limit: timedelta | None = None
     stop: Event | None = None
+    meanwhile: Callable[[], None] | None = None
 
     @property
     def is_live(self) -> bool:
@@ -99,10 +110,13 @@ def run_aggregation(
 
 
 def _await_end(query: StreamingQuery, pace: Pace) -> None:
-    started = monotonic()
+    started = due = monotonic()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if pace.is_over(timedelta(seconds=monotonic() - started)):
                 break
+            if pace.is_live and pace.meanwhile is not None and monotonic() >= due:
+                due = monotonic() + pace.every.total_seconds()
+                pace.meanwhile()
     finally:
         query.stop()

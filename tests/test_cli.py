@@ -6,7 +6,8 @@ from threading import Timer
 
 import pytest
 
-from skytally.cli.commands import COMMANDS, RESULTS
+from skytally.cli.commands import COMMANDS
+from skytally.cli.live import RESULTS
 from skytally.cli.main import main
 from skytally.jobs.dashboard import Dashboard
 from skytally.sources.jdbc import embedded_database
@@ -86,6 +87,7 @@ def test_the_database_serves_as_the_table_too(spark, tmp_path, run):
         "resends STREAM",
         "alerts STREAM --table @t",
         "ranking STREAM --table @t",
+        "trips STREAM",
         "sessions STREAM",
         "silences STREAM",
         "watched STREAM --lookups @flight_lookups.parquet",

@@ -9,7 +9,7 @@ from skytally.plans import live
 from skytally.plans import shared_sql as sql
 from skytally.sources.datasets import SCHEMAS, read_table, stream_files, table_path
 from skytally.sources.stored import StoredTable
-from skytally.streaming import activity, resends, status, trends, watched
+from skytally.streaming import activity, resends, status, trends, trips, watched
 from tests.support import NOON, add_file, assert_matches_sql, event, minutes, records
 
 
@@ -78,6 +78,12 @@ def test_drop_resends(spark, odd_dir, events, output, progress, survive_crashes)
     assert_matches_sql(distinct.read(), odd_dir, live.STREAM_DROP_RESENDS_SQL)
 
 
+def test_trips(spark, odd_dir, events, output, progress, survive_crashes):
+    state = trips.Trips(spark, output)
+    survive_crashes(lambda: trips.run_trips(events, state, progress))
+    assert_matches_sql(state.read(), odd_dir, live.STREAM_FLIGHT_DAY_STATE_SQL)
+
+
 def test_update_sessions(spark, odd_dir, events, output, progress, survive_crashes):
     sessions = activity.UpdateSessions(spark, output)
     survive_crashes(lambda: activity.run_update_sessions(events, sessions, progress))
