@@ -1,61 +1,51 @@
 """Graph algorithms as repeated joins. Each runs until it has its answer, with no step limit."""
 
-import math
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import spread_join
 from skytally.session import cut_lineage
 
-LINKS_PER_BLOCK = 1_000_000
+_BROADCAST_LINKS = 1_000_000
+_STEPS_PER_PASS = 6
 
 
-def page_rank(
-    links: DataFrame, damping: float, tolerance: float, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The ``rank`` of each ``node`` of the links ``origin``, ``destination`` and ``weight``.
 
     Jumps and dead ends both lead to every node alike, so the ranks are proportional to the fixed
-    point of ``visits = 1 + damping * inflow``. Nodes are hashed into blocks. In each pass a task
-    settles one block while the others stand still, which takes far fewer shuffles than single
-    steps would. The passes end once no visits move by more than the fraction ``tolerance``.
+    point of ``visits = 1 + damping * inflow``. Each step towards it is a join and a sum. A pass of
+    several steps is one job, and the passes end once no visits move by the fraction ``tolerance``.
+
+    What is left of the error soon just shrinks by ``damping`` per step, so every other pass is
+    extrapolated to its limit (Haveliwala et al., "Computing PageRank using Power Extrapolation").
     """
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("origin"))
-    moves = links.select(F.col("origin").alias("node"), "destination", share.alias("share"))
-    # A link without a share from each node to itself puts every node into its own block's sight.
+    totals = links.groupBy("origin").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    moves = links.join(totals, "origin").select(F.col("origin").alias("node"), "destination", share)
+    # A link without a share from each node to itself keeps the nodes that nothing leads to.
     nodes = links.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
-    stays = nodes.withColumn("destination", F.col("node"))
-    steps = cut_lineage(moves.unionByName(stays, allowMissingColumns=True))
-    blocks = math.ceil(steps.count() / links_per_block)
-
-    def settle(block: pa.Table) -> pa.Table:
-        own = block.filter(block["share"].is_null())
-        source = pc.index_in(block["node"], own["node"]).fill_null(-1).to_numpy()
-        target = pc.index_in(block["destination"], own["node"]).to_numpy()
-        shares, outside = block["share"].fill_null(0).to_numpy(), block["visits"].to_numpy()
-        start = settled = own["visits"].to_numpy()
-        while True:
-            inflows = shares * np.where(source < 0, outside, settled[source])
-            before, settled = settled, 1 + np.bincount(target, inflows)
-            if np.allclose(settled, before, rtol=tolerance / 100, atol=0):
-                moved = np.abs(settled / start - 1)
-                return pa.table({"node": own["node"], "visits": settled, "moved": moved})
+    moves = cut_lineage(moves.union(nodes.select("node", "node", F.lit(0.0))))
+    moves = F.broadcast(moves) if moves.count() <= _BROADCAST_LINKS else moves
 
-    visits = nodes.withColumn("visits", F.lit(1.0))
+    now, before = F.col("visits"), F.col("before")
+    inflow, decay = F.sum(F.col("share") * now), damping**_STEPS_PER_PASS
+    visits, extrapolate = cut_lineage(nodes.withColumn("visits", F.lit(1 / (1 - damping)))), False
     while True:
-        visits = cut_lineage(
-            steps.join(visits.select("node", "visits"), "node")
-            .groupBy(F.pmod(F.xxhash64("destination"), F.lit(blocks)))
-            .applyInArrow(settle, "node string, visits double, moved double")
-        )
-        largest_move, total = visits.agg(F.zeroifnull(F.max("moved")), F.sum("visits")).first()
-        if largest_move <= tolerance:
-            return visits.select("node", (F.col("visits") / F.lit(total)).alias("rank"))
+        start = visits.withColumnRenamed("visits", "before")
+        for _ in range(_STEPS_PER_PASS):
+            arriving = visits.join(moves, "node").groupBy(F.col("destination").alias("node"))
+            visits = arriving.agg((1 + inflow).alias("visits"))
+        both = cut_lineage(visits.join(start, "node"))
+        largest_move, total = both.agg(F.max(F.abs(1 - before / now)), F.sum(now)).first()
+        if (largest_move or 0) <= tolerance:
+            return both.select("node", (now / F.lit(total)).alias("rank"))
+        limit = F.greatest((now - decay * before) / (1 - decay), F.lit(1.0))
+        visits = both.select("node", (limit if extrapolate else now).alias("visits"))
+        # With a slower decay, extrapolating could enlarge an error that circles among the nodes.
+        extrapolate = not extrapolate and decay < 0.45
 
 
 def least_costs(direct: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
