@@ -34,29 +34,29 @@ def stale_overwrites(events: DataFrame) -> DataFrame:
 
 def status_versions(events: DataFrame) -> DataFrame:
     """Each flight's runs of equal status and delay, with the span for which they held."""
-    timeline = _by_arrival(events)
     reports = valid_events(events).select(
         "flight_id", "event_seq", "received_at", F.struct("status", "delay_minutes").alias("news")
     )
+    reports = cut_lineage(reports)
+    timeline = _by_arrival(reports)
     neighbours = timeline.scan(
-        reports, before=previous("news"), after=following("news", "received_at")
+        reports, before=previous("news"), after=following("event_seq"), place=total_before(F.lit(1))
     )
-    edges = neighbours.select(
-        *reports.columns,
-        (~F.col("news").eqNullSafe(F.col("before.news"))).cast("long").alias("opens"),
-        F.when(F.col("news") != F.col("after.news"), F.col("after.received_at")).alias("valid_to"),
+    # Only the reports that open a version, and each flight's last one, are needed from here on.
+    edges = neighbours.withColumn("opens", ~F.col("news").eqNullSafe(F.col("before.news")))
+    edges = cut_lineage(edges.where("opens OR after IS NULL").drop("before", "after"))
+    numbered = timeline.scan(
+        edges, earlier=total_before(F.lit(1)), next=following("opens", "place", "received_at")
     )
-    numbered = timeline.scan(edges, opened=total_before(F.col("opens")))
-    return numbered.groupBy(
+    end = F.col("next.place") + (~F.col("next.opens")).cast("long")
+    return numbered.where("opens").select(
         "flight_id",
-        (F.col("opened") + F.col("opens")).alias("version_no"),
-        "news.status",
-        "news.delay_minutes",
-    ).agg(
-        F.min("event_seq").alias("first_seq"),
-        F.min_by("received_at", "event_seq").alias("valid_from"),
-        F.max("valid_to").alias("valid_to"),
-        F.count("*").alias("events"),
+        (F.col("earlier") + 1).alias("version_no"),
+        "news.*",
+        F.col("event_seq").alias("first_seq"),
+        F.col("received_at").alias("valid_from"),
+        F.when(F.col("next.opens"), F.col("next.received_at")).alias("valid_to"),
+        F.coalesce(end - F.col("place"), F.lit(1)).alias("events"),
     )
 
 

@@ -7,7 +7,6 @@ from skytally.functions.constraints import is_valid, too_long
 from skytally.functions.delays import DELAYED, ON_TIME, is_cancelled
 from skytally.functions.times import HOUR, MINUTE, interval, seconds_between
 from skytally.operators.events import accepted_events
-from skytally.operators.skew import spread_join
 from skytally.schema import LENGTH_LIMITS, NOT_NULL_COLUMNS, ROUTE_COLUMNS, UNIQUE_COLUMNS
 
 
@@ -97,12 +96,12 @@ def unknown_codes(events: DataFrame, carriers: DataFrame, airports: DataFrame) -
         F.concat(F.lit("unknown_"), "field").alias("problem"), "bad_value", "events", "first_seq"
     )
 
-    flights = events.select("airline", "flight_id", "event_seq").dropna()
+    flights = events.groupBy("airline", "flight_id").agg(*tally)
     wrong_prefix = (
-        spread_join(flights, carriers, ["airline"], by="event_seq")
+        flights.join(carriers, "airline")
         .where(~F.col("flight_id").startswith(F.col("carrier_code")))
         .groupBy(F.lit("wrong_prefix").alias("problem"), F.col("flight_id").alias("bad_value"))
-        .agg(*tally)
+        .agg(F.sum("events").alias("events"), F.min("first_seq").alias("first_seq"))
     )
     return unlisted.unionByName(wrong_prefix)
 
