@@ -24,7 +24,11 @@ _RAW_SCHEMA = StructType(
 ).add(_FLAWED, TEXT)
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?"
-_ZONED_TIME = rf"^({_LOCAL_TIME})(Z|[+-]\d\d(?::?\d\d)?)\z"
+# With or without separators, a point or a comma before the fraction, and perhaps a zone.
+_ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -71,17 +75,18 @@ def event_fields(raw: Column, text: Column) -> list[Column]:
 
 
 def _time(value: Column, name: str, text: Column) -> Column:
-    """ISO-8601 text, converted to UTC if it has a zone, or integer epoch seconds."""
-    local = F.regexp_extract(value, _ZONED_TIME, 1).try_cast(TIME)
-    epoch_in_zone = F.concat(F.lit(EPOCH.isoformat()), F.regexp_extract(value, _ZONED_TIME, 2))
-    to_utc = F.unix_seconds(epoch_in_zone.try_cast("timestamp"))
+    """An ISO-8601 calendar date and time, in UTC if it has a zone, or integer epoch seconds."""
+    spelt_out = F.regexp_replace(value, _ANY_TIME, "$1-$2-$3T$4:$5:$6.$7")
+    local = F.rtrim(spelt_out, F.lit("T:.")).try_cast(TIME)
+    zone = F.regexp_replace(F.regexp_extract(value, _ANY_TIME, 8), "^$", "Z")
+    to_utc = F.unix_seconds(F.concat(F.lit(EPOCH.isoformat()), zone).try_cast("timestamp"))
     # As text, 17 and "17" look alike; only the payload tells which of them was sent.
-    seconds = F.from_json(text, f"`{name}` bigint")[name]
+    seconds = F.when(value.rlike(r"^-?\d+\z"), F.from_json(text, f"`{name}` bigint")[name])
     return (
         F.when(value.isNull(), None)
         .when(value.rlike(rf"^{_LOCAL_TIME}\z"), value.try_cast(TIME))
-        .when(value.rlike(_ZONED_TIME), local + to_utc.cast("interval second"))
         .when(seconds.between(*_EPOCH_RANGE), at(EPOCH) + seconds.cast("interval second"))
+        .when(value.rlike(_ANY_TIME), local + to_utc.cast("interval second"))
     )
 
 

@@ -61,6 +61,11 @@ def test_a_time_is_iso_text_or_epoch_seconds(spark):
         '"2025-03-09T02:30Z"': datetime(2025, 3, 9, 2, 30),
         '"2025-03-09T10:00:00.5+05:30"': datetime(2025, 3, 9, 4, 30, 0, 500_000),
         '"2025-03-09T22:00:00-0700"': datetime(2025, 3, 10, 5),
+        '"20250303T100000Z"': datetime(2025, 3, 3, 10),
+        '"20250303T1030+01"': datetime(2025, 3, 3, 9, 30),
+        '"2025-03-03T10:00:00,5"': datetime(2025, 3, 3, 10, 0, 0, 500_000),
+        '"20250303"': datetime(2025, 3, 3),
+        "20250303": datetime(1970, 8, 23, 9, 5, 3),
         "1741487400": datetime(2025, 3, 9, 2, 30),
         "2025": datetime(1970, 1, 1, 0, 33, 45),
         "-1": datetime(1969, 12, 31, 23, 59, 59),
