@@ -9,6 +9,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "publish": feed.publish_command,
     "relay": feed.relay_command,
     "consume": feed.consume_command,
+    "shorten": feed.shorten_command,
     "archive": feed.archive_command,
     "quarantine": feed.quarantine_command,
     "recover": feed.recover_command,
@@ -21,6 +22,8 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "repair": table.repair_command,
     "expire": table.expire_command,
     "compact": table.compact_command,
+    "share": table.share_command,
+    "unused": table.unused_command,
     "export": table.export_command,
     "maintenance": table.maintenance_command,
     "backfill": table.backfill_command,

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from skytally import schema
-from skytally.cli.locations import any_table, read_events, show, stream_events
+from skytally.cli.locations import any_table, read_events, rows_shown, show, stream_events
 from skytally.jobs import transfers
 from skytally.jobs.dashboard import Dashboard
 from skytally.operators.events import parse_messages
@@ -26,7 +26,7 @@ def ingest_command(
     ledger: str | None = None,
     strict: bool = False,
     dashboard: str | None = None,
-    catalog_name: str | None = None,
+    catalog_name: str = "dashboard",
     test_mode: bool = False,
 ) -> None:
     """Keep the flights table, and optionally the dashboard, current from the topic."""
@@ -37,7 +37,8 @@ def ingest_command(
     if ledger is not None:
         inspectors.append(IngestLedger(spark, ledger).record)
     if dashboard is None or test_mode:
-        ingest.run_ingest(source, flights, progress, pace, inspectors, test_mode=test_mode)
+        shown = rows_shown(spark)
+        ingest.run_ingest(source, flights, progress, pace, inspectors, None, test_mode, shown)
     else:
         panels = Dashboard(spark, dashboard, catalog_name)
         ingest.run_live_dashboard(source, flights, panels, progress, pace, inspectors=inspectors)
@@ -60,6 +61,11 @@ def consume_command(
     relay.run_consumer(spark, open_topic(topic), output, progress, pace)
 
 
+def shorten_command(spark: SparkSession, topic: str, output: str) -> None:
+    """Copy the messages that a replay needs into a new, shorter folder topic."""
+    transfers.compact_topic(parse_messages(open_topic(topic).read(spark)), output)
+
+
 def archive_command(spark: SparkSession, events: str, output: str) -> None:
     """Keep classified events in a folder per day."""
     transfers.archive(read_events(spark, events), output)
@@ -73,6 +79,6 @@ def quarantine_command(spark: SparkSession, topic: str, output: str) -> None:
 def recover_command(
     spark: SparkSession, quarantine: str, carriers: str, output: str | None = None
 ) -> None:
-    """Mend the quarantined messages whose gaps can be filled without guessing."""
+    """Mend the quarantined messages whose gaps can be filled, and mark what is an estimate."""
     refused = read_files(spark, quarantine, schema.MESSAGE_SCHEMA)
     show(recovered_events(refused, read_list(spark, carriers, schema.CARRIER_SCHEMA)), output)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from skytally import schema
 from skytally.cli.locations import any_table, read_events, show, stream_events
 from skytally.models.outcomes import fit_cancellations
-from skytally.sources.datasets import ALL_FILES, stream_files
+from skytally.sources.datasets import stream_files
 from skytally.streaming import activity, resends, risks, status, trends, trips, watched
 from skytally.streaming.inspectors import IngestLedger
 from skytally.streaming.running import Pace
@@ -20,6 +20,7 @@ RESULTS = {
     "late-events": trends.LateEvents,
     "resends": resends.DistinctEvents,
     "alerts": status.Alerts,
+    "overtaken": status.OvertakenEvents,
     "ranking": status.AirlineRanking,
     "trips": trips.Trips,
     "sessions": activity.UpdateSessions,
@@ -51,12 +52,17 @@ def resends_command(
 
 
 def alerts_command(
-    spark: SparkSession, events: str, table: str, output: str, progress: str, pace: Pace
+    spark: SparkSession,
+    events: str,
+    table: str,
+    output: str,
+    progress: str,
+    pace: Pace,
+    batch_size: int | None = None,
 ) -> None:
     """Raise an alert when a flight becomes cancelled or badly delayed."""
     flights, alerts = any_table(spark, table).read(), status.Alerts(spark, output)
-    reports = stream_files(spark, events, schema.EVENT_LOG_SCHEMA, ALL_FILES)
-    status.run_disruption_alerts(reports, flights, alerts, progress, pace)
+    status.run_disruption_alerts(events, flights, alerts, progress, pace, batch_size)
 
 
 def ranking_command(

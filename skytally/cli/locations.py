@@ -12,7 +12,9 @@ from skytally.sources.jdbc import Database
 
 # Database credentials come from the environment, to keep them out of process lists.
 _CREDENTIALS = {"user": "SKYTALLY_DB_USER", "password": "SKYTALLY_DB_PASSWORD"}
-_ROWS_SHOWN = 50
+
+ROWS_SHOWN_SETTING = "spark.skytally.rowsShown"
+ROWS_SHOWN = 50
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -25,10 +27,12 @@ def stream_events(spark: SparkSession, path: str) -> DataFrame:
     return stream_files(spark, path, schema.EVENT_LOG_SCHEMA)
 
 
-def any_table(spark: SparkSession, location: str) -> FlightTable | DatabaseFlights:
+def any_table(
+    spark: SparkSession, location: str, buckets: int | None = None
+) -> FlightTable | DatabaseFlights:
     """The flights table in a folder or behind a ``jdbc:`` URL."""
     if not location.startswith("jdbc:"):
-        return FlightTable(spark, location)
+        return FlightTable(spark, location, buckets=buckets)
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     return DatabaseFlights(spark, Database(location, given))
 
@@ -40,9 +44,14 @@ def file_table(spark: SparkSession, location: str) -> FlightTable:
     return FlightTable(spark, location)
 
 
+def rows_shown(spark: SparkSession) -> int:
+    """How many rows of a result are printed, as ``--rows`` has set it."""
+    return int(spark.conf.get(ROWS_SHOWN_SETTING, str(ROWS_SHOWN)))
+
+
 def show(result: DataFrame, output: str | None = None) -> None:
     """Write a whole result to ``output``, or else print its beginning."""
     if output is None:
-        result.show(_ROWS_SHOWN, truncate=False)
+        result.show(rows_shown(result.sparkSession), truncate=False)
     else:
         result.write.parquet(output)

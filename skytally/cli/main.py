@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 from skytally.cli.commands import COMMANDS
 from skytally.cli.live import RESULTS
+from skytally.cli.locations import ROWS_SHOWN, ROWS_SHOWN_SETTING
 from skytally.plans.catalog import named_queries
-from skytally.session import build_session
+from skytally.session import build_session, session_settings
 from skytally.streaming.running import Pace
 
 
@@ -27,8 +28,9 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
 _OPTIONS = {
     "as_of": _TIME | {"help": "UTC time to report for; now by default"},
-    "batch_size": {"type": int, "help": "most messages (Kafka) or files (folder) in a batch"},
+    "batch_size": {"type": int, "help": "most messages, events or topic files in a batch"},
     "before": _TIME | {"help": "flights whose last event is older than this expire"},
+    "buckets": {"type": int, "help": "hash buckets of a table in a folder; one per core by default"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
     "carriers": {"help": "the known carriers, as Parquet, .csv or .jsonl"},
     "catalog_name": {"help": "also offer the result under this name in Spark's catalog"},
@@ -53,6 +55,11 @@ _OPTIONS = {
     "progress": {"help": "folder in which the stream records its progress"},
     "quarantine": {"help": "folder for refused messages"},
     "removals": {"help": "flights to delete, as Parquet, .csv or .jsonl"},
+    "retention": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "metavar": "HOURS",
+        "help": "delete this run's superseded files after so long; by default they stay",
+    },
     "statement": {"help": "Spark SQL over the view 'flights'"},
     "strict": {"action": "store_true", "help": "fail at a valid event that the table refuses"},
     "table": {"help": "the flights table: a folder or a jdbc: URL"},
@@ -69,16 +76,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
     spark = spark or build_session(f"skytally {command}")
-    if "once" not in options:
-        COMMANDS[command](spark, **options)
-        return
-    once, every = options.pop("once"), timedelta(seconds=options.pop("every"))
-    with _stop_on_signals() as stop:
-        COMMANDS[command](spark, pace=Pace(None if once else every, stop=stop), **options)
+    with session_settings(spark, {ROWS_SHOWN_SETTING: str(options.pop("rows"))}):
+        if "once" not in options:
+            COMMANDS[command](spark, **options)
+            return
+        once, every, retention = map(options.pop, ("once", "every", "retention"))
+        with _stop_on_signals() as stop:
+            pace = Pace(None if once else timedelta(seconds=every), stop=stop, retention=retention)
+            COMMANDS[command](spark, pace=pace, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Flight punctuality on Spark.")
+    parser.add_argument("--rows", type=int, default=ROWS_SHOWN, help="rows of a result to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         summary = inspect.getdoc(function)
@@ -91,6 +101,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., None])
         if name == "pace":
             parser.add_argument("--once", action="store_true", help="stop at the end of the input")
             parser.add_argument("--every", type=float, default=5, help="seconds between batches")
+            parser.add_argument("--retention", **_OPTIONS["retention"])
         elif name != "spark":
             required = parameter.default is parameter.empty
             default = None if required else parameter.default

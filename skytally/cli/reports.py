@@ -18,7 +18,7 @@ def dashboard_command(
     table: str,
     dashboard: str,
     as_of: datetime | None = None,
-    catalog_name: str | None = None,
+    catalog_name: str = "dashboard",
 ) -> None:
     """Refresh the twelve panels once."""
     Dashboard(spark, dashboard, catalog_name).refresh(any_table(spark, table).read(), as_of)

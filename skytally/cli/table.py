@@ -14,9 +14,9 @@ from skytally.sources.datasets import read_files, read_list
 from skytally.sources.topics import open_topic
 
 
-def load_command(spark: SparkSession, flights: str, table: str) -> None:
+def load_command(spark: SparkSession, flights: str, table: str, buckets: int | None = None) -> None:
     """Create the flights table from existing rows, if they keep its constraints."""
-    target = any_table(spark, table)
+    target = any_table(spark, table, buckets)
     if target.exists():
         raise SystemExit("the flights table exists already")
     edits.load(target, read_files(spark, flights, schema.FLIGHT_SCHEMA))
@@ -46,12 +46,12 @@ def insert_command(
 
 def correct_command(spark: SparkSession, entries: str, table: str) -> None:
     """Apply hand-made corrections of status, delay and category."""
-    edits.correct(file_table(spark, table), read_list(spark, entries, schema.ENTRY_SCHEMA))
+    edits.correct(any_table(spark, table), read_list(spark, entries, schema.ENTRY_SCHEMA))
 
 
 def delete_command(spark: SparkSession, removals: str, table: str) -> None:
     """Delete a list of flights."""
-    edits.delete(file_table(spark, table), read_list(spark, removals, schema.REQUEST_SCHEMA))
+    edits.delete(any_table(spark, table), read_list(spark, removals, schema.REQUEST_SCHEMA))
 
 
 def repair_command(spark: SparkSession, table: str, output: str | None = None) -> None:
@@ -71,6 +71,17 @@ def compact_command(
     any_table(spark, table).compact(by)
 
 
+def share_command(spark: SparkSession, table: str, catalog_name: str = "flights") -> None:
+    """Make the flights table a view in Spark's catalog that follows every later change."""
+    file_table(spark, table).share(catalog_name)
+
+
+def unused_command(spark: SparkSession, table: str) -> None:
+    """List the folders that the flights table no longer needs, for a retention policy to clear."""
+    for folder in file_table(spark, table).unused_folders():
+        print(folder)
+
+
 def export_command(spark: SparkSession, table: str, output: str) -> None:
     """Copy the flights table into a new folder of plain Parquet files."""
     transfers.export(any_table(spark, table), output)

@@ -20,11 +20,14 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A moment without a zone. One that has a zone is converted to UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def at(moment: datetime) -> Column:
-    """A time literal. A moment that has a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A time literal, in UTC."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def as_utc(instant: Column) -> Column:

@@ -1,16 +1,31 @@
 """Refreshing the twelve dashboard panels together, from one state of the flights table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.analytics.panels import RECENT_COLUMNS, TOP_AIRPORTS, is_current, recent_flights
-from skytally.functions.measures import HEADLINE_FIGURES, headline_figures, headline_sums
-from skytally.functions.times import MINUTE, floor_time, minute_label, utc_now
-from skytally.sources.catalog import offer_in_catalog
-from skytally.sources.stored import StoredTable
+from skytally.analytics.panels import (
+    RECENT_COLUMNS,
+    RECENT_FLIGHTS,
+    TOP_AIRPORTS,
+    TREND_RANGE,
+    is_current,
+    recent_flights,
+)
+from skytally.functions.measures import (
+    HEADLINE_FIGURES,
+    HEADLINE_SUMS,
+    headline_figures,
+    headline_sums,
+)
+from skytally.functions.times import MINUTE, at, floor_time, in_utc, interval, minute_label, utc_now
+from skytally.operators.ranking import top_per_group
+from skytally.sources.catalog import define_view
+from skytally.sources.flights import FlightTable
+from skytally.sources.outputs import Snapshots
+from skytally.sources.stored import Version
 
 # Each panel's own columns, as expressions over the stored rows.
 PANELS = {
@@ -29,11 +44,38 @@ PANELS = {
 }
 
 _GROUPS = ("airline", "airport", "delay_category", "minute_start")
+_TICK = timedelta(microseconds=1)
 
 
-class Dashboard(StoredTable):
+class _Tallies(Snapshots):
+    """For each bucket of the flights table: its sums per group, and its most recent flights."""
+
+    schema = f"""
+        bucket bigint, is_overall boolean, {" bigint, ".join(HEADLINE_SUMS)} bigint,
+        airline string, airport string, delay_category string, event_timestamp timestamp_ntz,
+        flight_id string, flight_number string, origin string, destination string, status string,
+        delay_minutes int
+    """
+
+    def catch_up(self, table: FlightTable, version: Version, since: datetime) -> DataFrame:
+        """The tallies of ``version``, with minutes from ``since`` on. Reads changed buckets only."""
+        notes, start = self.notes(), since.isoformat()
+        counted = notes["folders"] if notes and notes["since"] <= start else None
+        if counted != version.folders:
+            kept = [b for b, name in version.folders.items() if counted and counted.get(b) == name]
+            changed = table.rows(version, version.folders.keys() - kept)
+            tallies = _tally(changed.withColumn("bucket", table.bucket(version)), since)
+            if kept:
+                earlier = self.read().where(F.col("bucket").isin(*map(int, kept)))
+                tallies = self._conform(tallies).union(earlier).hint("rebalance")
+            self.replace(tallies, {"folders": version.folders, "since": start})
+        return self.read()
+
+
+class Dashboard(Snapshots):
     """The rows of all panels in one table, so that a refresh replaces them in one step.
 
+    It is plain Parquet: any tool finds the last refresh in the rows with the highest ``version``.
     Given a ``catalog_name``, each panel is also a view in Spark's catalog, like
     ``NAME_delay_trend``, which any SQL client or charting tool can poll.
     """
@@ -49,13 +91,36 @@ class Dashboard(StoredTable):
         super().__init__(spark, location)
         self._catalog_name = catalog_name
         self._has_views = False
+        self._tallies = _Tallies(spark, self.folder / "_tallies")
 
     def refresh(self, flights: DataFrame, as_of: datetime | None = None) -> None:
         """Compute all panels anew. The trend covers the six hours up to ``as_of``, or now."""
         self.replace(panel_rows(flights, as_of or utc_now()))
-        if self._catalog_name is not None:
-            offer_in_catalog(self, self._catalog_name, self.schema)
-            self._create_views_once()
+        self._offer_views()
+
+    def follow(self, table: FlightTable, as_of: datetime | None = None) -> None:
+        """Bring the panels up to date from stored sums, reading only the buckets that changed.
+
+        The trend ends at ``as_of``, or with the current minute. The sums go by the minute, so an
+        ``as_of`` within a minute takes a whole ``refresh``.
+        """
+        end = in_utc(as_of or (utc_now() + MINUTE).replace(second=0, microsecond=0))
+        version = table.existing_version()
+        shown = {"folders": version.folders, "as_of": end.isoformat()}
+        if self.notes() == shown and (self._has_views or self._catalog_name is None):
+            return
+        if end.second or end.microsecond:
+            rows = panel_rows(table.rows(version), end)
+        else:
+            tallies = self._tallies.catch_up(table, version, end - TREND_RANGE)
+            is_flight = F.col("flight_id").isNotNull()
+            rows = _all_panels(_added_up(tallies.where(~is_flight), end), tallies.where(is_flight))
+        self.replace(rows, shown)
+        self._offer_views()
+
+    def reclaim(self, retention: timedelta) -> None:
+        super().reclaim(retention)
+        self._tallies.reclaim(retention)
 
     def overview(self) -> DataFrame:
         """Every row of every panel as ``panel``, ``place``, ``label`` and ``amount``."""
@@ -79,20 +144,56 @@ class Dashboard(StoredTable):
             )
         )
 
-    def _create_views_once(self) -> None:
-        if self._has_views:
+    def _offer_views(self) -> None:
+        if (name := self._catalog_name) is None:
             return
-        for panel, columns in PANELS.items():
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self._catalog_name}_{panel} AS "
-                f"SELECT {', '.join(columns)} FROM {self._catalog_name} "
-                f"WHERE panel = '{panel}' ORDER BY place"
-            )
+        self.offer(name)
+        for panel, columns in () if self._has_views else PANELS.items():
+            query = f"SELECT {', '.join(columns)} FROM {name} WHERE panel = '{panel}'"
+            define_view(self.spark, f"{name}_{panel}", f"{query} ORDER BY place")
         self._has_views = True
 
 
 def panel_rows(flights: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of a ``Dashboard``: one scan for the recent flights and one for all the rest."""
+    minute = F.when(is_current(as_of), floor_time(F.col("event_timestamp"), MINUTE))
+    counted = flights.withColumns({"minute_start": minute, "weight": F.lit(1)})
+    return _all_panels(_group_sums(_with_blank(counted, weight=0), _GROUPS), flights)
+
+
+def _with_blank(rows: DataFrame, **values: object) -> DataFrame:
+    """A row that counts for nothing gives an empty table its overall figures too."""
+    blank = rows.sparkSession.range(1, numPartitions=1)
+    blank = blank.select(*(F.lit(value).alias(name) for name, value in values.items()))
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
+def _group_sums(flights: DataFrame, groups: tuple[str, ...], *within: str) -> DataFrame:
+    """The headline sums overall and for each value of each of ``groups``."""
+    sets = [list(within), *([*within, name] for name in groups)]
+    is_overall = (F.grouping_id() == 2 ** len(groups) - 1).alias("is_overall")
+    return flights.groupingSets(sets, *within, *groups).agg(is_overall, *headline_sums("weight"))
+
+
+def _tally(flights: DataFrame, since: datetime) -> DataFrame:
+    # A range includes its last instant, so a minute's first instant is counted apart from its rest.
+    time = F.col("event_timestamp")
+    moment = F.when(time >= at(since), F.least(time, floor_time(time, MINUTE) + interval(_TICK)))
+    counted = flights.withColumns({"event_timestamp": moment, "weight": F.lit(1)})
+    sums = _group_sums(counted, (*_GROUPS[:-1], "event_timestamp"), "bucket")
+    recent = top_per_group(flights, "bucket", RECENT_FLIGHTS, time.desc(), "flight_id")
+    return sums.unionByName(recent, allowMissingColumns=True)
+
+
+def _added_up(tallies: DataFrame, as_of: datetime) -> DataFrame:
+    minute = F.when(is_current(as_of), floor_time(F.col("event_timestamp"), MINUTE))
+    tallies = _with_blank(tallies, is_overall=True, **dict.fromkeys(HEADLINE_SUMS, 0))
+    groups = tallies.withColumn("minute_start", minute).groupBy(*_GROUPS, "is_overall")
+    return groups.agg(*(F.sum(name).alias(name) for name in HEADLINE_SUMS))
+
+
+def _all_panels(sums: DataFrame, flights: DataFrame) -> DataFrame:
+    """The panels from the sums per group and from flights that include the most recent ones."""
     recent = recent_flights(flights).withColumns(
         {
             "panel": F.lit("recent_flights"),
@@ -100,24 +201,9 @@ def panel_rows(flights: DataFrame, as_of: datetime) -> DataFrame:
             "amount": F.col("delay_minutes").cast("double"),
         }
     )
-    grouped = _grouped_panels(_group_figures(flights, as_of))
-    return grouped.unionByName(recent, allowMissingColumns=True)
-
-
-def _group_figures(flights: DataFrame, as_of: datetime) -> DataFrame:
-    """The headline figures overall and for each value of each of ``_GROUPS``."""
-    minute = F.when(is_current(as_of), floor_time(F.col("event_timestamp"), MINUTE))
-    counted = flights.withColumns({"minute_start": minute, "weight": F.lit(1)})
-    # A row that counts for nothing gives an empty table its overall figures too.
-    blank = flights.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
-    is_overall = F.grouping_id() == 2 ** len(_GROUPS) - 1
     operated = (F.col("total_flights") - F.col("cancelled_flights")).alias("operated")
-    return (
-        counted.unionByName(blank, allowMissingColumns=True)
-        .groupingSets([[], *([name] for name in _GROUPS)], *_GROUPS)
-        .agg(is_overall.alias("is_overall"), *headline_sums("weight"))
-        .select(*_GROUPS, "is_overall", "delay_sum", operated, *headline_figures())
-    )
+    figures = sums.select(*_GROUPS, "is_overall", "delay_sum", operated, *headline_figures())
+    return _grouped_panels(figures).unionByName(recent, allowMissingColumns=True)
 
 
 def _grouped_panels(figures: DataFrame) -> DataFrame:

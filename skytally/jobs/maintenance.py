@@ -1,24 +1,23 @@
 """The daily upkeep of the flights table and its statistics log."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from skytally.analytics.replay import Moments, tally_history
 from skytally.analytics.statistics import column_statistics, daily_report, tally
 from skytally.functions.times import DAY, utc_now
-from skytally.schema import FLIGHT_SCHEMA
-from skytally.sources.catalog import offer_in_catalog
+from skytally.schema import FLIGHT_COLUMNS
 from skytally.sources.database import DatabaseFlights
 from skytally.sources.flights import FlightTable
 from skytally.sources.logs import append_run
-from skytally.sources.stored import StoredTable
+from skytally.sources.outputs import Snapshots
 
 log = logging.getLogger(__name__)
 
 
-class ColumnStatistics(StoredTable):
+class ColumnStatistics(Snapshots):
     """The latest statistics of a table, kept in a folder beside its rows."""
 
     schema = """
@@ -27,14 +26,16 @@ class ColumnStatistics(StoredTable):
         max_length int
     """
 
-    def __init__(self, table: StoredTable):
+    def __init__(self, table: FlightTable):
         super().__init__(table.spark, table.folder / "statistics")
 
 
 def refresh_statistics(table: FlightTable) -> DataFrame:
-    """Measure the table's columns, store the result in place of the last, and return it."""
-    statistics = ColumnStatistics(table)
-    statistics.replace(column_statistics(table.read()))
+    """Measure the table's columns if it has changed, store the result, and return it."""
+    statistics, version = ColumnStatistics(table), table.existing_version()
+    if not statistics.exists() or statistics.notes() != version.folders:
+        flights = table.rows(version).select(*FLIGHT_COLUMNS)
+        statistics.replace(column_statistics(flights), notes=version.folders)
     return statistics.read()
 
 
@@ -43,6 +44,7 @@ def run_daily_maintenance(
     statistics_log: str,
     as_of: datetime | None = None,
     catalog_name: str | None = None,
+    retention: timedelta | None = None,
 ) -> DataFrame:
     """Compact the table, refresh its statistics, and only then log and return the day's report.
 
@@ -52,13 +54,19 @@ def run_daily_maintenance(
         table: No row of it is changed. A database keeps its statistics itself.
         statistics_log: The folder that the report is appended to.
         as_of: The report's stamp; now by default.
-        catalog_name: Also offer a compacted ``FlightTable`` under this name in Spark's catalog.
+        catalog_name: Also offer a ``FlightTable`` as this view in Spark's catalog, and its
+            statistics as ``NAME_statistics``.
+        retention: Delete the superseded files that ``table`` itself wrote in this run, once they
+            have been out of use for so long. Those of other runs are only counted.
     """
     table.compact()
     if isinstance(table, FlightTable):
         refresh_statistics(table)
-        if catalog_name is not None and offer_in_catalog(table, catalog_name, FLIGHT_SCHEMA):
-            table.spark.sql(f"ANALYZE TABLE {catalog_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        if catalog_name is not None:
+            table.share(catalog_name)
+            ColumnStatistics(table).offer(f"{catalog_name}_statistics")
+        if retention is not None:
+            table.reclaim(retention)
         log.info("compacted; %d folders are no longer in use", len(table.unused_folders()))
     return append_run(daily_report(tally(table.read(), as_of or utc_now())), statistics_log)
 

@@ -1,18 +1,22 @@
 """Stored sketches, from which distinct counts follow without reading the events again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.analytics.sketches import distinct_flights, flight_sketches
-from skytally.sources.stored import Batch, StoredTable
+from skytally.sources.outputs import Batch
+from skytally.sources.stored import KeyedTable, Version, day_number
 
 
-class FlightSketches(StoredTable):
+class FlightSketches(KeyedTable):
     """The number of events and a sketch of their flights, per airport and day of receipt."""
 
     schema = "airport string, received_date date, events bigint, flights binary"
     key = ("airport", "received_date")
 
+    def bucket(self, version: Version) -> Column:
+        return day_number("received_date")
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(
             F.sum("events").alias("events"), F.hll_union_agg("flights").alias("flights")

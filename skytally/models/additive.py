@@ -1,13 +1,13 @@
 """Additive models: an intercept plus one effect for each value of each feature.
 
-MLlib fits them. What is kept is just the numbers, so that a prediction is a plain column expression
-that works on streams too and ships no model object to the tasks.
+MLlib fits them, to every value however rare. What is kept is a table of effects, so that a
+prediction is a join that works on streams too and ships no model object to the tasks.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -16,25 +16,35 @@ from pyspark.sql import functions as F
 
 from skytally.session import cut_lineage
 
-ALL_TERMS = 2**31 - 1
+EFFECTS_SCHEMA = "term bigint, effect double"
+
+_ALL_TERMS = 2**31 - 1
+_BROADCAST_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The ``effects`` by term. A term that was not seen in training adds nothing."""
+    """The ``effects`` of ``size`` terms. A term that was not seen in training adds nothing."""
 
     intercept: float
-    effects: Mapping[str, float]
+    effects: DataFrame
+    size: int
 
-    def score(self, features: Sequence[str]) -> Column:
-        """The intercept plus the effects of a row's values of ``features``."""
-        effects = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
-        return self.intercept + sum(F.zeroifnull(effects[_term(name)]) for name in features)
+    def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        """Add the column ``name``: the intercept plus the effects of a row's ``features``."""
+        scored = rows.withColumn(name, F.lit(self.intercept))
+        for feature in features:
+            effects = self.effects.toDF("_term", "_effect")
+            effects = F.broadcast(effects) if self.size <= _BROADCAST_TERMS else effects
+            joined = scored.withColumn("_term", _term(feature)).join(effects, "_term", "left")
+            score = F.col(name) + F.zeroifnull("_effect")
+            scored = joined.withColumn(name, score).drop("_term", "_effect")
+        return scored
 
 
 def terms(features: Sequence[str]) -> Column:
     """The array ``terms``, which names a row's values of ``features``."""
-    return F.array(*map(_term, features)).alias("terms")
+    return F.array(*map(_term, features)).cast("array<string>").alias("terms")
 
 
 def with_anchors(examples: DataFrame, label: float, weight: float) -> DataFrame:
@@ -49,16 +59,18 @@ def with_anchors(examples: DataFrame, label: float, weight: float) -> DataFrame:
 
 
 def fit_additive(
-    examples: DataFrame, regression: LinearRegression | LogisticRegression, most_terms: int
+    examples: DataFrame, regression: LinearRegression | LogisticRegression
 ) -> AdditiveModel:
-    """Fit ``regression`` to the ``terms`` of ``examples``, or to their ``most_terms`` commonest."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=most_terms)
+    """Fit ``regression`` to all ``terms`` of ``examples``."""
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS)
     encoding = vectorizer.fit(examples)
     fitted = regression.fit(encoding.transform(examples))
-    effects = fitted.coefficients.toArray().tolist()
-    return AdditiveModel(fitted.intercept, dict(zip(encoding.vocabulary, effects)))
+    names = pa.array(encoding.vocabulary, pa.string()).cast(pa.int64())
+    effects = pa.table({"term": names, "effect": fitted.coefficients.toArray()})
+    table = cut_lineage(examples.sparkSession.createDataFrame(effects, EFFECTS_SCHEMA))
+    return AdditiveModel(fitted.intercept, table, len(names))
 
 
 def _term(feature: str) -> Column:
-    """A feature and its value as short text, however long the value is and even if it is null."""
-    return F.hex(F.xxhash64(F.lit(feature), feature))
+    """A feature and its value as a number, however long the value is and even if it is null."""
+    return F.xxhash64(F.lit(feature), feature)

@@ -1,19 +1,23 @@
 """Airport hours that depart from what is normal for that airport, hour and weather."""
 
+from datetime import timedelta
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.analytics.departures import departure_hour
 from skytally.functions.delays import is_cancelled, is_operated
-from skytally.functions.times import HOUR, floor_time
+from skytally.functions.measures import operated_delay
+from skytally.functions.times import HOUR, floor_time, interval, steps_between
 from skytally.models.outcomes import (
     CANCELLATION_SHRINKAGE,
     DELAY_CAP,
     DELAY_SHRINKAGE,
-    capped_delay,
     featured_departures,
 )
 from skytally.models.rates import fit_rate
+from skytally.operators.spans import merge_spans
 from skytally.session import cut_lineage
 
 _FEATURES = ("origin", "hour_of_day", "weather_condition")
@@ -23,22 +27,33 @@ _MEASURES = ("traffic", "delay", "cancellation")
 _MEDIAN_SQUARE = 0.455
 
 
-def unusual_airport_hours(events: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score every hour that the feed covers at every airport, empty hours included.
+def unusual_airport_hours(
+    events: DataFrame, threshold: float = 3.5, longest_outage: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Score every airport hour that has a departure, and every empty one that the feed covers.
 
     Traffic, minutes of delay and cancellations are each compared with what was expected, in
     standard deviations. An hour is ``unusual`` if one of them is off by ``threshold`` or more,
-    and ``reason`` then names the measure that is furthest off, like ``traffic_low``.
+    and ``reason`` then names the measure that is furthest off, like ``traffic_low``. Delays count
+    in full, however long.
+
+    The feed has ``covered`` the hours in which it received anything, and silences between them of
+    up to ``longest_outage``. Of other hours only some departures are known, so their delays and
+    cancellations are scored but not their traffic.
     """
     flights = cut_lineage(featured_departures(events).drop("flight_id", "airline"))
-    hours = _with_expected_traffic(_fill_hours(_hourly_outcomes(flights), events))
-    # Minutes of delay come in lumps, one per late flight, and scatter accordingly.
-    lump = F.try_divide(F.sum(capped_delay() * capped_delay()), F.sum(capped_delay()))
-    delay_scatter = flights.where(is_operated()).agg(lump).first()[0] or 1.0
+    late = F.nullifzero(operated_delay())
+    typical, longest = flights.agg(F.median(late), F.max(late)).first()
+    hours = _fill_hours(_hourly_outcomes(flights, longest or 1), events, longest_outage)
+    hours = _with_expected_traffic(hours)
+    # Minutes of delay come in lumps, one per late flight, and scatter accordingly. The scatter is
+    # that of exponential lumps with the same median, so the outliers sought do not inflate it.
+    delay_scatter = 2 * (typical or 1) / log(2)
 
     scored = hours.select(
         F.col("origin").alias("airport"),
         "hour_start",
+        "covered",
         "weather_condition",
         "departures",
         "expected_departures",
@@ -56,48 +71,53 @@ def unusual_airport_hours(events: DataFrame, threshold: float = 3.5) -> DataFram
     return scored.withColumns({"unusual": is_unusual, "reason": reason})
 
 
-def _hourly_outcomes(flights: DataFrame) -> DataFrame:
+def _hourly_outcomes(flights: DataFrame, longest_delay: int) -> DataFrame:
     """Observed and expected totals for the hours that have departures."""
-    delay = capped_delay() / DELAY_CAP
-    delays = fit_rate(flights.where(is_operated()), _FEATURES, delay, DELAY_SHRINKAGE)
+    scale = max(longest_delay, DELAY_CAP)
+    delay, shrinkage = F.col("delay_minutes") / scale, DELAY_SHRINKAGE * DELAY_CAP / scale
+    delays = fit_rate(flights.where(is_operated()), _FEATURES, delay, shrinkage)
     risks = fit_rate(flights, _FEATURES, is_cancelled().cast("double"), CANCELLATION_SHRINKAGE)
     cells = flights.groupBy(departure_hour(), *_FEATURES).agg(
         F.count("*").alias("departures"),
         F.count_if(is_operated()).alias("operated"),
         F.count_if(is_cancelled()).alias("cancelled"),
-        F.sum(F.when(is_operated(), capped_delay())).alias("minutes"),
+        F.sum(operated_delay()).alias("minutes"),
     )
     return (
-        cells.withColumns({"delay_rate": delays.rate(), "risk": risks.rate()})
+        risks.with_rate(delays.with_rate(cells, "delay_rate"), "risk")
         .groupBy("origin", "hour_start")
         .agg(
             F.max(F.struct("departures", "weather_condition"))["weather_condition"].alias(
                 "weather_condition"
             ),
             *(F.sum(c).alias(c) for c in ("departures", "operated", "cancelled", "minutes")),
-            F.sum(F.col("operated") * F.col("delay_rate") * DELAY_CAP).alias("expected_minutes"),
+            F.sum(F.col("operated") * F.col("delay_rate") * scale).alias("expected_minutes"),
             F.sum(F.col("departures") * F.col("risk")).alias("expected_cancelled"),
         )
     )
 
 
-def _fill_hours(hourly: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per airport and hour in which the feed was running; other hours are half seen.
-
-    The feed was running if anything was received, so one stray date adds one hour and not years.
-    """
-    running = events.agg(F.collect_set(floor_time(F.col("received_at"), HOUR))).scalar()
-    airports = hourly.select("origin").distinct().withColumn("hours", running)
-    grid = airports.select("origin", F.explode("hours").alias("hour_start"))
-    return grid.join(hourly, ["origin", "hour_start"], "left").fillna(0)
+def _fill_hours(hourly: DataFrame, events: DataFrame, longest_outage: timedelta) -> DataFrame:
+    """Add the empty hours that the feed covers. One stray date adds one hour and not years."""
+    hour = floor_time(F.col("received_at"), HOUR)
+    heard = events.select(F.lit(0).alias("feed"), hour.alias("first"), hour.alias("last")).distinct()
+    spans = merge_spans(heard, "feed", "first", "last", longest_outage + HOUR)
+    spans = spans.agg(F.collect_list(F.struct("first", "last"))).scalar()
+    airports = hourly.select("origin").distinct().withColumn("spans", spans)
+    steps = F.sequence(F.lit(0), steps_between(F.col("first"), F.col("last"), HOUR))
+    grid = airports.select("origin", F.inline("spans")).withColumn("step", F.explode(steps))
+    start = (F.col("first") + interval(HOUR) * F.col("step")).alias("hour_start")
+    grid = grid.select("origin", start, F.lit(True).alias("covered"))
+    return grid.join(hourly, ["origin", "hour_start"], "full").fillna(0).fillna(False)
 
 
 def _with_expected_traffic(hours: DataFrame) -> DataFrame:
     """The mean of the same hour on the other days, with the airport's mean hour as one more."""
-    airport = Window.partitionBy("origin")
-    same_hour = Window.partitionBy("origin", F.hour("hour_start"))
+    airport = Window.partitionBy("origin", "covered")
+    same_hour = Window.partitionBy("origin", "covered", F.hour("hour_start"))
     others = F.sum("departures").over(same_hour) - F.col("departures")
     expected = (others + F.avg("departures").over(airport)) / F.count("*").over(same_hour)
+    expected = F.when(F.col("covered"), expected).otherwise(F.col("departures"))
     return hours.withColumn("expected_departures", expected)
 
 
@@ -109,7 +129,7 @@ def _score(measure: str, least_scatter: float) -> Column:
     observed, expected = F.col(measure), F.col(f"expected_{measure}")
     surprise = F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
     deviance = F.greatest(2 * (surprise - observed + expected), F.lit(0.0))
-    usual = F.median(deviance).over(Window.partitionBy("origin")) / _MEDIAN_SQUARE
+    usual = F.median(deviance).over(Window.partitionBy("origin", "covered")) / _MEDIAN_SQUARE
     scatter = F.greatest(usual, F.lit(least_scatter))
     return F.signum(observed - expected) * F.sqrt(deviance / scatter)
 

@@ -1,11 +1,13 @@
 """Separating an airline's own delay from that of the airports it flies from."""
 
+from dataclasses import replace
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_operated
-from skytally.models.additive import ALL_TERMS, fit_additive, terms, with_anchors
+from skytally.models.additive import fit_additive, terms, with_anchors
 from skytally.session import cut_lineage
 
 
@@ -35,5 +37,5 @@ def adjusted_airline_delay(flights: DataFrame, penalty: float = 10.0) -> DataFra
         F.col("flights").alias("weight"),
     )
     regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=10_000, tol=1e-15)
-    model = fit_additive(with_anchors(observed, label=0.0, weight=penalty), regression, ALL_TERMS)
-    return airlines.withColumn("adjusted_delay", overall + model.score(["airline"]))
+    model = fit_additive(with_anchors(observed, label=0.0, weight=penalty), regression)
+    return replace(model, intercept=overall).with_score(airlines, ["airline"], "adjusted_delay")

@@ -36,11 +36,11 @@ def predict_delays(events: DataFrame, cutoff: datetime) -> DataFrame:
     operated = featured_departures(events).where(is_operated())
     past, future = _split(operated, cutoff)
     model = fit_rate(past, FEATURES, capped_delay() / DELAY_CAP, DELAY_SHRINKAGE)
-    return future.select(
+    return model.with_rate(future, "rate").select(
         "flight_id",
         "scheduled_departure",
         capped_delay().alias("actual_delay"),
-        (model.rate() * DELAY_CAP).alias("predicted_delay"),
+        (F.col("rate") * DELAY_CAP).alias("predicted_delay"),
     )
 
 
@@ -53,20 +53,16 @@ def fit_cancellations(events: DataFrame, cutoff: datetime) -> RateModel:
 def predict_cancellations(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on departures scheduled before ``cutoff`` and give the later ones a ``risk``."""
     _, future = _split(featured_departures(events), cutoff)
-    return future.select(
-        "flight_id",
-        "scheduled_departure",
-        is_cancelled().alias("cancelled"),
-        fit_cancellations(events, cutoff).rate().alias("risk"),
-    )
+    scored = fit_cancellations(events, cutoff).with_rate(future, "risk")
+    cancelled = is_cancelled().alias("cancelled")
+    return scored.select("flight_id", "scheduled_departure", cancelled, "risk")
 
 
 def cancellation_risks(events: DataFrame, model: RateModel) -> DataFrame:
     """The ``risk`` of each report of a departure that is still on. It works on streams too."""
     reports = valid_events(events).where(is_operated() & F.col("scheduled_departure").isNotNull())
-    return _with_hour_of_day(reports).select(
-        "event_seq", "flight_id", "scheduled_departure", model.rate().alias("risk")
-    )
+    scored = model.with_rate(_with_hour_of_day(reports), "risk")
+    return scored.select("event_seq", "flight_id", "scheduled_departure", "risk")
 
 
 def _with_hour_of_day(rows: DataFrame) -> DataFrame:

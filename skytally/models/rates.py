@@ -2,20 +2,22 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.models.additive import AdditiveModel, fit_additive, terms, with_anchors
+from skytally.models.additive import (
+    EFFECTS_SCHEMA,
+    AdditiveModel,
+    fit_additive,
+    terms,
+    with_anchors,
+)
 from skytally.session import cut_lineage
-from skytally.sources.files import Folder
-
-# Bounds the model's size. Any values beyond it are the rarest, and are treated as unseen.
-_MOST_TERMS = 2**15
-_MODEL_FILE = "model.json"
+from skytally.sources.files import Folder, draft_name
 
 
 @dataclass(frozen=True)
@@ -29,23 +31,33 @@ class RateModel:
     mean: float
     log_odds: AdditiveModel | None = None
 
-    def rate(self) -> Column:
-        """The rate predicted for a row, whatever values its features have."""
+    def with_rate(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: each row's predicted rate, whatever values its features have."""
         if self.log_odds is None:
-            return F.lit(self.mean)
-        return 1 / (1 + F.exp(-self.log_odds.score(self.features)))
+            return rows.withColumn(name, F.lit(self.mean))
+        scored = self.log_odds.with_score(rows, self.features, name)
+        return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the model into a folder that holds none yet."""
-        if not Folder(spark, location).create_text(_MODEL_FILE, json.dumps(asdict(self))):
+        folder, draft = Folder(spark, location), draft_name()
+        summary = {"features": self.features, "mean": self.mean}
+        if self.log_odds is not None:
+            self.log_odds.effects.write.parquet(folder / f"{draft}/effects")
+            summary |= {"intercept": self.log_odds.intercept, "size": self.log_odds.size}
+        folder.write_text(f"{draft}/summary.json", json.dumps(summary))
+        if not folder.publish(draft, "model"):
             raise FileExistsError(f"there is a model at {location} already")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         """Read a model that ``save`` wrote."""
-        saved = json.loads(Folder(spark, location).read_text(_MODEL_FILE))
-        log_odds = saved["log_odds"] and AdditiveModel(**saved["log_odds"])
-        return cls(tuple(saved["features"]), saved["mean"], log_odds)
+        folder, log_odds = Folder(spark, location), None
+        summary = json.loads(folder.read_text("model/summary.json"))
+        if "intercept" in summary:
+            effects = spark.read.schema(EFFECTS_SCHEMA).parquet(folder / "model/effects")
+            log_odds = AdditiveModel(summary["intercept"], effects, summary["size"])
+        return cls(tuple(summary["features"]), summary["mean"], log_odds)
 
 
 def fit_rate(
@@ -71,4 +83,4 @@ def fit_rate(
     classes = F.posexplode(F.array((1 - rate) * weight, rate * weight)).alias("label", "weight")
     by_class = examples.select("terms", classes).where(weight > 0)
     regression = LogisticRegression(weightCol="weight")
-    return RateModel(features, mean, fit_additive(by_class, regression, _MOST_TERMS))
+    return RateModel(features, mean, fit_additive(by_class, regression))

@@ -7,12 +7,11 @@ is named over and over costs no more than any other. Extra columns of the table
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.constraints import category_fits, fits_table
+from skytally.functions.constraints import category_fits, fits_table, too_long
 from skytally.functions.delays import DELAY_CATEGORIES, DELAYED
 from skytally.operators.events import classify
-from skytally.operators.skew import parallelism
 from skytally.operators.state import collapse, not_stored, stored_among
-from skytally.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, STATUS_COLUMNS, VALUE_COLUMNS
+from skytally.schema import FLIGHT_SCHEMA, STATUS_COLUMNS, VALUE_COLUMNS
 
 INSERTED = "INSERTED"
 UPDATED = "UPDATED"
@@ -21,16 +20,14 @@ CONFLICT = "CONFLICT"
 REFUSED = "REFUSED"
 
 
-def with_new_ids(rows: DataFrame, last_id: int) -> DataFrame:
-    """Give rows with distinct ``flight_id`` values each a different ``id`` above ``last_id``.
+def with_new_ids(rows: DataFrame, last_id: int, lane: str, lanes: int) -> DataFrame:
+    """Give each row whose ``id`` is null a different one above ``last_id``.
 
-    Flights are hashed into lanes that count side by side, so no task sees all of them and a
-    repeated task hands out the same numbers. Like a database sequence, the ids have gaps.
+    The column ``lane`` is below ``lanes``. Lanes count side by side, so no task sees all flights
+    and a repeated task hands out the same numbers. Like a database sequence, the ids have gaps.
     """
-    lanes = parallelism(rows.sparkSession)
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64("flight_id"), F.lit(lanes)))
-    place = F.row_number().over(Window.partitionBy("lane").orderBy("flight_id")).cast("long")
-    return laned.withColumn("id", (place - 1) * lanes + F.col("lane") + 1 + last_id).drop("lane")
+    place = F.count_if(F.col("id").isNull()).over(Window.partitionBy(lane).orderBy("flight_id"))
+    return rows.withColumn("id", F.coalesce("id", (place - 1) * lanes + F.col(lane) + 1 + last_id))
 
 
 def with_defaults(entries: DataFrame) -> DataFrame:
@@ -45,7 +42,7 @@ def with_defaults(entries: DataFrame) -> DataFrame:
     )
 
 
-def new_flights(flights: DataFrame, entries: DataFrame, last_id: int) -> DataFrame:
+def new_flights(flights: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows that inserting ``entries`` adds: the first fit entry of each unknown flight."""
     firsts = (
         _fit_entries(entries)
@@ -53,11 +50,11 @@ def new_flights(flights: DataFrame, entries: DataFrame, last_id: int) -> DataFra
         .agg(F.min_by(F.struct("entry_id", *VALUE_COLUMNS, "created_at"), "entry_id").alias("row"))
         .select("flight_id", "row.*")
     )
-    return with_new_ids(not_stored(firsts, flights), last_id).select("entry_id", *FLIGHT_COLUMNS)
+    return not_stored(firsts, flights)
 
 
 def insert_outcomes(entries: DataFrame, inserted: DataFrame) -> DataFrame:
-    """What became of each entry, given the rows of ``new_flights``."""
+    """What became of each entry, given the rows of ``new_flights`` with their ``id``."""
     shown = ("id", "delay_minutes", "delay_category", "created_at")
     judged = with_defaults(entries).select("entry_id", "flight_id", _entry_fits().alias("fit"))
     outcome = F.when(F.col("id").isNotNull(), INSERTED).when(F.col("fit"), CONFLICT)
@@ -66,11 +63,11 @@ def insert_outcomes(entries: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def corrections(entries: DataFrame, last_id: int) -> DataFrame:
+def corrections(entries: DataFrame) -> DataFrame:
     """One row per flight: status, delay and category as last entered, the rest as first entered."""
     others = [name for name in (*VALUE_COLUMNS, "created_at") if name not in STATUS_COLUMNS]
     changes = collapse(_fit_entries(entries), ["flight_id"], "entry_id", others, STATUS_COLUMNS)
-    return with_new_ids(changes, last_id).select(*FLIGHT_COLUMNS)
+    return changes.select("flight_id", *VALUE_COLUMNS, "created_at")
 
 
 def corrected_flights(flights: DataFrame, changes: DataFrame) -> DataFrame:
@@ -88,9 +85,10 @@ def corrected_flights(flights: DataFrame, changes: DataFrame) -> DataFrame:
     return both.select("flight_id", *values)
 
 
-def delete_keys(flights: DataFrame, removals: DataFrame) -> DataFrame:
-    """The flights that ``removals`` does not name."""
-    return flights.join(removals.select("flight_id").distinct(), "flight_id", "left_anti")
+def named_flights(requests: DataFrame) -> DataFrame:
+    """Each ``flight_id`` of ``requests`` once, without those that no stored flight can have."""
+    possible = F.col("flight_id").isNotNull() & ~too_long("flight_id")
+    return requests.where(possible).select("flight_id").distinct()
 
 
 def repaired_flights(flights: DataFrame) -> DataFrame:

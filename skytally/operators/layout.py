@@ -11,22 +11,22 @@ _SAMPLE_ROWS = 20_000
 
 
 def z_ordered(
-    rows: DataFrame, columns: Sequence[str], unique: str, row_count: int, files: int
+    rows: DataFrame, columns: Sequence[str], bucket: str, buckets: int, tasks: int
 ) -> DataFrame:
-    """All of ``rows`` in ``files`` sorted partitions, close together in each of ``columns``.
+    """Flights sorted by ``bucket``, and within it close together in each of ``columns``.
 
     A plain sort helps only filters on its leading column. Here every column is cut into ranges
     of equal size and the bits of the range numbers are interleaved, so each column gets a share
-    of the order. ``unique`` breaks ties, which lets a very common combination span several files.
+    of the order. With more ``tasks`` than ``buckets``, a bucket is cut into stretches of that order.
     """
     if not 0 < len(columns) * _BITS_PER_COLUMN < 64:
         raise ValueError(f"cannot arrange rows by {len(columns)} columns")
-    return (
-        _with_curve(rows, _range_cuts(rows, columns, row_count))
-        .repartitionByRange(files, "_curve", unique)
-        .sortWithinPartitions("_curve")
-        .drop("_curve")
-    )
+    curved = _with_curve(rows, _range_cuts(rows, columns, rows.count()))
+    if tasks > buckets:
+        dealt = curved.repartitionByRange(tasks, bucket, "_curve", "flight_id")
+    else:
+        dealt = curved.repartition(tasks, bucket)
+    return dealt.sortWithinPartitions(bucket, "_curve").drop("_curve")
 
 
 def _range_cuts(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, Column]:

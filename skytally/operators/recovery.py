@@ -22,9 +22,10 @@ _STAND_INS = {
 def recovered_events(refused: DataFrame, carriers: DataFrame) -> DataFrame:
     """The ``refused`` messages that the flights table can take once mended, classified.
 
-    A missing field is copied from its stand-in, a missing airline is told by the flight's code,
-    and weather that is too long is left out. ``mended`` names the fields that were changed. Nothing
-    is guessed: a message without a status or a destination stays refused.
+    A missing airline is told by the flight's code. Weather that is too long for the table moves,
+    whole, to ``weather_note``. Other missing fields are copied from their stand-ins, which is
+    usually but not always right. ``mended`` names all fields that were changed, and ``estimated``
+    those that rest on a stand-in. A message without a status or a destination stays refused.
     """
     weather = F.col("weather_condition")
     sent = parse_messages(refused).where("well_formed").withColumn("sent", F.struct(*EVENT_FIELDS))
@@ -37,10 +38,17 @@ def recovered_events(refused: DataFrame, carriers: DataFrame) -> DataFrame:
     unnamed = filled.where(F.col("airline").isNull())
     named = spread_join(filled, _airlines(unnamed, carriers), ["flight_id"], by="msg_offset")
     changes = (F.when(~F.col(n).eqNullSafe(F.col("sent")[n]), n) for n in EVENT_FIELDS)
+    estimates = (F.when(F.col("sent")[n].isNull(), n) for n in _STAND_INS)
     return classify(
         named.withColumn("airline", F.coalesce("airline", "airline_by_code"))
         .where(fits_table())
-        .select(*MESSAGE_KEY, F.concat_ws(",", *changes).alias("mended"), *EVENT_FIELDS)
+        .select(
+            *MESSAGE_KEY,
+            F.concat_ws(",", *changes).alias("mended"),
+            F.concat_ws(",", *estimates).alias("estimated"),
+            F.when(weather.isNull(), F.col("sent.weather_condition")).alias("weather_note"),
+            *EVENT_FIELDS,
+        )
     )
 
 

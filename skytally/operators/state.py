@@ -11,9 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.constraints import fits_table
 from skytally.functions.times import HOUR, floor_time
 from skytally.operators.events import accepted_events
-from skytally.schema import CHANGING_COLUMNS, FIXED_COLUMNS, FLIGHT_COLUMNS, VALUE_COLUMNS
+from skytally.schema import (
+    CHANGING_COLUMNS,
+    FIXED_COLUMNS,
+    FLIGHT_COLUMNS,
+    MESSAGE_KEY,
+    MESSAGE_SCHEMA,
+    VALUE_COLUMNS,
+)
 
 _FROM_LAST_ARRIVAL = (*CHANGING_COLUMNS, "last_arrival")
 
@@ -67,12 +75,10 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     """
     changing = [name for name in changes.columns if name in _FROM_LAST_ARRIVAL]
     fixed = [name for name in changes.columns if name not in (*changing, "flight_id")]
-    # A message that is delivered again is given a new id; the lower one is the one already stored.
-    earliest = F.struct(*(name for name in ("first_arrival", "id") if name in fixed))
     return (
         changes.groupBy("flight_id")
         .agg(
-            F.min_by(F.struct(*fixed), earliest).alias("first"),
+            F.min_by(F.struct(*fixed), F.struct("first_arrival")).alias("first"),
             F.max_by(F.struct(*changing), F.struct("last_arrival")).alias("last"),
         )
         .select("flight_id", "first.*", "last.*")
@@ -80,23 +86,54 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
-    """What ``fold_changes`` makes of both together, given that each has one row per flight.
+def apply_changes(known: DataFrame, changes: DataFrame, feed: str | None) -> DataFrame:
+    """The stored rows that ``changes``, one per flight, make of the ``known`` ones.
 
-    As a join this reads only the columns that a query goes on to use, and a few changes meet a
-    large table without moving it.
+    Offsets can be compared only within a ``feed``. So a row keeps the feed and arrival of its fixed
+    values, and in ``last_arrivals`` how far each feed has got: what comes again, or from before
+    that, overwrites nothing. A batch job has no feed; it always overwrites and leaves these marks.
+    A new flight's ``id`` is left null.
     """
-    stored_first, stored_last = F.col("stored.first_arrival"), F.col("stored.last_arrival")
-    came_first = F.col("change.first_arrival") < stored_first
-    came_last = F.struct(F.col("change.last_arrival")) > F.struct(stored_last)
-
-    def chosen(name: str) -> Column:
-        wins = came_last if name in _FROM_LAST_ARRIVAL else came_first
-        return F.when(wins, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
-
-    values = (chosen(name) for name in flights.columns if name != "flight_id")
-    updated = flights.alias("stored").join(changes.alias("change"), "flight_id", "left")
-    return updated.select("flight_id", *values).unionByName(not_stored(changes, flights))
+    is_new, first, last = F.col("stored.id").isNull(), "first_arrival", F.col("last_arrival")
+    marks, source = F.col("last_arrivals"), F.lit(feed).cast("string")
+    is_earlier = F.col(f"change.{first}") < F.col(f"stored.{first}")
+    came_first = is_new | ((F.col("first_feed") == source) & is_earlier)
+    came_last = F.coalesce(last > F.try_element_at(marks, source), F.lit(True))
+
+    def chosen(name: str, wins: Column) -> Column:
+        return F.when(wins, F.col(f"change.{name}")).otherwise(F.col(f"stored.{name}"))
+
+    values = {name: chosen(name, came_first) for name in (*FIXED_COLUMNS, "created_at", first)}
+    values |= {name: chosen(name, came_last) for name in CHANGING_COLUMNS}
+    if feed is not None:
+        own = F.create_map(source, F.greatest(last, F.try_element_at(marks, source)))
+        others = F.map_filter(marks, lambda name, _: name != source)
+        values["last_arrivals"] = F.coalesce(F.map_concat(others, own), own)
+        values["first_feed"] = F.when(is_new, source).otherwise(F.col("first_feed"))
+    both = changes.alias("change").join(known.alias("stored"), "flight_id", "left")
+    return both.select(*(values.get(name, F.col(name)).alias(name) for name in known.columns))
+
+
+def deciding_messages(parsed: DataFrame) -> DataFrame:
+    """Each flight's first and last accepted message and every refused one, once and as sent.
+
+    ``kept_as`` is ``FIRST``, ``LAST``, ``ONLY`` or ``REFUSED``. A refused message is a group of its
+    own, so one parse and one aggregate serve both kinds.
+    """
+    arrival, message = F.struct(*MESSAGE_KEY), F.struct(*MESSAGE_SCHEMA.names)
+    flight = F.when(fits_table(), F.col("flight_id")).alias("flight")
+    ends = parsed.groupBy(flight, F.when(~fits_table(), arrival)).agg(
+        F.min_by(message, arrival).alias("first"),
+        F.when(F.min(arrival) < F.max(arrival), F.max_by(message, arrival)).alias("last"),
+    )
+    kept = ends.select("*", F.posexplode(F.array_compact(F.array("first", "last"))))
+    kept_as = (
+        F.when(F.col("flight").isNull(), "REFUSED")
+        .when(F.col("last").isNull(), "ONLY")
+        .when(F.col("pos") == 0, "FIRST")
+        .otherwise("LAST")
+    )
+    return kept.select("col.*", kept_as.alias("kept_as"))
 
 
 def stored_among(flights: DataFrame, named: DataFrame) -> DataFrame:

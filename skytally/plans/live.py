@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.plans import shared_sql as sql
 from skytally.plans.state import FLIGHT_DAY_STATE_SQL, MERGE_EVENTS_SQL
 from skytally.session import scratch_folder
-from skytally.sources.datasets import ALL_FILES, read_table, stream_table
+from skytally.sources.datasets import read_table, stream_table, table_path
 from skytally.streaming import activity, resends, status, trends, trips, watched
 
 
@@ -73,8 +73,9 @@ def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every event with which a flight becomes cancelled or badly delayed.
 
     There is no further alert while the flight stays in that category. Flights start out as stored.
+    The events are streamed in bounded ranges of ``event_seq``, whatever order their files have.
     """
-    events = stream_table(spark, data_dir, "flight_events", ALL_FILES)
+    events = table_path(data_dir, "flight_events")
     alerts = status.Alerts(spark, scratch_folder(spark, "alerts"))
     flights = read_table(spark, data_dir, "flights")
     status.run_disruption_alerts(events, flights, alerts, scratch_folder(spark, "progress"))

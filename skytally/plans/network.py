@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import knock_on, network
+from skytally.analytics import knock_on, network, passengers
 from skytally.functions.times import DAY
 from skytally.plans import shared_sql as sql
 from skytally.plans.period import WEEK_START
@@ -85,3 +85,55 @@ DELAY_CHAINS_SQL = f"""
     )
     SELECT * FROM chains
 """
+
+
+def rebook_cancelled_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cancelled departure, the next flight that really left on its route, and the wait.
+
+    Any airline will do, however much later. Of flights that left together the first by id counts.
+    """
+    return passengers.rebookings(read_table(spark, data_dir, "flight_events"))
+
+
+REBOOK_CANCELLED_DEPARTURES_SQL = f"""
+    WITH legs AS {sql.DEPARTURES}
+    SELECT c.flight_id, c.scheduled_departure, c.origin, c.destination,
+        n.flight_id AS next_flight_id, n.actual_departure AS next_departure,
+        date_diff('microsecond', c.scheduled_departure, n.actual_departure) / 6e7 AS wait_minutes
+    FROM legs c LEFT JOIN (FROM legs WHERE {sql.OPERATED}) n
+        ON n.origin = c.origin AND n.destination = c.destination
+        AND n.actual_departure >= c.scheduled_departure
+    WHERE c.status = 'CANCELLED'
+    QUALIFY row_number() OVER (PARTITION BY c.event_seq ORDER BY next_departure, next_flight_id) = 1
+"""
+
+
+def broken_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and transfer airport, the connections on offer and those that were broken.
+
+    A connection is two flights of one airline, scheduled 30 to 120 minutes apart. It is cancelled
+    with either flight, undecided without both actual times, and missed if under 30 minutes were
+    left between them.
+    """
+    return passengers.connection_outcomes(read_table(spark, data_dir, "flight_events"))
+
+
+BROKEN_CONNECTIONS_SQL = f"""
+    WITH legs AS {sql.DEPARTURES}, pairs AS (
+        SELECT a.airline, a.destination AS transfer_airport, CASE
+            WHEN 'CANCELLED' IN (a.status, b.status) THEN 'cancelled'
+            WHEN a.actual_arrival IS NULL OR b.actual_departure IS NULL THEN 'undecided'
+            WHEN b.actual_departure < a.actual_arrival + INTERVAL 30 MINUTE THEN 'missed'
+            ELSE 'made'
+        END AS outcome
+        FROM legs a JOIN legs b ON a.airline = b.airline AND a.destination = b.origin
+            AND a.event_seq <> b.event_seq
+            AND b.scheduled_departure >= a.scheduled_arrival + INTERVAL 30 MINUTE
+            AND b.scheduled_departure <= a.scheduled_arrival + INTERVAL 120 MINUTE
+    )
+    SELECT airline, transfer_airport, count(*) AS connections,
+        count(*) FILTER (outcome = 'cancelled') AS cancelled,
+        count(*) FILTER (outcome = 'undecided') AS undecided,
+        count(*) FILTER (outcome = 'missed') AS missed, count(*) FILTER (outcome = 'made') AS made
+    FROM pairs GROUP BY ALL
+"""

@@ -125,6 +125,18 @@ VALID_EVENTS = classified("flight_events", VALID)
 ACCEPTED_EVENTS = classified("flight_events", FITS)
 ACCEPTED_MESSAGES = classified(PARSED_MESSAGES, FITS)
 
+ENTRIES = f"""(
+    SELECT *, {FITS} AND coalesce(length(delay_category) <= 20, false) AS fit
+    FROM (
+        SELECT * REPLACE (coalesce(delay_minutes, 0) AS delay_minutes),
+            NULL::VARCHAR AS weather_condition, entered_at AS created_at
+        FROM flight_entries
+    )
+)"""
+
+# What an entry overwrites in a stored flight.
+CORRECTED = ("status", "delay_minutes", "delay_category")
+
 DEPARTURES = f"""(
     SELECT *, date_trunc('hour', scheduled_departure) AS hour_start
     FROM {VALID_EVENTS}

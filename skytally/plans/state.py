@@ -42,8 +42,9 @@ def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, and merging the same events again changes nothing.
     """
     table = flights_copy(spark, data_dir)
+    before = table.ensure()
     edits.merge(table, read_table(spark, data_dir, "flight_events"))
-    return table.read_with_actions()
+    return table.read_with_actions(since=before)
 
 
 MERGE_EVENTS_SQL = f"""
@@ -55,15 +56,6 @@ MERGE_EVENTS_SQL = f"""
     FROM (FROM flights UNION ALL BY NAME FROM {sql.ACCEPTED_EVENTS}) GROUP BY flight_id
 """
 
-_ENTRIES = f"""(
-    SELECT *, {sql.FITS} AND coalesce(length(delay_category) <= 20, false) AS fit
-    FROM (
-        SELECT * REPLACE (coalesce(delay_minutes, 0) AS delay_minutes),
-            NULL::VARCHAR AS weather_condition, entered_at AS created_at
-        FROM flight_entries
-    )
-)"""
-
 
 def insert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the hand-made entries into a copy of the flights table, and report each outcome.
@@ -84,7 +76,7 @@ INSERT_FLIGHTS_SQL = f"""
     FROM (
         SELECT *, fit AND flight_id NOT IN (SELECT flight_id FROM flights)
             AND entry_id = min(entry_id) OVER (PARTITION BY flight_id, fit) AS is_new
-        FROM {_ENTRIES}
+        FROM {sql.ENTRIES}
     )
 """
 
@@ -102,9 +94,9 @@ def upsert_status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_STATUS_CORRECTIONS_SQL = f"""
     SELECT flight_id,
-        {sql.folded("entry_id NULLS FIRST", ("status", "delay_minutes", "delay_category"))},
+        {sql.folded("entry_id NULLS FIRST", sql.CORRECTED)},
         first(created_at ORDER BY entry_id NULLS FIRST) AS created_at
-    FROM (FROM flights UNION ALL BY NAME FROM {_ENTRIES} WHERE fit) GROUP BY flight_id
+    FROM (FROM flights UNION ALL BY NAME FROM {sql.ENTRIES} WHERE fit) GROUP BY flight_id
 """
 
 

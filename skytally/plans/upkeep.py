@@ -1,6 +1,6 @@
 """The scheduled jobs: maintenance, statistics, the health check and the archive."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +23,9 @@ def daily_maintenance(
     The table is compacted and its statistics are refreshed first; if that fails, nothing is logged.
     The figures cover the whole table and are stamped ``as_of``.
     """
-    statistics_log = scratch_folder(spark, "statistics-log")
-    return maintenance.run_daily_maintenance(flights_copy(spark, data_dir), statistics_log, as_of)
+    table, statistics_log = flights_copy(spark, data_dir), scratch_folder(spark, "statistics-log")
+    # Nobody else reads this copy, so its superseded files can go at once.
+    return maintenance.run_daily_maintenance(table, statistics_log, as_of, retention=timedelta(0))
 
 
 DAILY_MAINTENANCE_SQL = f"""
@@ -71,9 +72,7 @@ def flights_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per column. Distinct values are estimated, and everything else is exact.
     """
-    table = flights_copy(spark, data_dir)
-    table.ensure()
-    return maintenance.refresh_statistics(table)
+    return maintenance.refresh_statistics(flights_copy(spark, data_dir))
 
 
 def hourly_health_report(

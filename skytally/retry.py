@@ -8,6 +8,9 @@ from typing import TypeVar
 
 log = logging.getLogger(__name__)
 
+# How long one attempt to reach a database or a broker may take.
+CONNECT_SECONDS = 5
+
 Result = TypeVar("Result")
 
 

@@ -1,27 +1,32 @@
 """Offering stored tables in Spark's catalog, to SQL users and tools without this library."""
 
 import re
+from collections.abc import Collection
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.stored import StoredTable
+from skytally.sources.files import Folder
 
 
-def offer_in_catalog(table: StoredTable, name: str, columns: StructType) -> bool:
-    """Point the catalog table ``name`` at the rows that ``table`` had when it was last rewritten.
+def offer_as_view(
+    spark: SparkSession, name: str, root: Folder, folders: Collection[str], columns: StructType
+) -> None:
+    """Point the view ``name`` at the Parquet files in some subfolders of ``root``.
 
-    Readers switch from the old files to the new ones in one step. Returns False, and leaves the
-    catalog alone, if the table has no rows.
+    Unlike a table's file list, a view is never cached, so every session that shares the catalog
+    sees the new files with its next query.
     """
+    if folders:
+        pattern = f"{root.absolute()}/{{{','.join(folders)}}}".replace("`", "``")
+        define_view(spark, name, f"SELECT {', '.join(columns.names)} FROM parquet.`{pattern}`")
+    else:
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+        define_view(spark, name, f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or change it in one step without a moment in which it is missing."""
     if not re.fullmatch(r"\w+(\.\w+)*", name):
         raise ValueError(f"not a plain table name: {name!r}")
-    spark, parts = table.spark, table.version().parts
-    if not parts:
-        return False
-    location = table.folder / parts[0].folder
-    if spark.catalog.tableExists(name):
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-    else:
-        spark.catalog.createTable(name, location, "parquet", columns)
-    return True
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")

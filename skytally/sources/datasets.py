@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally import schema
+from skytally.sources.files import Folder
 
 SCHEMAS = {
     "flight_messages": schema.MESSAGE_SCHEMA,
@@ -16,8 +17,8 @@ SCHEMAS = {
     "airports": schema.AIRPORT_SCHEMA,
 }
 
-# As ``files_per_batch``: take all waiting files at once, for when they are not in order.
-ALL_FILES = 2**31 - 1
+# By default a file stream passes over files dated a week before the newest that it has seen.
+ANY_AGE = {"maxFileAge": "365000d"}
 
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
 
@@ -51,14 +52,21 @@ def read_list(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: StructType,
+    files_per_batch: int | None = None,
+    skip_lost: bool = False,
 ) -> DataFrame:
-    """Parquet files as a stream, oldest first. Files that vanish before their turn are skipped.
+    """Parquet files as a stream, oldest first, however old a newly arrived one is.
 
     Without ``files_per_batch``, a backlog is worked off in batches that grow with the cluster, so
-    that a failure costs one batch and not the whole backlog.
+    that a failure costs one batch and not the whole backlog. A file that vanishes before its turn
+    fails the stream, unless ``skip_lost``.
     """
-    reader = spark.readStream.schema(columns).option("ignoreMissingFiles", "true")
+    if not Folder(spark, path).names(""):
+        raise FileNotFoundError(f"nothing to stream at {path}")
+    reader = spark.readStream.schema(columns).options(ignoreMissingFiles=skip_lost, **ANY_AGE)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)

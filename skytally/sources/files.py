@@ -6,6 +6,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """A fresh name for a folder that readers pass over until it is published."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -17,10 +22,18 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def absolute(self) -> str:
+        """The location as any other process would have to name it."""
+        return self._system.makeQualified(self._path()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or ``name`` in it, is there."""
         return self._system.exists(self._path(name))
 
+    def create(self) -> None:
+        """Make the folder if it is absent."""
+        self._system.mkdirs(self._path())
+
     def names(self, pattern: str) -> list[str]:
         """The last part of every path that matches a glob pattern, sorted."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -43,18 +56,33 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole. Returns False if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._path(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self.exists(name) and self._system.rename(self._path(draft), self._path(name))
-        if not created:
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder another name, in one step where the store can rename."""
+        self._system.mkdirs(self._path(new_name).getParent())
+        if not self._system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"cannot rename {self / name} to {new_name}")
+
+    def publish(self, draft: str, name: str) -> bool:
+        """Make the caller's ``draft`` appear whole as ``name``, or discard it if that is taken.
+
+        A rename never overwrites a folder with content, but moves into it. So of two writers that
+        race for a name, the loser finds its draft inside the winner's.
+        """
+        if not self.exists(name):
+            self.move(draft, name)
+            draft = f"{name}/{draft}"
+        has_lost = self.exists(draft)
+        if has_lost:
             self.remove(draft)
-        return created
+        return not has_lost
 
     def remove(self, name: str) -> None:
         """Delete a file or subfolder that the caller created."""

@@ -4,115 +4,126 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructType
 
 from skytally.operators.edits import INSERTED, KEPT, UPDATED, with_new_ids
 from skytally.operators.layout import z_ordered
-from skytally.operators.state import apply_changes, fold_changes
+from skytally.operators.state import apply_changes
 from skytally.retry import Retry
-from skytally.schema import FILTER_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from skytally.sources.stored import Batch, ConcurrentWriteError, StoredTable, Version
+from skytally.schema import FILTER_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, TEXT
+from skytally.sources.catalog import offer_as_view
+from skytally.sources.outputs import Batch, ConcurrentWriteError
+from skytally.sources.stored import KeyedTable, Version
 
 FILE_BYTES = 256 * 1024**2
-_LEAST_FILE_BYTES = 2 * 1024**2
 
-_ARRIVALS = ("first_arrival", "last_arrival")
-_ARRIVAL = StructType().add("turn", "long").add("offset", "long").add("partition", "integer")
+_ARRIVAL = StructType().add("offset", "long").add("partition", "integer")
 
 
-class FlightTable(StoredTable):
+class FlightTable(KeyedTable):
     """Current state, upserted by ``flight_id``.
 
-    Beside its 17 columns a row remembers where its values arrived, so a stream may deliver its
-    messages in any batches and order. Offsets of different feeds cannot be compared: whenever
-    another feed writes, a new *turn* begins, and everything in a later turn counts as later.
+    Beside its 17 columns a row remembers how far each stream has got with its flight, so messages
+    may come in any batches and order, and again after any other job's write.
     """
 
-    schema = StructType(FLIGHT_SCHEMA.fields + [StructField(name, _ARRIVAL) for name in _ARRIVALS])
+    schema = (
+        StructType(list(FLIGHT_SCHEMA.fields))
+        .add("first_feed", TEXT)
+        .add("first_arrival", _ARRIVAL)
+        .add("last_arrivals", MapType(TEXT, _ARRIVAL))
+        .add("inserted_in", "long")
+        .add("changed_in", "long")
+    )
     key = ("flight_id",)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return fold_changes(rows)
-
-    def overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
-        return apply_changes(bulk, recent)
-
-    def figures(self) -> list[Column]:
-        return [*super().figures(), F.max("id").alias("last_id")]
-
     def read(self) -> DataFrame:
         return super().read().select(*FLIGHT_COLUMNS)
 
-    def read_with_actions(self) -> DataFrame:
-        """The table with ``action``: what the feed that wrote last did to each row."""
-        version = self.version()
-        turn = version.notes.get("turn")
+    def read_with_actions(self, since: Version) -> DataFrame:
+        """The table with ``action``: what has been done to each row ``since`` a version."""
         action = (
-            F.when(F.col("first_arrival.turn") == turn, INSERTED)
-            .when(F.col("last_arrival.turn") == turn, UPDATED)
+            F.when(F.col("inserted_in") > since.number, INSERTED)
+            .when(F.col("changed_in") > since.number, UPDATED)
             .otherwise(KEPT)
         )
-        return self.rows(version).select(*FLIGHT_COLUMNS, action.alias("action"))
-
-    def last_id(self, version: Version) -> int:
-        """A number that no ``id`` in a written version exceeds."""
-        return max([0, *(part.figures["last_id"] for part in version.parts)])
+        return super().read().select(*FLIGHT_COLUMNS, action.alias("action"))
 
     def load(self, flights: DataFrame) -> None:
         """Create the table from whole rows, ``id`` and ``created_at`` included."""
-        self.replace(flights, base=Version())
+        self.replace(flights, base=self._unwritten)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> int:
-        """Apply the output of ``fold_changes``, all or nothing. Returns the rows written."""
-        self.ensure()
+        """Apply the output of ``fold_changes``, all or nothing. Returns the flights written."""
+        feed = batch and batch.stream
         return Retry(wait_seconds=0).run(
-            lambda: self._upsert(changes, batch),
+            lambda: self.update(changes, lambda known, new: apply_changes(known, new, feed), batch),
             is_passing=lambda error: isinstance(error, ConcurrentWriteError),
         )
 
-    def amend(self, flights: DataFrame, base: Version) -> int:
-        """Store edited or new whole rows, derived from ``base``, as the latest word on each.
+    def share(self, name: str | None = None) -> None:
+        """Make the table a view ``name`` in Spark's catalog, for SQL without this library.
 
-        Only these rows are written, all or nothing. Returns their number.
+        The table remembers the name, and every job that changes it moves the view on in one step.
+        Without a name, this catches the view up after a job died between those two steps.
         """
-        base, turn = _in_turn(base, feed=None)
-        latest = F.struct(turn, F.lit(0), F.lit(0)).cast(_ARRIVAL)
-        return self.add(flights.withColumn("last_arrival", latest), base=base)
+        version = self.ensure()
+        if name not in (None, version.notes.get("view")):
+            self._offer(name, version)
+            self._commit(_noted(version, view=name))
+        else:
+            self._move_view()
 
     def compact(
         self, columns: Sequence[str] = FILTER_COLUMNS, file_bytes: int = FILE_BYTES
     ) -> None:
-        """Rewrite the table without its superseded rows, in few files arranged by ``columns``.
+        """Rewrite the buckets changed since the last time, in few files arranged by ``columns``.
 
-        The ingest can go on meanwhile: what it adds is kept, and a change may be folded twice.
+        The ingest can go on meanwhile. A bucket that it changes waits for the next compaction.
         """
         base = self.existing_version()
-        if not base.parts:
+        tidy = base.notes.get("tidy", {}) if base.notes.get("order") == list(columns) else {}
+        untidy = {b: name for b, name in base.folders.items() if tidy.get(b) != name}
+        if not untidy:
             return
-        size = sum(self.folder.size(part.folder) for part in base.parts)
-        # A table of middling size gets a file per core, so that reads have files to skip.
-        cores = self.spark.sparkContext.defaultParallelism
-        files = max(math.ceil(size / file_bytes), min(size // _LEAST_FILE_BYTES, cores))
-        row_count = sum(part.rows for part in base.parts)
-        compacted = self._write(z_ordered(self.rows(base), columns, "flight_id", row_count, files))
+        rows = self._placed(self.rows(base, untidy), base)
+        tasks = sum(math.ceil(self.folder.size(name) / file_bytes) for name in untidy.values())
+        written = self._write(z_ordered(rows, columns, "bucket", len(untidy), tasks))
         newest = self.version()
-        if base.parts[0] not in newest.parts:
-            raise ConcurrentWriteError(f"{self.folder.location} was rewritten during compaction")
-        self._publish(newest, compacted + tuple(p for p in newest.parts if p not in base.parts))
-
-    def _upsert(self, changes: DataFrame, batch: Batch | None) -> int:
-        base, turn = _in_turn(self.version(), feed=batch.stream if batch else None)
-        arrivals = {name: F.struct(turn, f"{name}.*") for name in _ARRIVALS}
-        # Every change gets an id; it is kept only for a flight that has none yet.
-        rows = with_new_ids(changes.withColumns(arrivals), self.last_id(base))
-        return self.add(rows, batch, base)
-
-
-def _in_turn(base: Version, feed: str | None) -> tuple[Version, Column]:
-    """``base`` with ``feed`` noted as the last writer, and the number of that feed's turn."""
-    turn = base.notes.get("turn", 0)
-    if feed is None or feed != base.notes.get("feed"):
-        turn += 1
-    return replace(base, notes={"feed": feed, "turn": turn}), F.lit(turn).cast("long").alias("turn")
+        written = {b: name for b, name in written.items() if newest.folders.get(b) == untidy[b]}
+        compacted = replace(newest, folders=newest.folders | written)
+        self._commit(_noted(compacted, tidy=tidy | written, order=list(columns)))
+
+    def _completed(self, merged: DataFrame, base: Version) -> DataFrame:
+        this_version = F.lit(base.number + 1).cast("long")
+        inserted_in = F.when(F.col("id").isNull(), this_version).otherwise(F.col("inserted_in"))
+        marked = merged.withColumns({"inserted_in": inserted_in, "changed_in": this_version})
+        return with_new_ids(marked, base.notes.get("last_id", 0), "bucket", base.buckets)
+
+    def _after_replace(self, version: Version) -> Version:
+        greatest = self.rows(version).agg(F.max("id")).first()[0]
+        return _noted(version, last_id=max(greatest or 0, 0))
+
+    def _after_update(self, version: Version, most_per_bucket: int) -> Version:
+        reserved = most_per_bucket * version.buckets
+        return _noted(version, last_id=version.notes.get("last_id", 0) + reserved)
+
+    def _commit(self, changed: Version) -> None:
+        super()._commit(changed)
+        if "view" in changed.notes:
+            self._move_view()
+
+    def _move_view(self) -> None:
+        """Repeats if another job commits meanwhile, so that the slower job cannot turn it back."""
+        offered = None
+        while (version := self.version()) != offered and "view" in version.notes:
+            self._offer(version.notes["view"], offered := version)
+
+    def _offer(self, name: str, version: Version) -> None:
+        offer_as_view(self.spark, name, self.folder, version.folders.values(), FLIGHT_SCHEMA)
+
+
+def _noted(version: Version, **notes: object) -> Version:
+    return replace(version, notes=version.notes | notes)

@@ -1,245 +1,219 @@
-"""Parquet outputs that change all at once or not at all.
+"""A keyed table as buckets of plain Parquet, which switch to new files all at once.
 
-Overwriting a Parquet folder leaves readers with half a table, and appending to one repeats a
-batch that is replayed. So every write goes to a fresh subfolder, a *part*, and counts only once a
-small numbered *version* file lists it. That file also records the last batch of each stream.
+Every bucket is one complete folder. A change writes new folders for the buckets that it touches,
+and then a version whose notes name each bucket's folder. Reading is a plain scan of those folders.
 """
 
-import json
-import time
 import uuid
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from skytally.sources.files import Folder
+from skytally.session import cached
+from skytally.sources.files import draft_name
+from skytally.sources.outputs import Batch, Versioned
 
+# The most keys that are broadcast at once.
+BROADCAST_KEYS = 1_000_000
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table first. Nothing was changed, and the write can be repeated."""
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Names a micro-batch. It stays the same when the batch is replayed after a restart."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Part:
-    """A subfolder of Parquet files and the figures that were measured while writing it."""
-
-    folder: str
-    figures: dict[str, int | None]
-
-    @property
-    def rows(self) -> int:
-        """The number of rows in the files."""
-        return self.figures["rows"]
+# Takes the stored rows of some keys and their changes, and returns the rows to store instead.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 stands for a table that has not been written yet."""
 
-    number: int = 0
-    parts: tuple[Part, ...] = ()
+    number: int
+    buckets: int
+    folders: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, str | int | None] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been applied already."""
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
-class StoredTable:
+class KeyedTable(Versioned):
     """A table at ``location`` that starts out with the rows ``initial``, or empty.
 
-    Subclasses declare ``schema``. One that also has a ``key`` says in ``combine`` how added rows
-    merge with those stored under the same key, so that a batch is written without reading the
-    table. Keys are never null.
+    Subclasses declare ``schema`` and a ``key``, which is never null. A new table gets ``buckets``
+    hash buckets, by default one per core.
     """
 
-    schema: StructType | str
-    key: Sequence[str] = ()
-
-    # How long readers may go on using files that a newer version no longer lists.
-    retention = timedelta(hours=1)
+    key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, location)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        initial: DataFrame | None = None,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, location)
         self._initial = initial
-        self._created: set[str] = set()
-        self._retired: deque[tuple[float, str]] = deque()
-        if isinstance(self.schema, str):
-            self.schema = StructType.fromDDL(self.schema)
+        self._unwritten = Version(0, buckets or spark.sparkContext.defaultParallelism)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Merge rows that share a key. Order and grouping of the mergers must not matter."""
-        return rows
-
-    def overlay(self, bulk: DataFrame, recent: DataFrame) -> DataFrame:
-        """Merge ``recent`` rows into the ``bulk``, whose other keys pass by ungrouped."""
-        key = list(self.key)
-        touched = bulk.join(recent, key, "left_semi").unionByName(recent)
-        return bulk.join(recent, key, "left_anti").unionByName(self.combine(touched))
+    def bucket(self, version: Version) -> Column:
+        """A row's bucket, from its key. A table whose changes cluster in time goes by day."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(version.buckets))
 
-    def figures(self) -> list[Column]:
-        """Aggregates to keep with every part."""
-        return [F.count(F.lit(1)).alias("rows")]
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """For ``add``: merge the rows that share a key into one."""
+        raise NotImplementedError
 
     def version(self) -> Version:
         """The newest version."""
-        number = self._newest_number()
-        if not number:
-            return Version()
-        saved = json.loads(self.folder.read_text(_version_file(number)))
-        return Version(**saved | {"parts": tuple(Part(**part) for part in saved["parts"])})
+        notes = self._notes_of(self._newest_number())
+        return Version(**notes) if notes else self._unwritten
+
+    def ensure(self) -> Version:
+        """Create the table if it is absent, and return its newest version."""
+        if not self.exists():
+            if self._initial is None:
+                self._commit(self._unwritten)
+            else:
+                self.replace(self._initial, self._unwritten)
+        return self.version()
 
     def existing_version(self) -> Version:
         """The newest version, for jobs that must fail and not create a table that is missing."""
         if self._initial is None and not self.exists():
-            raise FileNotFoundError(f"no table at {self.folder.location}")
-        self.ensure()
-        return self.version()
+            raise self._missing()
+        return self.ensure()
 
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return self._newest_number() > 0
-
-    def ensure(self) -> None:
-        """Create the table if it is absent."""
-        if not self.exists():
-            parts = () if self._initial is None else self._write(self._initial)
-            self._publish(Version(), parts)
+    def holds(self, batch: Batch) -> bool:
+        """Whether ``batch`` has been applied already."""
+        return self.version().holds(batch)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the DataFrame holds."""
-        return self.rows(self.version())
-
-    def rows(self, version: Version) -> DataFrame:
-        """All columns of one version."""
-        if not version.number:
-            if self._initial is None:
-                raise FileNotFoundError(f"no table at {self.folder.location}")
-            return self._conform(self._initial)
-        if len(version.parts) < 2 or not self.key:
-            return self._scan(version.parts)
-        bulk, recent = self._scan(version.parts[:1]), self._combined(version.parts[1:])
-        return self.overlay(bulk, recent).select(*self.schema.names)
-
-    def rows_for(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The written rows that match ``keys``, which holds some of the key columns."""
-        return self._combined((version or self.version()).parts, keys)
-
-    def add(self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None) -> int:
-        """Add rows that are already combined among themselves, and return their number.
-
-        An empty or replayed batch changes nothing. Rows that were derived from the table name
-        their ``base``, so that they are refused if another job has changed it since.
-        """
-        if base is None:
-            self.ensure()
-            base = self.version()
-        added = () if base.holds(batch) else self._write(rows)
-        if added:
-            self._publish(base, self._with_small_parts_joined(base.parts) + added, batch)
-        return sum(part.rows for part in added)
-
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
-    ) -> None:
+        if (version := self.version()).number:
+            return self.rows(version)
+        if self._initial is None:
+            raise self._missing()
+        return self._conform(self._initial)
+
+    def rows(self, version: Version, buckets: Iterable[int | str] | None = None) -> DataFrame:
+        """All columns of one version, or of some of its buckets."""
+        names = version.folders if buckets is None else map(str, buckets)
+        return self._scan(version.folders[name] for name in names if name in version.folders)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with these keys. Only their buckets are read."""
+        version, keys = self.version(), keys.select(*self.key)
+        counts = dict(keys.groupBy(self.bucket(version)).count().collect())
+        keys = _broadcast_if_few(keys, sum(counts.values()))
+        return self.rows(version, counts).join(keys, list(self.key), "left_semi")
+
+    def replace(self, rows: DataFrame, base: Version | None = None) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
         base = base or self.version()
-        if not base.holds(batch):
-            self._publish(base, self._write(rows), batch)
-
-    def unused_folders(self) -> list[str]:
-        """Parts that the newest version does not list, for a retention policy to clear."""
-        present = [f"parts/{name}" for name in self.folder.names("parts/*")]
-        in_use = {part.folder for part in self.version().parts}
-        return [self.folder / name for name in present if name not in in_use]
-
-    def _newest_number(self) -> int:
-        name = self.folder.last_name("versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, with nulls for any that ``rows`` lacks."""
-        present = set(rows.columns)
-        return rows.select(
-            *(
-                column.name if column.name in present else _null(column)
-                for column in self.schema.fields
-            )
-        )
-
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return self._conform(self.spark.range(0).select()).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(self.folder / p.folder for p in parts))
-
-    def _combined(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return self.combine(rows) if len(parts) > 1 else rows
-
-    def _write(self, rows: DataFrame) -> tuple[Part, ...]:
-        """Write a new part, or none if there are no rows."""
-        name = f"parts/{uuid.uuid4().hex}"
-        self._conform(rows).write.parquet(self.folder / name)
-        # An Observation would save this read, but in Spark 4.1 it breaks the session's ML models.
-        written = self.spark.read.schema(self.schema).parquet(self.folder / name)
-        part = Part(name, written.agg(*self.figures()).first().asDict())
-        if not part.rows:
-            self.folder.remove(name)
-            return ()
-        self._created.add(name)
-        return (part,)
-
-    def _with_small_parts_joined(self, parts: tuple[Part, ...]) -> tuple[Part, ...]:
-        """Rewrite the newest parts as one while they rival the part before them in size.
-
-        Sizes then fall by half from part to part: a reader opens few of them, and a large table is
-        rewritten only after a like amount of change, never for a small batch.
+        folders = self._write(self._placed(rows, base).hint("rebalance", "bucket"))
+        self._commit(self._after_replace(replace(base, folders=folders)))
+
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """``update`` the table by combining ``rows`` with those stored under the same keys."""
+        changes = self._conform(rows)
+        return self.update(changes, lambda known, new: self.combine(known.unionByName(new)), batch)
+
+    def update(
+        self,
+        changes: DataFrame,
+        merge: Merge,
+        batch: Batch | None = None,
+        base: Version | None = None,
+    ) -> int:
+        """Store what ``merge`` makes of the keys in ``changes``, and return the number of changes.
+
+        Untouched buckets are not opened. The others are rewritten a few at a time, with their
+        changed keys broadcast, so their remaining rows go from file to file without a shuffle.
+
+        An empty or replayed batch changes nothing. Changes that were derived from the table name
+        their ``base``, so that they are refused if another job has changed it since.
         """
-        keep = len(parts) - 1
-        while keep > 0 and 2 * sum(part.rows for part in parts[keep:]) >= parts[keep - 1].rows:
-            keep -= 1
-        if keep == len(parts) - 1:
-            return parts
-        return parts[:keep] + self._write(self.combine(self._scan(parts[keep:])))
-
-    def _publish(self, base: Version, parts: tuple[Part, ...], batch: Batch | None = None) -> None:
-        batches = base.batches | ({batch.stream: batch.number} if batch else {})
-        version = replace(base, number=base.number + 1, parts=parts, batches=batches)
-        name, text = _version_file(version.number), json.dumps(asdict(version))
-        if self._newest_number() != base.number or not self.folder.create_text(name, text):
-            raise ConcurrentWriteError(f"{self.folder.location} changed during the write")
-        self._created.add(name)
-        self._clear_own_leftovers(in_use={name, *(part.folder for part in parts)})
-
-    def _clear_own_leftovers(self, in_use: set[str]) -> None:
-        """Remove what this object wrote and readers no longer need. Nothing else is touched."""
-        now = time.monotonic()
-        self._retired.extend((now, name) for name in self._created - in_use)
-        self._created &= in_use
-        while self._retired and now - self._retired[0][0] >= self.retention.total_seconds():
-            self.folder.remove(self._retired.popleft()[1])
-
-
-def _null(column: StructField) -> Column:
-    return F.lit(None).cast(column.dataType).alias(column.name)
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
+        base, key, written = base or self.ensure(), list(self.key), {}
+        if base.holds(batch):
+            return 0
+        with cached(changes):
+            counts = dict(changes.groupBy(self.bucket(base)).count().collect())
+            for wave in _waves(counts):
+                own = changes if wave == counts else changes.where(self.bucket(base).isin(*wave))
+                keys = _broadcast_if_few(own.select(key), sum(wave.values()))
+                stored = self.rows(base, wave)
+                merged = self._placed(merge(stored.join(keys, key, "left_semi"), own), base)
+                merged = self._completed(merged.repartition("bucket"), base)
+                others = self._placed(stored.join(keys, key, "left_anti"), base)
+                written |= self._write(others.unionByName(merged))
+        if counts:
+            folders = {b: name for b, name in base.folders.items() if int(b) not in counts}
+            batches = base.batches | ({batch.stream: batch.number} if batch else {})
+            changed = replace(base, folders=folders | written, batches=batches)
+            self._commit(self._after_update(changed, max(counts.values())))
+        return sum(counts.values())
+
+    def _completed(self, merged: DataFrame, base: Version) -> DataFrame:
+        """A subclass's last step on changed rows, which are grouped by ``bucket``."""
+        return merged
+
+    def _after_replace(self, version: Version) -> Version:
+        """A subclass's notes on freshly written folders."""
+        return version
+
+    def _after_update(self, version: Version, most_per_bucket: int) -> Version:
+        """A subclass's notes on an update with at most so many changes in a bucket."""
+        return version
+
+    def _placed(self, rows: DataFrame, version: Version) -> DataFrame:
+        return self._conform(rows).withColumn("bucket", self.bucket(version))
+
+    def _write(self, placed: DataFrame) -> dict[str, str]:
+        """Write a new folder for each bucket that has rows, and return them by bucket."""
+        parent = f"data/{uuid.uuid4().hex}"
+        placed.write.partitionBy("bucket").parquet(self.folder / parent)
+        names = self.folder.names(f"{parent}/bucket=*")
+        return {name.removeprefix("bucket="): f"{parent}/{name}" for name in names}
+
+    def _commit(self, changed: Version) -> None:
+        """Switch to ``changed``, which still has the number of the version that it replaces."""
+        before = self._notes_of(changed.number) if self._newest_number() == changed.number else {}
+        number = changed.number + 1
+        self._switch(draft_name(), number, asdict(replace(changed, number=number)))
+        added = _with_parents(changed.folders) - _with_parents(before.get("folders", {}))
+        self._own |= dict.fromkeys(added)
+
+    def _present(self) -> list[str]:
+        parents = [f"data/{name}" for name in self.folder.names("data/*")]
+        buckets = [f"{p}/{name}" for p in parents for name in self.folder.names(f"{p}/bucket=*")]
+        return [*super()._present(), *buckets, *parents]
+
+    def _in_use(self) -> set[str]:
+        return super()._in_use() | _with_parents(self.version().folders)
+
+
+def day_number(time: str) -> Column:
+    """A ``bucket`` for tables keyed by a date or a time: the days since 1970."""
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def _with_parents(folders: Mapping[str, str]) -> set[str]:
+    return {part for name in folders.values() for part in (name, name.rpartition("/")[0])}
+
+
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct()
+
+
+def _waves(counts: Mapping[int, int]) -> Iterator[dict[int, int]]:
+    """The buckets in groups whose changes can be broadcast; a bucket with more is on its own."""
+    wave, total = {}, 0
+    for bucket, count in counts.items():
+        if wave and total + count > BROADCAST_KEYS:
+            yield wave
+            wave, total = {}, 0
+        wave[bucket], total = count, total + count
+    if wave:
+        yield wave

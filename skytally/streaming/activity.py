@@ -9,21 +9,25 @@ from skytally.functions.delays import is_cancelled
 from skytally.functions.times import floor_time, interval
 from skytally.operators.events import valid_events
 from skytally.operators.spans import merge_spans
-from skytally.sources.stored import Batch, StoredTable
+from skytally.sources.outputs import Batch, BatchLog, Snapshots
 from skytally.streaming.running import DRAIN, Pace, run_stream
 
 
-class UpdateSessions(StoredTable):
+class UpdateSessions(BatchLog):
     """Each flight's bursts of reports, with more than ``gap`` between one and the next."""
 
     schema = """
         flight_id string, session_start timestamp_ntz, session_end timestamp_ntz,
         events bigint, max_delay int, ever_cancelled boolean
     """
-    key = ("flight_id",)
     gap = timedelta(hours=3)
 
+    def read(self) -> DataFrame:
+        """The sessions, with the pieces that different batches added joined up."""
+        return self.combine(super().read())
+
     def combine(self, rows: DataFrame) -> DataFrame:
+        """Join the spans of a flight that lie within ``gap`` of each other."""
         return merge_spans(
             rows,
             "flight_id",
@@ -36,7 +40,7 @@ class UpdateSessions(StoredTable):
         )
 
 
-class _AirportActivity(StoredTable):
+class _AirportActivity(Snapshots):
     """The spans in which each airport never fell silent; about one row per silence.
 
     Rows without an airport are kept under null, because they too advance the feed's clock.
@@ -45,7 +49,7 @@ class _AirportActivity(StoredTable):
     schema = "airport string, first_sign timestamp_ntz, last_sign timestamp_ntz"
 
 
-class Silences(StoredTable):
+class Silences(Snapshots):
     """Every pause of an airport; ``resumed_at`` is null while it lasts."""
 
     schema = "airport string, silent_from timestamp_ntz, resumed_at timestamp_ntz"
@@ -83,18 +87,20 @@ def run_silence_watch(
     gap: timedelta = timedelta(minutes=60),
 ) -> None:
     """Keep ``silences`` of more than ``gap`` current. Any row is a sign of life, valid or not."""
-    activity = _AirportActivity(silences.spark, silences.folder / "activity")
+    activity = _AirportActivity(silences.spark, silences.folder / "_activity")
 
-    def write_batch(signs: DataFrame, batch: Batch) -> None:
+    def write_batch(signs: DataFrame, _: Batch) -> None:
         slots = signs.groupBy("airport", floor_time(F.col("received_at"), gap)).agg(
             F.min("received_at").alias("first_sign"), F.max("received_at").alias("last_sign")
         )
         spans = activity.read().unionByName(slots.select(*activity.schema.names))
-        activity.replace(merge_spans(spans, "airport", "first_sign", "last_sign", gap), batch)
-        silences.replace(_pauses(activity.read(), gap), batch)
+        # Merging the same spans again changes nothing, so a replayed batch needs no mark.
+        activity.replace(merge_spans(spans, "airport", "first_sign", "last_sign", gap))
+        silences.replace(_pauses(activity.read(), gap))
 
     activity.ensure()
     silences.ensure()
+    pace = pace.reclaiming(activity, silences)
     run_stream(events.select("airport", "received_at"), write_batch, progress, pace)
 
 

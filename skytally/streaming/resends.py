@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from skytally.functions.constraints import is_valid
 from skytally.schema import EVENT_FIELDS, EVENT_SCHEMA
-from skytally.sources.stored import StoredTable
+from skytally.sources.outputs import BatchLog
 from skytally.streaming.running import DRAIN, STATE_ON_DISK, Pace, run_aggregation
 
 
-class DistinctEvents(StoredTable):
+class DistinctEvents(BatchLog):
     """Each distinct valid event once, unchanged."""
 
     schema = EVENT_SCHEMA

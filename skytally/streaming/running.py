@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from threading import Event
-from time import monotonic
+from time import monotonic, sleep
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.session import session_settings
-from skytally.sources.stored import Batch, StoredTable
+from skytally.sources.ordered import OrderedBacklog
+from skytally.sources.outputs import Batch, BatchLog, Versioned
+from skytally.sources.stored import KeyedTable
 
 # Settings for a stream whose state never expires, and so cannot be kept in memory.
 STATE_ON_DISK = {
@@ -32,12 +35,14 @@ class Pace:
     With ``every`` it looks for new input that often, without end; otherwise it takes what is
     there and finishes. Either way it ends early after ``time_limit`` or once ``stop`` is set.
     A live stream also calls ``meanwhile`` that often, alongside its batches and even without any.
+    Given a ``retention``, it deletes its own superseded files once they have been so for that long.
     """
 
     every: timedelta | None = None
     time_limit: timedelta | None = None
     stop: Event | None = None
     meanwhile: Callable[[], None] | None = None
+    retention: timedelta | None = None
 
     @property
     def is_live(self) -> bool:
@@ -50,6 +55,17 @@ class Pace:
             return {"availableNow": True}
         return {"processingTime": f"{self.every // timedelta(milliseconds=1)} milliseconds"}
 
+    def reclaiming(self, *tables: Versioned) -> Self:
+        """This pace, with the ``retention`` applied to ``tables`` alongside the batches."""
+
+        def also_reclaim() -> None:
+            if self.meanwhile is not None:
+                self.meanwhile()
+            for table in tables:
+                table.reclaim(self.retention)
+
+        return self if self.retention is None else replace(self, meanwhile=also_reclaim)
+
     def is_over(self, elapsed: timedelta) -> bool:
         """Whether a stream that has run this long should be stopped."""
         timed_out = self.time_limit is not None and elapsed >= self.time_limit
@@ -83,6 +99,28 @@ def run_stream(
     _await_end(query, pace)
 
 
+def run_in_order(
+    backlog: OrderedBacklog,
+    write_batch: Callable[[DataFrame, Batch], object],
+    progress: str,
+    pace: Pace = DRAIN,
+) -> None:
+    """Like ``run_stream``, with a batch for each range of ``event_seq`` that a backlog releases."""
+    stream, started = backlog.stream(), monotonic()
+    # An earlier run may have released a range without finishing it.
+    is_first = True
+    while not pace.is_over(timedelta(seconds=monotonic() - started)):
+        if backlog.release_next() or is_first:
+            run_stream(stream, write_batch, progress, Pace(stop=pace.stop))
+        elif pace.is_live:
+            sleep(pace.every.total_seconds())
+        else:
+            return
+        is_first = False
+        if pace.meanwhile is not None:
+            pace.meanwhile()
+
+
 def run_to_files(stream: DataFrame, output: str, progress: str, pace: Pace = DRAIN) -> None:
     """Append a stream's rows to a Parquet folder, exactly once, with Spark's own file sink."""
     writer = stream.writeStream.format("parquet").trigger(**pace.trigger())
@@ -91,7 +129,7 @@ def run_to_files(stream: DataFrame, output: str, progress: str, pace: Pace = DRA
 
 def run_aggregation(
     aggregated: DataFrame,
-    table: StoredTable,
+    table: BatchLog | KeyedTable,
     progress: str,
     pace: Pace = DRAIN,
     settings: Mapping[str, str] | None = None,
@@ -99,7 +137,7 @@ def run_aggregation(
     """Add the rows that each batch updates in a streaming aggregation to ``table``."""
 
     def write_batch(updates: DataFrame, batch: Batch) -> None:
-        if table.version().holds(batch):
+        if table.holds(batch):
             # The table has this batch already, but Spark's state advances only as it is computed.
             updates.write.format("noop").mode("append").save()
         else:

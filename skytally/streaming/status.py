@@ -2,26 +2,29 @@
 
 Both write their output before they update the statuses. A batch that is replayed between the two
 writes therefore finds the statuses as they were, or is skipped by the table that already has it.
+A batch opens only those buckets of the statuses that hold its own flights.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_disrupted, is_operated
 from skytally.functions.measures import one_decimal
 from skytally.operators.events import accepted_events
 from skytally.operators.ranking import with_place
-from skytally.operators.skew import Timeline, previous
+from skytally.operators.skew import Timeline, previous, spread_join
 from skytally.operators.state import fold_changes
 from skytally.session import cached
-from skytally.sources.stored import Batch, StoredTable
-from skytally.streaming.running import DRAIN, Pace, run_stream
+from skytally.sources.ordered import OrderedBacklog
+from skytally.sources.outputs import Batch, BatchLog, Snapshots
+from skytally.sources.stored import KeyedTable
+from skytally.streaming.running import DRAIN, Pace, run_in_order, run_stream
 
 _STATUS_COLUMNS = ("flight_id", "airline", "status", "delay_minutes", "delay_category")
 _BEFORE_ANY_EVENT = -(2**63)
 
 
-class _Statuses(StoredTable):
+class _Statuses(KeyedTable):
     """What one stream remembers of each flight."""
 
     schema = """
@@ -34,7 +37,7 @@ class _Statuses(StoredTable):
         return fold_changes(rows)
 
 
-class Alerts(StoredTable):
+class Alerts(BatchLog):
     """The events with which a flight became cancelled or badly delayed."""
 
     schema = """
@@ -43,7 +46,19 @@ class Alerts(StoredTable):
     """
 
 
-class AirlineRanking(StoredTable):
+class OvertakenEvents(BatchLog):
+    """Events that were delivered after a later one of their flight had been judged."""
+
+    schema = """
+        event_seq bigint, flight_id string, delay_category string, delay_minutes int,
+        event_timestamp timestamp_ntz
+    """
+
+    def __init__(self, spark: SparkSession, alerts_location: str):
+        super().__init__(spark, f"{alerts_location.rstrip('/')}/_overtaken")
+
+
+class AirlineRanking(Snapshots):
     """Airlines by the mean delay of their operated flights, with the sums behind it."""
 
     schema = "airline string, flights bigint, delay_sum bigint, avg_delay double, place int"
@@ -85,26 +100,44 @@ def updated_ranking(ranking: DataFrame, changes: DataFrame, known: DataFrame) ->
 
 
 def run_disruption_alerts(
-    events: DataFrame, flights: DataFrame, alerts: Alerts, progress: str, pace: Pace = DRAIN
+    events: str,
+    flights: DataFrame,
+    alerts: Alerts,
+    progress: str,
+    pace: Pace = DRAIN,
+    events_per_batch: int | None = None,
 ) -> None:
     """Append an alert whenever a flight becomes disrupted, and none while it stays so.
 
-    ``flights`` says how flights stood at the first start. An alert cannot be taken back, so
-    batches must follow each other in ``event_seq`` order.
+    The files waiting at ``events`` are streamed in ranges of ``event_seq``, whatever their order.
+    ``flights`` says how flights stood at the first start. An alert cannot be taken back, so an
+    event that is delivered only after a later one was judged goes to ``OvertakenEvents``.
     """
-    statuses = _Statuses(alerts.spark, alerts.folder / "statuses", initial=flights)
+    spark = alerts.spark
+    statuses = _Statuses(spark, alerts.folder / "_statuses", initial=flights)
+    overtaken = OvertakenEvents(spark, alerts.folder.location)
+
+    def in_turn(accepted: DataFrame, known: DataFrame, batch: Batch) -> DataFrame:
+        reached = known.agg(F.max("last_arrival")).first()[0]
+        if reached is None or accepted.where(F.col("event_seq") <= reached).isEmpty():
+            return accepted
+        marks = known.select("flight_id", "last_arrival")
+        marked = spread_join(accepted, marks, ["flight_id"], by="event_seq")
+        is_overtaken = F.coalesce(F.col("event_seq") <= F.col("last_arrival"), F.lit(False))
+        overtaken.add(marked.where(is_overtaken), batch)
+        return marked.where(~is_overtaken).select(*accepted.columns)
 
     def write_batch(accepted: DataFrame, batch: Batch) -> None:
-        with cached(accepted):
-            # Once the batch's size is known, Spark can match a small one without a shuffle.
-            if accepted.count() and not statuses.version().holds(batch):
-                with cached(statuses.rows_for(accepted.select("flight_id"))) as known:
-                    alerts.add(disruption_alerts(accepted, known), batch)
-                statuses.add(_status_changes(accepted), batch)
+        if not statuses.holds(batch):
+            with cached(statuses.rows_for(accepted)) as known:
+                alerts.add(disruption_alerts(in_turn(accepted, known, batch), known), batch)
+            statuses.add(_status_changes(accepted), batch)
 
-    statuses.ensure()
-    alerts.ensure()
-    run_stream(_status_reports(events), write_batch, progress, pace)
+    location = f"{progress.rstrip('/')}/backlog"
+    backlog = OrderedBacklog(spark, events, location, _status_reports, events_per_batch)
+    for output in (statuses, alerts, overtaken):
+        output.ensure()
+    run_in_order(backlog, write_batch, progress, pace.reclaiming(statuses))
 
 
 def run_airline_ranking(
@@ -115,19 +148,19 @@ def run_airline_ranking(
     pace: Pace = DRAIN,
 ) -> None:
     """Start ``ranking`` from ``flights``; each batch then adjusts it for its own flights only."""
-    statuses = _Statuses(ranking.spark, ranking.folder / "statuses", initial=flights)
+    statuses = _Statuses(ranking.spark, ranking.folder / "_statuses", initial=flights)
 
     def write_batch(accepted: DataFrame, batch: Batch) -> None:
         with cached(_status_changes(accepted)) as changes:
-            if changes.count() and not statuses.version().holds(batch):
-                with cached(statuses.rows_for(changes.select("flight_id"))) as known:
-                    ranking.replace(updated_ranking(ranking.read(), changes, known), batch)
-                statuses.add(changes, batch)
+            if ranking.notes() != (done := {"batch": str(batch)}):
+                with cached(statuses.rows_for(changes)) as known:
+                    ranking.replace(updated_ranking(ranking.read(), changes, known), done)
+            statuses.add(changes, batch)
 
     statuses.ensure()
     if not ranking.exists():
         ranking.replace(_ranked(_contributions(statuses.read(), 1)))
-    run_stream(_status_reports(events), write_batch, progress, pace)
+    run_stream(_status_reports(events), write_batch, progress, pace.reclaiming(statuses, ranking))
 
 
 def _status_reports(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ hours ahead would get everyone else's events dropped.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import is_cancelled, is_operated
@@ -14,28 +14,35 @@ from skytally.functions.measures import operated_delay
 from skytally.functions.times import interval
 from skytally.operators.events import valid_events
 from skytally.schema import EVENT_LOG_SCHEMA
-from skytally.sources.stored import Batch, StoredTable
+from skytally.sources.outputs import Batch, BatchLog
+from skytally.sources.stored import KeyedTable, Version, day_number
 from skytally.streaming.running import DRAIN, Pace, run_aggregation, run_stream
 
 
-class MinuteTrend(StoredTable):
+class MinuteTrend(KeyedTable):
     """Events, cancellations and mean delay per minute of event time."""
 
     schema = "minute_start timestamp_ntz, events bigint, cancelled bigint, avg_delay double"
     key = ("minute_start",)
 
+    def bucket(self, version: Version) -> Column:
+        return day_number("minute_start")
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """A minute only ever gains events, so its fullest row is its newest."""
         newest = (F.max_by(name, "events").alias(name) for name in self.schema.names[1:])
         return rows.groupBy(*self.key).agg(*newest)
 
 
-class AirportWindows(StoredTable):
+class AirportWindows(KeyedTable):
     """Events and minutes of delay per airport and sliding window."""
 
     schema = "airport string, window_start timestamp_ntz, events bigint, delay_sum bigint"
     key = ("airport", "window_start")
 
+    def bucket(self, version: Version) -> Column:
+        return day_number("window_start")
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(
             F.sum("events").alias("events"), F.sum("delay_sum").alias("delay_sum")
@@ -46,7 +53,7 @@ class AirportWindows(StoredTable):
         return super().read().select(*self.key, "events", mean.alias("avg_delay"))
 
 
-class LateEvents(StoredTable):
+class LateEvents(BatchLog):
     """Valid events that came too late to be counted."""
 
     schema = EVENT_LOG_SCHEMA
@@ -65,7 +72,7 @@ def run_minute_trend(
             F.avg(operated_delay()).alias("avg_delay"),
         )
     )
-    run_aggregation(minutes, trend, progress, pace)
+    run_aggregation(minutes, trend, progress, pace.reclaiming(trend))
 
 
 def run_sliding_delay(
@@ -96,4 +103,4 @@ def run_sliding_delay(
 
     windows.ensure()
     late_events.ensure()
-    run_stream(valid_events(events), write_batch, progress, pace)
+    run_stream(valid_events(events), write_batch, progress, pace.reclaiming(windows))

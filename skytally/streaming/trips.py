@@ -6,12 +6,12 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from skytally.operators.state import state_by_service_date
 from skytally.schema import FLIGHT_SCHEMA, VALUE_COLUMNS
-from skytally.sources.stored import StoredTable
+from skytally.sources.outputs import BatchLog
 from skytally.streaming.running import DRAIN, STATE_ON_DISK, Pace, run_aggregation
 
 
-class Trips(StoredTable):
-    """One row per flight and day, with the number of events behind it."""
+class Trips(BatchLog):
+    """Each batch's new rows for the flights and days that it touched, with their events so far."""
 
     schema = StructType(
         [
@@ -21,12 +21,12 @@ class Trips(StoredTable):
             StructField("events", LongType()),
         ]
     )
-    key = ("flight_id", "service_date")
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """A trip only ever gains events, so its fullest row is its newest."""
+    def read(self) -> DataFrame:
+        """One row per flight and day. A trip only gains events, so its fullest row is its newest."""
+        key = ("flight_id", "service_date")
         newest = F.max_by(F.struct(*VALUE_COLUMNS, "events"), "events").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return super().read().groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
 def run_trips(events: DataFrame, trips: Trips, progress: str, pace: Pace = DRAIN) -> None:

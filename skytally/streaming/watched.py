@@ -3,6 +3,7 @@
 A stream-stream join would compare each event with every lookup of its flight, and could not wait
 for lookups without limit. Lookups are instead reduced to one row per flight and calendar day: an
 event is covered if that day's first lookup came before it, or the day before's last still holds.
+All state is kept by day, and a batch opens only the days that it touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,14 @@ from skytally.operators.events import valid_events
 from skytally.operators.skew import spread_join
 from skytally.schema import TIME
 from skytally.session import cached
-from skytally.sources.stored import Batch, StoredTable
+from skytally.sources.outputs import Batch, BatchLog, Output
+from skytally.sources.stored import KeyedTable, Version, day_number
 from skytally.streaming.running import DRAIN, Pace, run_stream
 
 _FLIGHT_DAY = ("flight_id", "day")
 
 
-class WatchedEvents(StoredTable):
+class WatchedEvents(BatchLog):
     """Each covered event, once."""
 
     schema = """
@@ -28,18 +30,37 @@ class WatchedEvents(StoredTable):
     """
 
 
-class _WaitingEvents(StoredTable):
-    """Events that no lookup covered when they came; one that is delivered later still may."""
+class _WaitingEvents(Output):
+    """Events that no lookup covered when they came; one that is delivered later still may.
 
-    schema = f"{WatchedEvents.schema}, day date"
+    A replayed batch adds its events again, so they may be here more than once.
+    """
+
+    schema = WatchedEvents.schema
+
+    def add(self, events: DataFrame) -> None:
+        """Append events to the folders of their days."""
+        dated = _with_day(self._conform(events)).hint("rebalance", "day")
+        dated.write.partitionBy("day").parquet(self.folder.location, "append")
 
+    def within_reach(self, asked: DataFrame) -> DataFrame:
+        """The events of the days and times that some new coverage spans."""
+        days = F.collect_set(F.concat(F.lit("day="), F.col("day").cast("string")))
+        earliest, latest, names = asked.agg(F.min("since"), F.max("until"), days).first()
+        # Lookups that are delivered promptly reach back to few events, so most files are skipped.
+        in_reach = in_range(F.col("received_at"), earliest, latest) if names else F.lit(False)
+        return _with_day(self._scan(filter(self.folder.exists, names)).where(in_reach))
 
-class _Coverage(StoredTable):
+
+class _Coverage(KeyedTable):
     """The part of a day that lookups cover: up to ``until`` and again from ``since``."""
 
     schema = "flight_id string, day date, since timestamp_ntz, until timestamp_ntz"
     key = _FLIGHT_DAY
 
+    def bucket(self, version: Version) -> Column:
+        return day_number("day")
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(_cover().alias("cover")).select(*self.key, "cover.*")
 
@@ -48,31 +69,31 @@ def run_watched_flights(
     events: DataFrame, lookups: DataFrame, output: WatchedEvents, progress: str, pace: Pace = DRAIN
 ) -> None:
     """Append each event to ``output`` as soon as both it and a covering lookup have arrived."""
-    waiting = _WaitingEvents(output.spark, output.folder / "waiting")
-    coverage = _Coverage(output.spark, output.folder / "coverage")
+    waiting = _WaitingEvents(output.spark, output.folder / "_waiting")
+    coverage = _Coverage(output.spark, output.folder / "_coverage")
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        # Each table is written before those it is computed from, so a replay sees the same input.
-        if coverage.version().holds(batch):
+        # The coverage is written last, so a replay judges the events as the first attempt did.
+        if coverage.holds(batch):
             return
         with cached(rows):
             asked = _as_coverage(rows.where(F.col("requested_at").isNotNull()))
-            fresh = rows.where(F.col("event_seq").isNotNull()).select(*waiting.schema.names)
-            if not waiting.version().holds(batch):
-                touched = asked.select(*_FLIGHT_DAY).union(fresh.select(*_FLIGHT_DAY))
-                judged = _judge(fresh, waiting.read(), coverage.rows_for(touched), asked)
-                with cached(judged):
-                    output.add(judged.where("covered"), batch)
-                    waiting.add(judged.where(~F.col("covered")), batch)
+            fresh = _with_day(rows.where("event_seq IS NOT NULL").select(*output.schema.names))
+            known = coverage.rows_for(asked.select(*_FLIGHT_DAY).union(fresh.select(*_FLIGHT_DAY)))
+            with cached(_judge(fresh, waiting.within_reach(asked), known, asked)) as judged:
+                output.add(judged.where("covered").distinct(), batch)
+                waiting.add(judged.where(~F.col("covered")))
             coverage.add(coverage.combine(asked), batch)
 
-    for table in (output, waiting, coverage):
-        table.ensure()
-    reports = valid_events(events).select(
-        *output.schema.names, F.col("received_at").cast("date").alias("day")
-    )
+    output.ensure()
+    coverage.ensure()
+    reports = valid_events(events).select(*output.schema.names)
     both = reports.unionByName(lookups.dropna(), allowMissingColumns=True)
-    run_stream(both, write_batch, progress, pace)
+    run_stream(both, write_batch, progress, pace.reclaiming(coverage))
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", F.col("received_at").cast("date"))
 
 
 def _as_coverage(lookups: DataFrame) -> DataFrame:
@@ -95,12 +116,8 @@ def _judge(fresh: DataFrame, waiting: DataFrame, known: DataFrame, asked: DataFr
         .groupBy(*_FLIGHT_DAY)
         .agg(_cover().alias("now"), _cover(F.col("is_known")).alias("before"))
     )
-    # Lookups that are delivered promptly reach back to few events, so most files are skipped.
-    earliest, latest = asked.agg(F.min("since"), F.max("until")).first()
-    in_reach = in_range(F.col("received_at"), earliest, latest) if earliest else F.lit(False)
-    candidates = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-        waiting.where(in_reach), allowMissingColumns=True
-    )
+    candidates = fresh.withColumn("is_fresh", F.lit(True))
+    candidates = candidates.unionByName(waiting, allowMissingColumns=True)
     return (
         spread_join(candidates, covers, _FLIGHT_DAY, by="event_seq")
         .where(F.col("is_fresh") | (_is_covered("now") & ~_is_covered("before")))
