@@ -1,12 +1,15 @@
 """Reading hand-made lists, and cutting a backlog of files into batches."""
 
+import os
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
-from skytally.schema import REQUEST_SCHEMA
+from skytally.schema import EVENT_LOG_SCHEMA, REQUEST_SCHEMA
 from skytally.sources import datasets
 from skytally.streaming.running import run_stream
-from tests.support import NOON
+from tests.support import NOON, add_file, event
 
 
 @pytest.fixture
@@ -36,12 +39,39 @@ def test_a_slip_in_a_name_or_a_value_fails_the_read(read):
 
 
 @pytest.mark.parametrize(
-    ("files_per_batch", "sizes"), [(None, [200, 200, 200]), (datasets.ALL_FILES, [600])]
+    ("files_per_batch", "sizes"), [(None, [200, 200, 200]), (2, [400, 200])]
 )
-def test_a_large_backlog_is_cut_unless_it_is_wanted_whole(
+def test_a_large_backlog_is_cut_by_size_or_by_a_number_of_files(
     spark, odd_dir, tmp_path, monkeypatch, files_per_batch, sizes
 ):
     monkeypatch.setattr(datasets, "_BATCH_BYTES_PER_CORE", 1)
     events, seen = datasets.stream_table(spark, odd_dir, "flight_events", files_per_batch), []
     run_stream(events, lambda rows, _: seen.append(rows.count()), str(tmp_path))
     assert seen == sizes
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, tmp_path):
+    folder, seen = tmp_path / "events", []
+    for seq, days_old in enumerate((0, 0, 31, 4000)):
+        add_file(folder, "flight_events", [event(seq)])
+        newest = max(folder.iterdir())
+        os.utime(newest, (newest.stat().st_mtime - days_old * 86_400,) * 2)
+        events = datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA)
+        run_stream(events, lambda rows, _: seen.append(rows.first().event_seq), f"{tmp_path}/p")
+    assert seen == [0, 1, 2, 3]
+
+
+def test_a_missing_path_or_a_vanished_file_fails_the_stream(spark, tmp_path):
+    folder = tmp_path / "events"
+    with pytest.raises(FileNotFoundError):
+        datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA)
+    for seq in range(2):
+        add_file(folder, "flight_events", [event(seq)])
+    events, last = datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA), max(folder.iterdir())
+
+    def lose_a_file_then_read(rows, _):
+        last.unlink()
+        rows.collect()
+
+    with pytest.raises(StreamingQueryException):
+        run_stream(events, lose_a_file_then_read, f"{tmp_path}/p")

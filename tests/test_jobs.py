@@ -1,6 +1,7 @@
 """What the batch jobs write, and what a second run does."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,17 +9,28 @@ from pyspark.errors import AnalysisException
 
 from skytally.analytics import panels
 from skytally.jobs import edits, maintenance, transfers
-from skytally.jobs.dashboard import Dashboard
+from skytally.jobs.dashboard import Dashboard, panel_rows
 from skytally.jobs.health import report_health
 from skytally.plans.inputs import flights_copy, message_topic
 from skytally.plans.period import WEEK_START
 from skytally.plans.upkeep import hourly_health_report
 from skytally.schema import FILTER_COLUMNS
+from skytally.session import session_settings
 from skytally.sources import flights as flight_sources
 from skytally.sources.datasets import read_table
 from skytally.sources.flights import FlightTable
+from skytally.sources.outputs import Batch
 from skytally.sources.topics import FolderTopic
-from tests.support import assert_same_rows, by_key, event, flight, frame, records
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    changes_of,
+    event,
+    flight,
+    frame,
+    message,
+    records,
+)
 
 
 @pytest.fixture
@@ -67,12 +79,31 @@ def test_a_repair_writes_what_it_reports_and_a_second_finds_nothing(table):
     assert edits.repair(table).isEmpty()
 
 
-def test_corrections_and_repairs_write_only_their_own_rows(spark, odd_dir, table):
-    [bulk] = table.existing_version().parts
-    corrected = edits.correct(table, read_table(spark, odd_dir, "flight_entries"))
-    repaired = edits.repair(table).count()
-    parts = table.version().parts
-    assert parts[0] == bulk and [part.rows for part in parts[1:]] == [corrected, repaired]
+@pytest.mark.parametrize(
+    ("job", "source"), [(edits.correct, "flight_entries"), (edits.delete, "flight_removals")]
+)
+def test_an_edit_rewrites_only_the_bucket_of_its_flight(spark, table, job, source):
+    before = table.ensure().folders
+    job(table, frame(spark, source, [flight(1) | {"entry_id": 1, "entered_at": WEEK_START}]))
+    assert len(before) > 1 and len(before.items() - table.version().folders.items()) == 1
+
+
+def test_plain_sql_in_another_session_sees_every_jobs_change_at_once(spark, tmp_path):
+    def in_sql():
+        return dict(outsider.sql("SELECT flight_id, delay_minutes FROM shared_flights").collect())
+
+    def opened():
+        return FlightTable(spark, str(tmp_path / "shared flights"))
+
+    outsider = spark.newSession()
+    opened().share("shared_flights")
+    assert in_sql() == {}
+    edits.merge(opened(), frame(spark, "flight_events", [event(1), event(2, flight_id="QA2")]))
+    assert in_sql() == {"QA1": 22, "QA2": 22}
+    opened().upsert(changes_of(spark, message(1, delay_minutes=3)), Batch("stream", 0))
+    assert in_sql() == {"QA1": 3, "QA2": 22}
+    edits.delete(opened(), frame(spark, "flight_removals", [{"flight_id": "QA2"}]))
+    assert in_sql() == {"QA1": 3}
 
 
 def test_merges_and_corrections_overwrite_each_other_in_turn(spark, table):
@@ -113,17 +144,18 @@ def test_a_rebuild_replaces_the_earlier_table(spark, table):
 
 
 def test_compaction_gives_fewer_files_and_the_same_rows(spark, odd_dir, odd, tmp_path):
-    fragmented = FlightTable(spark, str(tmp_path))
-    fragmented.load(read_table(spark, odd_dir, "flights").repartition(20))
+    fragmented = FlightTable(spark, str(tmp_path), buckets=2)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        fragmented.load(read_table(spark, odd_dir, "flights"))
     old_view = fragmented.read()
     fragmented.compact()
-    assert (len(old_view.inputFiles()), len(fragmented.read().inputFiles())) == (20, 1)
+    assert len(old_view.inputFiles()) >= 20 and len(fragmented.read().inputFiles()) == 2
     assert_same_rows(records(fragmented.read()), odd["flights"])
     assert_same_rows(records(old_view), odd["flights"])
 
 
-def test_after_compaction_a_filter_on_any_chosen_column_skips_files(spark, large_dir):
-    large = flights_copy(spark, large_dir)
+def test_after_compaction_a_filter_on_any_chosen_column_skips_files(spark, large_dir, tmp_path):
+    large = FlightTable(spark, str(tmp_path), read_table(spark, large_dir, "flights"), buckets=1)
     large.compact(file_bytes=8_000)
     files = [pq.read_metadata(uri.removeprefix("file:")) for uri in large.read().inputFiles()]
     probes = records(large.read().sample(0.01, seed=1))
@@ -155,10 +187,31 @@ def test_daily_runs_add_to_the_log_and_replace_the_statistics(spark, table, tmp_
     runs = [maintenance.run_daily_maintenance(table, log, t, "daily_flights") for t in stamps]
     assert_same_rows(records(spark.read.parquet(log).drop("run")), records(runs[0].union(runs[1])))
     assert content(table) == before == by_key(spark.table("daily_flights"), "flight_id")
-    assert spark.table("daily_flights").inputFiles() == table.read().inputFiles()
+    assert set(spark.table("daily_flights").inputFiles()) == set(table.read().inputFiles())
     assert maintenance.ColumnStatistics(table).read().count() == 17
-    described = dict(spark.sql("DESCRIBE EXTENDED daily_flights delay_minutes").collect())
-    assert described["min"] == "-5"
+    described = by_key(spark.table("daily_flights_statistics"), "column_name")
+    assert described["delay_minutes"]["min_number"] == -5
+
+
+def test_repeated_upkeep_adds_no_file_and_then_only_a_changed_bucket(spark, table, tmp_path):
+    def upkeep():
+        next_run = FlightTable(spark, table.folder.location)
+        maintenance.run_daily_maintenance(next_run, str(tmp_path))
+        return set(Path(table.folder.location).rglob("*"))
+
+    table.ensure()
+    assert upkeep() == upkeep()
+    edits.merge(table, frame(spark, "flight_events", [event()]))
+    before = table.version().folders
+    upkeep()
+    assert len(table.version().folders.items() - before.items()) == 1
+
+
+def test_upkeep_frees_the_space_of_its_own_runs_superseded_files(spark, table, tmp_path):
+    edits.merge(table, frame(spark, "flight_events", [event()]))
+    maintenance.run_daily_maintenance(table, str(tmp_path), retention=timedelta(0))
+    on_disk = Path(table.folder / "data").rglob("*.parquet")
+    assert len(list(on_disk)) == len(table.read().inputFiles()) and not table.unused_folders()
 
 
 def test_nothing_is_logged_when_the_upkeep_fails(spark, tmp_path):
@@ -220,3 +273,31 @@ def test_the_catalog_views_follow_each_refresh(spark, odd_dir, tmp_path):
     dashboard.refresh(flights, WEEK_START)
     for name, panel in dashboard.panels().items():
         assert records(spark.table(f"board_{name}")) == records(panel)
+
+
+def test_followed_panels_equal_fresh_ones_and_read_only_changed_buckets(
+    spark, odd_dir, table, tmp_path, monkeypatch
+):
+    opened, read_rows = [], table.rows
+
+    def note_buckets(version, buckets=None):
+        opened.extend(version.folders if buckets is None else buckets)
+        return read_rows(version, buckets)
+
+    def follow(as_of=WEEK_START):
+        restarted = Dashboard(spark, str(tmp_path))
+        opened.clear()
+        restarted.follow(table, as_of)
+        count, fresh = len(opened), panel_rows(table.read(), as_of)
+        assert_same_rows(records(restarted.read()), records(fresh))
+        return count
+
+    monkeypatch.setattr(table, "rows", note_buckets)
+    buckets = follow()
+    assert follow() == follow(WEEK_START + timedelta(hours=3)) == 0
+    table.upsert(changes_of(spark, message(1, event_timestamp=WEEK_START)), Batch("stream", 0))
+    assert follow() == 1
+    most_recent = table.read().orderBy("event_timestamp", "flight_id", ascending=False).limit(20)
+    edits.delete(FlightTable(spark, table.folder.location), most_recent)
+    assert follow() > 1
+    assert follow(WEEK_START - timedelta(hours=2)) == len(table.version().folders) <= buckets

@@ -1,5 +1,6 @@
 """The graph queries, against brute force."""
 
+import random
 from collections import defaultdict
 from datetime import datetime
 from itertools import product
@@ -10,7 +11,18 @@ import pytest
 from skytally.analytics import knock_on, network
 from skytally.operators.graph import page_rank
 from skytally.plans import network as plans
-from tests.support import NOON, by_key, flight, frame, minutes, records, run_sql
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    by_key,
+    event,
+    flight,
+    frame,
+    minutes,
+    records,
+    run_sql,
+    write_tables,
+)
 
 START = datetime(2025, 3, 2)
 
@@ -66,12 +78,29 @@ def test_hub_ranks_solve_the_walks_equations(spark, data_dir):
         assert ranks[code]["airport_name"] == names.get(code, {}).get("airport_name")
 
 
-def test_ranks_do_not_depend_on_the_number_of_blocks(spark):
-    routes = [("A", "B", 3), ("B", "A", 1), ("B", "C", 2), ("C", "A", 1)]
-    routes += [("D", "C", 5), ("C", "E", 1)]
+def test_ranks_converge_where_travellers_go_round_in_a_circle(spark):
+    routes = [(*route, 1) for route in ("AB", "BC", "CD", "DA", "EA")]
     links = spark.createDataFrame(routes, "origin string, destination string, weight long")
-    whole = dict(page_rank(links, 0.5, 1e-6).collect())
-    assert dict(page_rank(links, 0.5, 1e-6, links_per_block=4).collect()) == pytest.approx(whole)
+    ranks = page_rank(links, 0.5, 1e-7)
+    expected = {"A": 19 / 75, "B": 17 / 75, "C": 16 / 75, "D": 31 / 150, "E": 1 / 10}
+    assert dict(ranks.collect()) == pytest.approx(expected)
+
+
+def test_connections_at_a_crowded_hub_equal_all_pairs(spark, tmp_path, split_busy_keys):
+    chance = random.Random(3)
+
+    def time(step):
+        return chance.choice([None, *[NOON + minutes(step * chance.randrange(240 // step))] * 9])
+
+    log = [
+        event(n, flight_id=f"QA{n}", status=chance.choice(["CANCELLED", *["DELAYED"] * 9]))
+        | {name: chance.choice(["HUB", "HUB", "AAA"]) for name in ("origin", "destination")}
+        | {f"scheduled_{step}": time(2) for step in ("departure", "arrival")}
+        | {f"actual_{step}": time(10) for step in ("departure", "arrival")}
+        for n in range(600)
+    ]
+    folder = write_tables(tmp_path, flight_events=log)
+    assert_matches_sql(plans.broken_connections(spark, folder), folder, plans.BROKEN_CONNECTIONS_SQL)
 
 
 def test_fewest_legs_equal_a_breadth_first_search(spark, data_dir):

@@ -9,6 +9,8 @@ from skytally.jobs import edits
 from skytally.plans import dashboard, history, ingest, punctuality, quality, state
 from skytally.plans.catalog import named_queries
 from skytally.plans.inputs import flights_copy
+from skytally.plans.period import WEEK_START
+from skytally.session import session_settings
 from tests.support import event, frame, physical_plan
 
 READ_ONLY_AREAS = {area.__name__ for area in (history, punctuality, quality)}
@@ -61,9 +63,29 @@ def test_a_payload_is_parsed_once_however_many_fields_are_checked(plan_of):
     assert plan.count("from_json(StructField(flight_id") == 1
 
 
-def test_a_table_with_pending_changes_is_read_by_column_and_unshuffled(spark, sample_dir, capsys):
+def test_after_an_upsert_the_table_is_one_scan_that_takes_filters(spark, sample_dir, capsys):
     table = flights_copy(spark, sample_dir)
     edits.merge(table, frame(spark, "flight_events", [event()]))
     assert "Exchange" not in operators(physical_plan(table.read(), capsys))
     scans = re.findall(r"ReadSchema: .*", physical_plan(panels.headline(table.read()), capsys))
-    assert scans and not any(re.search("airline|weather|scheduled", scan) for scan in scans)
+    assert len(scans) == 1 and not re.search("airline|weather|scheduled", scans[0])
+    trend = physical_plan(panels.delay_trend(table.read(), WEEK_START), capsys)
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(event_timestamp", trend)
+
+
+def test_an_upsert_meets_the_stored_rows_by_broadcast_only(spark, sample_dir, capsys, monkeypatch):
+    table, plans = flights_copy(spark, sample_dir), []
+    table.ensure()
+    monkeypatch.setattr(table, "_write", lambda rows: plans.append(physical_plan(rows, capsys)) or {})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        edits.merge(table, frame(spark, "flight_events", [event()]))
+    joins = re.findall(r"(\w+Join) Left(?:Anti|Semi)", plans[0])
+    assert joins == ["BroadcastHashJoin"] * 2
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(history.flight_status_history, 0), (quality.unknown_codes, 2)]
+)
+def test_busy_keys_cost_no_further_pass_over_the_log(plan_of, split_busy_keys, query, scans):
+    # The history has read the log once by now, into a checkpoint.
+    assert len(re.findall(r"Location: .*flight_events", plan_of(query))) == scans

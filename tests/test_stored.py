@@ -8,10 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skytally.sources.stored import Batch, ConcurrentWriteError, StoredTable
+from skytally.sources import stored
+from skytally.sources.files import Folder, draft_name
+from skytally.sources.outputs import Batch, BatchLog, ConcurrentWriteError, Snapshots
+from skytally.sources.stored import KeyedTable
 
 
-class Counts(StoredTable):
+class Counts(KeyedTable):
     schema = "id bigint, total bigint"
     key = ("id",)
 
@@ -19,6 +22,14 @@ class Counts(StoredTable):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
 
+class Added(BatchLog):
+    schema = Counts.schema
+
+
+class Latest(Snapshots):
+    schema = Counts.schema
+
+
 def ones(spark, count):
     return spark.range(count, numPartitions=1).withColumn("total", F.lit(1).cast("long"))
 
@@ -91,25 +102,63 @@ def test_the_second_of_two_writers_is_refused(spark, table):
     assert content(table) == {0: 2, 1: 1, 2: 1}
 
 
-def test_small_batches_never_rewrite_a_large_table_and_do_not_pile_up(spark, tmp_path):
-    counts = Counts(spark, str(tmp_path), initial=ones(spark, 100_000))
-    counts.ensure()
-    [bulk] = counts.version().parts
-    for _ in range(9):
-        counts.add(ones(spark, 2))
-    parts = counts.version().parts
-    assert parts[0] == bulk and len(parts) <= 3
-    assert counts.read().agg(F.count("*"), F.max("total")).first()[:] == (100_000, 10)
-    assert counts.rows_for(spark.range(1, 3)).orderBy("id").collect() == [(1, 10), (2, 1)]
-
-
-def test_only_files_written_by_the_same_object_are_removed(spark, table):
-    [inherited] = table.version().parts
-    later_run = Counts(spark, table.folder.location)
-    later_run.retention = timedelta(0)
-    later_run.replace(ones(spark, 1))
-    [own] = later_run.version().parts
+def test_a_batch_rewrites_and_a_lookup_opens_only_its_own_buckets(spark, tmp_path):
+    counts = Counts(spark, str(tmp_path), initial=ones(spark, 10_000), buckets=16)
+    before = counts.ensure().folders
+    for _ in range(3):
+        counts.add(ones(spark, 1))
+    assert len(counts.version().folders.items() - before.items()) == 1 and len(before) == 16
+    assert counts.read().agg(F.count("*"), F.max("total")).first()[:] == (10_000, 4)
+    found = counts.rows_for(spark.range(2))
+    assert sorted(found.collect()) == [(0, 4), (1, 1)]
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 2
+
+
+def test_more_changes_than_can_be_broadcast_are_applied_in_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BROADCAST_KEYS", 9)
+    counts = Counts(spark, str(tmp_path), initial=ones(spark, 20), buckets=4)
+    assert counts.add(ones(spark, 30)) == 30 and counts.version().number == 2
+    assert content(counts) == {n: 2 if n < 20 else 1 for n in range(30)}
+
+
+def test_writing_deletes_nothing_and_reclaiming_only_the_objects_own_files(spark, table):
+    inherited, later_run = table.read(), Counts(spark, table.folder.location)
+    later_run.add(ones(spark, 1))
+    own = later_run.read()
     later_run.replace(ones(spark, 2))
-    assert not Path(table.folder / own.folder).exists()
-    assert later_run.unused_folders() == [table.folder / inherited.folder]
-    assert content(later_run) == {0: 1, 1: 1}
+    later_run.reclaim(timedelta(hours=1))
+    assert own.count() == 3
+    later_run.reclaim(timedelta(0))
+    left = {file for file in own.inputFiles() if Path(file.removeprefix("file:")).exists()}
+    assert left == set(own.inputFiles()) & set(inherited.inputFiles())
+    assert inherited.count() == 3 and content(later_run) == {0: 1, 1: 1}
+    unused = set(map(Path, later_run.unused_folders()))
+    assert {Path(file.removeprefix("file:")).parent for file in inherited.inputFiles()} <= unused
+
+
+def test_of_two_writers_that_race_for_a_name_one_wins(spark, tmp_path, monkeypatch):
+    folder, drafts = Folder(spark, str(tmp_path)), [draft_name(), draft_name()]
+    for draft in drafts:
+        folder.write_text(f"{draft}/owner", draft)
+    # Both have looked before either has written.
+    monkeypatch.setattr(folder, "exists", lambda name: name != "won" and (tmp_path / name).exists())
+    assert [folder.publish(draft, "won") for draft in drafts] == [True, False]
+    assert folder.read_text("won/owner") == drafts[0] and folder.names("won/*") == ["owner"]
+
+
+def test_a_log_is_plain_parquet_and_takes_each_batch_once(spark, tmp_path):
+    log = Added(spark, str(tmp_path))
+    assert content(log) == {}
+    for number in (0, 1, 0):
+        log.add(ones(spark, 2), Batch("a", number))
+    ones(spark, 9).write.parquet(log.folder / draft_name())
+    assert log.read().count() == spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_snapshots_are_plain_parquet_with_a_version(spark, tmp_path):
+    latest = Latest(spark, str(tmp_path))
+    for count in (3, 1):
+        latest.replace(ones(spark, count))
+    files = f"parquet.`{tmp_path}`"
+    newest = f"SELECT id, total FROM {files} WHERE version = (SELECT max(version) FROM {files})"
+    assert dict(spark.sql(newest).collect()) == content(latest) == {0: 1}

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from skytally.plans import live
 from skytally.plans import shared_sql as sql
 from skytally.sources.datasets import SCHEMAS, read_table, stream_files, table_path
-from skytally.sources.stored import StoredTable
-from skytally.streaming import activity, resends, status, trends, trips, watched
-from tests.support import NOON, add_file, assert_matches_sql, event, minutes, records
+from skytally.sources.files import Folder
+from skytally.streaming import activity, resends, running, status, trends, trips, watched
+from tests.support import NOON, add_file, assert_matches_sql, event, frame, minutes, records
 
 
 def file_by_file(spark, path, name="flight_events"):
@@ -36,12 +36,18 @@ def output(tmp_path):
 @pytest.fixture
 def survive_crashes(monkeypatch):
     """Run a job that dies after every single write of its second batch, restarting it each time."""
-    publish = StoredTable._publish
+    publish, name_batch, batches, died_at = Folder.publish, running.Batch, [], set()
 
-    def publish_then_die(table, base, parts, batch=None):
-        publish(table, base, parts, batch)
-        if batch is not None and batch.number == 1:
+    def note_batch(stream, number):
+        batches.append(number)
+        return name_batch(stream, number)
+
+    def publish_then_die(folder, draft, name):
+        published = publish(folder, draft, name)
+        if batches[-1:] == [1] and folder.location not in died_at:
+            died_at.add(folder.location)
             raise RuntimeError("power cut")
+        return published
 
     def run(job):
         for crashes in count():
@@ -53,7 +59,8 @@ def survive_crashes(monkeypatch):
                 assert crashes > 0
                 return
 
-    monkeypatch.setattr(StoredTable, "_publish", publish_then_die)
+    monkeypatch.setattr(running, "Batch", note_batch)
+    monkeypatch.setattr(Folder, "publish", publish_then_die)
     return run
 
 
@@ -102,14 +109,26 @@ def test_airline_ranking(spark, odd_dir, events, output, progress, survive_crash
     assert_matches_sql(ranking.read().drop("delay_sum"), odd_dir, live.STREAM_AIRLINE_RANKING_SQL)
 
 
-def test_disruption_alerts(spark, odd_dir, odd, tmp_path, output, progress, survive_crashes):
-    in_order = sorted(odd["flight_events"], key=lambda row: row["event_seq"])
-    for start in range(0, len(in_order), 200):
-        add_file(tmp_path / "events", "flight_events", in_order[start : start + 200])
-    ordered = file_by_file(spark, tmp_path / "events")
+def test_disruption_alerts_from_unsorted_files(spark, odd_dir, output, progress, survive_crashes):
+    events = table_path(odd_dir, "flight_events")
     flights, alerts = read_table(spark, odd_dir, "flights"), status.Alerts(spark, output)
-    survive_crashes(lambda: status.run_disruption_alerts(ordered, flights, alerts, progress))
+    survive_crashes(
+        lambda: status.run_disruption_alerts(events, flights, alerts, progress, events_per_batch=200)
+    )
     assert_matches_sql(alerts.read(), odd_dir, live.STREAM_DISRUPTION_ALERTS_SQL)
+    assert spark.read.parquet(output).select("part").distinct().count() == 3
+    assert status.OvertakenEvents(spark, output).read().isEmpty()
+
+
+def test_an_event_delivered_after_a_later_one_is_set_aside(spark, tmp_path, output, progress):
+    alerts, flights = status.Alerts(spark, output), frame(spark, "flights", [])
+    late = [event(1, delay_minutes=45), event(2, flight_id="QA2", delay_minutes=45)]
+    for delivery in ([event(3, status="CANCELLED")], [*late, event(4, delay_minutes=50)]):
+        events = add_file(tmp_path / "some events", "flight_events", delivery)
+        status.run_disruption_alerts(events, flights, alerts, progress)
+    raised = dict(alerts.read().select("event_seq", "previous_category").collect())
+    assert raised == {3: None, 2: None, 4: "CANCELLED"}
+    assert [row.event_seq for row in status.OvertakenEvents(spark, output).read().collect()] == [1]
 
 
 def test_watched_flights(spark, odd_dir, events, output, progress, survive_crashes):

@@ -4,13 +4,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skytally.jobs import edits
 from skytally.operators.edits import with_new_ids
-from skytally.operators.state import apply_changes, event_changes, fold_changes
+from skytally.operators.state import event_changes, fold_changes
 from skytally.schema import VALUE_COLUMNS
 from skytally.sources.database import DatabaseFlights
 from skytally.sources.flights import FlightTable
 from skytally.sources.jdbc import embedded_database
-from skytally.sources.stored import Batch
+from skytally.sources.outputs import Batch
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -96,10 +97,49 @@ def test_a_later_feed_wins_even_with_lower_offsets(spark, table):
     assert (row["origin"], row["delay_minutes"]) == ("FIRST", 3)
 
 
+@pytest.mark.parametrize(
+    ("job", "flight_id", "category"),
+    [
+        ("merge", "QA2", "CANCELLED"),
+        ("merge", "QA1", "MAJOR_DELAY"),
+        ("correct", "QA2", "CANCELLED"),
+        ("correct", "QA1", "AS_TYPED"),
+    ],
+)
+def test_a_redelivery_after_another_jobs_write_undoes_nothing(spark, table, job, flight_id, category):
+    sent = [message(1, delay_minutes=5), message(2, **CANCELLATION)]
+    apply(table, sent)
+    news = event(flight_id=flight_id, delay_minutes=45, delay_category="AS_TYPED", entry_id=1)
+    source = "flight_events" if job == "merge" else "flight_entries"
+    getattr(edits, job)(table, frame(spark, source, [news | {"entered_at": NOON}]))
+    before = by_key(table.read(), "flight_id")
+    for number, again in enumerate(sent, 1):
+        table.upsert(changes_of(spark, again), Batch("stream", number))
+    assert by_key(table.read(), "flight_id") == before
+    assert before["QA1"]["delay_category"] == category
+
+
+def test_a_redelivery_after_a_repair_or_another_stream_undoes_nothing(spark, tmp_path):
+    stored = frame(spark, "flights", [flight(2, delay_category="UNKNOWN")])
+    table = FlightTable(spark, str(tmp_path), initial=stored)
+    apply(table, [message(1, delay_minutes=5), message(2, **CANCELLATION)])
+    assert edits.repair(table).count() == 1
+    table.upsert(changes_of(spark, message(0, **CANCELLATION)), Batch("other", 0))
+    table.upsert(changes_of(spark, message(1, delay_minutes=5)), Batch("stream", 1))
+    assert by_key(table.read(), "flight_id")["QA1"]["delay_category"] == "CANCELLED"
+
+
+def test_an_earlier_offset_in_a_later_batch_changes_the_route_but_not_the_id(spark, table):
+    [before] = apply(table, [message(5)]).values()
+    table.upsert(changes_of(spark, message(1, origin="FIRST")), Batch("stream", 1))
+    [after] = records(table.read())
+    assert (after["id"], after["origin"]) == (before["id"], "FIRST")
+
+
 def test_new_ids_do_not_depend_on_partitioning(spark):
-    names = spark.range(5000).selectExpr("string(id) AS flight_id")
-    ids = dict(with_new_ids(names, 2**40).collect())
-    assert ids == dict(with_new_ids(names.repartition(3), 2**40).collect())
+    names = spark.range(5000).selectExpr("string(id) flight_id", "bigint(NULL) id", "id % 7 lane")
+    ids = dict(with_new_ids(names, 2**40, "lane", 7).drop("lane").collect())
+    assert ids == dict(with_new_ids(names.repartition(3), 2**40, "lane", 7).drop("lane").collect())
     assert len(set(ids.values())) == 5000 and min(ids.values()) > 2**40
 
 
@@ -115,7 +155,7 @@ reports = st.fixed_dictionaries(
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(reports, st.booleans()), min_size=3, max_size=12))
-def test_folding_any_split_equals_upserting_one_by_one(spark, log):
+def test_folding_any_split_equals_upserting_one_by_one(spark, tmp_path_factory, log):
     def changes(*halves):
         chosen = [event(n, **report) for n, (report, half) in enumerate(log) if half in halves]
         return event_changes(frame(spark, "flight_events", chosen))
@@ -125,4 +165,7 @@ def test_folding_any_split_equals_upserting_one_by_one(spark, log):
     one, other = fold_changes(changes(True)), fold_changes(changes(False))
     expected = list(upsert_one_by_one([], in_order).values())
     assert_same_rows(records(fold_changes(one.union(other)).select(*columns)), expected)
-    assert_same_rows(records(apply_changes(one, other).select(*columns)), expected)
+    table = FlightTable(spark, str(tmp_path_factory.mktemp("flights")))
+    for number, half in enumerate((one, other)):
+        table.upsert(half, Batch("stream", number))
+    assert_same_rows(records(table.read().select(*columns)), expected)
