@@ -30,7 +30,7 @@ _OPTIONS = {
     "as_of": _TIME | {"help": "UTC time to report for; now by default"},
     "batch_size": {"type": int, "help": "most messages, events or topic files in a batch"},
     "before": _TIME | {"help": "flights whose last event is older than this expire"},
-    "buckets": {"type": int, "help": "hash buckets of a table in a folder; one per core by default"},
+    "buckets": {"type": int, "help": "hash buckets of a table in files; one per core by default"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that reads filter on"},
     "carriers": {"help": "the known carriers, as Parquet, .csv or .jsonl"},
     "catalog_name": {"help": "also offer the result under this name in Spark's catalog"},

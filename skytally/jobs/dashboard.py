@@ -58,7 +58,7 @@ class _Tallies(Snapshots):
     """
 
     def catch_up(self, table: FlightTable, version: Version, since: datetime) -> DataFrame:
-        """The tallies of ``version``, with minutes from ``since`` on. Reads changed buckets only."""
+        """The tallies of ``version``, with minutes from ``since`` on. Reads changed buckets."""
         notes, start = self.notes(), since.isoformat()
         counted = notes["folders"] if notes and notes["since"] <= start else None
         if counted != version.folders:

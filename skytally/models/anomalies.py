@@ -100,8 +100,8 @@ def _hourly_outcomes(flights: DataFrame, longest_delay: int) -> DataFrame:
 def _fill_hours(hourly: DataFrame, events: DataFrame, longest_outage: timedelta) -> DataFrame:
     """Add the empty hours that the feed covers. One stray date adds one hour and not years."""
     hour = floor_time(F.col("received_at"), HOUR)
-    heard = events.select(F.lit(0).alias("feed"), hour.alias("first"), hour.alias("last")).distinct()
-    spans = merge_spans(heard, "feed", "first", "last", longest_outage + HOUR)
+    heard = events.select(F.lit(0).alias("feed"), hour.alias("first"), hour.alias("last"))
+    spans = merge_spans(heard.distinct(), "feed", "first", "last", longest_outage + HOUR)
     spans = spans.agg(F.collect_list(F.struct("first", "last"))).scalar()
     airports = hourly.select("origin").distinct().withColumn("spans", spans)
     steps = F.sequence(F.lit(0), steps_between(F.col("first"), F.col("last"), HOUR))

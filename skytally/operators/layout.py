@@ -17,7 +17,7 @@ def z_ordered(
 
     A plain sort helps only filters on its leading column. Here every column is cut into ranges
     of equal size and the bits of the range numbers are interleaved, so each column gets a share
-    of the order. With more ``tasks`` than ``buckets``, a bucket is cut into stretches of that order.
+    of the order. With more ``tasks`` than ``buckets``, a bucket is cut into several stretches.
     """
     if not 0 < len(columns) * _BITS_PER_COLUMN < 64:
         raise ValueError(f"cannot arrange rows by {len(columns)} columns")

@@ -23,7 +23,7 @@ class Trips(BatchLog):
     )
 
     def read(self) -> DataFrame:
-        """One row per flight and day. A trip only gains events, so its fullest row is its newest."""
+        """One row per flight and day. A trip only gains events, so its fullest is its newest."""
         key = ("flight_id", "service_date")
         newest = F.max_by(F.struct(*VALUE_COLUMNS, "events"), "events").alias("newest")
         return super().read().groupBy(*key).agg(newest).select(*key, "newest.*")

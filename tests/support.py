@@ -108,10 +108,10 @@ def write_tables(folder, files=1, **tables):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(statement))
 
 

@@ -67,10 +67,10 @@ def test_a_missing_path_or_a_vanished_file_fails_the_stream(spark, tmp_path):
         datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA)
     for seq in range(2):
         add_file(folder, "flight_events", [event(seq)])
-    events, last = datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA), max(folder.iterdir())
+    events = datasets.stream_files(spark, str(folder), EVENT_LOG_SCHEMA)
 
     def lose_a_file_then_read(rows, _):
-        last.unlink()
+        max(folder.iterdir()).unlink()
         rows.collect()
 
     with pytest.raises(StreamingQueryException):

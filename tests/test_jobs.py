@@ -11,6 +11,8 @@ from skytally.analytics import panels
 from skytally.jobs import edits, maintenance, transfers
 from skytally.jobs.dashboard import Dashboard, panel_rows
 from skytally.jobs.health import report_health
+from skytally.operators.events import parse_messages
+from skytally.operators.state import fold_changes, message_changes
 from skytally.plans.inputs import flights_copy, message_topic
 from skytally.plans.period import WEEK_START
 from skytally.plans.upkeep import hourly_health_report
@@ -247,6 +249,19 @@ def test_the_archive_has_a_folder_per_day_and_takes_each_event_once(spark, odd_d
     assert (location / "event_date=1969-12-31").is_dir()
 
 
+def test_a_shortened_topic_gives_the_same_table_and_cannot_be_shortened(spark, odd_dir, tmp_path):
+    def parsed(topic):
+        return parse_messages(topic.read(spark))
+
+    whole, once = message_topic(odd_dir), FolderTopic(f"{tmp_path}/once")
+    kept = records(transfers.compact_topic(parsed(whole), once.path))
+    assert len(kept) < whole.read(spark).distinct().count()
+    assert once.read(spark).subtract(whole.read(spark)).isEmpty()
+    tables = (records(fold_changes(message_changes(parsed(topic)))) for topic in (once, whole))
+    assert_same_rows(*tables)
+    assert_same_rows(records(transfers.compact_topic(parsed(once), f"{tmp_path}/twice")), kept)
+
+
 def test_each_stored_panel_equals_its_own_query(spark, odd_dir, tmp_path):
     flights, dashboard = read_table(spark, odd_dir, "flights"), Dashboard(spark, str(tmp_path))
     dashboard.refresh(flights.limit(5), WEEK_START)

@@ -100,7 +100,8 @@ def test_connections_at_a_crowded_hub_equal_all_pairs(spark, tmp_path, split_bus
         for n in range(600)
     ]
     folder = write_tables(tmp_path, flight_events=log)
-    assert_matches_sql(plans.broken_connections(spark, folder), folder, plans.BROKEN_CONNECTIONS_SQL)
+    result = plans.broken_connections(spark, folder)
+    assert_matches_sql(result, folder, plans.BROKEN_CONNECTIONS_SQL)
 
 
 def test_fewest_legs_equal_a_breadth_first_search(spark, data_dir):

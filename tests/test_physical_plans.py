@@ -75,8 +75,13 @@ def test_after_an_upsert_the_table_is_one_scan_that_takes_filters(spark, sample_
 
 def test_an_upsert_meets_the_stored_rows_by_broadcast_only(spark, sample_dir, capsys, monkeypatch):
     table, plans = flights_copy(spark, sample_dir), []
+
+    def explain_instead(rows):
+        plans.append(physical_plan(rows, capsys))
+        return {}
+
     table.ensure()
-    monkeypatch.setattr(table, "_write", lambda rows: plans.append(physical_plan(rows, capsys)) or {})
+    monkeypatch.setattr(table, "_write", explain_instead)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         edits.merge(table, frame(spark, "flight_events", [event()]))
     joins = re.findall(r"(\w+Join) Left(?:Anti|Semi)", plans[0])

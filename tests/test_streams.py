@@ -1,5 +1,6 @@
 """The event streams give the same result over several batches and after crashes."""
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -112,9 +113,8 @@ def test_airline_ranking(spark, odd_dir, events, output, progress, survive_crash
 def test_disruption_alerts_from_unsorted_files(spark, odd_dir, output, progress, survive_crashes):
     events = table_path(odd_dir, "flight_events")
     flights, alerts = read_table(spark, odd_dir, "flights"), status.Alerts(spark, output)
-    survive_crashes(
-        lambda: status.run_disruption_alerts(events, flights, alerts, progress, events_per_batch=200)
-    )
+    job = partial(status.run_disruption_alerts, events, flights, alerts, progress)
+    survive_crashes(lambda: job(events_per_batch=200))
     assert_matches_sql(alerts.read(), odd_dir, live.STREAM_DISRUPTION_ALERTS_SQL)
     assert spark.read.parquet(output).select("part").distinct().count() == 3
     assert status.OvertakenEvents(spark, output).read().isEmpty()

@@ -106,7 +106,7 @@ def test_a_later_feed_wins_even_with_lower_offsets(spark, table):
         ("correct", "QA1", "AS_TYPED"),
     ],
 )
-def test_a_redelivery_after_another_jobs_write_undoes_nothing(spark, table, job, flight_id, category):
+def test_a_redelivery_after_another_job_undoes_nothing(spark, table, job, flight_id, category):
     sent = [message(1, delay_minutes=5), message(2, **CANCELLATION)]
     apply(table, sent)
     news = event(flight_id=flight_id, delay_minutes=45, delay_category="AS_TYPED", entry_id=1)
