@@ -162,7 +162,11 @@ class _Tree:
 
 
 def _grow(
-    rows: Iterable[dict], template: _SharedTemplate, tokens: int, conversations: int, learn_end: bool
+    rows: Iterable[dict],
+    template: _SharedTemplate,
+    tokens: int,
+    conversations: int,
+    learn_end: bool,
 ) -> Iterator[_Tree]:
     tree, previous, encoded = _Tree(), [], []
     for row in rows:

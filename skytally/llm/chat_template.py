@@ -44,7 +44,8 @@ class ChatTemplate:
         body = self._encoder.encode_ordinary(escape(text))
         ids = [*head, *body, self.end_id, *self._encoder.encode_ordinary("\n")]
         learned = len(body) + learn_end if role == ASSISTANT else 0
-        return ids, [False] * len(head) + [True] * learned + [False] * (len(ids) - len(head) - learned)
+        mask = [False] * len(head) + [True] * learned
+        return ids, mask + [False] * (len(ids) - len(mask))
 
     def decode(self, ids: list[int]) -> str:
         """The text of whole turns or whole texts, still escaped."""

@@ -76,7 +76,8 @@ WITH texts AS (
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE kind = 'item' AND len(words) > 0
 ), runs AS (
-    SELECT kind, id, line, size, len(words) AS n_words, unnest(range(1, len(words) - size + 2)) AS i,
+    SELECT kind, id, line, size, len(words) AS n_words,
+           unnest(range(1, len(words) - size + 2)) AS i,
            unnest([array_to_string(words[j:j + size - 1], ' ')
                    FOR j IN range(1, len(words) - size + 2)]) AS run
     FROM split JOIN sizes ON size <= len(words)

@@ -141,7 +141,9 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
     spans = F.transform(
         F.sort_array(F.flatten(F.array_compact(F.array(*found)))),
         lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rule"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
     return keyed_rows(docs).join(suspects, KEY, "left").select("row", _once(spans).alias("spans"))
@@ -164,9 +166,10 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
 
     spans = _bind(F.regexp_extract_all(text, pattern, 0), located)
     groups = F.regexp_extract_all(text, pattern, rule.group)
-    return F.array_compact(
-        F.zip_with(spans, groups, lambda span, group: F.when(F.length(group) >= rule.min_chars, span))
+    long_enough = F.zip_with(
+        spans, groups, lambda span, group: F.when(F.length(group) >= rule.min_chars, span)
     )
+    return F.array_compact(long_enough)
 
 
 def _once(value: Column) -> Column:

@@ -145,7 +145,8 @@ def hamming_links(
     fetched = fetched.where("own_value < value OR own_block <= block")
 
     # Most matches are a few unrelated fingerprints, which need not leave the JVM to be dismissed.
-    has_link = f"exists(own, a -> exists(members, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
+    is_near = f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
+    has_link = f"exists(own, a -> exists(members, b -> {is_near}))"
     is_large = F.size("own").cast("long") * F.size("members") > _FEW_PAIRS
     tiles = fetched.where(is_large | F.expr(has_link)).select("own", "members").distinct()
 

@@ -33,7 +33,7 @@ class BlockEncoder:
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
         """The ids of texts without nulls, for one run of consecutive texts after another."""
-        runs = [texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE)]
+        runs = _slices(texts, _TEXTS_AT_ONCE)
         if not self._is_plain_byte_level():
             return [pa.array(self._ids(run.to_pylist()), pa.list_(pa.int32())) for run in runs]
         pieces, rows = zip(*map(_cut, runs))
@@ -53,7 +53,8 @@ class BlockEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and isinstance(tokenizer.model, models.BPE)
-            and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+            and not tokenizer.model.continuing_subword_prefix
+            and not tokenizer.model.end_of_word_suffix
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
             and None not in map(tokenizer.token_to_id, splitter.alphabet())
         )
@@ -66,8 +67,7 @@ class BlockEncoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece's ids. A token spells one byte per character, which shows where pieces end."""
-        strings = pieces.cast(pa.large_string())
-        groups = (strings.slice(at, _PIECES_AT_ONCE) for at in range(0, len(pieces), _PIECES_AT_ONCE))
+        groups = _slices(pieces.cast(pa.large_string()), _PIECES_AT_ONCE)
         encoded = (self._ids([group.to_pylist()], is_pretokenized=True)[0] for group in groups)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         widths = np.bincount(ids)
@@ -77,6 +77,10 @@ class BlockEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(widths[ids]), ends), ids)
 
 
+def _slices(values: pa.Array, length: int) -> list[pa.Array]:
+    return [values.slice(start, length) for start in range(0, len(values), length)]
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts as pieces that the byte-level pattern splits alike alone and in their context.
 

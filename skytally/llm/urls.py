@@ -95,8 +95,8 @@ def _expressions(urls: DataFrame, listed: DataFrame, prefix_bytes: int) -> DataF
     """
     shapes = listed.select(F.collect_set("labels"), F.collect_set("path_chars")).first()
     labels, path_chars = (F.lit(sorted(numbers)).cast("array<int>") for numbers in shapes)
-    host, path = F.col("host"), F.col("path")
-    suffixes = F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    host, path, dot = F.col("host"), F.col("path"), F.lit(".")
+    suffixes = F.transform(labels, lambda n: F.call_function("substring_index", host, dot, -n))
     starts = F.transform(path_chars, lambda n: F.left(path, n))
     expanded = urls.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
     expanded = expanded.withColumn("start", F.explode(F.array_distinct(starts)))

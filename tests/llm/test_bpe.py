@@ -53,7 +53,8 @@ def test_the_query_digests_ids_and_bytes(spark, sample_dir):
     expected = Counter()
     for row in queries.read_table(spark, sample_dir, "documents").collect():
         ids = LIBRARY.encode_ordinary(row.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text))
+        written = ",".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (written, row.text))
         expected[row.doc_id, len(ids), *digests] += 1
     assert tally(queries.bpe_round_trip(spark, sample_dir)) == expected
 

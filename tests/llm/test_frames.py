@@ -54,7 +54,8 @@ def test_spanning_links_connect_the_same_nodes_with_few_links(pairs):
 
 def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
     chain, star = [(n, n + 1) for n in range(300)], [(5000, n) for n in range(1000, 1400)]
-    links = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (7000, 7000)], "a long, b long")
+    others = [(-1, -2), (-2, -1), (7000, 7000)]
+    links = spark.createDataFrame(chain + star + others, "a long, b long")
     members = defaultdict(set)
     for node, component in connected_components(links).collect():
         members[component].add(node)

@@ -96,7 +96,7 @@ def test_the_query_locates_and_checksums_each_document(spark, sample_dir):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.text("abst'l1.,!  \n\n\t\r\x00\x1c\x85\xa0é七\U0001f6eb"), min_size=1, max_size=4))
+@given(st.lists(st.text("abst'l1.,!  \n\n\t\r\x00\x1c\x85\xa0é七\U0001f6eb"), min_size=1))
 def test_cutting_texts_into_pieces_changes_no_id(texts):
     [encoded] = ENCODER.encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(ids_of, texts))
