@@ -2,6 +2,10 @@
 
 Equal paragraphs are merged first. The distinct ones that collide in a band are compared by the
 exact Jaccard similarity of their word shingles, and the verified links are closed into components.
+
+A crowded bucket is cut into blocks, which are all compared with the first. That ties a crowd of
+near copies to one hub in linear time. Links within the crowd could add nothing, so only the members
+left loose are then compared with everyone.
 """
 
 from math import ceil, log
@@ -75,15 +79,22 @@ def repeated_paragraphs(
     )
     distinct = materialize(distinct, "distinct")
 
+    def compare(blocks: DataFrame) -> DataFrame:
+        verified = map_rows(
+            _tiles(blocks, found),
+            lambda sides: (_similar_links(sides, shingle_words, similarity),),
+            ["sides"],
+            LINKS,
+            rows_at_once=32,
+        )
+        return materialize(verified.select("bucket", F.inline("links")), "verified")
+
     blocks = materialize(_colliding_blocks(distinct, block_size), "blocks")
-    verified = map_rows(
-        _tiles(blocks, found),
-        lambda sides: (_similar_links(sides, shingle_words, similarity),),
-        ["sides"],
-        LINKS,
-        rows_at_once=32,
-    )
-    labelled = with_component(distinct.drop("bands"), "id", verified.select(F.inline("links")))
+    links, crowded = compare(blocks.withColumn("leading", F.lit(1))), blocks.where("blocks > 1")
+    if not crowded.isEmpty():
+        links = links.union(compare(_loose_members_leading(crowded, links)))
+
+    labelled = with_component(distinct.drop("bands"), "id", links)
     clustered = with_group_facts(
         materialize(labelled, "components"),
         ["component"],
@@ -140,16 +151,40 @@ def _colliding_blocks(distinct: DataFrame, block_size: int) -> DataFrame:
     return blocks.select(bucket, "blocks", "block", "ids").distinct()
 
 
+def _loose_members_leading(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Crowded buckets in new blocks, led by the members that ``links`` do not tie to their hub."""
+    hubs = links.groupBy("bucket", "a").count().groupBy("bucket")
+    hubs = hubs.agg(F.max(F.struct("count", "a"))["a"].alias("a"))
+    tied = links.join(hubs, ["bucket", "a"]).select("bucket", F.explode(F.array("a", "b")))
+    tied = tied.toDF("bucket", "id").distinct().withColumn("is_tied", F.lit(True))
+    members = crowded.select("bucket", "blocks", F.explode("ids").alias("id"))
+    members = materialize(members.join(tied, ["bucket", "id"], "left"), "crowded")
+
+    is_loose, spread = F.col("is_tied").isNull(), F.xxhash64("id")
+    leading = {"leading": F.ceil(F.max("blocks") * F.avg(is_loose.cast("int")))}
+    sized = with_group_facts(members, ["bucket"], leading, ["id"], having=F.col("leading") > 0)
+    sized = sized.withColumn("blocks", F.col("blocks") + 1)
+    following = F.col("leading") + F.pmod(spread, F.col("blocks") - F.col("leading"))
+    block = F.when(is_loose, F.pmod(spread, "leading")).otherwise(following).alias("block")
+    blocks = sized.groupBy("bucket", "blocks", "leading", block)
+    return blocks.agg(F.collect_list("id").alias("ids"))
+
+
 def _tiles(blocks: DataFrame, found: DataFrame) -> DataFrame:
-    """``sides``: one block, or two of one bucket, with their texts. Tiles spread over all tasks."""
+    """``sides``: each ``leading`` block of a ``bucket`` alone and with each other one, as texts.
+
+    A tile is bounded in size, and the tiles of one bucket spread over all tasks.
+    """
     members = blocks.withColumn("id", F.explode("ids")).drop("ids")
     with_texts = members.join(found.select("id", "text"), "id")
-    filled = with_texts.groupBy("bucket", "blocks", "block").agg(
-        F.collect_list(F.struct("id", "text")).alias("side")
+    filled = with_texts.groupBy("bucket", "blocks", "leading", "block").agg(
+        F.sort_array(F.collect_list(F.struct("id", "text"))).alias("side")
     )
-    paired = filled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = F.sequence(F.lit(0), F.expr("if(block < `leading`, blocks, `leading`) - 1"))
+    paired = filled.withColumn("other", F.explode(others))
     tiles = paired.groupBy("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    return tiles.agg(F.collect_list("side").alias("sides")).select("sides")
+    sides = F.sort_array(F.collect_list(F.struct("block", "side")))["side"]
+    return tiles.agg(sides.alias("sides")).select("bucket", "sides")
 
 
 def _similar_links(sides: list[list[dict]], shingle_words: int, similarity: float) -> list[tuple]:

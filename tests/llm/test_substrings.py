@@ -37,6 +37,8 @@ ROWS = [
     (9, "short line"),
     (None, f"{text_of(10, 30)} {PASSAGE}"),
     *((100 + n, edited(CROWD, 49, n)) for n in range(40)),
+    # These collide with the crowd, but are similar only to each other.
+    *((200 + n, edited(CROWD, 30 + n // 2, 60 + n // 2, 80 + n // 2, n % 2)) for n in range(12)),
     *odd_documents(),
 ]
 
@@ -91,6 +93,7 @@ def test_planted_repeats_go_and_their_first_occurrences_stay(result):
     removed = {row["doc_id"]: row["n_removed_words"] for row in result}
     assert [removed[n] for n in range(1, 10)] == [0, 99, 99, 0, 0, 51, 0, 60, 0]
     assert [removed[n] for n in range(100, 140)] == [0] + [98] * 39
+    assert [removed[n] for n in range(201, 212, 2)] == [98] * 6 and removed[200] == 0
 
 
 def test_spans_are_code_points_and_untouched_texts_are_unchanged(result):
