@@ -16,11 +16,9 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def doc_key() -> Column:
     """What tells documents apart. It is never null and sorts by ``doc_id``, null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ).alias(KEY)
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    # With the very type of a stored key, a join needs no cast and can reuse an earlier shuffle.
+    return parts.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>").alias(KEY)
 
 
 def whole_text(name: str = "text") -> Column:
