@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from skytally.llm import frames, queries, urls
+from skytally.llm.__main__ import main
 from skytally.session import session_settings
 from tests.llm.corpus import assert_matches_sql, table, tally
 
@@ -41,9 +42,10 @@ def test_odd_urls_get_the_verdicts_of_sql(spark):
     assert blocked == {0, 1, 5, 13, None}
 
 
-def test_the_query_equals_its_sql(spark, sample_dir):
+def test_the_query_run_from_the_command_line_equals_its_sql(spark, sample_dir, tmp_path):
     given = queries.read_table(spark, sample_dir, "pages")
-    result = queries.url_verdicts(spark, sample_dir)
+    main(["url_verdicts", sample_dir, f"{tmp_path}/out"], spark)
+    result = spark.read.parquet(f"{tmp_path}/out")
     assert_matches_sql(result, queries.URL_VERDICTS_SQL, pages=given)
 
 
