@@ -108,15 +108,15 @@ def run_in_order(
     """Like ``run_stream``, with a batch for each range of ``event_seq`` that a backlog releases."""
     stream, started = backlog.stream(), monotonic()
     # An earlier run may have released a range without finishing it.
-    is_first = True
+    has_leftovers = backlog.is_resumed
     while not pace.is_over(timedelta(seconds=monotonic() - started)):
-        if backlog.release_next() or is_first:
+        if has_leftovers or backlog.release_next():
             run_stream(stream, write_batch, progress, Pace(stop=pace.stop))
         elif pace.is_live:
             sleep(pace.every.total_seconds())
         else:
             return
-        is_first = False
+        has_leftovers = False
         if pace.meanwhile is not None:
             pace.meanwhile()
 
