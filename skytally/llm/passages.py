@@ -2,12 +2,13 @@
 
 A passage pasted into the middle of unrelated paragraphs leaves those paragraphs dissimilar. So
 every window of ``min_words`` words gets a MinHash of its own: the least hash of its half-length
-shingles. Neighbouring windows mostly have the same one, so few values are shuffled, yet equal
-windows always collide. Only the windows of colliding values are then compared in full.
+shingles. Equal windows always collide, and consecutive windows with one MinHash travel as a single
+*stretch*. Where all colliding stretches are equal, so are their windows. Only the others, at the
+edges of a passage, are compared window by window.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import map_rows
@@ -15,64 +16,51 @@ from skytally.llm.frames import KEY, materialize, with_group_facts
 from skytally.llm.words import run_hashes, sliding_minimum, split_words, word_hashes
 
 _LAST_RANK = 2**63 - 1
+_PIECES = "start array<int>, end array<int>, minimum array<long>, digest array<long>"
 
 
 def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """Every window of ``min_words`` words that also occurs under another ``doc_id``.
+    """Spans that cover every window of ``min_words`` words which another ``doc_id`` has too.
 
-    ``texts`` has ``doc_key`` and ``text``. The result has a row per ``doc_key`` with the windows'
-    starts, in words: ``first_starts`` where no smaller id has the window, else ``later_starts``.
+    ``texts`` has ``doc_key`` and ``text``. The result has ``doc_key``, ``start`` and ``end`` in
+    words, and ``is_first``, which says that no smaller id has the span's windows.
     """
 
-    def sketch(text: bytes) -> tuple:
-        minima = _window_minima(word_hashes(split_words(text)), min_words)
-        return (minima[np.flatnonzero(np.diff(minima, prepend=~minima[:1]))],)
-
-    def windows_of(text: bytes, colliding: list[int]) -> tuple:
-        hashes = word_hashes(split_words(text))
-        minima = _window_minima(hashes, min_words)
-        starts = np.flatnonzero(np.isin(minima, colliding)).astype(np.int32)
-        windows = run_hashes(hashes, min_words).view(np.int64)
-        return starts, windows[starts], minima[starts].astype(np.int32)
-
-    # The shuffles carry two small numbers in place of the document's key.
-    numbered = map_rows(texts, sketch, ["text"], "minima array<long>").withColumns(
-        {
-            "row": F.monotonically_increasing_id(),
-            "rank": F.coalesce(f"{KEY}.doc_id", F.lit(_LAST_RANK)),
-        }
-    )
-    numbered = materialize(numbered, "minima")
-    keys = numbered.select("row", KEY)
-
-    minima = numbered.select("row", "rank", F.explode("minima").alias("minimum"))
-    colliding = _in_several_documents(minima, ["minimum"], ["row"]).groupBy("row", "rank")
-    colliding = colliding.agg(F.collect_set("minimum").alias("colliding")).join(keys, "row")
-    colliding = materialize(colliding.dropDuplicates([KEY]), "colliding")
-
-    windows = map_rows(
-        texts.join(colliding, KEY).drop(KEY),
-        windows_of,
-        ["text", "colliding"],
-        "start array<int>, hash array<long>, check array<int>",
-    )
-    windows = materialize(windows, "windows").dropDuplicates(["row"])
-    windows = windows.select("row", "rank", F.inline(F.arrays_zip("start", "hash", "check")))
-    shared = _in_several_documents(windows, ["hash", "check"], ["row", "start"])
-    is_first = F.col("rank") == F.col("first")
-    starts = shared.groupBy("row").agg(
-        F.collect_list(F.when(is_first, F.col("start"))).alias("first_starts"),
-        F.collect_list(F.when(~is_first, F.col("start"))).alias("later_starts"),
-    )
-    return starts.join(keys, "row").drop("row")
-
-
-def _window_minima(hashes: np.ndarray, min_words: int) -> np.ndarray:
-    shingle_words = min_words // 2 + 1
-    shingles = run_hashes(hashes, shingle_words)
-    return sliding_minimum(shingles, min_words - shingle_words + 1).view(np.int64)
-
-
-def _in_several_documents(rows: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
-    facts = {"first": F.min("rank"), "last": F.max("rank")}
-    return with_group_facts(rows, keys, facts, spread_by, having=F.col("first") < F.col("last"))
+    def hashed_windows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        hashes, shingle_words = word_hashes(split_words(text)), min_words // 2 + 1
+        minima = sliding_minimum(run_hashes(hashes, shingle_words), min_words - shingle_words + 1)
+        return minima.view(np.int64), run_hashes(hashes, min_words).view(np.int64)
+
+    def stretches_of(text: bytes) -> tuple:
+        minima, digests = hashed_windows(text)
+        starts = np.flatnonzero(np.diff(minima, prepend=~minima[:1])).astype(np.int32)
+        ends = np.append(starts, len(minima))[1:].astype(np.int32) + (min_words - 1)
+        return starts, ends, minima[starts], np.add.reduceat(digests, starts)
+
+    def windows_of(text: bytes, stretches: list[dict]) -> tuple:
+        minima, digests = hashed_windows(text)
+        ranges = [np.arange(span["start"], span["end"] - min_words + 1) for span in stretches]
+        starts = np.concatenate(ranges).astype(np.int32)
+        return starts, starts + min_words, minima[starts], digests[starts]
+
+    # The large shuffles carry a small number in place of the document's key.
+    numbered = map_rows(texts, stretches_of, ["text"], _PIECES)
+    numbered = materialize(numbered.withColumn("row", F.monotonically_increasing_id()), "stretches")
+    all_equal = F.min("digest") == F.max("digest")
+    colliding = _in_several_documents(numbered, "row", ["minimum"], all_equal=all_equal)
+    colliding = materialize(colliding.join(numbered.select("row", KEY), "row"), "colliding")
+
+    doubtful = colliding.where(~F.col("all_equal")).groupBy(KEY)
+    doubtful = doubtful.agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    windows = map_rows(texts.join(doubtful, KEY), windows_of, ["text", "stretches"], _PIECES)
+    shared = _in_several_documents(materialize(windows, "windows"), KEY, ["minimum", "digest"])
+    return shared.unionByName(colliding.where("all_equal").select(shared.columns))
+
+
+def _in_several_documents(rows: DataFrame, owner: str, by: list[str], **facts: Column) -> DataFrame:
+    """The pieces that agree in ``by`` with one of another ``doc_id``, and facts about those all."""
+    rank = F.coalesce(f"{KEY}.doc_id", F.lit(_LAST_RANK)).alias("rank")
+    pieces = rows.select(owner, rank, F.inline(F.arrays_zip("start", "end", "minimum", "digest")))
+    ends = {"first": F.min("rank"), "last": F.max("rank")}
+    shared = with_group_facts(pieces, by, ends | facts, [owner, "start"], F.expr("first < last"))
+    return shared.select(owner, "start", "end", F.expr("rank = first").alias("is_first"), *facts)

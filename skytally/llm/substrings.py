@@ -48,23 +48,18 @@ def remove_repeats(
     """
     texts = keyed_texts(docs)
     lines = repeated_paragraphs(texts, min_words, shingle_words, similarity, recall, block_size)
-    lines = lines.groupBy(KEY).agg(
-        F.collect_set(F.struct("start", "end", "is_first")).alias("lines")
-    )
-    repeats = lines.join(repeated_passages(texts, min_words), KEY, "full")
-
-    def cut(text: bytes, lines: list | None, firsts: list | None, laters: list | None) -> tuple:
-        removed = [(start, start + min_words) for start in laters or ()]
-        kept = [(start, start + min_words) for start in firsts or ()]
-        for line in lines or ():
-            (kept if line["is_first"] else removed).append((line["start"], line["end"]))
-        removed = _merged(removed)
-        counts = len(text.split()), _length(_merged(kept + removed)), _length(removed)
-        return *counts, *_cut_words(text.decode(errors="replace"), removed)
-
+    repeats = lines.unionByName(repeated_passages(texts, min_words)).groupBy(KEY)
+    repeats = repeats.agg(F.collect_set(F.struct("start", "end", "is_first")).alias("repeats"))
     marked = texts.join(materialize(repeats, "repeats"), KEY, "left")
-    inputs = ["text", "lines", "first_starts", "later_starts"]
-    return with_doc_id(map_rows(marked, cut, inputs, _RESULT))
+    return with_doc_id(map_rows(marked, _cut, ["text", "repeats"], _RESULT))
+
+
+def _cut(text: bytes, repeats: list[dict] | None) -> tuple:
+    repeats = repeats or []
+    repeated = _merged((span["start"], span["end"]) for span in repeats)
+    removed = _merged((span["start"], span["end"]) for span in repeats if not span["is_first"])
+    counts = len(text.split()), _length(repeated), _length(removed)
+    return *counts, *_cut_words(text.decode(errors="replace"), removed)
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:
