@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import (
@@ -34,7 +34,8 @@ from skytally.llm.frames import shuffle_partitions, whole_text
 from skytally.llm.vocabulary import SPLIT_PATTERN, Ranks, encoder
 from skytally.session import scratch_folder
 
-BLOCK_BYTES = 16 * 1024**2
+BLOCK_BYTES = 10 * 1024**2
+USUAL_MOST_TASKS = 16_384
 
 _ROWS_AT_ONCE = 512
 # A row is either a text's positions or a parcel of words.
@@ -49,15 +50,19 @@ _SPLIT_FIELDS = {
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``token_ids``. A null or empty text has no tokens.
 
-    A task holds its share of the distinct words, so give the session shuffle partitions in
-    proportion to the corpus.
+    Each of ``tasks`` holds its share of the distinct words. By default there is one per shuffle
+    partition, up to ``USUAL_MOST_TASKS``, beyond which parcels get too small to compress.
     """
     spark = docs.sparkSession
-    tasks = shuffle_partitions(spark)
+    tasks = tasks or min(shuffle_partitions(spark), USUAL_MOST_TASKS)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     split = texts.mapInArrow(lambda batches: _split(batches, pattern, block_bytes, tasks), _SPLIT)
     split = _bucketed(split, "block", tasks)
@@ -78,15 +83,24 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     The ids are joined with the broadcast table of token bytes, which is as large as the vocabulary.
     The result is null for a null list and for one with a null or unknown id.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
+    table = token_table(encoded.sparkSession, ranks).selectExpr("id", "string(bytes) AS token")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "token")))
+    # A scalar subquery reaches every task once, so the ids stay in their rows and are not shuffled.
+    joined = encoded.withColumn("decoded", table.agg(in_order["token"]).scalar())
+    tokens = F.transform("token_ids", lambda token_id: F.get("decoded", token_id))
+    # No token is empty, so a search for one gives null just when some id has no token.
+    whole = F.transform(
+        F.array(tokens),
+        lambda found: F.when(~F.array_contains(found, ""), F.array_join(found, "")),
+    )
+    return joined.withColumn("decoded", whole[0].cast("binary"))
 
-    @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        starts = range(0, len(ids), _ROWS_AT_ONCE)
-        parts = (_join_bytes(ids.slice(start, _ROWS_AT_ONCE), table.value) for start in starts)
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-    return encoded.withColumn("decoded", joined("token_ids"))
+def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
+    """Every ``id`` up to the greatest with its ``bytes``, which are null for an unused one."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    ids = range(max(by_id) + 1)
+    return spark.createDataFrame(pa.table({"id": ids, "bytes": list(map(by_id.get, ids))}))
 
 
 def _split(
@@ -171,20 +185,3 @@ def _unpack(parcel: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
     data = zstandard.decompress(parcel)
     header = np.frombuffer(data, np.uint32, 1 + int(np.frombuffer(data, np.uint32, 1)[0]))
     return offsets_of(header[1:]), np.frombuffer(data, kind, offset=header.nbytes)
-
-
-def _token_bytes(ranks: Ranks) -> pa.Array:
-    """Each id's bytes, and a null at the end for ids out of range."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
-
-
-def _join_bytes(ids: pa.ListArray, table: pa.Array) -> pa.Array:
-    flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(table) - 1
-    tokens = table.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-    rows = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-    offsets, data = bytes_of(tokens.fill_null(b""))
-    is_known = ids.is_valid().to_numpy(zero_copy_only=False)
-    gaps = pc.indices_nonzero(tokens.is_null()).to_numpy()
-    is_known[np.searchsorted(rows, gaps, side="right") - 1] = False
-    return pc.if_else(is_known, binary_array(offsets[rows], data).cast(pa.binary()), None)
