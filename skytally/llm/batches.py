@@ -19,7 +19,8 @@ def map_rows(
 ) -> DataFrame:
     """Replace the columns ``inputs`` by the columns ``outputs`` that ``function`` makes of them.
 
-    Strings reach the function as UTF-8 bytes. Only ``rows_at_once`` are Python objects at a time.
+    Strings reach the function as UTF-8 bytes, and arrays of numbers as NumPy arrays. Only
+    ``rows_at_once`` are Python objects at a time.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     made = StructType.fromDDL(outputs)
@@ -40,6 +41,8 @@ def map_rows(
 
 
 def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return list(column.to_numpy(zero_copy_only=False))
     is_text = pa.types.is_string(column.type) or pa.types.is_large_string(column.type)
     return (column.cast(pa.large_binary()) if is_text else column).to_pylist()
 

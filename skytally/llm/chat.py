@@ -7,8 +7,9 @@ stretch and cuts it into trees the size of a training sample.
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -93,22 +94,18 @@ def unfold(trees: DataFrame, ranks: Ranks) -> DataFrame:
     """
     template = _SharedTemplate(trees.sparkSession.sparkContext.broadcast(ranks))
 
-    def read(token_ids: list[int], loss_mask: list[bool], node: dict) -> tuple:
-        ids, mask = [], []
-        for interval in (*node["attends"], node):
-            ids += token_ids[interval["start"] : interval["end"]]
-            mask += loss_mask[interval["start"] : interval["end"]]
-        formatted, learned, start = template.value.decode(ids), [], 0
-        for is_learned, run in groupby(mask):
-            end = start + len(list(run))
-            if is_learned:
-                learned.append(chat_template.unescape(template.value.decode(ids[start:end])))
-            start = end
+    def read(token_ids: np.ndarray, loss_mask: np.ndarray, node: dict) -> tuple:
+        intervals = (*node["attends"], node)
+        visible = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
+        ids, decode = token_ids[visible].tolist(), template.value.decode
+        runs = np.flatnonzero(np.diff(loss_mask[visible], prepend=False, append=False))
+        learned = (chat_template.unescape(decode(ids[slice(*run)])) for run in runs.reshape(-1, 2))
+        formatted = decode(ids)
         return formatted, chat_template.parse(formatted), "".join(learned)
 
-    def read_all(token_ids: list, loss_mask: list, nodes: list, conversations: list) -> tuple:
+    def read_all(ids: np.ndarray, mask: np.ndarray, nodes: list, conversations: list) -> tuple:
         leaves = {row["node"] for row in conversations}
-        seen = {leaf: read(token_ids, loss_mask, nodes[leaf]) for leaf in leaves}
+        seen = {leaf: read(ids, mask, nodes[leaf]) for leaf in leaves}
         return ([(row["conv_id"], *seen[row["node"]]) for row in conversations],)
 
     inputs = ["token_ids", "loss_mask", "nodes", "conversations"]

@@ -8,6 +8,7 @@ near copies to one hub in linear time. Links within the crowd could add nothing,
 left loose are then compared with everyone.
 """
 
+from itertools import accumulate, pairwise
 from math import ceil, log
 
 import numpy as np
@@ -30,7 +31,7 @@ _SHINGLES_AT_ONCE = 8192
 # A longer paragraph takes up several places in a block, which bounds a block's memory.
 _WORDS_PER_PLACE = 200
 _SKETCHES = (
-    "sketches array<struct<start: int, end: int, digest: binary, bands: array<long>, text: binary>>"
+    "sketches array<struct<start: int, end: int, text: binary, digest: binary, bands: array<long>>>"
 )
 
 
@@ -112,25 +113,32 @@ class _Sketcher:
     def __init__(self, min_words: int, shingle_words: int, bands: int, rows: int):
         self.min_words, self.shingle_words, self.bands = min_words, shingle_words, bands
         random = np.random.default_rng(0).integers(2**64, size=(2, bands * rows), dtype=np.uint64)
-        self.permutations, self.weights = random | np.uint64(1)
+        self.weights = random[0] | np.uint64(1)
+        self.permutations = random[1].astype(np.uint32) | np.uint32(1)
 
     def __call__(self, text: bytes) -> tuple:
-        sketches, start = [], 0
+        found, start, long_lines = [], 0, []
         for words in map(split_words, text.split(b"\n")):
             if len(words) >= self.min_words:
-                plain = b" ".join(words)
-                digest = xxhash.xxh3_128_digest(plain)
-                sketches.append((start, start + len(words), digest, self._band_keys(words), plain))
+                found.append((start, start + len(words), b" ".join(words)))
+                long_lines += words
             start += len(words)
-        return (sketches,)
-
-    def _band_keys(self, words: list[bytes]) -> np.ndarray:
-        shingles = run_hashes(word_hashes(words), self.shingle_words)
-        signature = shingles[:1] * self.permutations
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = shingles[start : start + _SHINGLES_AT_ONCE, None] * self.permutations
-            signature = np.minimum(signature, permuted.min(axis=0))
-        return (signature * self.weights).reshape(self.bands, -1).sum(axis=1).view(np.int64)
+        if not found:
+            return ([],)
+        keys = self._band_keys(long_lines, [end - start for start, end, _ in found])
+        return ([(*line, xxhash.xxh3_128_digest(line[2]), own) for line, own in zip(found, keys)],)
+
+    def _band_keys(self, words: list[bytes], lengths: list[int]) -> np.ndarray:
+        """A row of keys for each of the paragraphs that ``words`` holds end to end."""
+        shingles = (run_hashes(word_hashes(words), self.shingle_words) >> 32).astype(np.uint32)
+        signatures = np.full((len(lengths), len(self.permutations)), 2**32 - 1, np.uint32)
+        for signature, (first, end) in zip(signatures, pairwise(accumulate(lengths, initial=0))):
+            own = shingles[first : end - self.shingle_words + 1, None]
+            for start in range(0, len(own), _SHINGLES_AT_ONCE):
+                permuted = own[start : start + _SHINGLES_AT_ONCE] * self.permutations
+                np.minimum(signature, permuted.min(axis=0), out=signature)
+        keys = (signatures * self.weights).reshape(len(lengths), self.bands, -1).sum(axis=2)
+        return keys.view(np.int64)
 
 
 def _colliding_blocks(distinct: DataFrame, block_size: int) -> DataFrame:

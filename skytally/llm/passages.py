@@ -7,6 +7,8 @@ shingles. Equal windows always collide, and consecutive windows with one MinHash
 edges of a passage, are compared window by window.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,20 +49,32 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     numbered = map_rows(texts, stretches_of, ["text"], _PIECES)
     numbered = materialize(numbered.withColumn("row", F.monotonically_increasing_id()), "stretches")
     all_equal = F.min("digest") == F.max("digest")
-    colliding = _in_several_documents(numbered, "row", ["minimum"], all_equal=all_equal)
+    colliding = _shared(_pieces(numbered, "row"), "row", ["minimum"], all_equal=all_equal)
     colliding = materialize(colliding.join(numbered.select("row", KEY), "row"), "colliding")
 
-    doubtful = colliding.where(~F.col("all_equal")).groupBy(KEY)
+    # Of equal stretches only the first can have a window first, so it stands in for the others.
+    mixed = colliding.where(~F.col("all_equal")).drop(*_holders())
+    mixed = materialize(with_group_facts(mixed, ["digest"], _holders(), ["row"]), "mixed")
+    doubtful = mixed.where("rank = first").groupBy(KEY)
     doubtful = doubtful.agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     windows = map_rows(texts.join(doubtful, KEY), windows_of, ["text", "stretches"], _PIECES)
-    shared = _in_several_documents(materialize(windows, "windows"), KEY, ["minimum", "digest"])
-    return shared.unionByName(colliding.where("all_equal").select(shared.columns))
+    windows = _shared(_pieces(materialize(windows, "windows"), KEY), KEY, ["minimum", "digest"])
 
+    found = colliding.where("all_equal"), mixed.where("first < last"), windows
+    spans = (rows.selectExpr(KEY, "start", "end", "rank = first AS is_first") for rows in found)
+    return reduce(DataFrame.union, spans)
 
-def _in_several_documents(rows: DataFrame, owner: str, by: list[str], **facts: Column) -> DataFrame:
-    """The pieces that agree in ``by`` with one of another ``doc_id``, and facts about those all."""
+
+def _pieces(rows: DataFrame, owner: str) -> DataFrame:
     rank = F.coalesce(f"{KEY}.doc_id", F.lit(_LAST_RANK)).alias("rank")
-    pieces = rows.select(owner, rank, F.inline(F.arrays_zip("start", "end", "minimum", "digest")))
-    ends = {"first": F.min("rank"), "last": F.max("rank")}
-    shared = with_group_facts(pieces, by, ends | facts, [owner, "start"], F.expr("first < last"))
-    return shared.select(owner, "start", "end", F.expr("rank = first").alias("is_first"), *facts)
+    return rows.select(owner, rank, F.inline(F.arrays_zip("start", "end", "minimum", "digest")))
+
+
+def _holders() -> dict[str, Column]:
+    return {"first": F.min("rank"), "last": F.max("rank")}
+
+
+def _shared(pieces: DataFrame, owner: str, by: list[str], **facts: Column) -> DataFrame:
+    """The pieces that agree in ``by`` with one of another ``doc_id``, and facts about those all."""
+    in_several = F.col("first") < F.col("last")
+    return with_group_facts(pieces, by, _holders() | facts, [owner, "start"], having=in_several)

@@ -150,8 +150,7 @@ def hamming_links(
     is_large = F.size("own").cast("long") * F.size("members") > _FEW_PAIRS
     tiles = fetched.where(is_large | F.expr(has_link)).select("own", "members").distinct()
 
-    def verify(own: list[int], members: list[int]) -> tuple:
-        left, right = np.array(own, np.int64), np.array(members, np.int64)
+    def verify(left: np.ndarray, right: np.ndarray) -> tuple:
         distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
         return (spanning_links(left, right, distances <= max_distance),)
 

@@ -1,8 +1,8 @@
 """Substring deduplication: cut repeated paragraphs and passages out of all but their first home."""
 
 import re
-from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +20,12 @@ from skytally.llm.passages import repeated_passages
 MIN_WORDS = 50
 
 _WORD = re.compile(r"\S+", re.ASCII)
+_SPAN = ("start", "end", "is_first")
 _RESULT = (
     "n_words long, n_repeated_words long, n_removed_words long,"
     " removed_spans array<struct<start: int, end: int>>, text string"
 )
 
-Span = tuple[int, int]
-
 
 def remove_repeats(
     docs: DataFrame,
@@ -47,40 +46,29 @@ def remove_repeats(
     end exclusive. Rows equal in id and text are one document and do not count as each other's copy.
     """
     texts = keyed_texts(docs)
+    passages = repeated_passages(texts, min_words)
     lines = repeated_paragraphs(texts, min_words, shingle_words, similarity, recall, block_size)
-    repeats = lines.unionByName(repeated_passages(texts, min_words)).groupBy(KEY)
-    repeats = repeats.agg(F.collect_set(F.struct("start", "end", "is_first")).alias("repeats"))
-    marked = texts.join(materialize(repeats, "repeats"), KEY, "left")
-    return with_doc_id(map_rows(marked, _cut, ["text", "repeats"], _RESULT))
-
-
-def _cut(text: bytes, repeats: list[dict] | None) -> tuple:
-    repeats = repeats or []
-    repeated = _merged((span["start"], span["end"]) for span in repeats)
-    removed = _merged((span["start"], span["end"]) for span in repeats if not span["is_first"])
-    counts = len(text.split()), _length(repeated), _length(removed)
-    return *counts, *_cut_words(text.decode(errors="replace"), removed)
-
-
-def _merged(spans: Iterable[Span]) -> list[Span]:
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _length(spans: list[Span]) -> int:
-    return sum(end - start for start, end in spans)
+    repeats = lines.unionByName(passages).groupBy(KEY)
+    spans = F.collect_set(F.struct(*_SPAN))
+    repeats = materialize(repeats.agg(*(spans[name].alias(name) for name in _SPAN)), "repeats")
+    return with_doc_id(map_rows(texts.join(repeats, KEY, "left"), _cut, ["text", *_SPAN], _RESULT))
+
+
+def _cut(data: bytes, starts: np.ndarray | None, ends: np.ndarray, is_first: np.ndarray) -> tuple:
+    text, n_words = data.decode(errors="replace"), len(data.split())
+    if starts is None:
+        return n_words, 0, 0, [], text
+    repeated = _covered(starts, ends, n_words)
+    removed = _covered(starts[~is_first], ends[~is_first], n_words)
+    runs = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
+    words = list(map(re.Match.span, _WORD.finditer(text))) if len(runs) else []
+    spans = [(words[start][0], words[end - 1][1]) for start, end in runs]
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    left = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return n_words, repeated.sum(), removed.sum(), spans, left
 
 
-def _cut_words(text: str, word_spans: list[Span]) -> tuple[list[Span], str]:
-    """The spans in code points, and the text without them."""
-    if not word_spans:
-        return [], text
-    words = [match.span() for match in _WORD.finditer(text)]
-    spans = [(words[start][0], words[end - 1][1]) for start, end in word_spans]
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return spans, "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+def _covered(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """For each word, whether it lies in one of the spans."""
+    opened = np.bincount(starts, minlength=n_words + 1) - np.bincount(ends, minlength=n_words + 1)
+    return opened.cumsum()[:n_words] > 0
