@@ -10,22 +10,24 @@ from skytally.analytics.departures import departure_hour
 from skytally.functions.delays import is_cancelled, is_operated
 from skytally.functions.measures import operated_delay
 from skytally.functions.times import HOUR, floor_time, interval, steps_between
-from skytally.models.outcomes import (
-    CANCELLATION_SHRINKAGE,
-    DELAY_CAP,
-    DELAY_SHRINKAGE,
-    featured_departures,
-)
+from skytally.models.outcomes import CANCELLATION_SHRINKAGE, DELAY_SHRINKAGE, featured_departures
 from skytally.models.rates import fit_rate
 from skytally.operators.spans import merge_spans
 from skytally.session import cut_lineage
 
 _FEATURES = ("origin", "hour_of_day", "weather_condition")
+_TOTALS = ("departures", "operated", "cancelled", "minutes", "weight")
 _MEASURES = ("traffic", "delay", "cancellation")
 
 # The median of a squared standard normal variable.
 _MEDIAN_SQUARE = 0.455
 
+# The minutes of delay around which its weight turns from linear to logarithmic.
+_LONG_DELAY = 120
+
+# The share of late flights from whose delays the scatter is judged.
+_TAIL = 0.05
+
 
 def unusual_airport_hours(
     events: DataFrame, threshold: float = 3.5, longest_outage: timedelta = timedelta(days=7)
@@ -34,21 +36,22 @@ def unusual_airport_hours(
 
     Traffic, minutes of delay and cancellations are each compared with what was expected, in
     standard deviations. An hour is ``unusual`` if one of them is off by ``threshold`` or more,
-    and ``reason`` then names the measure that is furthest off, like ``traffic_low``. Delays count
-    in full, however long.
+    and ``reason`` then names the measure that is furthest off, like ``traffic_low``. No delay is
+    cut off: ``avg_delay`` is the true mean, and a longer delay always scores higher. Scores weigh
+    very long ones on a logarithmic scale, so that an absurd report does not redefine normal.
 
     The feed has ``covered`` the hours in which it received anything, and silences between them of
     up to ``longest_outage``. Of other hours only some departures are known, so their delays and
     cancellations are scored but not their traffic.
     """
     flights = cut_lineage(featured_departures(events).drop("flight_id", "airline"))
-    late = F.nullifzero(operated_delay())
-    typical, longest = flights.agg(F.median(late), F.max(late)).first()
+    late = F.nullifzero(_weighed_delay())
+    tail, longest = flights.agg(F.percentile(late, 1 - _TAIL), F.max(late)).first()
     hours = _fill_hours(_hourly_outcomes(flights, longest or 1), events, longest_outage)
     hours = _with_expected_traffic(hours)
     # Minutes of delay come in lumps, one per late flight, and scatter accordingly. The scatter is
-    # that of exponential lumps with the same median, so the outliers sought do not inflate it.
-    delay_scatter = 2 * (typical or 1) / log(2)
+    # that of exponential lumps with the same tail, so the few outliers sought do not inflate it.
+    delay_scatter = 2 * (tail or 1) / -log(_TAIL)
 
     scored = hours.select(
         F.col("origin").alias("airport"),
@@ -58,11 +61,11 @@ def unusual_airport_hours(
         "departures",
         "expected_departures",
         F.try_divide("minutes", "operated").alias("avg_delay"),
-        F.try_divide("expected_minutes", "operated").alias("expected_delay"),
+        _unweighed(F.try_divide("expected_weight", "operated")).alias("expected_delay"),
         "cancelled",
         "expected_cancelled",
         _score("departures", 1.0).alias("traffic_score"),
-        _score("minutes", delay_scatter).alias("delay_score"),
+        _score("weight", delay_scatter).alias("delay_score"),
         _score("cancelled", 1.0).alias("cancellation_score"),
     )
     furthest = F.greatest(*map(_finding, _MEASURES))
@@ -71,10 +74,19 @@ def unusual_airport_hours(
     return scored.withColumns({"unusual": is_unusual, "reason": reason})
 
 
-def _hourly_outcomes(flights: DataFrame, longest_delay: int) -> DataFrame:
+def _weighed_delay() -> Column:
+    """About the delay itself while it is well under ``_LONG_DELAY``; it grows without bound."""
+    return _LONG_DELAY * F.log1p(operated_delay() / _LONG_DELAY)
+
+
+def _unweighed(weight: Column) -> Column:
+    return _LONG_DELAY * F.expm1(weight / _LONG_DELAY)
+
+
+def _hourly_outcomes(flights: DataFrame, longest_delay: float) -> DataFrame:
     """Observed and expected totals for the hours that have departures."""
-    scale = max(longest_delay, DELAY_CAP)
-    delay, shrinkage = F.col("delay_minutes") / scale, DELAY_SHRINKAGE * DELAY_CAP / scale
+    scale = max(longest_delay, _LONG_DELAY)
+    delay, shrinkage = _weighed_delay() / scale, DELAY_SHRINKAGE * _LONG_DELAY / scale
     delays = fit_rate(flights.where(is_operated()), _FEATURES, delay, shrinkage)
     risks = fit_rate(flights, _FEATURES, is_cancelled().cast("double"), CANCELLATION_SHRINKAGE)
     cells = flights.groupBy(departure_hour(), *_FEATURES).agg(
@@ -82,6 +94,7 @@ def _hourly_outcomes(flights: DataFrame, longest_delay: int) -> DataFrame:
         F.count_if(is_operated()).alias("operated"),
         F.count_if(is_cancelled()).alias("cancelled"),
         F.sum(operated_delay()).alias("minutes"),
+        F.sum(_weighed_delay()).alias("weight"),
     )
     return (
         risks.with_rate(delays.with_rate(cells, "delay_rate"), "risk")
@@ -90,8 +103,8 @@ def _hourly_outcomes(flights: DataFrame, longest_delay: int) -> DataFrame:
             F.max(F.struct("departures", "weather_condition"))["weather_condition"].alias(
                 "weather_condition"
             ),
-            *(F.sum(c).alias(c) for c in ("departures", "operated", "cancelled", "minutes")),
-            F.sum(F.col("operated") * F.col("delay_rate") * scale).alias("expected_minutes"),
+            *(F.sum(name).alias(name) for name in _TOTALS),
+            F.sum(F.col("operated") * F.col("delay_rate") * scale).alias("expected_weight"),
             F.sum(F.col("departures") * F.col("risk")).alias("expected_cancelled"),
         )
     )
