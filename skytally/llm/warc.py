@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,7 +57,9 @@ def write_archives(
     """
     payload = F.coalesce("payload", F.lit(b""))
     # SHA-1 collisions can be made to order, so payloads count as equal by two hashes.
-    digest = F.struct(F.unhex(F.sha1(payload)).alias("sha1"), F.xxhash64(payload).alias("check"))
+    digest = F.struct(F.unhex(F.sha1(payload)), F.xxhash64(payload))
+    # With the very type of the stored digests, the join reuses the shuffle that merges the copies.
+    digest = digest.cast("struct<sha1: binary, check: long>")
     is_small = F.length(payload) < min_bytes
     headers = captures.select(
         "page_id",
