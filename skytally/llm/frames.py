@@ -37,8 +37,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_key`` is not in ``unwanted``."""
-    keys = materialize(unwanted.select(KEY).distinct(), "unwanted")
+    """The rows of ``docs`` whose ``doc_key`` is not in ``unwanted``.
+
+    The documents are shuffled only if the unwanted keys are too many to broadcast.
+    """
+    keys = broadcast_if_small(materialize(unwanted.select(KEY).distinct(), "unwanted"))
     return keyed_rows(docs).join(keys, KEY, "left_anti").select("row.*")
 
 

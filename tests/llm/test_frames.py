@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from skytally.llm import frames
 from skytally.llm.batches import text_blocks
 from skytally.llm.components import connected_components, spanning_links
 from skytally.session import session_settings
-from tests.llm.corpus import groups_of
+from tests.llm.corpus import documents, groups_of
+from tests.support import physical_plan
 
 AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +34,15 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, monkeypatch):
     assert not frames.fits_broadcast(spark.range(100))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_unwanted_keys_are_broadcast_while_they_fit(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    docs = documents(spark, [(1, "a"), (1, "b"), (None, None)])
+    with session_settings(spark, AS_PLANNED):
+        kept = frames.without(docs, frames.keyed_texts(docs).where("text != 'a'"))
+        assert join in physical_plan(kept, capsys) and [row.text for row in kept.collect()] == ["a"]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.text(max_size=30), max_size=6), max_size=5), st.integers(1, 120))
 def test_blocks_keep_every_row_in_order_and_stay_small(batches, limit):
