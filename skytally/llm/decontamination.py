@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skytally.llm.frames import (
     KEY,
-    broadcast_if_small,
     doc_key,
+    join_listed,
     materialize,
     whole_text,
     with_doc_id,
@@ -107,8 +107,8 @@ def _shingles(rows: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _prefixes(tokens: DataFrame, corpus: DataFrame, containment: float) -> DataFrame:
     """Each window's rarest shingles, one more of them than an occurrence may lack."""
-    wanted = broadcast_if_small(tokens.select("shingle").distinct())
-    counts = corpus.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    wanted = tokens.select("shingle").distinct()
+    counts = join_listed(corpus.select("shingle"), wanted, "shingle").groupBy("shingle").count()
     by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("count"), "position")
     ranked = tokens.join(counts, "shingle", "left").select(
         "shingle",
@@ -139,8 +139,8 @@ def _occurrences(
     corpus = _shingles(docs.select(doc_key(), _words()), sizes)
     prefixes = materialize(_prefixes(tokens, corpus, containment), "prefixes")
 
-    # A shingle brings along only the words that a window around it can reach. With broadcast
-    # prefixes they are cut out for matches alone, and no text is shuffled.
+    # A shingle brings along only the words that a window around it can reach. They are cut out for
+    # likely matches alone, so the corpus is not shuffled even if the prefixes are.
     near_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
     probes = corpus.select(
         KEY,
@@ -151,7 +151,7 @@ def _occurrences(
         F.slice("words", near_start + 1, 2 * window_words - 1).alias("near"),
     )
     start = F.col("position") - F.col("offset")
-    candidates = probes.join(broadcast_if_small(prefixes), "shingle")
+    candidates = join_listed(probes, prefixes, "shingle")
     candidates = candidates.where(F.col("length") <= F.col("n_words"))
     candidates = candidates.where(start.between(0, F.col("n_words") - F.col("length")))
     stretch = F.slice("near", start - F.col("near_start") + 1, "length")

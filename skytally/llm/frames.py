@@ -11,6 +11,8 @@ KEY = "doc_key"
 BROADCAST_BYTES = 32 * 1024**2
 
 _SALTS = 64
+# A Bloom filter's rows of 16 bytes: 32 MB at most. Ten million keys let 1% of other rows through.
+_FILTER_WORDS = 2**21
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -78,6 +80,33 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The inner join of very many ``rows`` with a list that has the ``key`` of only a few.
+
+    A list that fits is broadcast. For a longer one, only ``probably_listed`` rows are shuffled.
+    """
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), key)
+    return probably_listed(rows, listed, key).join(listed, key)
+
+
+def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``listed``, and some others, without shuffling them.
+
+    Each listed key sets four bits in one word of a Bloom filter. The number of words is fixed, so a
+    longer list lets more rows through but never makes the broadcast larger.
+    """
+    if rows.schema[key].dataType != listed.schema[key].dataType:
+        raise TypeError(f"{key} must have one type in both tables, or equal keys hash differently")
+    hashed = F.xxhash64(key).alias("key_hash")
+    word = F.col("key_hash").bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(key_hash >> {n} & 63))" for n in (40, 46, 52, 58)))
+    words = listed.select(hashed).groupBy(word.alias("filter_word"))
+    words = F.broadcast(words.agg(F.bit_or(bits).alias("filter_bits")))
+    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.select("*", hashed).join(words, is_set).select(*rows.columns)
+
+
 def with_group_facts(
     rows: DataFrame,
     keys: Sequence[str],

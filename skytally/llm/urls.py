@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import broadcast_if_small, materialize, whole_text
+from skytally.llm.frames import join_listed, materialize, whole_text
 
 ALLOW, BLOCK = "allow", "block"
 PREFIX_BYTES = 4
@@ -48,7 +48,7 @@ def judge_urls(
 
     # Each distinct URL is judged once, however many pages have it.
     expressions = _expressions(urls.select("host", "path").distinct(), listed, prefix_bytes)
-    candidates = expressions.join(broadcast_if_small(listed.select("prefix", "entry")), "prefix")
+    candidates = join_listed(expressions, listed.select("prefix", "entry"), "prefix")
     confirmed = F.when(F.col("digest") == F.col("entry.digest"), F.col("entry"))
     best = candidates.groupBy("host", "path").agg(F.max(confirmed).alias("best"))
     best = materialize(best.select("host", "path", "best.rule", "best.verdict"), "verdicts")

@@ -43,6 +43,29 @@ def test_unwanted_keys_are_broadcast_while_they_fit(spark, monkeypatch, capsys,
         assert join in physical_plan(kept, capsys) and [row.text for row in kept.collect()] == ["a"]
 
 
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_a_list_of_any_size_joins_like_a_plain_table(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS k", "id")
+    listed = spark.range(-70, 700, 7).selectExpr("nullif(abs(id), 14) AS k", "id AS entry")
+    with session_settings(spark, AS_PLANNED):
+        found = frames.join_listed(rows, listed, "k").collect()
+    assert Counter(found) == Counter(rows.join(listed, "k").collect())
+
+
+def test_the_bloom_filter_passes_every_listed_key_and_few_others(spark, monkeypatch):
+    # As many keys to a word as ten million make in the full filter.
+    monkeypatch.setattr(frames, "_FILTER_WORDS", 2**10)
+    passed = frames.probably_listed(spark.range(104_883), spark.range(4883), "id")
+    counts = dict(passed.groupBy(F.col("id") < 4883).count().collect())
+    assert counts[True] == 4883 and counts[False] < 1200
+
+
+def test_the_bloom_filter_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        frames.probably_listed(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.text(max_size=30), max_size=6), max_size=5), st.integers(1, 120))
 def test_blocks_keep_every_row_in_order_and_stay_small(batches, limit):
