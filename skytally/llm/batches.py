@@ -16,13 +16,14 @@ def map_rows(
     inputs: Sequence[str],
     outputs: str,
     rows_at_once: int = 256,
+    keep_inputs: bool = False,
 ) -> DataFrame:
     """Replace the columns ``inputs`` by the columns ``outputs`` that ``function`` makes of them.
 
     Strings reach the function as UTF-8 bytes, and arrays of numbers as NumPy arrays. Only
-    ``rows_at_once`` are Python objects at a time.
+    ``rows_at_once`` are Python objects at a time. With ``keep_inputs`` the outputs are just added.
     """
-    kept = [field for field in rows.schema if field.name not in inputs]
+    kept = [field for field in rows.schema if keep_inputs or field.name not in inputs]
     made = StructType.fromDDL(outputs)
     kept_names, made_fields = [field.name for field in kept], to_arrow_schema(made)
 

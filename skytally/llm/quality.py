@@ -21,10 +21,9 @@ from skytally.llm.frames import (
     KEY,
     broadcast_if_small,
     doc_key,
+    join_listed,
     materialize,
-    whole_text,
     with_doc_id,
-    without,
 )
 
 MIN_WORDS = 50
@@ -72,7 +71,8 @@ def judge_quality(
     A document is kept unless it fails the base rule or a calibrated one. A stratum with too few
     labels for a guarantee has only the base rule. A null stratum is a stratum like any other.
     """
-    return with_doc_id(_verdicts(docs, labels, stratum, risk, rules))
+    measured = materialize(measure(docs, stratum), "measured")
+    return with_doc_id(_with_verdict(measured, calibrate(measured, labels, risk, rules), rules))
 
 
 def drop_low_quality(
@@ -82,8 +82,21 @@ def drop_low_quality(
     risk: Risk = Risk(),
     rules: Mapping[str, str] = RULES,
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps."""
-    return without(docs, _verdicts(docs, labels, stratum, risk, rules).where(~F.col("kept")))
+    """The rows of ``docs`` that ``judge_quality`` keeps.
+
+    The labelled documents are measured first, for the cutoffs. Every row is then judged in the task
+    that reads it, so the corpus is not shuffled, however much of it goes.
+    """
+    doc_id, own_stratum = F.col("doc_id").cast("long"), F.col(stratum).alias("stratum")
+    labelled_ids = labels.select(doc_id).distinct()
+    labelled = join_listed(docs.select(doc_id, own_stratum, "text"), labelled_ids, "doc_id")
+    cutoffs = calibrate(measure(labelled, "stratum"), labels, risk, rules)
+
+    # The text travels beside its row and not in it as well.
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    counted = _with_counts(docs.select(row, own_stratum, "text"), keep_text=True)
+    kept = _with_verdict(counted, cutoffs, rules).where("kept")
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -93,11 +106,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     word that equal an earlier one; ``n_repeat_words`` lie in three-word runs that occur twice or
     more. ``base_failed`` means under 50 words, or over half of them repeated.
     """
-    texts = docs.select(doc_key(), F.col(stratum).alias("stratum"), whole_text().alias("text"))
-    too_short = F.col("n_words") < MIN_WORDS
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counts = map_rows(texts, _count, ["text"], _COUNTS)
-    return counts.withColumn("base_failed", too_short | repetitive)
+    return _with_counts(docs.select(doc_key(), F.col(stratum).alias("stratum"), "text"))
 
 
 def calibrate(
@@ -143,10 +152,11 @@ def calibrate(
         F.collect_list(F.struct("gain", "cutoff", "n_lost", "n_caught")).alias("options")
     )
     bounded = map_rows(
-        paying.withColumn("trials", F.col("n_good")),
-        lambda trials: (most_failures(trials, share, level),),
-        ["trials"],
+        paying,
+        lambda n_good: (most_failures(n_good, share, level),),
+        ["n_good"],
         "may_lose long",
+        keep_inputs=True,
     )
     certified = F.filter("options", lambda option: option["n_lost"] <= F.col("may_lose"))
     best = bounded.withColumn("best", F.array_max(certified)).where(F.col("best").isNotNull())
@@ -176,12 +186,15 @@ def _cells(rules: Mapping[str, str]) -> Column:
     )
 
 
-def _verdicts(
-    docs: DataFrame, labels: DataFrame, stratum: str, risk: Risk, rules: Mapping[str, str]
-) -> DataFrame:
-    measured = materialize(measure(docs, stratum), "measured")
-    cutoffs = calibrate(measured, labels, risk, rules).groupBy(F.col("stratum").alias("of_stratum"))
-    cutoffs = cutoffs.agg(
+def _with_counts(rows: DataFrame, keep_text: bool = False) -> DataFrame:
+    too_short = F.col("n_words") < MIN_WORDS
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    counts = map_rows(rows, _count, ["text"], _COUNTS, keep_inputs=keep_text)
+    return counts.withColumn("base_failed", too_short | repetitive)
+
+
+def _with_verdict(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    cutoffs = cutoffs.groupBy(F.col("stratum").alias("of_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
     cutoffs = broadcast_if_small(materialize(cutoffs, "cutoffs"))
@@ -193,7 +206,8 @@ def _verdicts(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def _count(text: bytes) -> tuple:
+def _count(text: bytes | None) -> tuple:
+    text = text or b""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     word_chars = len(text.translate(None, _NOT_WORD_CHARACTERS))

@@ -8,10 +8,11 @@ from math import comb
 
 import pytest
 
-from skytally.llm import quality
+from skytally.llm import frames, quality
 from skytally.llm.quality import Risk
+from skytally.session import session_settings
 from tests.llm.corpus import odd_documents, prose, table, tally, text_of
-from tests.support import records
+from tests.support import physical_plan, records
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 SYMBOL_RULE = {"symbols": quality.RULES["symbols"]}
@@ -88,6 +89,20 @@ def test_each_stratum_keeps_its_promise_on_held_out_documents(spark):
     assert rejected("rare", False) == 0
 
 
+def test_the_filter_follows_the_verdicts_without_shuffling_the_corpus(spark, monkeypatch, capsys):
+    rows = [(n, with_symbols(n, 0 if n % 3 else 300), "en") for n in range(600)]
+    given = docs(spark, rows + [(*row, None) for row in odd_documents()])
+    known = labels(spark, [(n, int(n % 3 > 0)) for n in range(300)])
+    # Room for the cutoffs, but neither for the labelled ids nor for the rejected ones.
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 500)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = quality.drop_low_quality(given, known, rules=SYMBOL_RULE)
+        assert "hashpartitioning" not in physical_plan(kept, capsys)
+    judged = quality.judge_quality(given, known, rules=SYMBOL_RULE)
+    assert tally(kept, "doc_id") == tally(judged.where("kept"), "doc_id")
+    assert tally(kept.where("lang = 'en'")) == tally(given.where("lang = 'en' AND doc_id % 3 > 0"))
+
+
 def test_copies_of_one_labelled_text_prove_nothing(spark):
     rows = [(n, with_symbols(0, 0) if n else with_symbols(1, 500), "en") for n in range(900)]
     known = labels(spark, [(n, int(n > 0)) for n in range(900)])
@@ -107,3 +122,4 @@ def test_the_bound_is_the_exact_binomial_one(trials):
 
 def test_empty_tables(spark):
     assert quality.judge_quality(docs(spark, []), labels(spark, [])).collect() == []
+    assert quality.drop_low_quality(docs(spark, []), labels(spark, [])).collect() == []
