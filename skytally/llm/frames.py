@@ -47,6 +47,20 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(keys, KEY, "left_anti").select("row.*")
 
 
+def one_row_each(docs: DataFrame, wanted: DataFrame, row_keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_key`` in ``wanted``, given the keys of all their rows.
+
+    Most rows are wanted and not repeated, and pass as in ``without``. Only the rows that may be
+    repeated are grouped, and they shrink before their shuffle.
+    """
+    wanted = wanted.select(KEY, F.lit(True).alias("is_wanted"))
+    counted = row_keys.groupBy(KEY).count().join(wanted, KEY, "left")
+    set_aside = materialize(counted.where("is_wanted IS NULL OR count > 1"), "set-aside")
+    repeated = set_aside.where("is_wanted").select(KEY)
+    once = probably_listed(keyed_rows(docs), repeated, KEY).dropDuplicates([KEY])
+    return without(docs, set_aside).union(once.join(repeated, KEY, "left_semi").select("row.*"))
+
+
 def with_doc_id(rows: DataFrame) -> DataFrame:
     """Replace ``doc_key`` by a leading ``doc_id``."""
     return rows.select(f"{KEY}.doc_id", *(name for name in rows.columns if name != KEY))

@@ -19,9 +19,9 @@ from skytally.llm.batches import map_rows
 from skytally.llm.components import LINKS, spanning_links, with_component
 from skytally.llm.frames import (
     KEY,
-    keyed_rows,
     keyed_texts,
     materialize,
+    one_row_each,
     with_doc_id,
     with_group_facts,
 )
@@ -84,9 +84,9 @@ def drop_near_duplicates(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row of each group: that with the smallest ``doc_id``, once even if it is repeated."""
-    firsts = _first_of_group(_fingerprints(docs, shingle_words), max_distance, block_size)
-    keepers = materialize(firsts.where(F.col(KEY) == F.col("first")).select(KEY), "keepers")
-    return keyed_rows(docs).dropDuplicates([KEY]).join(keepers, KEY, "left_semi").select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    firsts = _first_of_group(prints, max_distance, block_size)
+    return one_row_each(docs, firsts.where(F.col(KEY) == F.col("first")), prints)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -72,6 +72,14 @@ def tally(result, *columns):
     return Counter(map(frozen, records(result.select(*columns or result.columns))))
 
 
+def plan_as_run(collected, capsys):
+    """The plan of a result that has been collected, as adaptive execution left it."""
+    collected.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan
+    return plan.partition("== Initial Plan ==")[0]
+
+
 def id_order(doc_id):
     return doc_id is None, doc_id or 0
 

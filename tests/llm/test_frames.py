@@ -13,7 +13,7 @@ from skytally.llm import frames
 from skytally.llm.batches import text_blocks
 from skytally.llm.components import connected_components, spanning_links
 from skytally.session import session_settings
-from tests.llm.corpus import documents, groups_of
+from tests.llm.corpus import documents, groups_of, tally
 from tests.support import physical_plan
 
 AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,6 +43,18 @@ def test_unwanted_keys_are_broadcast_while_they_fit(spark, monkeypatch, capsys,
         assert join in physical_plan(kept, capsys) and [row.text for row in kept.collect()] == ["a"]
 
 
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_each_wanted_key_keeps_one_row_even_if_the_filter_is_full(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(frames, "_FILTER_WORDS", 1)
+    distinct = [(n or None, text) for n in range(200) for text in ("wanted", "other", None)]
+    docs = documents(spark, distinct + 3 * distinct[:300])
+    keys = frames.keyed_texts(docs)
+    kept = frames.one_row_each(docs, keys.where("text = 'wanted'"), keys)
+    assert kept.dtypes == docs.dtypes
+    assert tally(kept, "doc_id", "text") == Counter(distinct[::3])
+
+
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_a_list_of_any_size_joins_like_a_plain_table(spark, monkeypatch, limit):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
