@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import KEY, keyed_rows, materialize, whole_text
+from skytally.llm.frames import KEY, broadcast_if_small, keyed_rows, materialize, whole_text
 from skytally.llm.trigrams import EVERYTHING, postings, query_for
 
 PLACEHOLDER = "[REDACTED]"
@@ -129,7 +129,7 @@ def candidates(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None =
 
 def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     """``row``, with all columns of ``docs``, and its verified ``spans``."""
-    suspects = materialize(candidates(docs, rules, index), "suspects")
+    suspects = broadcast_if_small(materialize(candidates(docs, rules, index), "suspects"))
     text = whole_text("row.text")
     found = []
     for place, rule in enumerate(rules):

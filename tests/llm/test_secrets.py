@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from skytally.llm import queries, secrets, trigrams
 from skytally.llm.secrets import RULES, Rule
 from skytally.llm.trigrams import EVERYTHING, query_for
-from tests.llm.corpus import documents, odd_documents, tally, text_of
+from skytally.session import session_settings
+from tests.llm.corpus import documents, odd_documents, plan_as_run, tally, text_of
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP123456"
 ROWS = [
@@ -93,6 +94,13 @@ def test_redaction_replaces_just_the_spans(spark):
     assert tally(result, "doc_id", "text", "spans") == expected
 
 
+def test_few_suspects_reach_their_texts_without_shuffling_them(spark, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = secrets.find_secrets(documents(spark, ROWS[:3]))
+        assert len(found.collect()) == 3
+    assert "hashpartitioning" not in plan_as_run(found, capsys)
+
+
 def test_an_empty_table(spark):
     assert secrets.find_secrets(documents(spark, [])).collect() == []
 
