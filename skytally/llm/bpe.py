@@ -11,7 +11,7 @@ and ids travel as one compressed parcel per block and task.
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -109,21 +109,30 @@ def _split(
     find_words = regex.compile(pattern).findall
     first_block = TaskContext.get().partitionId() << 32
     for block, rows in enumerate(text_blocks(batches, block_bytes), first_block):
-        found = [pa.array(find_words(text.as_py()), pa.string()) for text in rows["text"]]
-        listed = pa.concat_arrays(found).cast(pa.binary()).dictionary_encode()
-        words = listed.dictionary
-        owners = np.fromiter(map(zlib.crc32, words.to_pylist()), np.uint32, len(words)) % tasks
-
-        # With the list in order of task, the answers put end to end are in the list's order too.
-        by_task = [("task", "ascending"), ("word", "ascending")]
-        order = pc.sort_indices(pa.table({"task": owners, "word": words}), by_task).to_numpy()
-        places = np.argsort(order).astype(np.int32)[listed.indices.to_numpy()]
-        positions = pa.ListArray.from_arrays(offsets_of(list(map(len, found))), places)
-        yield _split_rows(block, doc_id=rows["doc_id"], positions=positions)
-
-        used, starts = np.unique(owners[order], return_index=True)
-        parcels = [_pack(*bytes_of(words.take(part))) for part in np.split(order, starts)[1:]]
-        yield _split_rows(block, task=used.tolist(), words=parcels)
+        yield from _split_block(block, rows, find_words, tasks)
+        # Arrow would otherwise keep a block's working memory as long as the reused worker lives.
+        pa.default_memory_pool().release_unused()
+
+
+def _split_block(
+    block: int, rows: pa.RecordBatch, find_words: Callable[[str], list[str]], tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """One block's texts as positions, and then its distinct words as a parcel for each task."""
+    found = [pa.array(find_words(text.as_py()), pa.string()) for text in rows["text"]]
+    listed = pa.concat_arrays(found).cast(pa.binary()).dictionary_encode()
+    words = listed.dictionary
+    owners = np.fromiter(map(zlib.crc32, words.to_pylist()), np.uint32, len(words)) % tasks
+
+    # With the list in order of task, the answers put end to end are in the list's order too.
+    by_task = [("task", "ascending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"task": owners, "word": words}), by_task).to_numpy()
+    places = np.argsort(order).astype(np.int32)[listed.indices.to_numpy()]
+    positions = pa.ListArray.from_arrays(offsets_of(list(map(len, found))), places)
+    yield _split_rows(block, doc_id=rows["doc_id"], positions=positions)
+
+    used, starts = np.unique(owners[order], return_index=True)
+    parcels = [_pack(*bytes_of(words.take(part))) for part in np.split(order, starts)[1:]]
+    yield _split_rows(block, task=used.tolist(), words=parcels)
 
 
 def _split_rows(block: int, **columns) -> pa.RecordBatch:
