@@ -111,3 +111,12 @@ def test_the_query_equals_its_sql(spark, sample_dir):
     tables = {n: queries.read_table(spark, sample_dir, n) for n in ("documents", "benchmark")}
     result = queries.benchmark_contamination(spark, sample_dir)
     assert_matches_sql(result, queries.BENCHMARK_CONTAMINATION_SQL, **tables)
+
+
+def test_just_the_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    docs = documents(spark, [(code, f"{chr(code)}a{2 * chr(code)}B") for code in range(256)])
+    items = table(spark, "item_id long, text string", [(1, "A b")])
+    parting = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    expected = Counter((code, 2, 2) if code in parting else (code, 1, 0) for code in range(256))
+    found = contamination(docs, items)
+    assert tally(found, "doc_id", "n_words", "n_hit") == expected
