@@ -6,17 +6,23 @@ exact Jaccard similarity of their word shingles, and the verified links are clos
 A crowded bucket is cut into blocks, which are all compared with the first. That ties a crowd of
 near copies to one hub in linear time. Links within the crowd could add nothing, so only the members
 left loose are then compared with everyone.
+
+Paragraphs of every length are clustered. Length counts only afterwards, for each run of adjacent
+matched paragraphs, so that a copy made of short ones is found and a lone stock phrase is not.
 """
 
-from itertools import accumulate, pairwise
+from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skytally.llm.batches import map_rows
+from skytally.llm.batches import map_rows, offsets_of, text_blocks
 from skytally.llm.components import LINKS, spanning_links, with_component
 from skytally.llm.frames import KEY, materialize, with_group_facts
 from skytally.llm.words import run_hashes, split_words, word_hashes
@@ -30,9 +36,11 @@ _MOST_HASHES = 128
 _SHINGLES_AT_ONCE = 8192
 # A longer paragraph takes up several places in a block, which bounds a block's memory.
 _WORDS_PER_PLACE = 200
-_SKETCHES = (
-    "sketches array<struct<start: int, end: int, text: binary, digest: binary, bands: array<long>>>"
-)
+_BYTES_AT_ONCE = 256 * 1024
+# The bands are shuffled a few at a time, which bounds the disk that their shuffle files take.
+_BANDS_AT_ONCE = 6
+_LINES = "lines array<struct<start: int, end: int, number: int, text: binary, digest: binary>>"
+_SPANS = "spans array<struct<start: int, end: int, is_first: boolean>>"
 
 
 def tune_bands(similarity: float, recall: float) -> tuple[int, int]:
@@ -59,26 +67,32 @@ def repeated_paragraphs(
     recall: float = RECALL,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The lines of at least ``min_words`` words that have a copy or near copy.
+    """The lines with a copy or near copy that stand in a run of ``min_words`` such words or more.
 
     ``texts`` has ``doc_key`` and ``text``. The result has ``doc_key``, ``start`` and ``end`` in
-    words, and ``is_first``, which marks each cluster's earliest member by document and position.
+    words, and ``is_first``. That is false where the run is long enough even without the lines that
+    are their cluster's earliest member by document and position.
+
+    A line too short for a shingle neither begins nor breaks a run. It belongs to the run around it
+    only if it has an exact copy.
     """
     if min_words < shingle_words:
         raise ValueError("min_words must be at least shingle_words")
-    sketcher = _Sketcher(min_words, shingle_words, *tune_bands(similarity, recall))
-    found = map_rows(texts, sketcher, ["text"], _SKETCHES).select(KEY, F.inline("sketches"))
+    found = map_rows(texts, lambda text: (_lines(text, shingle_words),), ["text"], _LINES)
+    found = found.select(KEY, F.inline("lines"))
     found = materialize(found.withColumn("id", F.monotonically_increasing_id()), "paragraphs")
 
     place = F.struct(KEY, "start")
     distinct = found.groupBy("digest").agg(
         F.min("id").alias("id"),
-        F.first("bands").alias("bands"),
+        F.first("text").alias("text"),
         F.first(F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_PLACE)).alias("places"),
         F.min(place).alias("earliest"),
         F.max(place).alias("latest"),
     )
-    distinct = materialize(distinct, "distinct")
+    sketcher = _Sketcher(shingle_words, *tune_bands(similarity, recall))
+    sketched = StructType([*distinct.drop("text").schema, *StructType.fromDDL("bands array<long>")])
+    distinct = materialize(distinct.mapInArrow(sketcher, sketched), "distinct")
 
     def compare(blocks: DataFrame) -> DataFrame:
         verified = map_rows(
@@ -90,7 +104,7 @@ def repeated_paragraphs(
         )
         return materialize(verified.select("bucket", F.inline("links")), "verified")
 
-    blocks = materialize(_colliding_blocks(distinct, block_size), "blocks")
+    blocks = materialize(_all_blocks(distinct, sketcher.bands, block_size), "blocks")
     links, crowded = compare(blocks.withColumn("leading", F.lit(1))), blocks.where("blocks > 1")
     if not crowded.isEmpty():
         links = links.union(compare(_loose_members_leading(crowded, links)))
@@ -104,41 +118,78 @@ def repeated_paragraphs(
         having=F.col("first") != F.col("last"),
     )
     members = found.join(clustered.select("digest", "first"), "digest")
-    return members.select(KEY, "start", "end", (place == F.col("first")).alias("is_first"))
+    line = F.struct("start", "end", "number", (place == F.col("first")).alias("is_first"))
+    matched = members.groupBy(KEY).agg(F.sort_array(F.collect_set(line)).alias("lines"))
+
+    def spans_of(lines: list[dict]) -> tuple:
+        repeated = _in_long_runs(lines, min_words, shingle_words)
+        later = [line for line in lines if not line["is_first"]]
+        copied = set(_in_long_runs(later, min_words, shingle_words))
+        return ([(*span, span not in copied) for span in repeated],)
+
+    return map_rows(matched, spans_of, ["lines"], _SPANS).select(KEY, F.inline("spans"))
+
+
+def _lines(text: bytes, shingle_words: int) -> list[tuple]:
+    """The lines that have words. A line's ``number`` counts the lines with a shingle before it."""
+    found, start, number = [], 0, 0
+    for words in filter(None, map(split_words, text.split(b"\n"))):
+        line = b" ".join(words)
+        found.append((start, start + len(words), number, line, xxhash.xxh3_128_digest(line)))
+        start, number = start + len(words), number + (len(words) >= shingle_words)
+    return found
+
+
+def _in_long_runs(lines: list[dict], min_words: int, shingle_words: int) -> Iterator[tuple]:
+    """The spans of those of a text's ``lines``, given in order, whose run has ``min_words``."""
+    spans, runs, following = [(line["start"], line["end"]) for line in lines], [], None
+    for at, line in enumerate(lines):
+        if line["end"] - line["start"] >= shingle_words:
+            first = runs.pop().start if line["number"] == following else at
+            runs.append(slice(first, at + 1))
+            following = line["number"] + 1
+    for run in runs:
+        if sum(end - start for start, end in spans[run]) >= min_words:
+            yield from spans[run]
 
 
 class _Sketcher:
-    """Turns a text into its long paragraphs, each with its digest and its band keys."""
+    """Replaces each paragraph's ``text`` by its band keys. One without a shingle has none."""
 
-    def __init__(self, min_words: int, shingle_words: int, bands: int, rows: int):
-        self.min_words, self.shingle_words, self.bands = min_words, shingle_words, bands
+    def __init__(self, shingle_words: int, bands: int, rows: int):
+        self.shingle_words, self.bands = shingle_words, bands
         random = np.random.default_rng(0).integers(2**64, size=(2, bands * rows), dtype=np.uint64)
         self.weights = random[0] | np.uint64(1)
         self.permutations = random[1].astype(np.uint32) | np.uint32(1)
 
-    def __call__(self, text: bytes) -> tuple:
-        found, start, long_lines = [], 0, []
-        for words in map(split_words, text.split(b"\n")):
-            if len(words) >= self.min_words:
-                found.append((start, start + len(words), b" ".join(words)))
-                long_lines += words
-            start += len(words)
-        if not found:
-            return ([],)
-        keys = self._band_keys(long_lines, [end - start for start, end, _ in found])
-        return ([(*line, xxhash.xxh3_128_digest(line[2]), own) for line, own in zip(found, keys)],)
-
-    def _band_keys(self, words: list[bytes], lengths: list[int]) -> np.ndarray:
-        """A row of keys for each of the paragraphs that ``words`` holds end to end."""
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BYTES_AT_ONCE):
+            texts = block["text"].to_pylist()
+            lengths = np.array([text.count(b" ") + 1 for text in texts])
+            keys = self._band_keys(b" ".join(texts).split(), lengths)
+            offsets = offsets_of((lengths >= self.shingle_words) * self.bands).astype(np.int32)
+            bands = pa.ListArray.from_arrays(offsets, keys)
+            yield block.drop_columns("text").append_column("bands", bands)
+
+    def _band_keys(self, words: list[bytes], lengths: np.ndarray) -> np.ndarray:
+        """The keys, end to end, of the paragraphs that ``words`` holds end to end."""
         shingles = (run_hashes(word_hashes(words), self.shingle_words) >> 32).astype(np.uint32)
-        signatures = np.full((len(lengths), len(self.permutations)), 2**32 - 1, np.uint32)
-        for signature, (first, end) in zip(signatures, pairwise(accumulate(lengths, initial=0))):
-            own = shingles[first : end - self.shingle_words + 1, None]
-            for start in range(0, len(own), _SHINGLES_AT_ONCE):
-                permuted = own[start : start + _SHINGLES_AT_ONCE] * self.permutations
-                np.minimum(signature, permuted.min(axis=0), out=signature)
-        keys = (signatures * self.weights).reshape(len(lengths), self.bands, -1).sum(axis=2)
-        return keys.view(np.int64)
+        words_left = np.repeat(lengths.cumsum(), lengths) - np.arange(len(words))
+        shingles = shingles[np.flatnonzero(words_left >= self.shingle_words)]
+        counts = lengths - self.shingle_words + 1
+        starts = offsets_of(counts[counts > 0])[:-1]
+        minima = [np.minimum.reduceat(shingles * factor, starts) for factor in self.permutations]
+        weighted = np.column_stack(minima) * self.weights
+        return weighted.reshape(-1, len(minima) // self.bands).sum(axis=1).view(np.int64)
+
+
+def _all_blocks(distinct: DataFrame, bands: int, block_size: int) -> DataFrame:
+    """The ``_colliding_blocks`` of all ``bands``."""
+    parts = []
+    for first in range(1, bands + 1, _BANDS_AT_ONCE):
+        some = distinct.withColumn("bands", F.slice("bands", first, _BANDS_AT_ONCE))
+        parts.append(materialize(_colliding_blocks(some, block_size), "banded"))
+    return reduce(DataFrame.union, parts).distinct()
 
 
 def _colliding_blocks(distinct: DataFrame, block_size: int) -> DataFrame:

@@ -37,9 +37,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Per document: its ``text`` without what earlier documents already say, and what was cut.
 
-    Two kinds of repeat go. Lines of at least ``min_words`` words are clustered by the Jaccard
-    ``similarity`` of their shingles, and each cluster keeps its first member. Any run of
-    ``min_words`` words that a smaller ``doc_id`` has too goes as well, also from inside a line.
+    Two kinds of repeat go. Lines are clustered by the Jaccard ``similarity`` of their shingles.
+    Each cluster keeps its first member, and the others go where adjacent ones add up to
+    ``min_words`` words. Any run of ``min_words`` words that a smaller ``doc_id`` has too goes as
+    well, also from inside a line.
 
     ``n_repeated_words`` counts the words in repeats of either kind, first occurrences included, and
     ``n_removed_words`` those that were cut. ``removed_spans`` are code points of the original text,

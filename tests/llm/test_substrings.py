@@ -22,6 +22,8 @@ from tests.llm.corpus import (
 from tests.support import records
 
 PARAGRAPH, PASSAGE, CROWD = prose("paragraph", 99), text_of("passage", 51), prose("crowd", 98)
+OPENING, MIDDLE, CLOSING = text_of("opening", 31), prose("middle", 26), text_of("closing", 10)
+FILLER, SHORTER_FILLER = text_of("filler", 24), text_of("shorter filler", 23)
 
 ROWS = [
     (1, f"{text_of(1, 20)}\n{edited(PARAGRAPH)}\n{text_of(-1, 60)}"),
@@ -39,6 +41,18 @@ ROWS = [
     *((100 + n, edited(CROWD, 49, n)) for n in range(40)),
     # These collide with the crowd, but are similar only to each other.
     *((200 + n, edited(CROWD, 30 + n // 2, 60 + n // 2, 80 + n // 2, n % 2)) for n in range(12)),
+    (300, f"{OPENING}\n{edited(MIDDLE)}\n{CLOSING}\na heading\n{FILLER}\n{SHORTER_FILLER}"),
+    # Near copies made of short paragraphs. None has 50 words in a row that another one has.
+    (301, f"{OPENING}\n{edited(MIDDLE, 0)}\n\n{CLOSING}\n{text_of(301, 15)}"),
+    (302, f"{OPENING}\na heading\n{edited(MIDDLE, 1)}"),
+    (303, f"{OPENING}\nits own heading\n{edited(MIDDLE, 25)}"),
+    (304, f"{FILLER}\n{edited(MIDDLE, 24)}"),
+    # These runs are too short: by one word though the row is repeated, and by being parted.
+    *[(305, f"{SHORTER_FILLER}\n{edited(MIDDLE, 24)}")] * 2,
+    (306, f"{OPENING}\n{text_of(306, 5)}\n{edited(MIDDLE)}"),
+    # A stock phrase beside the first occurrence of a long paragraph.
+    (307, f"{CLOSING}\n{text_of(307, 60)}"),
+    (308, text_of(307, 60)),
     *odd_documents(),
 ]
 
@@ -50,8 +64,8 @@ def brute_force(rows):
     for row in rows:
         data, start = (row[1] or "").encode().lower(), 0
         for words in map(bytes.split, data.split(b"\n")):
-            if len(words) >= 50:
-                shingles = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+            if words:
+                shingles = {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
                 lines.append((row, range(start, start + len(words)), shingles))
             start += len(words)
         words = data.split()
@@ -61,10 +75,20 @@ def brute_force(rows):
     def is_similar(one, other):
         return 5 * len(lines[one][2] & lines[other][2]) >= 4 * len(lines[one][2] | lines[other][2])
 
-    for number, group in enumerate(groups_of(len(lines), is_similar)):
-        row, places, _ = lines[number]
-        repeated[row].update(places if len(group) > 1 else ())
-        removed[row].update(places if number > min(group) else ())
+    def mark_long_runs(marked, is_matched):
+        for row in rows:
+            runs, between = [[]], []
+            for (owner, places, _), matched in zip(lines, is_matched):
+                if owner == row and len(places) < 5:
+                    between += places if matched and runs[-1] else ()
+                elif owner == row:
+                    runs.append([*runs.pop(), *between, *places] if matched else [])
+                    between = []
+            marked[row].update(at for run in runs if len(run) >= 50 for at in run)
+
+    groups = groups_of(len(lines), is_similar)
+    mark_long_runs(repeated, [len(group) > 1 for group in groups])
+    mark_long_runs(removed, [number > min(group) for number, group in enumerate(groups)])
     for found in holders.values():
         for row, places in found if found[0][0][0] != found[-1][0][0] else ():
             repeated[row].update(places)
@@ -96,6 +120,20 @@ def test_planted_repeats_go_and_their_first_occurrences_stay(result):
     assert [removed[n] for n in range(201, 212, 2)] == [98] * 6 and removed[200] == 0
 
 
+def test_a_near_copy_made_of_short_paragraphs_goes(result):
+    found = {row["doc_id"]: row for row in result}
+    assert [found[n]["n_removed_words"] for n in range(300, 305)] == [0, 67, 59, 57, 50]
+    assert found[300]["n_repeated_words"] == 116
+    assert found[301]["text"].strip() == text_of(301, 15)
+    assert found[303]["text"].strip() == "its own heading"
+
+
+def test_short_runs_of_matched_paragraphs_stay(result):
+    found, texts = {row["doc_id"]: row for row in result}, dict(ROWS)
+    assert all(found[n]["text"] == texts[n] for n in (305, 306, 307))
+    assert [found[n]["n_repeated_words"] for n in (305, 306)] == [0, 0]
+
+
 def test_spans_are_code_points_and_untouched_texts_are_unchanged(result):
     found, texts = {row["doc_id"]: row for row in result}, dict(ROWS)
     [span] = found[6]["removed_spans"]
@@ -107,6 +145,11 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_table_without_any_shingle(spark):
+    cleaned = remove_repeats(documents(spark, [(1, "two words"), (2, "two words")]))
+    assert [row["text"] for row in cleaned.collect()] == ["two words"] * 2
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95, 1])
 def test_tuned_bands_reach_the_recall(similarity):
     bands, rows = tune_bands(similarity, 0.999)
