@@ -5,14 +5,17 @@ from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from threading import Event
-from time import monotonic, sleep
+from time import monotonic
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.schema import EVENT_LOG_SCHEMA
 from skytally.session import session_settings
-from skytally.sources.ordered import OrderedBacklog
+from skytally.sources.datasets import stream_files
+from skytally.sources.files import Folder
+from skytally.sources.ordered import stored_ranges
 from skytally.sources.outputs import Batch, BatchLog, Versioned
 from skytally.sources.stored import KeyedTable
 
@@ -26,6 +29,8 @@ STATE_ON_DISK = {
 }
 
 _POLL_SECONDS = 0.2
+# Spark counts a batch's files and partitions, and so its ranges, in integers of this size.
+_LARGEST_INT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -100,25 +105,29 @@ def run_stream(
 
 
 def run_in_order(
-    backlog: OrderedBacklog,
+    spark: SparkSession,
+    source: str,
+    prepare: Callable[[DataFrame], DataFrame],
     write_batch: Callable[[DataFrame, Batch], object],
     progress: str,
     pace: Pace = DRAIN,
+    events_per_batch: int | None = None,
 ) -> None:
-    """Like ``run_stream``, with a batch for each range of ``event_seq`` that a backlog releases."""
-    stream, started = backlog.stream(), monotonic()
-    # An earlier run may have released a range without finishing it.
-    has_leftovers = backlog.is_resumed
-    while not pace.is_over(timedelta(seconds=monotonic() - started)):
-        if has_leftovers or backlog.release_next():
-            run_stream(stream, write_batch, progress, Pace(stop=pace.stop))
-        elif pace.is_live:
-            sleep(pace.every.total_seconds())
-        else:
-            return
-        has_leftovers = False
-        if pace.meanwhile is not None:
-            pace.meanwhile()
+    """Like ``run_stream``, with a batch for each range of ``event_seq`` in the files at ``source``.
+
+    A file stream goes by the age of its files. So it takes all waiting files at once, and their
+    events are reduced by ``prepare`` and sorted. After a restart, all ranges of unfinished files
+    come again, each as the same ``Batch``.
+    """
+    folder = Folder(spark, f"{progress.rstrip('/')}/ranges")
+
+    def write_in_order(events: DataFrame, batch: Batch) -> None:
+        ranges = stored_ranges(events, prepare, folder, str(batch), events_per_batch)
+        for number, rows in enumerate(ranges, batch.number * _LARGEST_INT):
+            write_batch(rows, Batch(batch.stream, number))
+
+    stream = stream_files(spark, source, EVENT_LOG_SCHEMA, files_per_batch=_LARGEST_INT)
+    run_stream(stream, write_in_order, progress, pace)
 
 
 def run_to_files(stream: DataFrame, output: str, progress: str, pace: Pace = DRAIN) -> None:

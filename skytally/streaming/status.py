@@ -15,7 +15,6 @@ from skytally.operators.ranking import with_place
 from skytally.operators.skew import Timeline, previous, spread_join
 from skytally.operators.state import fold_changes
 from skytally.session import cached
-from skytally.sources.ordered import OrderedBacklog
 from skytally.sources.outputs import Batch, BatchLog, Snapshots
 from skytally.sources.stored import KeyedTable
 from skytally.streaming.running import DRAIN, Pace, run_in_order, run_stream
@@ -133,11 +132,10 @@ def run_disruption_alerts(
                 alerts.add(disruption_alerts(in_turn(accepted, known, batch), known), batch)
             statuses.add(_status_changes(accepted), batch)
 
-    location = f"{progress.rstrip('/')}/backlog"
-    backlog = OrderedBacklog(spark, events, location, _status_reports, events_per_batch)
     for output in (statuses, alerts, overtaken):
         output.ensure()
-    run_in_order(backlog, write_batch, progress, pace.reclaiming(statuses))
+    pace = pace.reclaiming(statuses)
+    run_in_order(spark, events, _status_reports, write_batch, progress, pace, events_per_batch)
 
 
 def run_airline_ranking(

@@ -14,9 +14,10 @@ from skytally.functions.measures import operated_delay
 from skytally.functions.times import interval
 from skytally.operators.events import valid_events
 from skytally.schema import EVENT_LOG_SCHEMA
+from skytally.session import cached
 from skytally.sources.outputs import Batch, BatchLog
 from skytally.sources.stored import KeyedTable, Version, day_number
-from skytally.streaming.running import DRAIN, Pace, run_aggregation, run_stream
+from skytally.streaming.running import DRAIN, STATE_ON_DISK, Pace, run_aggregation, run_stream
 
 
 class MinuteTrend(KeyedTable):
@@ -44,8 +45,9 @@ class AirportWindows(KeyedTable):
         return day_number("window_start")
 
     def combine(self, rows: DataFrame) -> DataFrame:
+        """A window only ever gains events, so its fullest row is its newest."""
         return rows.groupBy(*self.key).agg(
-            F.sum("events").alias("events"), F.sum("delay_sum").alias("delay_sum")
+            F.max("events").alias("events"), F.max_by("delay_sum", "events").alias("delay_sum")
         )
 
     def read(self) -> DataFrame:
@@ -85,22 +87,27 @@ def run_sliding_delay(
     slide: str = "15 minutes",
     lateness: timedelta = timedelta(hours=6),
 ) -> None:
-    """Add each batch's sums to ``windows``, and set aside events received after ``lateness``.
+    """Keep ``windows`` current, and set aside events received after ``lateness``.
 
-    The sums live in the table and none in Spark's state, so memory stays flat.
+    The sums are a streaming aggregation whose state is on disk, so memory stays bounded.
     """
     too_late = F.col("received_at") - F.col("event_timestamp") > interval(lateness)
     window_start = F.window("event_timestamp", length, slide).start.alias("window_start")
+    valid = valid_events(events)
+    sums = (
+        valid.where(~too_late & F.col("airport").isNotNull() & is_operated())
+        .groupBy("airport", window_start)
+        .agg(F.count("*").alias("events"), F.sum("delay_minutes").alias("delay_sum"))
+    )
 
-    def write_batch(valid: DataFrame, batch: Batch) -> None:
-        sums = (
-            valid.where(~too_late & F.col("airport").isNotNull() & is_operated())
-            .groupBy("airport", window_start)
-            .agg(F.count("*").alias("events"), F.sum("delay_minutes").alias("delay_sum"))
-        )
-        windows.add(sums, batch)
-        late_events.add(valid.where(too_late), batch)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            # Both outputs may skip a replay, but Spark's state advances only as it is computed.
+            rows.count()
+            windows.add(rows.where("window_start IS NOT NULL"), batch)
+            late_events.add(rows.where("window_start IS NULL"), batch)
 
     windows.ensure()
     late_events.ensure()
-    run_stream(valid_events(events), write_batch, progress, pace.reclaiming(windows))
+    both = sums.unionByName(valid.where(too_late), allowMissingColumns=True)
+    run_stream(both, write_batch, progress, pace.reclaiming(windows), "update", STATE_ON_DISK)

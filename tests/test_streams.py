@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.plans import live
 from skytally.plans import shared_sql as sql
+from skytally.session import session_settings
 from skytally.sources.datasets import SCHEMAS, read_table, stream_files, table_path
 from skytally.sources.files import Folder
 from skytally.streaming import activity, resends, running, status, trends, trips, watched
@@ -80,6 +81,17 @@ def test_sliding_delay(spark, odd_dir, events, output, progress, survive_crashes
     assert_matches_sql(late.read().select("event_seq"), odd_dir, statement)
 
 
+def test_sliding_sums_go_on_from_the_state_store(spark, tmp_path, output, progress):
+    windows, late = trends.AirportWindows(spark, output), trends.LateEvents(spark, f"{output}-late")
+    for delivery in ([event(1, delay_minutes=10)], [event(2, delay_minutes=30)]):
+        folder = add_file(tmp_path / "events", "flight_events", delivery)
+        trends.run_sliding_delay(file_by_file(spark, folder), windows, late, progress)
+    assert windows.read().select("events", "avg_delay").collect() == [(2, 20.0)] * 4
+    with session_settings(spark, running.STATE_ON_DISK):
+        state = spark.read.format("statestore").load(progress)
+        assert state.select("value.*").collect() == [(2, 40)] * 4
+
+
 def test_drop_resends(spark, odd_dir, events, output, progress, survive_crashes):
     distinct = resends.DistinctEvents(spark, output)
     survive_crashes(lambda: resends.run_drop_resends(events, distinct, progress))
@@ -131,6 +143,18 @@ def test_an_event_delivered_after_a_later_one_is_set_aside(spark, tmp_path, outp
     assert [row.event_seq for row in status.OvertakenEvents(spark, output).read().collect()] == [1]
 
 
+def test_alerts_track_their_files_in_the_checkpoint(spark, tmp_path, output, progress):
+    alerts, flights = status.Alerts(spark, output), frame(spark, "flights", [])
+    for delivery in ([4, 3, 2, 1], [7, 6, 5]):
+        for seq in delivery:
+            report = event(seq, delay_minutes=45 * (seq % 2))
+            events = add_file(tmp_path / "events", "flight_events", [report])
+        status.run_disruption_alerts(events, flights, alerts, progress, events_per_batch=2)
+    assert sorted(row.event_seq for row in alerts.read().collect()) == [1, 3, 5, 7]
+    logged = "".join(log.read_text() for log in tmp_path.glob("progress/sources/0/[0-9]*"))
+    assert [logged.count(file.name) for file in tmp_path.glob("events/*")] == [1] * 7
+
+
 def test_watched_flights(spark, odd_dir, events, output, progress, survive_crashes):
     lookups = file_by_file(spark, table_path(odd_dir, "flight_lookups"), "flight_lookups")
     covered = watched.WatchedEvents(spark, output)
